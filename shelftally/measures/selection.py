@@ -1,0 +1,85 @@
+"""Slicers, and attaching the dimension columns that a request names."""
+
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelftally.functions.months import DATE_ATTRIBUTES, month_array
+from shelftally.model.month_labels import distinct_months, with_date_attributes
+from shelftally.model.star import StarModel
+from shelftally.operators.lookups import Lookup, attach
+from shelftally.workspace import run_together
+
+DATE_COLUMNS = ("month_date", *DATE_ATTRIBUTES)
+
+# The chosen members of each sliced column. ``None`` chooses the null member.
+Slicers = Mapping[str, Collection]
+NO_SLICERS: Slicers = {}
+
+
+def apply_slicers(rows: DataFrame, slicers: Slicers) -> DataFrame:
+    """Keep the rows chosen by every slicer on one of their columns."""
+    for name, members in slicers.items():
+        if name in rows.columns:
+            chosen = F.col(name).isin([member for member in members if member is not None])
+            rows = rows.where(chosen | F.col(name).isNull() if None in members else chosen)
+    return rows
+
+
+def calendar(model: StarModel, months: Iterable[date]) -> DataFrame:
+    """One row per month, with every date column."""
+    one_row = model.spark.range(1, numPartitions=1)
+    return with_date_attributes(one_row.select(F.explode(month_array(months)).alias("month_date")))
+
+
+def selected_months(model: StarModel, slicers: Slicers) -> list[date] | None:
+    """The model's months that the slicers leave, or ``None`` if none is on a date column."""
+    sliced = [name for name in DATE_COLUMNS if name in slicers]
+    if not sliced:
+        return None
+    if sliced == ["month_date"]:
+        chosen = {str(month) for month in slicers["month_date"]}
+        return [month for month in model.months if str(month) in chosen]
+    return distinct_months(apply_slicers(calendar(model, model.months), slicers))
+
+
+def without_dates(slicers: Slicers) -> Slicers:
+    """The selection widened to all months."""
+    return {name: members for name, members in slicers.items() if name not in DATE_COLUMNS}
+
+
+def latest_only(model: StarModel, slicers: Slicers) -> Slicers:
+    """The selection narrowed to its latest month."""
+    months = selected_months(model, slicers)
+    latest = (model.months if months is None else months)[-1:]
+    return {**without_dates(slicers), "month_date": latest}
+
+
+def sliced_dimension(
+    model: StarModel, key: str, columns: Collection[str], slicers: Slicers
+) -> tuple[DataFrame, str] | None:
+    """The chosen members of one dimension and the join type that applies them to the fact.
+
+    ``None`` if neither ``columns`` nor the slicers need the dimension.
+    """
+    attributes = [name for name in model.attributes[key] if name in columns or name in slicers]
+    if not attributes:
+        return None
+    members = apply_slicers(model.dimension(key, attributes), slicers)
+    how = "inner" if any(name in slicers for name in attributes) else "left"
+    return members.drop(*(name for name in attributes if name not in columns)), how
+
+
+def describe(
+    model: StarModel, rows: DataFrame, columns: Collection[str], slicers: Slicers = NO_SLICERS
+) -> DataFrame:
+    """Add store and product ``columns`` to rows of any grain, keeping only the chosen members."""
+    steps = []
+    for key in model.attributes:
+        if needed := sliced_dimension(model, key, columns, slicers):
+            members, how = needed
+            steps.append(partial(Lookup.measure, members, [key], how))
+    return attach(rows, *run_together(model.spark, *steps))

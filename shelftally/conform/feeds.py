@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelftally.functions.amounts import line_unit_cost, round_amount
 from shelftally.functions.text import fill_default
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.operators.stacking import stack
-from shelftally.schemas import AMOUNT_COLUMNS, COMBINED_COLUMNS, DELIVERY_KEY, TEXT_COLUMNS
+from shelftally.schemas import AMOUNT_COLUMNS, DELIVERY_KEY, TEXT_COLUMNS
 from shelftally.sources.layouts import FEED_LAYOUTS, Field, SheetLayout
 from shelftally.sources.tables import read_table
 
@@ -29,10 +30,11 @@ class Feed:
     directory: StoreDirectory | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, table: str) -> "Feed":
+    def read(cls, spark: SparkSession, data_dir: str, table: str) -> Self:
         """One feed of an input folder, with that folder's lookups."""
         layout = FEED_LAYOUTS[table]
-        return cls(read_table(spark, data_dir, table), layout, directory_for(spark, data_dir, layout))
+        rows = read_table(spark, data_dir, table)
+        return cls(rows, layout, directory_for(spark, data_dir, layout))
 
     def tagged(self) -> DataFrame:
         """The raw rows with their ``account_name``."""
@@ -107,19 +109,15 @@ def list_deliveries(feeds: Iterable[Feed]) -> DataFrame:
     return rows.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
 
 
-def conform_deliveries(
-    feeds: Iterable[Feed], deliveries: DataFrame, keep: Sequence[str] = ("src_row",)
-) -> DataFrame:
-    """The combined lines of the listed deliveries. Other rows are dropped before any cleaning."""
-    wanted = Lookup.measure(deliveries.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-    return stack(replace(feed, rows=attach(feed.tagged(), wanted)).conform(keep) for feed in feeds)
-
-
 def combine_latest(feeds: Sequence[Feed]) -> DataFrame:
-    """The combined table: per chain and month label, the latest delivery replaces the others."""
+    """The combined table: per chain and month label, the latest delivery replaces the others.
+
+    Replaced rows are dropped before any cleaning.
+    """
     latest = (
         list_deliveries(feeds)
         .groupBy("account_name", "report_month")
         .agg(F.max("received_at").alias("received_at"))
     )
-    return conform_deliveries(feeds, latest)
+    wanted = Lookup.measure(latest, DELIVERY_KEY, "left_semi")
+    return stack(replace(feed, rows=attach(feed.tagged(), wanted)).conform() for feed in feeds)

@@ -9,6 +9,7 @@ Three hand-kept tables take part, in order of priority:
 
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,13 +128,13 @@ class StoreDirectory:
         pincode_master: DataFrame,
         store_fallback: DataFrame,
         chain: str = CHAIN_C.kind,
-    ) -> "StoreDirectory":
+    ) -> Self:
         """Clean the raw tables and keep the first entry of every key."""
         stores = first_entries(keyed_store_map(store_map, chain), STORE_KEYS).drop("src_row")
         return cls(stores, pincode_lookup(pincode_master), fallback_lookup(store_fallback))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, chain: str = CHAIN_C.kind) -> "StoreDirectory":
+    def read(cls, spark: SparkSession, data_dir: str, chain: str = CHAIN_C.kind) -> Self:
         """The directory from the lookups of an input folder."""
         names = ("store_map", "pincode_master", "store_fallback")
         return cls.from_tables(*(read_table(spark, data_dir, name) for name in names), chain)

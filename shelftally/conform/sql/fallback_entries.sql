@@ -3,7 +3,9 @@ WITH trimmed AS (
     SELECT
         src_row,
         nullif(regexp_replace(
-            regexp_replace(COLUMNS(* EXCLUDE (src_row)), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'),
+            regexp_replace(
+                COLUMNS(* EXCLUDE (src_row)), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'
+            ),
             '^(#N/A|#N/A N/A|#NA|N/A|n/a|NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN))$', ''
         ), '')
     FROM store_fallback

@@ -1,4 +1,8 @@
-"""Failures of data checks, as opposed to failures of Spark or of the caller's arguments."""
+"""Failures that the library itself detects, as opposed to failures of Spark."""
+
+
+class RequestError(ValueError):
+    """A request names something that doesn't exist, or things that don't go together."""
 
 
 class DataCheckError(Exception):

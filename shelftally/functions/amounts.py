@@ -17,6 +17,8 @@ CRORE = 10_000_000
 # Twelve digits before the point bound a number; twenty after it leave room for exact division.
 _UNROUNDED = T.DecimalType(32, 20)
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Nearly all cells look like this, and need neither trimming nor sizing.
+_PLAIN_NUMBER = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,20})?\z"
 
 
 def parse_number(cell: Column | str) -> Column:
@@ -25,13 +27,14 @@ def parse_number(cell: Column | str) -> Column:
     A number is ASCII digits with optional sign, point and exponent, so ``1,250``, ``NaN`` and
     ``1d`` are not. A number too small for 20 places still keeps its sign.
     """
-    text = trim(cell)
+    raw, text = _column(cell), trim(cell)
+    # Sizing the number as a double keeps 1e999999999 from being written out digit by digit.
     rough = text.try_cast("double")
-    return F.when(
-        text.rlike(_NUMBER),
-        F.when(F.abs(rough) < 1e-20, (F.signum(rough) * 1e-20).cast(_UNROUNDED)).when(
-            F.abs(rough) <= 1e12, text.try_cast(_UNROUNDED)
-        ),
+    return (
+        F.when(raw.rlike(_PLAIN_NUMBER), raw.try_cast(_UNROUNDED))
+        .when(~text.rlike(_NUMBER), None)
+        .when(F.abs(rough) < 1e-20, (F.signum(rough) * 1e-20).cast(_UNROUNDED))
+        .when(F.abs(rough) <= 1e12, text.try_cast(_UNROUNDED))
     )
 
 
@@ -49,16 +52,15 @@ def line_unit_cost(cost: Column, qty: Column) -> Column:
     """Cost over quantity to four places, half to even; 0 unless quantity is positive.
 
     Decimal division in Spark rounds to six places first, which can turn a near tie into a tie.
-    The quotient and remainder decide exactly instead. A result that doesn't fit is null.
+    Only there is the costly remainder taken, to tell on which side the true quotient lies. A result
+    that doesn't fit is null.
     """
-    scaled = F.abs(cost) * 10_000
-    whole = F.call_function("div", scaled, qty)
-    twice_rest = (scaled % qty) * 2
-    goes_up = (twice_rest > qty) | ((twice_rest == qty) & (whole % 2 == 1))
-    units = (whole + goes_up.cast("long")) * F.when(cost < 0, -1).otherwise(1)
-    ratio = (units * F.lit(Decimal("0.0001"))).try_cast(UNIT_COST)
-    fits_long = F.abs(cost).cast("double") < qty.cast("double") * 2e14
-    return F.when(qty > 0, F.when(fits_long, ratio)).otherwise(F.lit(0).cast(UNIT_COST))
+    quotient = F.try_divide(cost.cast(_UNROUNDED), qty.cast(_UNROUNDED))
+    looks_tied = F.abs(quotient - F.round(quotient, 4)) == F.lit(Decimal("0.00005"))
+    side = F.signum(cost) * F.signum(F.abs(cost) * 10_000 % qty * 2 - qty)
+    settled = F.when(looks_tied, quotient + (side * 1e-6).cast("decimal(7,6)")).otherwise(quotient)
+    rounded = F.bround(settled, 4).try_cast(UNIT_COST)
+    return F.when(qty > 0, rounded).otherwise(F.lit(0).cast(UNIT_COST))
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:

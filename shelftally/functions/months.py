@@ -1,6 +1,6 @@
 """Month labels and month arithmetic. A month is represented by its first day."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -61,9 +61,13 @@ def with_months_before(chosen: Iterable[date], depth: int, known: Iterable[date]
 
 def month_array(months: Iterable[date]) -> Column:
     """A constant array of these months."""
-    return F.lit([month.isoformat() for month in months]).cast("array<date>")
+    return F.expr(f"CAST(array({_literals(months)}) AS array<date>)")
 
 
-def in_months(months: Iterable[date]) -> Column:
+def in_months(months: Collection[date]) -> Column:
     """Whether ``month_date`` is one of these months, in a form that prunes partitions."""
-    return F.col("month_date").isin([F.lit(month.isoformat()).cast("date") for month in months])
+    return F.expr(f"month_date IN ({_literals(months)})") if months else F.lit(False)
+
+
+def _literals(months: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{month.isoformat()}'" for month in months)

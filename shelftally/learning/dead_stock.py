@@ -27,7 +27,8 @@ def predict_latest_month(model: StarModel) -> DataFrame:
     score = fit_score(LogisticRegression(regParam=1e-3, maxIter=10), examples, _FEATURES)
     log_odds = F.col("past_odds") if score is None else score
     probability = (1 / (1 + F.exp(-log_odds))).alias("dead_probability")
-    return steps.where(is_latest).select(*pair, "month_date", "prior_month_qty", "is_dead", probability)
+    latest = steps.where(is_latest)
+    return latest.select(*pair, "month_date", "prior_month_qty", "is_dead", probability)
 
 
 def _steps(model: StarModel, pair: list[str]) -> DataFrame:

@@ -37,7 +37,8 @@ def forecast_latest_month(model: DerivedModel) -> DataFrame:
 def _with_features(model: DerivedModel) -> DataFrame:
     """Every store-month but a store's first, with what was known before it."""
     values = (
-        model.stock(model.months)
+        model.stock([*_STORE, "month_date", "stock_cost_value"], model.months)
+        .where(F.col("store_code").isNotNull())
         .groupBy(*_STORE, "month_date")
         .agg(total_or_zero("stock_cost_value").alias("actual_value"))
     )

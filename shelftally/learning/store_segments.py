@@ -34,7 +34,8 @@ def therapy_mixes(lines: DataFrame, category_map: DataFrame) -> DataFrame:
         / F.sum("count")
         for area in areas
     ]
-    return counts.groupBy(*_STORE).agg(F.sum("count").alias("row_count"), F.array(*shares).alias("mix"))
+    mix = F.array(*shares).alias("mix")
+    return counts.groupBy(*_STORE).agg(F.sum("count").alias("row_count"), mix)
 
 
 def segment(mixes: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:

@@ -17,7 +17,8 @@ def unmatched_codes(clean: DataFrame, sku_reference: DataFrame) -> DataFrame:
 
     ``reason`` is NOT_LISTED, or NO_SKU if the code's first entry names no SKU.
     """
-    entries = skus_by_code(sku_reference).select(*CHAIN_CODE, has_sku().eqNullSafe(True).alias("_matched"))
+    matched = has_sku().eqNullSafe(True).alias("_matched")
+    entries = skus_by_code(sku_reference).select(*CHAIN_CODE, matched)
     lines = attach(clean, Lookup.measure(entries, CHAIN_CODE))
     reason = F.when(F.col("_matched").isNull(), "NOT_LISTED").when(~F.col("_matched"), "NO_SKU")
     code = [*CHAIN_CODE, "reason"]
@@ -59,9 +60,10 @@ def code_families(clean: DataFrame, sku_reference: DataFrame) -> DataFrame:
     smaller than the list.
     """
     entries = sku_reference.where(has_sku()).select(*CHAIN_CODE, "sku_no").dropna()
-    codes = Lookup.measure(entries.groupBy(*CHAIN_CODE).agg(F.min("sku_no").alias("node")), CHAIN_CODE)
-    linked = connected_components(attach(entries, codes).select("node", "sku_no").toDF("left", "right"))
-    components = Lookup.measure(linked, ["node"])
+    lowest_skus = entries.groupBy(*CHAIN_CODE).agg(F.min("sku_no").alias("node"))
+    codes = Lookup.measure(lowest_skus, CHAIN_CODE)
+    reissues = attach(entries, codes).select("node", "sku_no").toDF("left", "right")
+    components = Lookup.measure(connected_components(reissues), ["node"])
 
     def with_family(nodes: DataFrame) -> DataFrame:
         return attach(nodes, components).withColumn("component", F.coalesce("component", "node"))

@@ -43,9 +43,8 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
         .agg(F.min("entry").alias("entry"), F.max("wanted").alias("wanted"))
     )
     index = _index(texts.where(F.col("entry").isNotNull()), threshold)
-    queries = texts.where("wanted").select(
-        "text", "tokens", F.size(F.filter("tokens", lambda token: token < _TRIGRAMS)).alias("unseen")
-    )
+    unseen = F.size(F.filter("tokens", lambda token: token < _TRIGRAMS))
+    queries = texts.where("wanted").select("text", "tokens", unseen.alias("unseen"))
     rarest = _probes(queries.withColumn("floor", F.lit(threshold)), F.col("at") == F.col("unseen"))
     first = materialize(_best(_matches(rarest, index)))
     raised = queries.join(first.select("text", "similarity"), "text", "left").select(
@@ -56,7 +55,7 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
-    """Add ``tokens``: the text's trigrams as numbers that sort by how many known texts have them."""
+    """Add ``tokens``: the trigrams as numbers that sort by how many known texts have them."""
     grams = materialize(texts).select("*", F.explode(substrings(F.col("text"), 3)).alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("entry").alias("spread"))
     token = F.col("spread") * _TRIGRAMS + F.conv("gram", 36, 10).cast("long")
@@ -86,10 +85,11 @@ def _probes(queries: DataFrame, chosen: Column) -> DataFrame:
     size, floor = F.size("tokens"), F.col("floor")
     smallest = F.greatest(F.ceil(size * floor - _SLACK), F.lit(1))
     largest = F.floor((size - F.col("at")) * (1 + floor) / floor - size + _SLACK)
+    size_classes = F.sequence(_size_class(smallest), _size_class(largest))
     return (
         queries.select("*", F.posexplode("tokens").alias("at", "token"))
         .where(chosen & (smallest <= largest))
-        .withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+        .withColumn("size_class", F.explode(size_classes))
     )
 
 

@@ -1,6 +1,12 @@
-"""The measures that come straight from the fact: sums, row counts and exact distinct counts."""
+"""The measures that come straight from the fact: sums, row counts and exact distinct counts.
 
-from collections.abc import Collection, Iterable, Sequence
+Stores and products are counted in separate passes, each first reduced to one row per cell and
+member. Several ``count_distinct`` in one aggregate would instead copy every line once per count.
+"""
+
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,30 +15,39 @@ from shelftally.functions.amounts import or_zero, total
 from shelftally.measures.selection import (
     DATE_COLUMNS,
     NO_SLICERS,
+    Selection,
     Slicers,
-    apply_slicers,
-    describe,
     selected_months,
-    sliced_dimension,
 )
 from shelftally.model.month_labels import with_date_attributes
 from shelftally.model.star import Months, StarModel
-from shelftally.operators.lookups import join_on
+from shelftally.operators.stacking import stack
 
 # Each sum and the amount it adds up.
 SUMS = {"total_cost": "stock_cost_value", "total_mrp": "stock_mrp_value", "total_qty": "stock_qty"}
 # Each count of incomplete fact rows and the dimension column whose absence it counts.
 GAP_COUNTS = {"rows_null_pincode": "pincode", "rows_unmapped_category": "clean_therapy_area"}
-# Each distinct count and the dimension whose members it counts.
-MEMBER_COUNTS = {
-    "distinct_stores": "store",
-    "stores_with_inventory": "store",
-    "distinct_skus": "product",
-}
+STORE_COUNTS = ("distinct_stores", "stores_with_inventory")
+MEMBER_COUNTS = (*STORE_COUNTS, "distinct_skus")
 COUNTS = ("fact_rows", *GAP_COUNTS, *MEMBER_COUNTS)
 AGGREGATES = (*SUMS, *COUNTS)
 
 
+class _Pass(NamedTuple):
+    """Some measures and their input. With a ``key``, that has one row per cell and ``_member``."""
+
+    measures: list[str]
+    key: str | None
+    rows: DataFrame
+
+
+def columns_behind(measures: Collection[str]) -> list[str]:
+    """The amounts and dimension columns that these aggregates read, for ``StarModel.prepare``."""
+    sources = SUMS | GAP_COUNTS
+    columns = [sources[name] for name in _additive(measures) if name in sources]
+    return [*columns, "store_code"] if {*STORE_COUNTS} & {*measures} else columns
+
+
 def aggregate(
     model: StarModel,
     measures: Sequence[str],
@@ -44,66 +59,58 @@ def aggregate(
 
     Without ``months``, all stock counts, even that whose label names no month.
     """
-    return _tally(_member_rows(model, measures, by, slicers, months), by, measures)
+    passes = _passes(model, measures, by, slicers, months)
+    cells = [_tally(rows, by, names) for names, _, rows in passes]
+    return cells[0] if len(cells) == 1 else _add_up(stack(cells), by, measures)
 
 
 def subtotals(
     model: StarModel,
     measures: Sequence[str],
     by: Sequence[str],
-    masks: Sequence[int],
+    levels: Iterable[Collection[str]],
     slicers: Slicers = NO_SLICERS,
 ) -> DataFrame:
-    """Aggregates for several subsets of ``by`` in one scan.
+    """Aggregates for several ``levels``, each a subset of ``by``, without rereading the stock.
 
-    A mask has a bit for each column that is rolled up, the last column being bit 1, and comes back
-    as ``rolled_up``. That tells a subtotal from a null member.
+    ``rolled_up`` has a bit for each column outside the row's level, the last column being bit 1.
+    That tells a subtotal from a null member.
 
     A store is in one state, so stores per state add up to the stores of all states. Members are
     therefore counted afresh only along the columns of the other dimensions, and all remaining
     subtotals are sums of a few small rows.
     """
-    members = _member_rows(model, measures, by, slicers, selected_months(model, slicers))
-    if "_kind" not in members.columns:
-        cells = _roll_up(_tally(members, by, measures), by, F.lit(list(masks)))
-        return _add_up(cells, ["rolled_up", *by], measures)
-
-    foreign = {
-        kind: sum(_bit(by, name) for name in by if name not in (key, *model.attributes[key]))
-        for kind, key in _member_keys(model).items()
-    }
-    is_store = F.col("_kind") == "store"
-    recounted = {kind: F.lit(sorted({mask & foreign[kind] for mask in masks})) for kind in foreign}
-    spread = _roll_up(
-        members, by, F.when(is_store, recounted["store"]).otherwise(recounted["product"])
-    )
-    groups = ["rolled_up", *by, "_kind"]
-    counted = _tally(_add_up(spread, [*groups, "_member"], _additive(measures)), groups, measures)
-    foreign_bits = F.when(is_store, foreign["store"]).otherwise(foreign["product"])
-    served = F.filter(
-        F.lit(list(masks)), lambda mask: mask.bitwiseAND(foreign_bits) == F.col("rolled_up")
-    )
-    return _add_up(_roll_up(counted, by, served), ["rolled_up", *by], measures)
+    model.prepare([*by, *slicers, *columns_behind(measures)])
+    masks = [_mask(by, level) for level in levels]
+    groups = ["rolled_up", *by]
+    parts = []
+    for names, key, rows in _passes(model, measures, by, slicers, selected_months(model, slicers)):
+        foreign = _mask(by, (key, *model.attributes[key])) if key else 0
+        recounted = sorted({mask & foreign for mask in masks})
+        members = _roll_up(rows, by, recounted)
+        if any(recounted):
+            members = _add_up(members, [*groups, "_member"], _additive(names))
+        counted = _tally(members, groups, names).withColumnRenamed("rolled_up", "_counted_as")
+        adds_up = F.col("rolled_up").bitwiseAND(foreign) == F.col("_counted_as")
+        parts.append(_roll_up(counted, by, masks).where(adds_up))
+    return _add_up(stack(parts), groups, measures)
 
 
 def rollup(
-    model: StarModel, measures: Sequence[str], levels: Sequence[str], slicers: Slicers = NO_SLICERS
+    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
-    """Aggregates at every level of a hierarchy. ``level_no`` 0 is the grand total."""
-    masks = [2**hidden - 1 for hidden in range(len(levels) + 1)]
-    level_no = (len(levels) - F.bit_count("rolled_up")).alias("level_no")
-    return subtotals(model, measures, levels, masks, slicers).select(level_no, *levels, *measures)
+    """Aggregates at every level of the hierarchy ``by``. ``level_no`` 0 is the grand total."""
+    levels = [by[:depth] for depth in range(len(by) + 1)]
+    level_no = (len(by) - F.bit_count("rolled_up")).alias("level_no")
+    return subtotals(model, measures, by, levels, slicers).select(level_no, *by, *measures)
 
 
 def cube(
     model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
     """Aggregates for every subset of ``by``."""
-    return subtotals(model, measures, by, range(2 ** len(by)), slicers)
-
-
-def _member_keys(model: StarModel) -> dict[str, str]:
-    return {"store": "store_code", "product": model.product_key}
+    levels = [level for size in range(len(by) + 1) for level in combinations(by, size)]
+    return subtotals(model, measures, by, levels, slicers)
 
 
 def _additive(measures: Collection[str]) -> list[str]:
@@ -112,87 +119,83 @@ def _additive(measures: Collection[str]) -> list[str]:
     return [name for name in AGGREGATES if name in wanted and name not in MEMBER_COUNTS]
 
 
-def _member_rows(
+def _passes(
     model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers, months: Months
-) -> DataFrame:
-    """Rows with ``by`` and the additive columns; for distinct counts, one per cell and member."""
-    kinds = {MEMBER_COUNTS[name] for name in measures if name in MEMBER_COUNTS}
-    counted = {kind: key for kind, key in _member_keys(model).items() if kind in kinds}
-    additive = _additive(measures)
-    rows = _described_rows(model, additive, [*by, *counted.values()], slicers, months)
-    if not counted:
-        return rows
-    members = [
-        F.struct(F.lit(kind).alias("_kind"), F.col(key).alias("_member"))
-        for kind, key in counted.items()
-    ]
-    # A row appears once per kind of member, and only the first copy carries its amounts.
-    is_first = F.col("_kind") == next(iter(counted))
-    copies = rows.select(*by, *additive, F.inline(F.array(*members))).withColumns(
-        {name: F.when(is_first, F.col(name)) for name in additive}
-    )
-    return _add_up(copies, [*by, "_kind", "_member"], additive)
-
-
-def _described_rows(
-    model: StarModel, additive: list[str], columns: list[str], slicers: Slicers, months: Months
+) -> Iterator[_Pass]:
+    """One pass for the count of products, and one for everything else."""
+    gap_columns = [GAP_COUNTS[name] for name in measures if name in GAP_COUNTS]
+    selection = Selection(model, [*by, *gap_columns], slicers)
+    store_key = "store_code" if {*STORE_COUNTS} & {*measures} else None
+    split: dict[str | None, list[str]] = {}
+    for name in measures:
+        key = model.product_key if name == "distinct_skus" else store_key
+        split.setdefault(key, []).append(name)
+
+    for key, names in split.items():
+        additive = _additive(names)
+        rows = _selected_stock(model, selection, additive, [*by, key] if key else by, months)
+        if key:
+            rows = _add_up(rows.withColumn("_member", F.col(key)), [*by, "_member"], additive)
+        yield _Pass(names, key, rows)
+
+
+def _selected_stock(
+    model: StarModel,
+    selection: Selection,
+    additive: Sequence[str],
+    columns: Sequence[str],
+    months: Months,
 ) -> DataFrame:
     """The selected stock with the dimension ``columns`` and one column per additive measure."""
-    columns = [*columns, *(GAP_COUNTS[name] for name in additive if name in GAP_COUNTS)]
-    named = {*columns, *slicers}
-    keys = [key for key, attributes in model.attributes.items() if named & {key, *attributes}]
-    grain = [*keys, "month_date"] if set(columns) & set(DATE_COLUMNS) else keys
-
-    source = model.stock(months) if set(additive) <= set(SUMS) else model.fact(months)
+    keys = [key for key in model.attributes if key in selection.keys or key in columns]
+    grain = [*keys, "month_date"] if {*columns} & {*DATE_COLUMNS} else keys
+    if {*additive} <= SUMS.keys():
+        source = model.stock([*grain, *(SUMS[name] for name in additive)], months)
+    else:
+        source = model.fact(months)
     values = [(F.col(SUMS[name]) if name in SUMS else F.lit(1)).alias(name) for name in additive]
-    on_keys = {key: slicers[key] for key in keys if key in slicers}
-    rows = apply_slicers(source.select(*grain, *values), on_keys)
+    rows = source.select(*grain, *values)
 
-    if len(keys) != 1:
-        rows = describe(model, rows, columns, slicers)
-    elif needed := sliced_dimension(model, keys[0], columns, slicers):
+    if len(keys) == 1 and selection.keys.get(keys[0]):
         # Summed first, even the hottest key brings only one row per month to the join.
-        members, how = needed
-        rows = join_on(_add_up(rows, grain, additive), members, keys, how)
-    gaps = {
-        name: F.when(F.col(column).isNull(), F.col(name))
-        for name, column in GAP_COUNTS.items()
-        if name in additive
-    }
-    return with_date_attributes(rows, columns).withColumns(gaps)
+        rows = selection.describe_totals(_add_up(rows, grain, additive))
+    else:
+        rows = selection.describe(rows)
+    for name in GAP_COUNTS.keys() & additive:
+        rows = rows.withColumn(name, F.when(F.isnull(GAP_COUNTS[name]), F.col(name)))
+    return with_date_attributes(rows, columns)
 
 
 def _sum_of(name: str) -> Column:
     return (total(name) if name in SUMS else or_zero(F.sum(name))).alias(name)
 
 
-def _add_up(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
-    return _grouped(rows, by, [_sum_of(name) for name in measures])
+def _add_up(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    if not measures:
+        return rows.select(*by).distinct()
+    return rows.groupBy(*by).agg(*map(_sum_of, measures))
+
 
+def _tally(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Finish a pass: add up its sums and count its members."""
 
-def _tally(members: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     def column(name: str) -> Column:
-        if name not in MEMBER_COUNTS:
-            return _sum_of(name)
-        counts = F.col("_kind") == MEMBER_COUNTS[name]
         if name == "stores_with_inventory":
-            counts &= F.col("total_qty") > 0
-        return F.count_if(counts).alias(name)
-
-    return _grouped(members, by, [column(name) for name in measures])
-
+            return F.count_if(F.col("total_qty") > 0).alias(name)
+        return F.count("*").alias(name) if name in MEMBER_COUNTS else _sum_of(name)
 
-def _grouped(rows: DataFrame, by: Sequence[str], aggregates: list[Column]) -> DataFrame:
-    return rows.groupBy(*by).agg(*aggregates) if aggregates else rows.select(*by).distinct()
+    return rows.groupBy(*by).agg(*map(column, measures))
 
 
-def _bit(by: Sequence[str], name: str) -> int:
-    return 2 ** (len(by) - 1 - by.index(name))
+def _mask(by: Sequence[str], level: Collection[str]) -> int:
+    """A bit for each column of ``by`` that is outside ``level``."""
+    return sum(2**place for place, name in enumerate(reversed(by)) if name not in level)
 
 
-def _roll_up(rows: DataFrame, by: Sequence[str], masks: Column) -> DataFrame:
-    """Repeat each row once per mask, with the mask's columns set to null."""
+def _roll_up(rows: DataFrame, by: Sequence[str], masks: list[int]) -> DataFrame:
+    """Repeat each row once per mask, as ``rolled_up``, with the mask's columns set to null."""
     kept = {
-        name: F.when(F.col("rolled_up").bitwiseAND(_bit(by, name)) == 0, F.col(name)) for name in by
+        name: F.when(F.col("rolled_up").bitwiseAND(2**place) == 0, F.col(name))
+        for place, name in enumerate(reversed(by))
     }
-    return rows.withColumn("rolled_up", F.explode(masks)).withColumns(kept)
+    return rows.withColumn("rolled_up", F.explode(F.lit(masks))).withColumns(kept)

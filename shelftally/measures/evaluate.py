@@ -5,22 +5,24 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.errors import RequestError
 from shelftally.functions.amounts import or_zero, total
 from shelftally.functions.months import in_months, month_array, with_months_before
-from shelftally.measures.aggregates import AGGREGATES, COUNTS, SUMS, aggregate
+from shelftally.measures.aggregates import AGGREGATES, COUNTS, SUMS, aggregate, columns_behind
 from shelftally.measures.catalog import MEASURES, TRAILING_MONTHS, with_needs
 from shelftally.measures.selection import (
     DATE_COLUMNS,
     NO_SLICERS,
+    Selection,
     Slicers,
     apply_slicers,
+    latest_month,
     selected_months,
-    sliced_dimension,
 )
 from shelftally.model.month_labels import with_date_attributes
 from shelftally.model.star import Months, StarModel
 from shelftally.operators.lookups import Lookup, attach, join_on
-from shelftally.operators.periods import pad_following_months, timeline
+from shelftally.operators.periods import earlier, look_back
 from shelftally.operators.ranking import STANDING, with_standing
 from shelftally.schemas import LINE_COLUMNS, TOTAL
 
@@ -36,6 +38,8 @@ def evaluate(
     measures: Sequence[str],
     by: Sequence[str] = (),
     slicers: Slicers = NO_SLICERS,
+    *,
+    latest_only: bool = False,
     null_amounts_as_zero: bool = False,
 ) -> DataFrame:
     """One row per combination of ``by`` that has stock, with a column per measure.
@@ -46,7 +50,8 @@ def evaluate(
     * Coverage lists every group of stores in every month, unless ``by`` has a product column.
     * A slicer named ``quarantine.<column>`` filters the quarantine, which no other slicer does.
 
-    With ``null_amounts_as_zero``, stock whose amounts are all null is worth 0 rather than null.
+    ``latest_only`` narrows the selection to its last month. With ``null_amounts_as_zero``, stock
+    whose amounts are all null is worth 0 rather than null.
     """
     _validate(model, measures, by, slicers)
     needed = with_needs(measures)
@@ -55,16 +60,15 @@ def evaluate(
         by = ["month_date", *by]
     axes = [name for name in by if name not in DATE_COLUMNS]
     periods = ["month_date"] if "month_date" in by else [name for name in by if name not in axes]
+    base = [name for name in needed if name in AGGREGATES] or ["total_qty"]
+    for_universe = ["store_code"] if "store_universe" in needed else []
+    model.prepare([*by, *slicers, *columns_behind(base), *for_universe])
 
-    shown = selected_months(model, slicers)
+    shown = latest_month(model, slicers) if latest_only else selected_months(model, slicers)
     if shown is None and periods:
         shown = model.months
     months = with_months_before(shown, depth, model.months) if depth else shown
 
-    if "store_universe" in needed:
-        used = {*axes, *slicers, "account_name"}
-        model.keep_dimension("store_code", sorted(used & {*model.attributes["store_code"]}))
-    base = [name for name in needed if name in AGGREGATES] or ["total_qty"]
     cells = aggregate(model, base, [*axes, *periods], slicers, months)
     if null_amounts_as_zero:
         cells = cells.withColumns({name: or_zero(name) for name in base if name in SUMS})
@@ -120,18 +124,22 @@ def _validate(
     for key, attributes in model.attributes.items():
         columns += [key, *attributes]
     sliceable = [*columns, *(QUARANTINE_PREFIX + name for name in LINE_COLUMNS)]
-    checks = (("measure", measures, MEASURES), ("column", by, columns), ("slicer", slicers, sliceable))
+    checks = (
+        ("measure", measures, MEASURES),
+        ("column", by, columns),
+        ("slicer", slicers, sliceable),
+    )
     for kind, asked, known in checks:
         if unknown := [name for name in asked if name not in known]:
-            raise ValueError(f"Unknown {kind} {unknown[0]!r}; choose from {', '.join(known)}")
+            raise RequestError(f"Unknown {kind} {unknown[0]!r}; choose from {', '.join(known)}")
         if len(set(asked)) < len(asked):
-            raise ValueError(f"A {kind} is named twice in {list(asked)}")
+            raise RequestError(f"A {kind} is named twice in {list(asked)}")
     if any(isinstance(members, str) for members in slicers.values()):
-        raise ValueError("A slicer takes a list of members, not a single text")
+        raise RequestError("A slicer takes a list of members, not a single text")
     if {*STANDING} & {*with_needs(measures)} and not {model.product_key, "product_name"} & {*by}:
-        raise ValueError(f"Ranking needs product_name or {model.product_key} among the columns")
+        raise RequestError(f"Ranking needs product_name or {model.product_key} among the columns")
     if "rows_unmapped_category" in measures and "clean_therapy_area" not in columns:
-        raise ValueError("A model keyed by SKU has no therapy areas")
+        raise RequestError("A model keyed by SKU has no therapy areas")
 
 
 def _with_ranks(model: StarModel, cells: DataFrame, grain: Sequence[str]) -> DataFrame:
@@ -153,13 +161,14 @@ def _with_selection_value(
 def _with_earlier_values(
     cells: DataFrame, axes: Sequence[str], depth: int, needed: Collection[str]
 ) -> DataFrame:
-    series = timeline(axes)
-    earlier = {name: F.lag(of).over(series) for name, of in _PRIOR.items() if name in needed}
+    values = {name: earlier(of) for name, of in _PRIOR.items() if name in needed}
     if depth == TRAILING_MONTHS:
-        before = series.rowsBetween(-TRAILING_MONTHS, -1)
-        earlier["l3m_total_value"] = F.sum("total_cost").over(before).cast(TOTAL)
-        earlier["months_averaged"] = F.count("total_cost").over(before).cast("int")
-    return pad_following_months(cells, axes, depth).withColumns(earlier)
+        before = [earlier("total_cost", months) for months in range(1, depth + 1)]
+        count = sum(value.isNotNull().cast("int") for value in before)
+        values["months_averaged"] = count
+        values["l3m_total_value"] = F.when(count > 0, sum(map(or_zero, before))).cast(TOTAL)
+    amounts = [name for name in _PRIOR.values() if name in cells.columns]
+    return look_back(cells, axes, amounts, depth).withColumns(values)
 
 
 def _with_store_universe(
@@ -170,8 +179,7 @@ def _with_store_universe(
     slicers: Slicers,
     shown: Months,
 ) -> DataFrame:
-    # Naming the account makes sure that the dimension is built even if no store column is used.
-    stores, _ = sliced_dimension(model, "store_code", [*axes, "account_name"], slicers)
+    stores = Selection(model, [*axes, "store_code"], slicers).members("store_code")
     groups = [name for name in axes if name in stores.columns]
     universe = stores.groupBy(*groups).agg(F.count("*").alias("store_universe"))
     if len(groups) == len(axes) and (groups or periods):

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.months import DATE_ATTRIBUTES, month_array
 from shelftally.model.month_labels import distinct_months, with_date_attributes
 from shelftally.model.star import StarModel
-from shelftally.operators.lookups import Lookup, attach
+from shelftally.operators.lookups import Lookup, attach, join_on
 from shelftally.workspace import run_together
 
 DATE_COLUMNS = ("month_date", *DATE_ATTRIBUTES)
@@ -51,35 +51,63 @@ def without_dates(slicers: Slicers) -> Slicers:
     return {name: members for name, members in slicers.items() if name not in DATE_COLUMNS}
 
 
-def latest_only(model: StarModel, slicers: Slicers) -> Slicers:
-    """The selection narrowed to its latest month."""
+def latest_month(model: StarModel, slicers: Slicers) -> list[date]:
+    """The last of the selected months, as a list that is empty if none is selected."""
     months = selected_months(model, slicers)
-    latest = (model.months if months is None else months)[-1:]
-    return {**without_dates(slicers), "month_date": latest}
-
-
-def sliced_dimension(
-    model: StarModel, key: str, columns: Collection[str], slicers: Slicers
-) -> tuple[DataFrame, str] | None:
-    """The chosen members of one dimension and the join type that applies them to the fact.
-
-    ``None`` if neither ``columns`` nor the slicers need the dimension.
-    """
-    attributes = [name for name in model.attributes[key] if name in columns or name in slicers]
-    if not attributes:
-        return None
-    members = apply_slicers(model.dimension(key, attributes), slicers)
-    how = "inner" if any(name in slicers for name in attributes) else "left"
-    return members.drop(*(name for name in attributes if name not in columns)), how
-
-
-def describe(
-    model: StarModel, rows: DataFrame, columns: Collection[str], slicers: Slicers = NO_SLICERS
-) -> DataFrame:
-    """Add store and product ``columns`` to rows of any grain, keeping only the chosen members."""
-    steps = []
-    for key in model.attributes:
-        if needed := sliced_dimension(model, key, columns, slicers):
-            members, how = needed
-            steps.append(partial(Lookup.measure, members, [key], how))
-    return attach(rows, *run_together(model.spark, *steps))
+    return (model.months if months is None else months)[-1:]
+
+
+class Selection:
+    """The stores and products that slicers choose, with the dimension ``columns`` to show."""
+
+    def __init__(self, model: StarModel, columns: Collection[str], slicers: Slicers = NO_SLICERS):
+        self._model = model
+        self._columns = columns
+        self._slicers = slicers
+        named = {*columns, *slicers}
+        # The keys of the dimensions that are involved, each with the attributes that it must give.
+        self.keys = {
+            key: [name for name in attributes if name in named]
+            for key, attributes in model.attributes.items()
+            if named & {key, *attributes}
+        }
+
+    def members(self, key: str) -> DataFrame:
+        """The chosen rows of one dimension."""
+        chosen = apply_slicers(self._model.dimension(key, self.keys[key]), self._slicers)
+        return chosen.drop(*(name for name in self.keys[key] if name not in self._columns))
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Keep the chosen rows of a table of any grain, and add the dimension columns."""
+        return attach(self._with_chosen_keys(rows), *self._lookups)
+
+    def describe_totals(self, totals: DataFrame) -> DataFrame:
+        """The same for a table with only a few rows per key, which no key can skew."""
+        totals = self._with_chosen_keys(totals)
+        for key, how in self._join_types().items():
+            totals = join_on(totals, self.members(key), [key], how)
+        return totals
+
+    def _with_chosen_keys(self, rows: DataFrame) -> DataFrame:
+        on_keys = {key: members for key, members in self._slicers.items() if key in self.keys}
+        return apply_slicers(rows, on_keys)
+
+    def _join_types(self) -> dict[str, str]:
+        return {
+            key: "left" if self._slicers.keys().isdisjoint(attributes) else "inner"
+            for key, attributes in self.keys.items()
+            if attributes
+        }
+
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        steps = [
+            partial(Lookup.measure, self.members(key), [key], how)
+            for key, how in self._join_types().items()
+        ]
+        return run_together(self._model.spark, *steps)
+
+
+def describe(model: StarModel, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add store and product ``columns`` to rows that have the dimensions' keys."""
+    return Selection(model, columns).describe(rows)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftally.functions.amounts import total
 from shelftally.model.categories import with_therapy_area
 from shelftally.operators.lookups import first_row_per_key
 from shelftally.operators.ordering import sort_key
@@ -24,17 +25,32 @@ def _most_common(value: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct(-F.col("_lines"), value.alias("value")))).value
 
 
+def summarise_stores(
+    clean: DataFrame, columns: Sequence[str], amounts: Sequence[str] = ()
+) -> DataFrame:
+    """Clean lines merged per month label and distinct value of some store ``columns``.
+
+    A store repeats one description on all its lines, so this is thousands of times smaller than
+    they are. It can stand in for them in :func:`store_dimension` and in sums of ``amounts``.
+    """
+    sums = [total(name).alias(name) for name in amounts]
+    if set(columns).isdisjoint(STORE_ATTRIBUTES):
+        return clean.groupBy("report_month", *columns).agg(*sums)
+    grain = dict.fromkeys([*CANONICAL_ORDER[:-1], "store_code", *columns])
+    first_and_count = (F.min("src_row").alias("src_row"), F.count("*").alias("_lines"))
+    return clean.groupBy(*grain).agg(*first_and_count, *sums)
+
+
 def store_dimension(
     clean: DataFrame,
     attributes: Sequence[str] = STORE_ATTRIBUTES,
     keys: Sequence[str] = ("store_code",),
 ) -> DataFrame:
-    """One row per store. ``pincode`` is the one that most of its lines carry."""
+    """One row per store, from lines or their summary. ``pincode`` is that of most of its lines."""
     attributes = [name for name in attributes if name not in keys]
-    # A store repeats one description on all its lines, so a hash aggregate shrinks them first.
-    variants = clean.groupBy(*dict.fromkeys([*keys, *CANONICAL_ORDER[:-1], *attributes])).agg(
-        F.min("src_row").alias("src_row"), F.count("*").alias("_lines")
-    )
+    if not attributes:
+        return clean.select(*keys).distinct()
+    variants = clean if "_lines" in clean.columns else summarise_stores(clean, attributes)
     if "pincode" not in attributes:
         return first_row_per_key(variants, keys, sort_key(CANONICAL_ORDER), attributes)
     first = F.struct(sort_key(CANONICAL_ORDER).alias("_order"), *attributes)
@@ -54,6 +70,8 @@ def product_dimension(
     keys: Sequence[str] = ("product_code",),
 ) -> DataFrame:
     """One row per product. Its therapy area is that of the category on its first line."""
+    if not attributes:
+        return clean.select(*keys).distinct()
     on_lines = dict.fromkeys(
         "category" if name == "clean_therapy_area" else name for name in attributes
     )

@@ -1,5 +1,6 @@
 """The months of a table of stock lines, and the date dimension."""
 
+import json
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property
@@ -7,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.months import DATE_ATTRIBUTES, in_months, month_array, parse_report_month
+from shelftally.functions.months import DATE_ATTRIBUTES, in_months, parse_report_month
 
 # Up to this many distinct labels are written into query plans as constants.
 MAX_LISTED_LABELS = 256
@@ -40,18 +41,17 @@ class MonthLabels:
         if months is not None:
             month_of = {label: month for label, month in month_of.items() if month in months}
             rows = rows.where(F.col("report_month").isin(list(month_of)))
-        labels = F.lit(list(month_of)).cast("array<string>")
-        lookup = F.map_from_arrays(labels, month_array(month_of.values()))
+        lookup = F.from_json(F.lit(json.dumps(month_of, default=str)), "map<string, date>")
         return rows.withColumn("month_date", F.try_element_at(lookup, F.col("report_month")))
 
     def dimension(self) -> DataFrame:
         """One row per label, with its month's attributes and place in calendar order."""
-        position = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("month_date")))
-        months = self._parsed.select("month_date").distinct()
-        described = with_date_attributes(months).withColumn("month_position", position)
-        return self._parsed.join(described, "month_date", "left").select(
-            "report_month", *described.columns
-        )
+        is_readable = F.col("month_date").isNotNull()
+        # The spellings of real months are few and share a window. Junk labels each get their own.
+        calendar = Window.partitionBy(F.when(~is_readable, F.col("report_month")))
+        position = F.dense_rank().over(calendar.orderBy("month_date"))
+        described = with_date_attributes(self._parsed)
+        return described.withColumn("month_position", F.when(is_readable, position))
 
     @cached_property
     def _month_of(self) -> dict[str, date] | None:
@@ -68,5 +68,5 @@ def distinct_months(rows: DataFrame) -> list[date]:
 
 def with_date_attributes(rows: DataFrame, names: Collection[str] = DATE_ATTRIBUTES) -> DataFrame:
     """Add those of ``names`` that describe a month. Computing them is cheaper than a join."""
-    wanted = [name for name in names if name in DATE_ATTRIBUTES]
-    return rows.withColumns({name: DATE_ATTRIBUTES[name]("month_date") for name in wanted})
+    wanted = {name: of("month_date") for name, of in DATE_ATTRIBUTES.items() if name in names}
+    return rows.withColumns(wanted) if wanted else rows

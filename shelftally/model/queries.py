@@ -59,6 +59,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = DerivedModel.read(spark, data_dir)
     attributes = [*STORE_ATTRIBUTES, *PRODUCT_ATTRIBUTES]
+    model.prepare(attributes)
     fact = model.fact().withColumnRenamed("account_name", "fact_account")
     keys = ["report_month", "fact_account", "store_code", "product_code", "month_date"]
     return describe(model, fact, attributes).select(*keys, *attributes, *AMOUNT_COLUMNS)
@@ -67,4 +68,5 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's changes of name and place, which the one-row store dimension hides."""
     model = DerivedModel.read(spark, data_dir)
-    return store_versions(model.stock(model.months))
+    columns = ["month_date", "store_code", *STORE_ATTRIBUTES]
+    return store_versions(model.stock(columns, model.months))

@@ -2,7 +2,8 @@
 WITH labels AS (
     SELECT
         report_month,
-        regexp_extract(report_month, '^[\s\v\x85\pZ]*([A-Za-z]+ [0-9]{4})[\s\v\x85\pZ]*$', 1) AS bare
+        regexp_extract(report_month, '^[\s\v\x85\pZ]*([A-Za-z]+ [0-9]{4})[\s\v\x85\pZ]*$', 1)
+            AS bare
     FROM (
         SELECT report_month FROM stock_history
         UNION SELECT report_month FROM feed_a

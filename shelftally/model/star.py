@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from shelftally.model.dimensions import (
     STORE_ATTRIBUTES,
     product_dimension,
     store_dimension,
+    summarise_stores,
 )
 from shelftally.model.lines import FACT_GRAIN, clean_rows, merge_lines, quarantine_rows
 from shelftally.model.month_labels import MonthLabels
@@ -25,9 +26,9 @@ from shelftally.model.skus import (
     skus_by_code,
 )
 from shelftally.operators.lookups import Lookup
-from shelftally.schemas import MODEL_SCHEMAS
+from shelftally.schemas import AMOUNT_COLUMNS, MODEL_SCHEMAS
 from shelftally.sources.tables import read_category_map, read_lines, read_table
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize, run_together
 
 Months = Collection[date] | None
 
@@ -56,17 +57,17 @@ class StarModel(ABC):
     def fact(self, months: Months = None) -> DataFrame:
         """The fact rows of ``months``, or all of them, including those without a month."""
 
-    def stock(self, months: Months = None) -> DataFrame:
-        """Rows with the fact's keys and amounts that add up to the fact, but may be finer."""
-        return self.fact(months)
+    @abstractmethod
+    def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
+        """Some of the fact's keys and amounts, in rows of any grain that add up to the fact."""
 
     @abstractmethod
     def dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
         """One row per value of ``key``, with some of its descriptive columns."""
 
     @abstractmethod
-    def keep_dimension(self, key: str, attributes: Sequence[str]) -> None:
-        """Announce that these dimension columns will be asked for more than once."""
+    def prepare(self, columns: Collection[str]) -> None:
+        """Announce the dimension columns and amounts of a request. This affects only its speed."""
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
@@ -93,15 +94,19 @@ class DerivedModel(StarModel):
         self.spark = lines.sparkSession
         self.lines = lines
         self.clean = clean_rows(lines)
-        self.labels = MonthLabels(self.clean)
         self._category_map = category_map
-        self._kept: dict[str, DataFrame] = {}
+        self._prepared: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, source: str | None = None) -> Self:
         """The model of an input folder's stock history, or of the combined table at ``source``."""
         return cls(read_lines(spark, data_dir, source), read_category_map(spark, data_dir))
 
+    @cached_property
+    def labels(self) -> MonthLabels:
+        """The month labels of the clean lines."""
+        return MonthLabels(self._smallest_source(["report_month"]))
+
     @property
     def months(self) -> list[date]:
         return self.labels.months
@@ -109,26 +114,42 @@ class DerivedModel(StarModel):
     def fact(self, months: Months = None) -> DataFrame:
         return self.labels.dated(merge_lines(self.clean), months)
 
-    def stock(self, months: Months = None) -> DataFrame:
-        # Sums and distinct counts are the same before merging, which saves a full shuffle.
-        return self.labels.dated(self.clean, months)
-
-    def dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
-        if self._is_kept(key, attributes):
-            return self._kept[key].select(key, *attributes)
-        return self._derive_dimension(key, attributes)
-
-    def keep_dimension(self, key: str, attributes: Sequence[str]) -> None:
-        if not self._is_kept(key, attributes):
-            self._kept[key] = materialize(self._derive_dimension(key, attributes))
+    def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
+        """Also offers the lines' own descriptions, such as the ``account_name`` that sent them.
 
-    def _is_kept(self, key: str, attributes: Sequence[str]) -> bool:
-        return key in self._kept and set(attributes) <= set(self._kept[key].columns)
+        Sums and distinct counts are the same before lines are merged, which saves a full shuffle.
+        """
+        rows = self._smallest_source({*columns} - {"month_date"})
+        if months is not None or "month_date" in columns:
+            rows = self.labels.dated(rows, months)
+        return rows.select(*columns)
 
-    def _derive_dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
+    def dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
         if key == "store_code":
-            return store_dimension(self.clean, attributes)
-        return product_dimension(self.clean, self._category_map, attributes)
+            return store_dimension(self._smallest_source([key, *attributes]), attributes)
+        if self._is_prepared(key, attributes):
+            return self._prepared[key].select(key, *attributes)
+        return self._products(attributes)
+
+    def prepare(self, columns: Collection[str]) -> None:
+        """Compute the product columns, and a summary by store and month, in one scan each.
+
+        The summary yields the months and the store dimension. If the request doesn't tell products
+        apart it holds the amounts too, and the lines need not be read again.
+        """
+        of_store = [name for name in ("store_code", *STORE_ATTRIBUTES) if name in columns]
+        of_product = [name for name in self.attributes[self.product_key] if name in columns]
+        by_product = of_product or self.product_key in columns
+        amounts = [name for name in AMOUNT_COLUMNS if name in columns and not by_product]
+        worth_summary = amounts or {*of_store} - {"store_code"}
+
+        tables = {}
+        if worth_summary and not self._is_prepared("store_code", [*of_store, *amounts]):
+            tables["store_code"] = summarise_stores(self.clean, of_store, amounts)
+        if of_product and not self._is_prepared(self.product_key, of_product):
+            tables[self.product_key] = self._products(of_product)
+        steps = [partial(materialize, table) for table in tables.values()]
+        self._prepared |= zip(tables, run_together(self.spark, *steps))
 
     def table(self, name: str) -> DataFrame:
         builders = {
@@ -147,6 +168,16 @@ class DerivedModel(StarModel):
             return builders[name]().select(*columns)
         return self.dimension(columns[0], columns[1:])
 
+    def _is_prepared(self, key: str, columns: Collection[str]) -> bool:
+        return key in self._prepared and {*columns} <= {*self._prepared[key].columns}
+
+    def _smallest_source(self, columns: Collection[str]) -> DataFrame:
+        has_summary = self._is_prepared("store_code", columns)
+        return self._prepared["store_code"] if has_summary else self.clean
+
+    def _products(self, attributes: Sequence[str]) -> DataFrame:
+        return product_dimension(self.clean, self._category_map, attributes)
+
 
 class DerivedSkuModel(DerivedModel):
     """The same stock keyed by SKU, so that one product is one member across all chains."""
@@ -164,15 +195,17 @@ class DerivedSkuModel(DerivedModel):
         return cls(lines, read_table(spark, data_dir, "sku_reference"))
 
     def fact(self, months: Months = None) -> DataFrame:
-        return merge_lines(self.stock(months), [*FACT_GRAIN[:-1], "sku_no", "month_date"])
+        grain = [*FACT_GRAIN[:-1], "sku_no", "month_date"]
+        return merge_lines(self.stock([*grain, *AMOUNT_COLUMNS], months), grain)
 
-    def stock(self, months: Months = None) -> DataFrame:
-        return assign_sku(super().stock(months), self._skus)
+    def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
+        if "sku_no" not in columns:
+            return super().stock(columns, months)
+        on_lines = [name for name in dict.fromkeys([*columns, *CHAIN_CODE]) if name != "sku_no"]
+        return assign_sku(super().stock(on_lines, months), self._skus).select(*columns)
 
-    def _derive_dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
-        if key == "sku_no":
-            return sku_dimension(self._sku_reference).select(key, *attributes)
-        return super()._derive_dimension(key, attributes)
+    def _products(self, attributes: Sequence[str]) -> DataFrame:
+        return sku_dimension(self._sku_reference).select("sku_no", *attributes)
 
     @cached_property
     def _skus(self) -> Lookup:

@@ -1,9 +1,10 @@
 """Models on disk. Each build is a version folder, which readers see once it is marked published."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ from shelftally.sources import files
 from shelftally.workspace import run_together
 
 _PUBLISHED = "_PUBLISHED"
+_DIMENSIONS = {
+    "store_code": "dim_store",
+    "product_code": "dim_product",
+    "sku_no": "dim_product_sku",
+}
 
 
 class StoredModel(StarModel):
@@ -27,7 +33,7 @@ class StoredModel(StarModel):
         self._tables = tables
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "StoredModel":
+    def open(cls, spark: SparkSession, folder: str) -> Self:
         """The model in one version folder, published or not."""
         key = "sku_no" if files.exists(spark, f"{folder}/dim_product_sku") else "product_code"
         tables = {
@@ -44,12 +50,14 @@ class StoredModel(StarModel):
         rows = self.table(self.table_names[0])
         return rows if months is None else rows.where(in_months(months))
 
+    def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
+        return self.fact(months).select(*columns)
+
     def dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
-        names = {"store_code": "dim_store", "product_code": "dim_product", "sku_no": "dim_product_sku"}
-        return self._tables[names[key]].select(key, *attributes)
+        return self._tables[_DIMENSIONS[key]].select(key, *attributes)
 
-    def keep_dimension(self, key: str, attributes: Sequence[str]) -> None:
-        """Stored dimensions are already cheap to read again."""
+    def prepare(self, columns: Collection[str]) -> None:
+        """Stored tables are already cheap to read again."""
 
     def table(self, name: str) -> DataFrame:
         return self._tables[name].select(*MODEL_SCHEMAS[name].names)

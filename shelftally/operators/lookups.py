@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def first_row_per_key(
     return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
 
 
-def first_entries(table: DataFrame, keys: Sequence[str], order: Column | str = "src_row") -> DataFrame:
+def first_entries(
+    table: DataFrame, keys: Sequence[str], order: Column | str = "src_row"
+) -> DataFrame:
     """Make a hand-kept table unique: drop entries without a key and keep each key's first."""
     others = [name for name in table.columns if name not in keys]
     return first_row_per_key(table.dropna(subset=list(keys)), keys, order, others)
@@ -64,7 +67,7 @@ class Lookup:
     how: str
 
     @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str], how: str = "left") -> "Lookup":
+    def measure(cls, table: DataFrame, keys: Sequence[str], how: str = "left") -> Self:
         """Compute and size ``table``. With ``how="inner"``, attaching it drops unmatched rows."""
         stored = materialize(table)
         row_bytes = F.lit(32 + 16 * len(stored.columns))
@@ -73,7 +76,7 @@ class Lookup:
                 row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
         return cls(stored, tuple(keys), stored.agg(F.sum(row_bytes)).first()[0] or 0, how)
 
-    def renamed(self, **names: str) -> "Lookup":
+    def renamed(self, **names: str) -> Self:
         """The same lookup with some columns, keys included, under other names."""
         keys = tuple(names.get(key, key) for key in self.keys)
         return replace(self, table=self.table.withColumnsRenamed(names), keys=keys)
@@ -83,12 +86,15 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's columns to ``rows``, which hold all their keys. Null matches null.
 
     A lookup that measured small is broadcast, so ``rows`` are not shuffled. A larger one is joined
-    through a shuffle in which the heaviest keys are salted.
+    through a shuffle in which the heaviest keys are salted. A stream's keys cannot be counted
+    ahead, so there it is left to adaptive execution to split a skewed batch.
     """
     joined = rows
     for lookup in lookups:
         if lookup.size_bytes <= BROADCAST_BYTES:
             joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how)
+        elif rows.isStreaming:
+            joined = join_on(joined, lookup.table, lookup.keys, lookup.how)
         else:
             joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.keys))
     return joined

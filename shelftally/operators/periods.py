@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftally.functions.months import month_index
@@ -13,23 +13,47 @@ def timeline(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("month_date")
 
 
-def pad_following_months(cells: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """Add an all-null row for each of the ``depth`` months after a cell that the key lacks.
+def earlier(name: str, months: int = 1) -> Column:
+    """The value that column ``name`` had so many months before, once :func:`look_back` has run."""
+    return F.col(_earlier_name(name, months))
 
-    ``cells`` has one row per key and ``month_date``. After padding, a series that ends still has a
-    row in which to show that it vanished, and looking up to ``depth`` rows back along
-    :func:`timeline` never reaches a value that is more calendar months old than that. The output
-    is at most ``depth + 1`` times the input; no grid of all keys and months is built.
+
+def look_back(
+    cells: DataFrame, keys: Sequence[str], names: Sequence[str], depth: int = 1
+) -> DataFrame:
+    """Give each cell the :func:`earlier` values of ``names``, up to ``depth`` calendar months back.
+
+    ``cells`` has one row per key and ``month_date``. A month that the key lacks gives null, never
+    an older month's value. Each of the ``depth`` months after a cell gets a row too, with nulls
+    for its own values, so a series that ends has somewhere to show that it vanished. That takes
+    one window and no grid of all keys and months.
     """
-    index = month_index("month_date")
-    missing_after = F.lead(index).over(timeline(keys)) - index - 1
-    padded = cells.withColumn("_padding", F.least(missing_after, F.lit(depth))).withColumn(
+    series, index = timeline(keys), month_index("month_date")
+    cell = F.struct(index.alias("index"), *names)
+    recent = {
+        f"_back_{rows}": F.lag(cell, rows).over(series) if rows else cell
+        for rows in range(depth + 1)
+    }
+    missing_after = F.least(F.lead(index).over(series) - index - 1, F.lit(depth))
+    padded = cells.withColumns({**recent, "_padding": missing_after}).withColumn(
         "_offset", F.explode(F.sequence(F.lit(0), "_padding"))
     )
-    is_real = F.col("_offset") == 0
-    values = [name for name in cells.columns if name not in (*keys, "month_date")]
+    offset = F.col("_offset")
+
+    def value_before(name: str, months: int) -> Column:
+        wanted = F.col("_back_0.index") + offset - months
+        near = [F.col(f"_back_{rows}") for rows in range(months + 1)]
+        found = F.coalesce(*(F.when(row["index"] == wanted, row[name]) for row in near))
+        return found.alias(_earlier_name(name, months))
+
+    own = [name for name in cells.columns if name not in (*keys, "month_date")]
     return padded.select(
         *keys,
-        F.add_months("month_date", F.col("_offset")).alias("month_date"),
-        *[F.when(is_real, F.col(name)).alias(name) for name in values],
+        F.add_months("month_date", offset).alias("month_date"),
+        *(F.when(offset == 0, F.col(name)).alias(name) for name in own),
+        *(value_before(name, months) for name in names for months in range(1, depth + 1)),
     )
+
+
+def _earlier_name(name: str, months: int) -> str:
+    return f"_{name}_before_{months}"

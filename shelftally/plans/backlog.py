@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.conform.feeds import conform_deliveries, list_deliveries, read_feeds
+from shelftally.conform.feeds import list_deliveries, read_feeds
 from shelftally.functions.amounts import or_zero, total
 from shelftally.operators.lookups import join_on
+from shelftally.operators.stacking import stack
 from shelftally.schemas import DELIVERY_KEY
 from shelftally.sources.deliveries import DeliveryTable
 from shelftally.workspace import materialize, new_folder
 
-# Deliveries are committed in groups: larger ones scan the feeds less often, smaller ones redo less.
+# Deliveries are committed in groups: larger ones run fewer jobs, smaller ones redo less.
 DELIVERIES_PER_LOAD = 50
 
 
@@ -28,20 +29,25 @@ class Backlog:
     """One run over the deliveries of an input folder. All progress is in the table's ledger."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table_dir: str):
-        self._feeds = read_feeds(spark, data_dir)
-        self._deliveries = materialize(list_deliveries(self._feeds))
+        feeds = read_feeds(spark, data_dir)
+        self._deliveries = materialize(list_deliveries(feeds))
+        self._lines = stack(feed.conform(["src_row", "received_at"]) for feed in feeds)
         self.table = DeliveryTable(spark, table_dir)
 
     def pending(self) -> DataFrame:
         """The deliveries that no run has committed."""
         return join_on(self._deliveries, self.table.ledger(), DELIVERY_KEY, "left_anti")
 
-    def begin(self, count: int) -> Load:
+    def begin(self, count: int = DELIVERIES_PER_LOAD) -> Load:
         """Conform and write the oldest ``count`` pending deliveries, invisibly to readers."""
         oldest = self.pending().orderBy("received_at", "account_name", "report_month").limit(count)
         load = Load(self.table.last_load_id() + 1, materialize(oldest))
-        lines = conform_deliveries(self._feeds, load.deliveries, ["src_row", "received_at"])
-        self.table.stage(lines, load.load_id)
+        # As constants the times of receipt reach the scans, which then skip all other deliveries.
+        receipts = load.deliveries.select(F.col("received_at").cast("string")).collect()
+        times = [F.lit(text).cast("timestamp_ntz") for (text,) in receipts]
+        received = self._lines.where(F.col("received_at").isin(times))
+        at_most_count = F.broadcast(load.deliveries)
+        self.table.stage(join_on(received, at_most_count, DELIVERY_KEY, "left_semi"), load.load_id)
         return load
 
     def load(self, limit: int | None = None, per_load: int = DELIVERIES_PER_LOAD) -> None:
@@ -54,11 +60,14 @@ class Backlog:
 
     def report(self) -> DataFrame:
         """Per delivery, the rows that it had and the rows and cost that the table holds of it."""
-        stored = self.table.read().groupBy(*DELIVERY_KEY).agg(
-            F.count("*").alias("stored_rows"), total("stock_cost_value").alias("stored_cost")
+        stored = (
+            self.table.read()
+            .groupBy(*DELIVERY_KEY)
+            .agg(F.count("*").alias("stored_rows"), total("stock_cost_value").alias("stored_cost"))
         )
         current = self.table.current_loads().select(*DELIVERY_KEY, "load_id")
-        return join_on(join_on(self._deliveries, current, DELIVERY_KEY), stored, DELIVERY_KEY).select(
+        listed = join_on(self._deliveries, current, DELIVERY_KEY)
+        return join_on(listed, stored, DELIVERY_KEY).select(
             *DELIVERY_KEY,
             F.col("row_count").alias("delivered_rows"),
             F.col("load_id").isNotNull().alias("is_current"),
@@ -67,9 +76,9 @@ class Backlog:
         )
 
 
-def load_backlog(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def load_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load whatever ``<out_dir>/deliveries`` still lacks, and report on every delivery."""
-    backlog = Backlog(spark, data_dir, f"{out_dir}/deliveries")
+    backlog = Backlog(spark, data_dir, f"{out_dir or new_folder(spark, 'backlog')}/deliveries")
     backlog.load()
     return backlog.report()
 

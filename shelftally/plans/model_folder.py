@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftally.measures.aggregates import aggregate
 from shelftally.model.star import DerivedModel
 from shelftally.model.stored import StoredModel
-from shelftally.quality.reconcile import OK, reconcile
+from shelftally.quality.reconcile import OK, reconcile, require_reconciled
 from shelftally.quality.relationships import require_sound_keys
 from shelftally.schemas import MODEL_SCHEMAS
 from shelftally.sources.csv_files import read_csv, write_csv
@@ -25,7 +25,7 @@ _FILES = (
 )
 
 
-def export_model_folder(model: DerivedModel, model_dir: str) -> None:
+def write_model_folder(model: DerivedModel, model_dir: str) -> None:
     """Write the fact, dimensions, category template and quarantine as one CSV export each."""
 
     def export(name: str) -> None:
@@ -45,21 +45,40 @@ def read_model_folder(spark: SparkSession, model_dir: str) -> StoredModel:
     return model
 
 
+def export_model_folder(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Write the model as a folder of CSV files, then load that folder to check it."""
+    model_dir = model_dir or new_folder(spark, "model-folder")
+    write_model_folder(DerivedModel.read(spark, data_dir, source), model_dir)
+    return load_model_folder(spark, data_dir, model_dir, source, strict)
+
+
 def load_model_folder(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    source: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Total a model folder by month, chain and therapy area, with a verdict on its cost.
 
     The verdict is PASS if the loaded fact and quarantine add up to the cost of the stock lines that
-    they were made from. Without a ``model_dir``, the input folder's model is exported first.
+    they were made from. Otherwise it is FAIL, which ``strict`` makes an error. Without a
+    ``model_dir``, the input folder's model is exported first.
     """
     if model_dir is None:
-        model_dir = new_folder(spark, "model-folder")
-        export_model_folder(DerivedModel.read(spark, data_dir, source), model_dir)
+        return export_model_folder(spark, data_dir, source=source, strict=strict)
     model = read_model_folder(spark, model_dir)
     check = reconcile(
         read_lines(spark, data_dir, source), model.fact(), model.table("quarantine_negative_stock")
     )
+    if strict:
+        check = require_reconciled(check)
     verdict = check.select(F.when(F.col("status") == OK, "PASS").otherwise("FAIL")).scalar()
     measures = ["fact_rows", "total_qty", "total_cost", "total_mrp"]
     by = ["month_date", "account_name", "clean_therapy_area"]

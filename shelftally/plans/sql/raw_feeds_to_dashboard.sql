@@ -1,6 +1,7 @@
 -- uses: current_lines, label_months, therapy_areas
 WITH clean AS (
-    SELECT *, row_number() OVER (ORDER BY report_month, account_name, store_name, src_row) AS line_no
+    SELECT
+        *, row_number() OVER (ORDER BY report_month, account_name, store_name, src_row) AS line_no
     FROM current_lines
     JOIN label_months USING (report_month)
     WHERE stock_qty >= 0

@@ -10,17 +10,13 @@ from shelftally.quality import deliveries, keys, reconcile
 from shelftally.schemas import schema_of
 from shelftally.sources.layouts import FEED_LAYOUTS
 from shelftally.sources.tables import read_table
-from shelftally.workspace import materialize
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Source cost against fact plus quarantined cost. With ``strict``, a difference raises."""
     lines = read_table(spark, data_dir, "stock_history")
     result = reconcile.reconcile(lines, merge_lines(clean_rows(lines)), quarantine_rows(lines))
-    if strict:
-        result = materialize(result)
-        reconcile.require_reconciled(result)
-    return result
+    return reconcile.require_reconciled(result) if strict else result
 
 
 def reconcile_by_month_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +64,4 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feeds_without_lookups(spark: SparkSession, data_dir: str) -> list[Feed]:
-    return [Feed(read_table(spark, data_dir, name), layout) for name, layout in FEED_LAYOUTS.items()]
+    return [Feed(read_table(spark, data_dir, name), FEED_LAYOUTS[name]) for name in FEED_LAYOUTS]

@@ -16,7 +16,8 @@ def require_sound_keys(model: StarModel) -> None:
     months = model.table("dim_date").drop("report_month").distinct()
     checks = [partial(require_unique, months, ["month_date"], "The date dimension")]
     for key in model.attributes:
-        checks.append(partial(require_unique, model.dimension(key, []), [key], f"The {key} dimension"))
+        members = model.dimension(key, [])
+        checks.append(partial(require_unique, members, [key], f"The {key} dimension"))
     if model.product_key == "sku_no":
         checks.append(partial(_require_known_skus, model))
     run_together(model.spark, *checks)

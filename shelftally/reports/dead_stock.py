@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.amounts import total, total_or_zero
 from shelftally.functions.months import in_months, month_index
 from shelftally.measures.evaluate import evaluate, with_formulas
-from shelftally.measures.selection import (
-    NO_SLICERS,
-    Slicers,
-    describe,
-    latest_only,
-    without_dates,
-)
+from shelftally.measures.selection import NO_SLICERS, Slicers, describe, latest_month, without_dates
 from shelftally.model.star import StarModel
 from shelftally.operators.lookups import join_on
 from shelftally.operators.periods import timeline
@@ -28,7 +22,8 @@ def dead_stock_list(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFram
     by = ["store_code", model.product_key, "month_date"]
     names = ["store_name", "product_name"]
     amounts = ["total_qty", "total_cost", "prior_month_qty", "prior_month_value"]
-    pairs = evaluate(model, [*amounts, "dead_stock_flag"], by, latest_only(model, slicers))
+    model.prepare([*by, *names, *slicers])
+    pairs = evaluate(model, [*amounts, "dead_stock_flag"], by, slicers, latest_only=True)
     dead = pairs.where(F.col("dead_stock_flag") == "Dead")
     return describe(model, dead, names).select(*by, *names, *amounts)
 
@@ -54,7 +49,7 @@ def dead_stock_ageing(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFr
         .withColumn("unchanged_since", F.max("_run_start").over(series))
         .withColumn("months_dead", index - month_index("unchanged_since"))
     )
-    in_latest = in_months(latest_only(model, slicers)["month_date"])
+    in_latest = in_months(latest_month(model, slicers))
     return aged.where(in_latest & (F.col("months_dead") > 0) & (F.col("total_qty") > 0)).select(
         *pair, "month_date", "unchanged_since", "months_dead", *amounts
     )
@@ -62,17 +57,20 @@ def dead_stock_ageing(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFr
 
 def dead_stock_by_abc(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Each chain's latest stock, and its unchanged part, by the product's class over all chains."""
+    names = ["account_name", "product_name"]
+    model.prepare([*names, *slicers])
     pairs = evaluate(
         model,
         ["total_cost", "total_qty", "dead_stock_flag"],
         ["store_code", model.product_key, "month_date"],
-        latest_only(model, slicers),
+        slicers,
+        latest_only=True,
         null_amounts_as_zero=True,
     ).where(F.col("total_qty").isNotNull())
     is_dead = F.col("dead_stock_flag") == "Dead"
     holdings = materialize(
-        describe(model, pairs, ["account_name", "product_name"])
-        .groupBy("account_name", "product_name", "month_date")
+        describe(model, pairs, names)
+        .groupBy(*names, "month_date")
         .agg(
             F.count("*").alias("pair_count"),
             total("total_cost").alias("total_cost"),

@@ -22,11 +22,11 @@ def executive_kpis(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame
 
 def value_by_account_and_state(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Stock value per chain and, separately, per state."""
-    without_state, without_account = 1, 2
-    masks = [without_state, without_account]
-    return subtotals(model, ["total_cost"], ["account_name", "state"], masks, slicers).select(
-        F.when(F.col("rolled_up") == without_state, "account").otherwise("state").alias("breakdown"),
-        F.coalesce("account_name", "state").alias("member_name"),
+    by = ["account_name", "state"]
+    state_is_rolled_up = F.col("rolled_up") == 1
+    return subtotals(model, ["total_cost"], by, [["account_name"], ["state"]], slicers).select(
+        F.when(state_is_rolled_up, "account").otherwise("state").alias("breakdown"),
+        F.coalesce(*by).alias("member_name"),
         "total_cost",
     )
 

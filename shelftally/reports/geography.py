@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.measures.aggregates import rollup
+from shelftally.measures.aggregates import columns_behind, rollup
 from shelftally.measures.catalog import SIZE
 from shelftally.measures.evaluate import evaluate
 from shelftally.measures.selection import NO_SLICERS, Slicers
@@ -25,11 +25,11 @@ def store_drill_through(
 ) -> DataFrame:
     """The stores of one ``(state, city)``; by default, of the place with the most stock value."""
     attributes = ["store_name", "account_name", "state", "city"]
+    measures = ["total_cost", "total_mrp", "total_qty", "distinct_skus"]
     if place is None:
-        model.keep_dimension("store_code", attributes)
+        model.prepare([*attributes, *slicers, *columns_behind(measures)])
         places = value_by_geography(model, slicers).dropna(subset=["state", "city"]).fillna(0)
         place = places.orderBy(F.desc("total_cost"), "state", "city").drop("total_cost").first()
     members = [[name] for name in place] if place else [[], []]
-    measures = ["total_cost", "total_mrp", "total_qty", "distinct_skus"]
     in_place = {**slicers, **dict(zip(("state", "city"), members))}
     return evaluate(model, measures, ["store_code", *attributes], in_place)

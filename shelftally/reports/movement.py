@@ -7,16 +7,16 @@ from shelftally.functions.amounts import total_or_zero
 from shelftally.functions.months import in_months
 from shelftally.measures.catalog import MOVEMENT, TRAILING
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers, latest_only
+from shelftally.measures.selection import NO_SLICERS, Slicers
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.operators.ordering import ascending, top_per_group
-from shelftally.operators.periods import pad_following_months, timeline
+from shelftally.operators.periods import earlier, look_back
 
 
 def movement_by_therapy(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The latest month's change per therapy area. Unmapped products are an area too."""
     by = ["clean_therapy_area", "month_date"]
-    return evaluate(model, MOVEMENT, by, latest_only(model, slicers))
+    return evaluate(model, MOVEMENT, by, slicers, latest_only=True)
 
 
 def store_product_movement(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -30,10 +30,12 @@ def l3m_by_store_product(model: StarModel, slicers: Slicers = NO_SLICERS) -> Dat
     return evaluate(model, TRAILING, ["month_date", "store_code", model.product_key], slicers)
 
 
-def gainers_decliners(model: StarModel, slicers: Slicers = NO_SLICERS, count: int = 20) -> DataFrame:
+def gainers_decliners(
+    model: StarModel, slicers: Slicers = NO_SLICERS, count: int = 20
+) -> DataFrame:
     """The product and store names whose value rose most, and fell most, in the latest month."""
     names = ["product_name", "store_name"]
-    changes = evaluate(model, MOVEMENT, ["month_date", *names], latest_only(model, slicers))
+    changes = evaluate(model, MOVEMENT, ["month_date", *names], slicers, latest_only=True)
     both_ways = changes.withColumn("direction", F.explode(F.lit(["gainer", "decliner"])))
     delta = F.col("mom_delta_value")
     order = [F.when(F.col("direction") == "gainer", -delta).otherwise(delta), *ascending(names)]
@@ -48,14 +50,12 @@ def movement_bridge(model: DerivedModel) -> DataFrame:
     """
     position = ["account_name", "store_code", model.product_key]
     values = (
-        model.stock(model.months)
+        model.stock([*position, "month_date", "stock_cost_value"], model.months)
         .groupBy(*position, "month_date")
         .agg(total_or_zero("stock_cost_value").alias("now"))
     )
-    steps = pad_following_months(values, position, 1).withColumn(
-        "before", F.lag("now").over(timeline(position))
-    )
-    now, before = F.col("now"), F.col("before")
+    steps = look_back(values, position, ["now"])
+    now, before = F.col("now"), earlier("now")
     parts = {
         "opening_value": before,
         "new_value": F.when(before.isNull(), now),

@@ -11,15 +11,9 @@ from shelftally.functions.amounts import total_or_zero
 from shelftally.functions.months import in_months, month_array
 from shelftally.measures.catalog import PARETO
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import (
-    NO_SLICERS,
-    Slicers,
-    latest_only,
-    selected_months,
-    without_dates,
-)
+from shelftally.measures.selection import NO_SLICERS, Slicers, selected_months, without_dates
 from shelftally.model.star import StarModel
-from shelftally.operators.periods import pad_following_months, timeline
+from shelftally.operators.periods import earlier, look_back
 
 
 def abc_classes(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -30,7 +24,7 @@ def abc_classes(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
 def top_products(model: StarModel, slicers: Slicers = NO_SLICERS, count: int = 20) -> DataFrame:
     """Each chain's most valuable product names in the latest month. Ties at the cut all stay."""
     by = ["account_name", "product_name", "month_date"]
-    ranked = evaluate(model, PARETO, by, latest_only(model, slicers), null_amounts_as_zero=True)
+    ranked = evaluate(model, PARETO, by, slicers, latest_only=True, null_amounts_as_zero=True)
     return ranked.where(F.col("rank_by_value") <= count)
 
 
@@ -53,11 +47,8 @@ def abc_migration(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
         without_dates(slicers),
         null_amounts_as_zero=True,
     )
-    moves = pad_following_months(classes, name, 1).withColumns(
-        {
-            "prior_class": F.lag("abc_class").over(timeline(name)),
-            "prior_month_value": F.lag("total_cost").over(timeline(name)),
-        }
+    moves = look_back(classes, name, ["abc_class", "total_cost"]).withColumns(
+        {"prior_class": earlier("abc_class"), "prior_month_value": earlier("total_cost")}
     )
     shown = selected_months(model, slicers)
     has_prior_month = F.array_contains(month_array(model.months), F.add_months("month_date", -1))
@@ -77,5 +68,5 @@ def sku_scorecard(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Value, rank, class, reach and change of every product key stocked in the latest month."""
     measures = [*PARETO, "distinct_stores", "prior_month_value", "mom_delta_pct"]
     by = [model.product_key, "month_date"]
-    cards = evaluate(model, measures, by, latest_only(model, slicers), null_amounts_as_zero=True)
+    cards = evaluate(model, measures, by, slicers, latest_only=True, null_amounts_as_zero=True)
     return cards.where(F.col("total_cost").isNotNull())

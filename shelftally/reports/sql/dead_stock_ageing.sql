@@ -5,7 +5,7 @@ WITH islands AS (
         sum(stock_qty) AS qty,
         sum(coalesce(stock_cost_value, 0)) AS cost,
         month_date - to_months(
-            (row_number() OVER (PARTITION BY store_code, product_code, qty ORDER BY month_date))::INT
+            row_number() OVER (PARTITION BY store_code, product_code, qty ORDER BY month_date)::INT
         ) AS island
     FROM clean_lines
     JOIN stock_months USING (month_date)

@@ -13,7 +13,8 @@ WITH changes AS (
 SELECT * FROM (
     SELECT
         'gainer' AS direction,
-        row_number() OVER (ORDER BY mom_delta_value DESC, product_name, store_name) AS list_position,
+        row_number() OVER (ORDER BY mom_delta_value DESC, product_name, store_name)
+            AS list_position,
         *
     FROM changes
     UNION ALL

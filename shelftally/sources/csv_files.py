@@ -24,14 +24,14 @@ _DIALECT = {
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "overwrite") -> None:
     """Replace the export at ``path``. Sorted rows stay sorted if files are read in name order."""
     rows.write.options(
         **_DIALECT,
         encoding=encoding,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode)
 
 
 def _reader(spark: SparkSession, keep_empty_text: bool = False) -> DataFrameReader:

@@ -1,12 +1,12 @@
 """The combined table for loads that may be interrupted: stored lines plus a ledger."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftally.operators.lookups import Lookup, attach, join_on
+from shelftally.operators.lookups import Lookup, attach
 from shelftally.schemas import COMBINED_COLUMNS, DELIVERY_KEY, schema_of
 from shelftally.sources import files
-from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable
+from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable, partition_names
 
 _LINES = schema_of("src_row", *COMBINED_COLUMNS, "received_at", "load_id")
 _LEDGER = schema_of(*DELIVERY_KEY, "load_id", "row_count")
@@ -39,6 +39,11 @@ class DeliveryTable:
         """Write conformed lines as a load, replacing any unfinished attempt at it."""
         self._lines.replace_partitions(lines.withColumn("load_id", F.lit(load_id).cast("long")))
 
+    def staged(self, load_id: int) -> DataFrame:
+        """The ``row_count`` of each delivery in a staged load."""
+        lines = self._lines.read().where(F.col("load_id") == load_id)
+        return lines.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
+
     def commit(self, deliveries: DataFrame, load_id: int) -> None:
         """Make a staged load visible. ``deliveries`` has a ``row_count`` per delivery in it."""
         entries = deliveries.withColumn("load_id", F.lit(load_id).cast("long"))
@@ -46,12 +51,13 @@ class DeliveryTable:
 
     def current_loads(self) -> DataFrame:
         """The ledger rows of the deliveries that no later one has replaced."""
-        ledger = self.ledger()
-        latest = ledger.groupBy(*MONTH_AND_ACCOUNT).agg(F.max("received_at").alias("received_at"))
-        return join_on(ledger, latest, DELIVERY_KEY, "left_semi")
+        latest = F.max("received_at").over(Window.partitionBy(*MONTH_AND_ACCOUNT))
+        marked = self.ledger().withColumn("_is_current", F.col("received_at") == latest)
+        return marked.where("_is_current").drop("_is_current")
 
     def read(self) -> DataFrame:
         """The current stock lines. Folders of replaced or unfinished loads are not opened."""
         keys = [*DELIVERY_KEY, "load_id"]
         current = Lookup.measure(self.current_loads().select(*keys), keys, "left_semi")
-        return attach(self._lines.read_partitions_of(current.table), current).drop("load_id")
+        lines = self._lines.read(partition_names(current.table, self._lines.keys))
+        return attach(lines, current).drop("load_id")

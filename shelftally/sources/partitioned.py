@@ -1,6 +1,6 @@
 """A plain Parquet table, kept in one folder per value of a few columns."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,18 @@ def _folder_name(key: str) -> Column:
     """Plain values name their own folder. Any other text is named by a digest of it."""
     text = F.col(key).cast("string")
     is_plain = text.rlike(r"\A[A-Za-z0-9][\w -]{0,63}(?<! )\z")
-    return F.when(is_plain, text).otherwise(F.concat(F.lit("~"), F.md5(text)))
+    return F.when(is_plain, text).otherwise(F.concat_ws("", F.lit("~"), F.md5(text)))
+
+
+def partition_name(keys: Sequence[str]) -> Column:
+    """The folders that a row belongs in, joined by slashes, such as ``May 2026/CHAIN_A``."""
+    return F.concat_ws("/", *map(_folder_name, keys))
+
+
+def partition_names(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The partitions that ``rows`` fall in: one name per folder, as listing a table takes."""
+    touched = rows.select(*keys).distinct().select(partition_name(keys))
+    return [name for (name,) in touched.collect()]
 
 
 @dataclass(frozen=True)
@@ -33,17 +44,13 @@ class PartitionedTable:
     schema: StructType
     keys: Sequence[str] = MONTH_AND_ACCOUNT
 
-    def read(self) -> DataFrame:
-        """The table's rows; none if nothing has been written yet."""
-        return self._scan().drop(*self._folder_columns)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. Other folders are skipped."""
-        folder = F.concat_ws("/", *self._folder_columns)
-        touched = self._with_folders(rows.select(*self.keys).distinct()).select(folder)
-        # One name per folder, which is no more than listing the table takes.
-        names = [name for (name,) in touched.collect()]
-        return self._scan().where(folder.isin(names)).drop(*self._folder_columns)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions; none if nothing has been written yet."""
+        schema = StructType([*self.schema, *schema_of(*self._folder_columns)])
+        rows = files.read_parquet(self.spark, self.path, schema)
+        if partitions is not None:
+            rows = rows.where(F.concat_ws("/", *self._folder_columns).isin(list(partitions)))
+        return rows.drop(*self._folder_columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -57,15 +64,9 @@ class PartitionedTable:
     def _folder_columns(self) -> list[str]:
         return [f"{key}_folder" for key in self.keys]
 
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict(zip(self._folder_columns, map(_folder_name, self.keys))))
-
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, *schema_of(*self._folder_columns)])
-        return files.read_parquet(self.spark, self.path, schema)
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._with_folders(rows.select(*self.schema.names)).write
+        folders = dict(zip(self._folder_columns, map(_folder_name, self.keys)))
+        writer = rows.select(*self.schema.names).withColumns(folders).write
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=self._folder_columns
         )

@@ -4,21 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelftally.conform.feeds import Feed
-from shelftally.conform.geography import StoreDirectory
+from shelftally.conform.feeds import Feed, directory_for
 from shelftally.functions.amounts import total
 from shelftally.operators.stacking import stack
-from shelftally.schemas import AMOUNT_COLUMNS, COMBINED_COLUMNS, DELIVERY_KEY, schema_of
+from shelftally.schemas import AMOUNT_COLUMNS, COMBINED_COLUMNS, schema_of
 from shelftally.sources.deliveries import DeliveryTable
-from shelftally.sources.layouts import CHAIN_C, FEED_LAYOUTS
-from shelftally.sources.partitioned import PartitionedTable
+from shelftally.sources.layouts import FEED_LAYOUTS
 from shelftally.streaming.job import StreamJob
 from shelftally.streaming.sinks import AppendTable, RunningTotals
 
 _KEPT = ("src_row", "received_at")
 
 
-class FeedDeliveries(StreamJob):
+class FeedJob(StreamJob):
+    """A job whose batches are conformed lines. The lookups of ``lookup_dir`` are read once."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, lookup_dir: str):
+        super().__init__(spark, landing_dir, out_dir)
+        self.lookup_dir = lookup_dir
+
+    def prepare(self, *sources: DataFrame) -> DataFrame:
+        layouts = [FEED_LAYOUTS[name] for name in self.inputs]
+        return stack(
+            Feed(rows, layout, directory_for(self.spark, self.lookup_dir, layout)).conform(_KEPT)
+            for rows, layout in zip(sources, layouts)
+        )
+
+
+class FeedDeliveries(FeedJob):
     """Keeps the combined table current: a correction replaces what it corrects.
 
     A delivery may span batches, and one that arrives after its own correction changes nothing.
@@ -26,66 +39,51 @@ class FeedDeliveries(StreamJob):
 
     inputs = tuple(FEED_LAYOUTS)
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, lookup_dir: str):
-        super().__init__(spark, landing_dir, out_dir)
-        self.table = DeliveryTable(spark, f"{out_dir}/deliveries")
-        self._directories = {
-            layout.kind: StoreDirectory.read(spark, lookup_dir, layout.kind)
-            for layout in FEED_LAYOUTS.values()
-            if layout.needs_geography
-        }
-
-    def prepare(self, *sources: DataFrame) -> DataFrame:
-        return stack(Feed(*feed).lines(_KEPT) for feed in zip(sources, FEED_LAYOUTS.values()))
+    @property
+    def table(self) -> DeliveryTable:
+        """The combined table."""
+        return DeliveryTable(self.spark, f"{self.out_dir}/deliveries")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.last_load_id():
-            return
-        account = F.col("account_name")
-        located = [
-            directory.locate(batch.where(account == chain))
-            for chain, directory in self._directories.items()
-        ]
-        others = batch.where(~account.isin(list(self._directories)))
-        self.table.stage(stack([others, *located]), batch_id)
-        deliveries = batch.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
-        self.table.commit(deliveries, batch_id)
+        if batch_id > self.table.last_load_id():
+            self.table.stage(batch, batch_id)
+            self.table.commit(self.table.staged(batch_id), batch_id)
 
     def result(self) -> DataFrame:
         """The current lines and their amounts per chain, month and store."""
-        stores = self.table.read().groupBy("account_name", "report_month", "store_code", "received_at")
+        store = ["account_name", "report_month", "store_code", "received_at"]
         amounts = [total(name).alias(name) for name in AMOUNT_COLUMNS]
-        return stores.agg(F.count("*").alias("row_count"), *amounts)
+        return self.table.read().groupBy(*store).agg(F.count("*").alias("row_count"), *amounts)
 
 
-class StoreGeography(StreamJob):
+class StoreGeography(FeedJob):
     """Places the third chain's rows as they arrive, stores them, and counts them by place."""
 
     inputs = ("feed_c",)
     _PLACE = ("report_month", "received_at", "state", "city")
     _COUNTS = ("row_count", "rows_without_pincode")
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, lookup_dir: str):
-        super().__init__(spark, landing_dir, out_dir)
-        self._directory = StoreDirectory.read(spark, lookup_dir)
-        self.lines = AppendTable(spark, f"{out_dir}/lines", schema_of(*_KEPT, *COMBINED_COLUMNS))
-        # Counting per store is what keeps the number of distinct stores exact across batches.
+    @property
+    def lines(self) -> AppendTable:
+        """The placed lines."""
+        schema = schema_of(*_KEPT, *COMBINED_COLUMNS)
+        return AppendTable(self.spark, f"{self.out_dir}/lines", schema)
+
+    @property
+    def store_counts(self) -> RunningTotals:
+        """The counts per store, which keep the number of distinct stores exact across batches."""
         keys = (*self._PLACE, "store_code")
         schema = schema_of(*keys, *self._COUNTS, rows_without_pincode=LongType())
-        table = PartitionedTable(spark, f"{out_dir}/store_counts", schema, ["report_month"])
-        self._counts = RunningTotals(table, keys, self._COUNTS)
-
-    def prepare(self, *sources: DataFrame) -> DataFrame:
-        return Feed(sources[0], CHAIN_C).lines(_KEPT)
+        path = f"{self.out_dir}/store_counts"
+        return RunningTotals(self.spark, path, schema, keys, self._COUNTS, ["report_month"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.lines.append(self._directory.locate(batch), batch_id)
+        stored = self.lines.append(batch, batch_id)
         ones = {"row_count": F.lit(1), "rows_without_pincode": F.isnull("pincode").cast("int")}
-        self._counts.add(stored.withColumns(ones), batch_id)
+        self.store_counts.add(stored.withColumns(ones), batch_id)
 
     def result(self) -> DataFrame:
         """Lines, lines without a pincode, and stores per delivery, state and city."""
-        return self._counts.table.read().groupBy(*self._PLACE).agg(
-            *(F.sum(name).alias(name) for name in self._COUNTS),
-            F.count("*").alias("distinct_stores"),
-        )
+        sums = [F.sum(name).alias(name) for name in self._COUNTS]
+        stores = F.count("*").alias("distinct_stores")
+        return self.store_counts.read().groupBy(*self._PLACE).agg(*sums, stores)

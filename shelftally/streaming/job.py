@@ -1,14 +1,14 @@
 """What all streaming jobs share: their sources, their saved progress, and backfilling."""
 
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelftally.schemas import INPUT_SCHEMAS
+from shelftally.schemas import INPUT_SCHEMAS, schema_of
 from shelftally.sources import files
 from shelftally.sources.tables import read_table
 from shelftally.workspace import run_together
@@ -23,7 +23,10 @@ class StreamJob(ABC):
     """
 
     inputs: tuple[str, ...] = ("stock_history",)
+    # The columns that the job reads, if not all.
+    columns: tuple[str, ...] = ()
     output_mode = "append"
+    max_files_per_batch = 10_000
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str):
         self.spark = spark
@@ -42,54 +45,60 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer so far, read from the stored tables."""
 
-    def start(self, max_files_per_batch: int = 10_000, **trigger: object) -> StreamingQuery:
+    def start(self, **trigger: object) -> StreamingQuery:
         """Run from the saved progress, under a trigger such as ``processingTime="5 minutes"``."""
-        sources = [self._source(name, max_files_per_batch) for name in self.inputs]
-        writer = self.prepare(*sources).writeStream.outputMode(self.output_mode)
+        writer = self._stream.writeStream.outputMode(self.output_mode)
         return (
             (writer.trigger(**trigger) if trigger else writer)
             .option("checkpointLocation", f"{self.out_dir}/_progress")
-            .foreachBatch(self._apply_cached)
+            .foreachBatch(self.apply)
             .start()
         )
 
-    def catch_up(self, max_files_per_batch: int = 10_000) -> None:
+    def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self.start(max_files_per_batch, availableNow=True).awaitTermination()
+        self.start(availableNow=True).awaitTermination()
 
     def backfill(self, data_dir: str, instalments: int = 3) -> None:
-        """Feed an input folder's stored tables through the job, in their order of arrival.
+        """Feed an input folder's stored tables through a new job, in their order of arrival.
 
         Each instalment is a separate run, which resumes from the progress of the one before.
         """
-        parts = run_together(
-            self.spark,
-            *(partial(_cut, read_table(self.spark, data_dir, name), instalments) for name in self.inputs),
-        )
-        for instalment in zip(*parts):
+        if any(files.list_names(self.spark, self._landing(name)) for name in self.inputs):
+            raise FileExistsError(f"{self.landing_dir} has files, which a backfill might repeat")
+        cuts = [partial(self._cut, data_dir, name, instalments) for name in self.inputs]
+        for instalment in zip(*run_together(self.spark, *cuts)):
             landings = [
-                partial(rows.write.parquet, f"{self.landing_dir}/{name}", "append")
+                partial(rows.write.parquet, self._landing(name), "append")
                 for name, rows in zip(self.inputs, instalment)
             ]
             run_together(self.spark, *landings)
             self.catch_up()
 
-    def _source(self, name: str, max_files: int) -> DataFrame:
-        folder = f"{self.landing_dir}/{name}"
-        files.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", max_files).parquet(folder)
-
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-
-def _cut(rows: DataFrame, count: int) -> list[DataFrame]:
-    """All rows, in ``count`` successive ranges of ``src_row``."""
-    low, high = (bound or 0 for bound in rows.agg(F.min("src_row"), F.max("src_row")).first())
-    starts = [low + (high - low + 1) * part // count for part in range(count + 1)]
-    return [rows.where(F.col("src_row").between(start, end - 1)) for start, end in pairwise(starts)]
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.prepare(*map(self._source, self.inputs))
+
+    def _landing(self, name: str) -> str:
+        return f"{self.landing_dir}/{name}"
+
+    def _columns(self, name: str) -> list[str]:
+        return list(self.columns or INPUT_SCHEMAS[name].names)
+
+    def _source(self, name: str) -> DataFrame:
+        files.make_folder(self.spark, self._landing(name))
+        return (
+            self.spark.readStream.schema(schema_of(*self._columns(name)))
+            .option("maxFilesPerTrigger", self.max_files_per_batch)
+            .parquet(self._landing(name))
+        )
+
+    def _cut(self, data_dir: str, name: str, count: int) -> list[DataFrame]:
+        """All rows of a stored table, in ``count`` successive ranges of ``src_row``."""
+        rows = read_table(self.spark, data_dir, name)
+        low, high = (bound or 0 for bound in rows.agg(F.min("src_row"), F.max("src_row")).first())
+        starts = [low + (high - low + 1) * part // count for part in range(count + 1)]
+        return [
+            rows.where(F.col("src_row").between(start, end - 1)).select(*self._columns(name))
+            for start, end in pairwise(starts)
+        ]

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
@@ -21,7 +21,7 @@ from shelftally.model.lines import (
 from shelftally.model.month_labels import MonthLabels
 from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS, MERGED_TYPES, TOTAL, schema_of
-from shelftally.sources.partitioned import PartitionedTable
+from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable
 from shelftally.streaming.job import StreamJob
 from shelftally.streaming.sinks import AppendTable, RunningTotals
 from shelftally.workspace import run_together
@@ -33,21 +33,30 @@ DUE_DAY = 10
 class FactUpsert(StreamJob):
     """Maintains the monthly fact, adding late lines into the rows that they belong to."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str):
-        super().__init__(spark, landing_dir, out_dir)
-        schema = schema_of(*FACT_GRAIN, *MERGED_TYPES, **MERGED_TYPES)
-        table = PartitionedTable(spark, f"{out_dir}/fact", schema)
-        self._fact = RunningTotals(table, FACT_GRAIN, AMOUNT_COLUMNS, with_unit_cost)
+    columns = (*FACT_GRAIN, *AMOUNT_COLUMNS)
+
+    @property
+    def fact(self) -> RunningTotals:
+        """The stored fact, kept by month and chain."""
+        return RunningTotals(
+            self.spark,
+            f"{self.out_dir}/fact",
+            schema_of(*FACT_GRAIN, *MERGED_TYPES, **MERGED_TYPES),
+            keys=FACT_GRAIN,
+            sums=AMOUNT_COLUMNS,
+            partition_keys=MONTH_AND_ACCOUNT,
+            derive=with_unit_cost,
+        )
 
     def prepare(self, *sources: DataFrame) -> DataFrame:
-        return clean_rows(sources[0]).select(*FACT_GRAIN, *AMOUNT_COLUMNS)
+        return clean_rows(sources[0])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._fact.add(batch, batch_id)
+        self.fact.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The stored fact."""
-        return self._fact.table.read()
+        return self.fact.read()
 
 
 class DeadStock(StreamJob):
@@ -57,33 +66,39 @@ class DeadStock(StreamJob):
     row then holds all that its flag depends on.
     """
 
+    columns = ("report_month", "store_code", "product_code", "stock_qty", "stock_cost_value")
     _KEYS = ("month_date", "store_code", "product_code")
     _SUMS = ("total_qty", "total_cost", "prior_month_qty", "prior_month_value")
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str):
-        super().__init__(spark, landing_dir, out_dir)
+    @property
+    def positions(self) -> RunningTotals:
+        """Every pair's amounts and flag, kept by month."""
         columns = (*self._KEYS, *self._SUMS, "dead_stock_flag")
-        schema = schema_of(*columns, **dict.fromkeys(self._SUMS, TOTAL))
-        table = PartitionedTable(spark, f"{out_dir}/positions", schema, ["month_date"])
-        flag = partial(with_formulas, names=["dead_stock_flag"])
-        self._positions = RunningTotals(table, self._KEYS, self._SUMS, flag)
+        return RunningTotals(
+            self.spark,
+            f"{self.out_dir}/positions",
+            schema_of(*columns, **dict.fromkeys(self._SUMS, TOTAL)),
+            keys=self._KEYS,
+            sums=self._SUMS,
+            partition_keys=["month_date"],
+            derive=partial(with_formulas, names=["dead_stock_flag"]),
+        )
 
     def prepare(self, *sources: DataFrame) -> DataFrame:
-        columns = ("report_month", "store_code", "product_code", "stock_qty", "stock_cost_value")
-        return clean_rows(sources[0]).select(*columns)
+        return clean_rows(sources[0])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         labels = MonthLabels(batch)
         dated = labels.dated(batch, labels.months)
         own = dated.withColumnsRenamed({"stock_qty": "total_qty", "stock_cost_value": "total_cost"})
-        following = dated.withColumn("month_date", F.add_months("month_date", 1)).withColumnsRenamed(
+        following = dated.withColumnsRenamed(
             {"stock_qty": "prior_month_qty", "stock_cost_value": "prior_month_value"}
-        )
-        self._positions.add(stack([own, following]), batch_id)
+        ).withColumn("month_date", F.add_months("month_date", 1))
+        self.positions.add(stack([own, following]), batch_id)
 
     def result(self) -> DataFrame:
         """The dead pairs of every month for which any stock has been reported."""
-        positions = self._positions.table.read()
+        positions = self.positions.read()
         reported = positions.where(F.col("total_qty").isNotNull()).select("month_date").distinct()
         dead = positions.where(F.col("dead_stock_flag") == "Dead")
         # At most one row per month, whatever the size of the table.
@@ -99,7 +114,8 @@ class QuarantineSplit(StreamJob):
 
     def table(self, destination: str) -> AppendTable:
         """One of the three tables."""
-        return AppendTable(self.spark, f"{self.out_dir}/{destination}", INPUT_SCHEMAS["stock_history"])
+        schema = INPUT_SCHEMAS["stock_history"]
+        return AppendTable(self.spark, f"{self.out_dir}/{destination}", schema)
 
     def prepare(self, *sources: DataFrame) -> DataFrame:
         return sources[0]
@@ -136,16 +152,18 @@ class ArrivalCounts(StreamJob):
     The state is one row per day, chain and month label, so a streaming aggregate can hold it all.
     """
 
+    columns = ("loaded_at", "account_name", "report_month", "stock_qty", "stock_cost_value")
     output_mode = "complete"
     _DAY = ("load_date", "account_name")
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str):
-        super().__init__(spark, landing_dir, out_dir)
+    @property
+    def arrivals(self) -> PartitionedTable:
+        """The stored counts."""
         counts = dict.fromkeys(("row_count", "negative_rows", "late_rows"), LongType())
         schema = schema_of(
             *self._DAY, *counts, "total_cost", **counts, load_date=DateType(), total_cost=TOTAL
         )
-        self._counts = PartitionedTable(spark, f"{out_dir}/arrivals", schema, ["account_name"])
+        return PartitionedTable(self.spark, f"{self.out_dir}/arrivals", schema, ["account_name"])
 
     def prepare(self, *sources: DataFrame) -> DataFrame:
         days = sources[0].withColumn("load_date", F.col("loaded_at").cast("date"))
@@ -164,8 +182,8 @@ class ArrivalCounts(StreamJob):
             or_zero(F.sum(late_rows)).alias("late_rows"),
             total_or_zero("total_cost").alias("total_cost"),
         )
-        self._counts.replace_partitions(counts.repartition("account_name"))
+        self.arrivals.replace_partitions(counts.repartition("account_name"))
 
     def result(self) -> DataFrame:
         """The stored counts."""
-        return self._counts.read()
+        return self.arrivals.read()

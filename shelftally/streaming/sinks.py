@@ -1,18 +1,19 @@
 """Parquet tables that take each batch exactly once, however often it is offered."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftally.schemas import schema_of
 from shelftally.sources import files
-from shelftally.sources.partitioned import PartitionedTable
+from shelftally.sources.partitioned import PartitionedTable, partition_name, partition_names
 from shelftally.sources.tables import write_table
 
-_BATCH_MARKER = "_BATCH_"
-
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -36,34 +37,64 @@ class RunningTotals:
     """A table with one row per key, into whose ``sums`` each batch is added.
 
     The totals live in the table rather than in streaming state, because without a watermark that
-    state would grow as large as the table. Only the partitions that a batch touches are rewritten.
-    ``derive`` adds any columns that follow from the sums.
+    state would grow as large as the table. ``derive`` adds any columns that follow from the sums.
+
+    Adding cannot be repeated safely in place, so each partition has two copies, a and b. A batch
+    reads the current copy of the partitions that it touches and writes the other. Only then does a
+    small note make those current, all at once. A batch that failed halfway simply starts again.
     """
 
-    table: PartitionedTable
+    spark: SparkSession
+    path: str
+    schema: StructType
     keys: Sequence[str]
     sums: Sequence[str]
+    partition_keys: Sequence[str]
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
+    def read(self) -> DataFrame:
+        """The totals as of the last finished batch."""
+        _, copies = self._last_note()
+        return self._read(copies, copies)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, inserting new keys and updating known ones.
-
-        Adding is not repeatable, but copying is. The new totals are therefore written aside and
-        marked with the batch first, and a repeat of the batch only copies them again.
-        """
-        spark, pending = self.table.spark, f"{self.table.path}.pending"
-        markers = [name for name in files.list_names(spark, pending) if _BATCH_MARKER in name]
-        prepared = int(markers[0].removeprefix(_BATCH_MARKER)) if markers else -1
-        if batch_id < prepared:
+        """Add a batch's rows, inserting new keys and updating known ones, unless it was added."""
+        last_batch_id, copies = self._last_note()
+        if batch_id <= last_batch_id:
             return
-        if batch_id > prepared:
-            write_table(self._merged(rows), pending)
-            files.create_marker(spark, f"{pending}/{_BATCH_MARKER}{batch_id}")
-        totals = files.read_parquet(spark, pending, self.table.schema)
-        self.table.replace_partitions(totals.hint("rebalance", *self.table.keys))
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
+        touched = partition_names(rows, self.partition_keys)
+        totals = self._add_up(self._read(copies, touched), rows)
+        copies |= {name: "b" if copies.get(name) == "a" else "a" for name in touched}
+
+        going_to_b = [name for name in touched if copies[name] == "b"]
+        copy = F.when(partition_name(self.partition_keys).isin(going_to_b), "b").otherwise("a")
+        by_partition = totals.hint("rebalance", *self.partition_keys)
+        self._table.replace_partitions(by_partition.withColumn("copy", copy))
+        files.write_note(self.spark, self._note_path(batch_id), json.dumps([batch_id, copies]))
+
+    @property
+    def _table(self) -> PartitionedTable:
+        schema = StructType([*self.schema, *schema_of("copy")])
+        return PartitionedTable(self.spark, self.path, schema, [*self.partition_keys, "copy"])
+
+    def _read(self, copies: Mapping[str, str], partitions: Collection[str]) -> DataFrame:
+        current = [f"{name}/{copies[name]}" for name in partitions if name in copies]
+        return self._table.read(current).drop("copy")
+
+    def _add_up(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         columns = [*self.keys, *self.sums]
-        both = self.table.read_partitions_of(rows).select(*columns).union(rows.select(*columns))
-        sums = [F.sum(name).cast(self.table.schema[name].dataType).alias(name) for name in self.sums]
+        both = stored.select(*columns).union(rows.select(*columns))
+        sums = [F.sum(name).cast(self.schema[name].dataType).alias(name) for name in self.sums]
         return self.derive(both.groupBy(*self.keys).agg(*sums))
+
+    def _note_path(self, batch_id: int) -> str:
+        # Notes alternate too, so one that is cut short leaves the one before it in force.
+        return f"{self.path}/_current_{batch_id % 2}.json"
+
+    def _last_note(self) -> tuple[int, dict[str, str]]:
+        notes = [(-1, {})]
+        for parity in (0, 1):
+            with suppress(json.JSONDecodeError):
+                notes.append(json.loads(files.read_note(self.spark, self._note_path(parity))))
+        batch_id, copies = max(notes, key=lambda note: note[0])
+        return batch_id, copies

@@ -74,6 +74,8 @@ def _fine_clusters(points: DataFrame, count: int, seed: int) -> DataFrame:
         k=count * _FINE_PER_SEGMENT,
         maxIter=3,
         seed=seed,
+        # The block solver fails when it finds fewer than k distinct points.
+        solver="row",
     )
     vectors = points.withColumn("features", array_to_vector(F.col("mix")))
     return kmeans.fit(vectors).transform(vectors)

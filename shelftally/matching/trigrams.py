@@ -2,7 +2,8 @@
 
 This uses prefix, size and position filtering (Xiao, Wang, Lin and Yu, WWW 2008). With each name's
 trigrams ordered rarest first, two similar names must share a trigram near the front of both lists,
-so common trigrams such as TAB never meet in a join.
+so common trigrams such as TAB never meet in a join. Most pairs that do meet are dismissed by
+comparing two 64-bit summaries (Sandes, Teodoro and Melo, Information Systems 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,8 @@ def comparable(name: Column | str) -> Column:
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """For each distinct ``text`` wanted, the ``entry`` and ``similarity`` of the best known text.
 
-    Texts are as :func:`comparable` makes them. Those with no match at ``threshold`` are left out,
-    and ties go to the lowest ``entry``.
+    Texts are as :func:`comparable` makes them. Those with no match at ``threshold`` are left out.
+    A text that is itself known needs no search; other ties go to the lowest ``entry``.
 
     A first search probes with each text's rarest known trigram alone. What it finds becomes that
     text's own threshold for the full search, which then needs few further probes or none.
@@ -42,26 +43,34 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
         .groupBy("text")
         .agg(F.min("entry").alias("entry"), F.max("wanted").alias("wanted"))
     )
-    index = _index(texts.where(F.col("entry").isNotNull()), threshold)
-    unseen = F.size(F.filter("tokens", lambda token: token < _TRIGRAMS))
-    queries = texts.where("wanted").select("text", "tokens", unseen.alias("unseen"))
+    is_known = F.col("entry").isNotNull()
+    index = _index(texts.where(is_known), threshold)
+    identical = texts.where(F.col("wanted") & is_known).withColumn("similarity", F.lit(1.0))
+    unseen = F.size(F.filter("tokens", lambda token: token < _TRIGRAMS)).alias("unseen")
+    queries = texts.where(F.col("wanted") & ~is_known).select("text", "tokens", "bits", unseen)
     rarest = _probes(queries.withColumn("floor", F.lit(threshold)), F.col("at") == F.col("unseen"))
     first = materialize(_best(_matches(rarest, index)))
     raised = queries.join(first.select("text", "similarity"), "text", "left").select(
         *queries.columns, F.coalesce("similarity", F.lit(threshold)).alias("floor")
     )
     further = _probes(raised, F.col("at") > F.col("unseen"))
-    return _best(first.unionByName(_matches(further, index)))
+    searched = _best(first.unionByName(_matches(further, index)))
+    return searched.unionByName(identical.select(*searched.columns))
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
-    """Add ``tokens``: the trigrams as numbers that sort by how many known texts have them."""
+    """Add ``tokens``: the trigrams as numbers that sort by how many known texts have them.
+
+    In ``bits`` each trigram flips one bit, so two texts differ in no fewer trigrams than bits.
+    """
     grams = materialize(texts).select("*", F.explode(substrings(F.col("text"), 3)).alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("entry").alias("spread"))
     token = F.col("spread") * _TRIGRAMS + F.conv("gram", 36, 10).cast("long")
     tokens = Lookup.measure(spread.select("gram", token.alias("token")), ["gram"])
     in_order = F.sort_array(F.collect_list("token")).alias("tokens")
-    return materialize(attach(grams, tokens).groupBy(*texts.columns).agg(in_order))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("gram"), F.lit(64)))
+    bits = F.bit_xor(bit).alias("bits")
+    return materialize(attach(grams, tokens).groupBy(*texts.columns).agg(in_order, bits))
 
 
 def _size_class(size: Column) -> Column:
@@ -75,6 +84,7 @@ def _index(known: DataFrame, threshold: float) -> DataFrame:
     return known.select(
         "entry",
         F.col("tokens").alias("entry_tokens"),
+        F.col("bits").alias("entry_bits"),
         _size_class(size).alias("size_class"),
         F.posexplode(prefix).alias("entry_at", "token"),
     )
@@ -96,7 +106,12 @@ def _probes(queries: DataFrame, chosen: Column) -> DataFrame:
 def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
     """The true similarity of every pair that meets and reaches its query's floor."""
     size, entry_size, floor = F.size("tokens"), F.size("entry_tokens"), F.col("floor")
-    most_shared = F.least(size - F.col("at"), entry_size - F.col("entry_at"))
+    fewest_unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("entry_bits")))
+    most_shared = F.least(
+        size - F.col("at"),
+        entry_size - F.col("entry_at"),
+        (size + entry_size - fewest_unshared) / 2,
+    )
     can_reach = most_shared * (1 + floor) >= (size + entry_size) * floor - _SLACK
     shared = F.size(F.array_intersect("tokens", "entry_tokens"))
     similarity = F.when(can_reach, shared / (size + entry_size - shared))

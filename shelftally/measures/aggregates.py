@@ -21,7 +21,7 @@ from shelftally.measures.selection import (
 )
 from shelftally.model.month_labels import with_date_attributes
 from shelftally.model.star import Months, StarModel
-from shelftally.operators.stacking import stack
+from shelftally.operators.stacking import one_row, stack
 
 # Each sum and the amount it adds up.
 SUMS = {"total_cost": "stock_cost_value", "total_mrp": "stock_mrp_value", "total_qty": "stock_qty"}
@@ -75,10 +75,42 @@ def subtotals(
 
     ``rolled_up`` has a bit for each column outside the row's level, the last column being bit 1.
     That tells a subtotal from a null member.
+    """
+    return _add_up(_level_parts(model, measures, by, levels, slicers), ["rolled_up", *by], measures)
+
+
+def rollup(
+    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
+) -> DataFrame:
+    """Aggregates at every level of the hierarchy ``by``.
+
+    ``level_no`` 0 is the grand total, which has a row even if nothing is selected.
+    """
+    levels = [by[:depth] for depth in range(len(by) + 1)]
+    parts = _level_parts(model, measures, by, levels, slicers)
+    numbered = parts.withColumn("level_no", len(by) - F.bit_count("rolled_up"))
+    return _add_up(stack([numbered, one_row(model.spark, level_no=0)]), ["level_no", *by], measures)
+
+
+def cube(
+    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
+) -> DataFrame:
+    """Aggregates for every subset of ``by``."""
+    levels = [level for size in range(len(by) + 1) for level in combinations(by, size)]
+    return subtotals(model, measures, by, levels, slicers)
+
+
+def _level_parts(
+    model: StarModel,
+    measures: Sequence[str],
+    by: Sequence[str],
+    levels: Iterable[Collection[str]],
+    slicers: Slicers,
+) -> DataFrame:
+    """Rows whose measures, distinct counts included, add up to those of each level's cells.
 
     A store is in one state, so stores per state add up to the stores of all states. Members are
-    therefore counted afresh only along the columns of the other dimensions, and all remaining
-    subtotals are sums of a few small rows.
+    therefore counted afresh only along the columns of the other dimensions.
     """
     model.prepare([*by, *slicers, *columns_behind(measures)])
     masks = [_mask(by, level) for level in levels]
@@ -93,24 +125,7 @@ def subtotals(
         counted = _tally(members, groups, names).withColumnRenamed("rolled_up", "_counted_as")
         adds_up = F.col("rolled_up").bitwiseAND(foreign) == F.col("_counted_as")
         parts.append(_roll_up(counted, by, masks).where(adds_up))
-    return _add_up(stack(parts), groups, measures)
-
-
-def rollup(
-    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
-) -> DataFrame:
-    """Aggregates at every level of the hierarchy ``by``. ``level_no`` 0 is the grand total."""
-    levels = [by[:depth] for depth in range(len(by) + 1)]
-    level_no = (len(by) - F.bit_count("rolled_up")).alias("level_no")
-    return subtotals(model, measures, by, levels, slicers).select(level_no, *by, *measures)
-
-
-def cube(
-    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
-) -> DataFrame:
-    """Aggregates for every subset of ``by``."""
-    levels = [level for size in range(len(by) + 1) for level in combinations(by, size)]
-    return subtotals(model, measures, by, levels, slicers)
+    return stack(parts)
 
 
 def _additive(measures: Collection[str]) -> list[str]:

@@ -1,6 +1,6 @@
 """Slicers, and attaching the dimension columns that a request names."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property, partial
 
@@ -11,6 +11,7 @@ from shelftally.functions.months import DATE_ATTRIBUTES, month_array
 from shelftally.model.month_labels import distinct_months, with_date_attributes
 from shelftally.model.star import StarModel
 from shelftally.operators.lookups import Lookup, attach, join_on
+from shelftally.operators.stacking import one_row
 from shelftally.workspace import run_together
 
 DATE_COLUMNS = ("month_date", *DATE_ATTRIBUTES)
@@ -29,12 +30,6 @@ def apply_slicers(rows: DataFrame, slicers: Slicers) -> DataFrame:
     return rows
 
 
-def calendar(model: StarModel, months: Iterable[date]) -> DataFrame:
-    """One row per month, with every date column."""
-    one_row = model.spark.range(1, numPartitions=1)
-    return with_date_attributes(one_row.select(F.explode(month_array(months)).alias("month_date")))
-
-
 def selected_months(model: StarModel, slicers: Slicers) -> list[date] | None:
     """The model's months that the slicers leave, or ``None`` if none is on a date column."""
     sliced = [name for name in DATE_COLUMNS if name in slicers]
@@ -43,7 +38,8 @@ def selected_months(model: StarModel, slicers: Slicers) -> list[date] | None:
     if sliced == ["month_date"]:
         chosen = {str(month) for month in slicers["month_date"]}
         return [month for month in model.months if str(month) in chosen]
-    return distinct_months(apply_slicers(calendar(model, model.months), slicers))
+    calendar = one_row(model.spark).select(F.explode(month_array(model.months)).alias("month_date"))
+    return distinct_months(apply_slicers(with_date_attributes(calendar, sliced), slicers))
 
 
 def without_dates(slicers: Slicers) -> Slicers:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.lookups import Lookup, attach, first_entries, first_row_per_key
-from shelftally.operators.stacking import stack
+from shelftally.operators.stacking import one_row, stack
 
 UNKNOWN_SKU = "SKU Not Found"
 CHAIN_CODE = ("account_name", "product_code")
@@ -30,5 +30,4 @@ def assign_sku(lines: DataFrame, skus: Lookup) -> DataFrame:
 def sku_dimension(sku_reference: DataFrame) -> DataFrame:
     """One row per SKU, described by its first entry, and exactly one nameless unknown member."""
     known = first_row_per_key(sku_reference.where(has_sku()), ["sku_no"], "src_row", SKU_ATTRIBUTES)
-    unknown = sku_reference.sparkSession.range(1, numPartitions=1)
-    return stack([known, unknown.select(F.lit(UNKNOWN_SKU).alias("sku_no"))])
+    return stack([known, one_row(sku_reference.sparkSession, sku_no=UNKNOWN_SKU)])

@@ -71,16 +71,13 @@ def stage_model(model: StarModel, model_dir: str) -> StoredModel:
     """Write the model's tables as a new, unpublished version. Earlier versions aren't touched."""
     folder = f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     fact_name, *other_names = model.table_names
-
-    def write_fact() -> None:
-        # Rebalancing gives each month a few full-sized files instead of one sliver per task.
-        by_month = model.table(fact_name).hint("rebalance", "month_date")
-        by_month.write.parquet(f"{folder}/{fact_name}", partitionBy="month_date")
-
-    def write(name: str) -> None:
-        model.table(name).write.parquet(f"{folder}/{name}")
-
-    run_together(model.spark, write_fact, *(partial(write, name) for name in other_names))
+    # Rebalancing gives each month a few full-sized files instead of one sliver per task.
+    fact = model.table(fact_name).hint("rebalance", "month_date")
+    run_together(
+        model.spark,
+        partial(fact.write.parquet, f"{folder}/{fact_name}", partitionBy="month_date"),
+        *(partial(model.table(name).write.parquet, f"{folder}/{name}") for name in other_names),
+    )
     return StoredModel.open(model.spark, folder)
 
 

@@ -3,9 +3,16 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, such as a member that must exist whatever the data holds."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -15,7 +15,7 @@ from shelftally.sources import workbooks
 from shelftally.sources.csv_files import write_csv
 from shelftally.sources.layouts import FEED_LAYOUTS, STORE_MAP
 from shelftally.sources.partitioned import PartitionedTable
-from shelftally.sources.tables import read_table
+from shelftally.sources.tables import read_drop
 from shelftally.sources.xlsx import MAX_SHEET_ROWS
 from shelftally.workspace import materialize, new_folder, run_together
 
@@ -57,15 +57,12 @@ def workbooks_to_combined(
 ) -> DataFrame:
     """Load a drop of stock workbooks into the table ``combined``, and return that table.
 
-    The workbooks are the XLSX files under ``drop_dir``, or else the input folder's ``workbooks``
+    The workbooks are the spreadsheets under ``drop_dir``, or else the input folder's ``workbooks``
     table. They replace the months and chains that they cover. A file that cannot be loaded doesn't
     fail the job: it is listed with the reason in ``rejected_workbooks.csv``.
     """
     out_dir = out_dir or new_folder(spark, "workbooks")
-    if drop_dir:
-        drop = workbooks.read_workbook_folder(spark, drop_dir, report_month)
-    else:
-        drop = read_table(spark, data_dir, "workbooks")
+    drop = read_drop(spark, data_dir, drop_dir, report_month)
     layouts = list(FEED_LAYOUTS.values())
     stock_files = drop.where(F.col("file_kind") != STORE_MAP.kind)
     opened = materialize(workbooks.open_workbooks(stock_files, layouts))

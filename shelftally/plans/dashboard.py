@@ -86,11 +86,12 @@ def raw_feeds_to_dashboard(
 ) -> DataFrame:
     """Conform, model and measure in one go; return value and movement by all four slicers.
 
-    Writes the table ``combined``, the checked ``model`` with its quarantine, and the returned
+    Writes the table ``combined_feeds``, the checked ``model`` with its quarantine, and the returned
     dataset as ``reports/stock_by_slicer``.
     """
     out_dir = out_dir or new_folder(spark, "dashboard")
-    table = PartitionedTable(spark, f"{out_dir}/combined", schema_of("src_row", *COMBINED_COLUMNS))
+    schema = schema_of("src_row", *COMBINED_COLUMNS)
+    table = PartitionedTable(spark, f"{out_dir}/combined_feeds", schema)
     table.overwrite(combine_latest(read_feeds(spark, data_dir)))
     model = DerivedModel.read(spark, data_dir, table.path)
     build = build_and_publish(model, f"{out_dir}/model", strict)

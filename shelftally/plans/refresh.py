@@ -12,7 +12,7 @@ from shelftally.model.star import DerivedModel
 from shelftally.plans.build_model import build_and_publish
 from shelftally.schemas import COMBINED_COLUMNS, UNIT_COST, schema_of
 from shelftally.sources import files
-from shelftally.sources.partitioned import PartitionedTable
+from shelftally.sources.partitioned import PartitionedTable, partition_name, partition_names
 from shelftally.sources.tables import has_table, read_table
 from shelftally.workspace import new_folder, run_together
 
@@ -47,12 +47,14 @@ def refresh_monthly_drop(
 
 
 def _start_from_history(table: PartitionedTable, data_dir: str) -> None:
-    """Copy the history in, unless an earlier run finished doing so."""
+    """Copy the history in, unless an earlier run finished doing so. Newer loads stay."""
     marker = f"{table.path}/{_STARTED}"
     if files.exists(table.spark, marker):
         return
     if has_table(table.spark, data_dir, "stock_history"):
-        history = read_table(table.spark, data_dir, "stock_history")
+        loaded = table.read().where(~F.col("origin").eqNullSafe("history"))
+        is_superseded = partition_name(table.keys).isin(partition_names(loaded, table.keys))
+        history = read_table(table.spark, data_dir, "stock_history").where(~is_superseded)
         lacking = {"unit_cost": F.lit(None).cast(UNIT_COST), "origin": F.lit("history")}
         table.replace_partitions(history.withColumns(lacking))
     files.create_marker(table.spark, marker)

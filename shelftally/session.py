@@ -16,6 +16,12 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, and conforming a wide sheet would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A class loader per session keeps streams and batch steps from sharing that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -32,6 +38,7 @@ def build_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             # Stock lines compress about twentyfold, so even a small file is worth splitting.
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.schemas import LINE_COLUMNS, schema_of
 from shelftally.sources.csv_files import read_csv, write_csv
-from shelftally.sources.tables import read_table
+from shelftally.sources.tables import read_drop, read_table
 from shelftally.sources.workbooks import open_workbooks, sheet_rows
 from shelftally.workspace import new_folder
 
 
-def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_workbooks(spark: SparkSession, data_dir: str, drop_dir: str | None = None) -> DataFrame:
     """Every data row of the right sheet of every workbook, as text cells under their headings."""
-    rows = sheet_rows(open_workbooks(read_table(spark, data_dir, "workbooks")))
+    rows = sheet_rows(open_workbooks(read_drop(spark, data_dir, drop_dir)))
     return rows.select("workbook_id", "sheet_row", "sheet_header", "cells")
 
 
-def audit_workbook_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_workbook_layouts(
+    spark: SparkSession, data_dir: str, drop_dir: str | None = None
+) -> DataFrame:
     """Whether each workbook can be loaded: readable, with its sheet, some data and its headings."""
-    opened = open_workbooks(read_table(spark, data_dir, "workbooks"), keep_rows=False)
+    opened = open_workbooks(read_drop(spark, data_dir, drop_dir), keep_rows=False)
     return opened.select("workbook_id", "file_kind", "status", "data_rows", "missing_headings")
 
 

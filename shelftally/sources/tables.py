@@ -82,6 +82,15 @@ def read_lines(spark: SparkSession, data_dir: str, source: str | None = None) ->
     return spark.read.schema(schema_of(*LINE_COLUMNS)).parquet(source).select(*LINE_COLUMNS)
 
 
+def read_drop(
+    spark: SparkSession, data_dir: str, drop_dir: str | None = None, report_month: str | None = None
+) -> DataFrame:
+    """The input folder's ``workbooks`` table, or else the spreadsheets under ``drop_dir``."""
+    if drop_dir is None:
+        return read_table(spark, data_dir, "workbooks")
+    return workbooks.read_workbook_folder(spark, drop_dir, report_month)
+
+
 def read_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept category map, which is empty until someone has made one."""
     if has_table(spark, data_dir, "category_map"):

@@ -30,6 +30,7 @@ _DECODED = """
     problem string, sheet_header array<string>, data_rows bigint,
     rows array<struct<sheet_row: int, cells: array<string>>>
 """
+_SPREADSHEETS = "*.{[xX][lL][sS],[xX][lL][sS]?,[cC][sS][vV]}"
 # The last month that a path names, as in "Jul'26" or "June 2026".
 _MONTH_IN_PATH = rf"(?is).*(?<![a-z])({MONTH_PATTERN})[' _-]?(?:20)?([0-9]{{2}})(?![0-9])"
 
@@ -40,13 +41,16 @@ def read_workbook_folder(
     report_month: str | None = None,
     layouts: Sequence[SheetLayout] = DROP_LAYOUTS,
 ) -> DataFrame:
-    """The XLSX files under ``path``, unopened, in the shape of the ``workbooks`` table.
+    """The spreadsheets under ``path``, unopened, in the shape of the ``workbooks`` table.
 
     Files are numbered in path order. A file's kind is the first layout that its name mentions.
     Its month is ``report_month`` if given, else the one in its name or its folders' names.
+
+    A sheet saved as UTF-8 CSV counts as a workbook with that one sheet. Binary workbooks (XLS and
+    XLSB) are listed so that they show up as unreadable instead of going unnoticed.
     """
     files = spark.read.load(
-        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]"
+        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=_SPREADSHEETS
     )
     numbers = Lookup.measure(number_rows(files.select("path"), ["path"], "workbook_id"), ["path"])
     name = F.substring_index("path", "/", -1)
@@ -58,6 +62,7 @@ def read_workbook_folder(
         F.coalesce(*kinds, F.lit("UNKNOWN")).alias("file_kind"),
         (F.lit(report_month) if report_month else _month_in_path()).alias("report_month"),
         F.col("content").alias("file_bytes"),
+        name.ilike("%.csv").alias("is_csv"),
     )
 
 
@@ -74,10 +79,11 @@ def open_workbooks(
     Every chunk carries its workbook's ``status``: UNREADABLE, NO_SHEET, EMPTY, MISSING_HEADINGS or
     OK. A workbook without rows, and every workbook unless ``keep_rows``, has one empty chunk.
     """
-    files = workbooks.select(*_LABELS, "file_bytes")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "workbook_id")
+    is_csv = F.col("is_csv") if "is_csv" in workbooks.columns else F.lit(False)
+    files = workbooks.select(*_LABELS, is_csv.alias("is_csv"), "file_bytes")
+    # Decoding a file takes a hundred times longer than moving it, so they are first dealt evenly.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    files = files.repartition(tasks, "workbook_id")
     sheets = {
         layout.kind: (layout.sheet_name, WHITE_SPACE if layout.trim_sheet_name else "")
         for layout in layouts

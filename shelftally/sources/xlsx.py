@@ -4,12 +4,13 @@ This module imports nothing else of the package and is sent to the executors wit
 they need no installation.
 """
 
+import csv
 import io
 import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from itertools import batched
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -27,6 +28,7 @@ _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 # Everything that a damaged, encrypted or foreign file can raise on the way to its cells.
 _DAMAGE = (
     BadZipFile,
+    csv.Error,
     zlib.error,
     ElementTree.ParseError,
     EOFError,
@@ -36,6 +38,11 @@ _DAMAGE = (
     ValueError,
 )
 
+# A row's number and its non-empty cells by column index.
+Rows = Iterator[tuple[int, dict[int, str]]]
+# What is wrong with a sheet, if anything; its headings; and its data rows in chunks.
+Sheet = tuple[str | None, list[str | None], list[pa.Array]]
+
 
 def decode_workbooks(
     batches: Iterator[pa.RecordBatch], sheets: Mapping[str, tuple[str | None, str]], keep_rows: bool
@@ -47,11 +54,14 @@ def decode_workbooks(
     gives no rows at all.
     """
     for batch in batches:
-        labels = batch.drop_columns(["file_bytes"])
+        labels = batch.drop_columns(["is_csv", "file_bytes"])
         for index, kind in enumerate(batch["file_kind"].to_pylist()):
             content = batch["file_bytes"][index].as_py()
             try:
-                problem, header, chunks = _decode(content, *sheets.get(kind, (None, "")))
+                if batch["is_csv"][index].as_py():
+                    problem, header, chunks = _tabulate(_csv_rows(content))
+                else:
+                    problem, header, chunks = _decode(content, *sheets.get(kind, (None, "")))
             except _DAMAGE:
                 problem, header, chunks = UNREADABLE, [], []
             row_count = sum(len(chunk.values) for chunk in chunks)
@@ -67,7 +77,7 @@ def decode_workbooks(
                 )
 
 
-def _decode(content: bytes, name: str | None, padding: str) -> tuple[str | None, list, list]:
+def _decode(content: bytes, name: str | None, padding: str) -> Sheet:
     with ZipFile(io.BytesIO(content)) as archive:
         book = dict(_relations(archive, "").values())["officeDocument"]
         parts = _relations(archive, book)
@@ -79,13 +89,29 @@ def _decode(content: bytes, name: str | None, padding: str) -> tuple[str | None,
         if shared := dict(parts.values()).get("sharedStrings"):
             strings = [_rich_text(item) for item in _elements(archive, shared, "si")]
         relation = {_local(key): value for key, value in wanted[0].attrib.items()}["id"]
-        rows = _sheet_rows(archive, parts[relation][1], strings)
-        number, headings = next(rows, (1, {}))
-        columns = range(max(headings, default=-1) + 1 if number == 1 else 0)
-        aligned = ((number, [cells.get(column) for column in columns]) for number, cells in rows)
-        filled = (row for row in aligned if any(row[1]))
-        chunks = [pa.array([chunk], _ROWS) for chunk in batched(filled, ROWS_PER_CHUNK)]
-        return None, [headings.get(column) for column in columns], chunks
+        return _tabulate(_sheet_rows(archive, parts[relation][1], strings))
+
+
+def _tabulate(rows: Rows) -> Sheet:
+    """Take row 1 as the headings, and align with them every later row that has anything there."""
+    number, headings = next(rows, (1, {}))
+    columns = range(max(headings, default=-1) + 1 if number == 1 else 0)
+    aligned = ((number, list(map(cells.get, columns))) for number, cells in rows)
+    filled = (row for row in aligned if any(row[1]))
+    chunks = [pa.array([chunk], _ROWS) for chunk in batched(filled, ROWS_PER_CHUNK)]
+    return None, list(map(headings.get, columns)), chunks
+
+
+def _csv_rows(content: bytes) -> Rows:
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    for number, cells in enumerate(csv.reader(lines, strict=True), 1):
+        yield _checked(number), {column: text for column, text in enumerate(cells) if text}
+
+
+def _checked(number: int) -> int:
+    if not 0 < number <= MAX_SHEET_ROWS:
+        raise ValueError(f"row {number} lies outside a sheet")
+    return number
 
 
 def _relations(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -111,23 +137,20 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Ele
                 element.clear()
 
 
-def _sheet_rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
-    """Each row's number and its non-empty cells by column index."""
-    number = 0
+def _sheet_rows(archive: ZipFile, part: str, strings: list[str]) -> Rows:
+    number, column_index = 0, cache(_column_index)
     for row in _elements(archive, part, "row"):
-        number = int(row.get("r", number + 1))
-        if not 0 < number <= MAX_SHEET_ROWS:
-            raise ValueError(f"row {number} lies outside a sheet")
+        number = _checked(int(row.get("r", number + 1)))
         cells, column = {}, -1
         for cell in row:
-            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+            address = cell.get("r")
+            column = column_index(address.rstrip("0123456789")) if address else column + 1
             if text := _cell_text(cell, strings):
                 cells[column] = text
         yield number, cells
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
+def _column_index(letters: str) -> int:
     return reduce(lambda index, letter: index * 26 + ord(letter) - ord("A") + 1, letters, 0) - 1
 
 
@@ -142,8 +165,14 @@ def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
 
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text and formatted runs joined, without pronunciation hints."""
-    nodes = [node for child in item for node in (child if child.tag.endswith("}r") else [child])]
-    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
+    if "_x" not in text:
+        return text
     return _ESCAPED_CONTROL.sub(lambda match: chr(int(match[1], 16)), text)
 
 

@@ -7,6 +7,8 @@ import pytest
 
 from shelftally.session import build_session
 from tests.awkward import write_awkward_inputs
+from tests.scenario import CATEGORY_MAP, LINES
+from tests.support import write_inputs
 
 # On a few rows, the JVM's optimising compiler costs more than it saves.
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
@@ -40,3 +42,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def scenario_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("scenario")
+    return write_inputs(folder, stock_history=LINES, category_map=CATEGORY_MAP)

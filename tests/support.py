@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftally.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS
@@ -44,6 +47,11 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows given as tuples under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def line(month: str, store: str | None, product: str | None, qty, cost, **others) -> dict:
     """A stock line whose names equal its codes."""
     return {
@@ -58,6 +66,29 @@ def line(month: str, store: str | None, product: str | None, qty, cost, **others
     }
 
 
+def apply_to(spark: SparkSession, function: Callable[..., Column], *columns: Sequence) -> list:
+    """A column function's results for columns of text, in order."""
+    names = [f"argument_{number}" for number in range(len(columns))]
+    cells = pa.table([pa.array(column, pa.string()) for column in columns], names)
+    return [row[0] for row in spark.createDataFrame(cells).select(function(*names)).collect()]
+
+
+def csv_records(folder: Path | str) -> list[dict]:
+    """The records of a CSV export, reading its files in name order without Spark."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A private in-memory DuckDB with a view per input table."""
     connection = duckdb.connect()

@@ -44,11 +44,7 @@ def scrub_sentinels(value: Column, sentinels: Collection[str]) -> Column:
     return F.when(~value.isin(*sentinels), value)
 
 
-def substrings(text: Column, width: int) -> Column:
-    """The distinct substrings of ``width`` characters; empty for null or shorter text.
-
-    Pass a plain column: an expression would be evaluated again for every substring.
-    """
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    pieces = F.transform(starts, lambda start: F.substr(text, start, F.lit(width)))
-    return F.when(F.length(text) >= width, F.array_distinct(pieces)).otherwise(F.array())
+def substrings(text: Column | str, width: int) -> Column:
+    """The distinct substrings of ``width`` characters; empty for null or shorter text."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
+    return F.coalesce(F.array_distinct(pieces), F.array())

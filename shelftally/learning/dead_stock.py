@@ -1,7 +1,7 @@
 """Predicting which store and product pairs will not move next month."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.months import in_months, month_index
@@ -11,20 +11,28 @@ from shelftally.model.star import StarModel
 from shelftally.operators.periods import timeline
 from shelftally.workspace import materialize
 
-_FEATURES = ("was_empty", "log_qty", "inverse_qty", "last_still", "past_odds", "log_steps")
+# All that a prediction knows about a pair.
+_KNOWN = ("prior_month_qty", "was_dead", "steps_seen", "steps_dead")
 
 
 def predict_latest_month(model: StarModel) -> DataFrame:
     """Whether each pair's quantity stood still in the latest month, beside a prediction of that.
 
     A logistic regression learns from all earlier month-to-month steps. It sees the pair's previous
-    quantity and how often it had stood still until then, and nothing of the latest month.
+    quantity and how often it had stood still until then, and nothing of the latest month. Steps
+    that look alike are merged into one weighted example, so its passes don't grow with the stock.
     """
     pair = ["store_code", model.product_key]
-    steps = materialize(_steps(model, pair))
     is_latest = in_months(model.months[-1:])
-    examples = steps.where(~is_latest).withColumn("label", F.col("is_dead").cast("double"))
-    score = fit_score(LogisticRegression(regParam=1e-3, maxIter=10), examples, _FEATURES)
+    identity = [F.when(is_latest, F.col(name)).alias(name) for name in (*pair, "month_date")]
+    merged = _steps(model, pair).groupBy(*identity, *_KNOWN, "is_dead").count()
+    features = _features()
+    steps = materialize(merged).withColumns(features)
+
+    examples = steps.where(F.col("month_date").isNull()).withColumns(
+        {"label": F.col("is_dead").cast("double"), "weight": F.col("count")}
+    )
+    score = fit_score(LogisticRegression(regParam=1e-3, maxIter=10), examples, list(features))
     log_odds = F.col("past_odds") if score is None else score
     probability = (1 / (1 + F.exp(-log_odds))).alias("dead_probability")
     latest = steps.where(is_latest)
@@ -35,24 +43,29 @@ def _steps(model: StarModel, pair: list[str]) -> DataFrame:
     """Each pair in each month that follows one in which it was listed, with what was known then."""
     cells = evaluate(model, ["total_qty"], [*pair, "month_date"]).dropna(subset=pair)
     series = timeline(pair)
+    so_far = series.rowsBetween(Window.unboundedPreceding, -1)
     index = month_index("month_date")
     prior = F.when(F.lag(index).over(series) == index - 1, F.lag("total_qty").over(series))
-    steps = (
+    past = {
+        "was_dead": F.lag("is_dead", default=False).over(series),
+        "steps_seen": F.count("*").over(so_far),
+        "steps_dead": F.count_if("is_dead").over(so_far),
+    }
+    return (
         cells.withColumn("prior_month_qty", prior)
         .where(F.col("prior_month_qty").isNotNull())
         .withColumn("is_dead", F.col("total_qty") == F.col("prior_month_qty"))
+        .withColumns(past)
     )
-    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-    seen, still = F.count("*").over(earlier), F.count_if("is_dead").over(earlier)
-    qty = F.col("prior_month_qty").cast("double")
-    features = (
-        qty == 0,
-        F.log1p(qty),
-        1 / (1 + qty),
-        F.lag("is_dead", default=False).over(series),
-        F.log((still + 1) / (seen - still + 3)),
-        F.log1p(seen),
-    )
-    return steps.drop("total_qty").withColumns(
-        {name: feature.cast("double") for name, feature in zip(_FEATURES, features)}
-    )
+
+
+def _features() -> dict[str, Column]:
+    qty, was_dead, seen, dead = (F.col(name).cast("double") for name in _KNOWN)
+    return {
+        "was_empty": (qty == 0).cast("double"),
+        "log_qty": F.log1p(qty),
+        "inverse_qty": 1 / (1 + qty),
+        "last_still": was_dead,
+        "past_odds": F.log((dead + 1) / (seen - dead + 3)),
+        "log_steps": F.log1p(seen),
+    }

@@ -7,20 +7,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this per weight, a fit would mostly learn noise.
-_EXAMPLES_PER_WEIGHT = 10
-# Partial sums arrive in any order; cutting the weights here makes scores repeat exactly.
-_WEIGHT_PLACES = 6
+# With fewer cases than this per coefficient, a fit would mostly learn noise.
+_CASES_PER_COEFFICIENT = 10
+# Partial sums arrive in any order; cutting the coefficients here makes scores repeat exactly.
+_PLACES = 6
 
 
 def fit_score(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column | None:
-    """The linear score learned for ``label``, or ``None`` if there is too little to learn from."""
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if count < _EXAMPLES_PER_WEIGHT * (len(features) + 1) or lowest == highest:
+    """The linear score learned for ``label``, or ``None`` if there is too little to learn from.
+
+    Each example's ``weight`` is the number of cases that it stands for.
+    """
+    cases, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if lowest == highest or cases < _CASES_PER_COEFFICIENT * (len(features) + 1):
         return None
-    vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-    model = estimator.fit(vectors)
-    score = F.lit(round(model.intercept, _WEIGHT_PLACES))
-    for name, weight in zip(features, model.coefficients.toArray().tolist()):
-        score += F.col(name) * round(weight, _WEIGHT_PLACES)
+    vector = array_to_vector(F.array(*features)).alias("features")
+    model = estimator.setWeightCol("weight").fit(examples.select("label", "weight", vector))
+    score = F.lit(round(model.intercept, _PLACES))
+    for name, coefficient in zip(features, model.coefficients.toArray().tolist()):
+        score += F.col(name) * round(coefficient, _PLACES)
     return score

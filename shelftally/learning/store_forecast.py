@@ -1,7 +1,7 @@
 """Forecasting each store's stock value one month ahead."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import total_or_zero
@@ -12,28 +12,44 @@ from shelftally.operators.periods import timeline
 from shelftally.workspace import materialize
 
 _STORE = ("account_name", "store_code")
-# Each feature is the store's level over its last so many reports, relative to its long-run level.
-_SPANS = {"last_1": 1, "last_3": 3, "last_6": 6}
+# Each feature is the median of a store's reports from so far back, relative to its long-run level.
+_SPANS = {"last_1": -1, "last_3": -3, "last_5": -5, "all": Window.unboundedPreceding}
+_REFITS = 2
+# Misses of up to about 10% keep their full weight in a refit.
+_SMALL_MISS = 0.1
 
 
 def forecast_latest_month(model: DerivedModel) -> DataFrame:
     """Each store's latest value beside a forecast of it that saw only earlier months.
 
-    Values are modelled in logarithms, so that small and large stores weigh alike. A ridge
-    regression over all earlier store-months learns how much of a recent swing persists. A store
-    that had no value in its last two reports is expected to stay empty.
+    Values are modelled in logarithms, so that small and large stores weigh alike. A regression over
+    all earlier store-months learns how much of a recent swing persists. A store that had no value
+    in its last two reports is expected to stay empty.
     """
+    model.prepare([*_STORE, "stock_cost_value"])
     history = materialize(_with_features(model))
     is_latest = in_months(model.months[-1:])
     examples = history.where(~is_latest & F.col("label").isNotNull())
-    swing = fit_score(LinearRegression(regParam=0.01, solver="normal"), examples, list(_SPANS))
-    level = F.col("level") if swing is None else F.col("level") + swing
+    level = F.col("level") + _fit_swing(examples)
     forecast = F.when(F.col("recent_peak") > 0, F.exp(level)).otherwise(0.0)
     return history.where(is_latest).select(
         *_STORE, "month_date", "actual_value", "previous_value", forecast.alias("forecast_value")
     )
 
 
+def _fit_swing(examples: DataFrame) -> Column:
+    """Ridge regression, refitted with less weight on large misses, such as freak months."""
+    swing, weight = F.lit(0.0), F.lit(1.0)
+    for _ in range(1 + _REFITS):
+        regression = LinearRegression(regParam=0.001, solver="normal")
+        fitted = fit_score(regression, examples.withColumn("weight", weight), list(_SPANS))
+        if fitted is None:
+            break
+        swing = fitted
+        weight = _SMALL_MISS / F.greatest(F.abs(F.col("label") - swing), F.lit(_SMALL_MISS))
+    return swing
+
+
 def _with_features(model: DerivedModel) -> DataFrame:
     """Every store-month but a store's first, with what was known before it."""
     values = (
@@ -43,13 +59,14 @@ def _with_features(model: DerivedModel) -> DataFrame:
         .agg(total_or_zero("stock_cost_value").alias("actual_value"))
     )
     series = timeline(_STORE)
-    # Null for an empty month, which the averages then skip.
+    # Null for an empty month, which the mean and the medians then skip.
     log_value = F.log("actual_value")
     level = F.avg(log_value).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    swings = {
-        name: F.coalesce(F.avg(log_value).over(series.rowsBetween(-span, -1)) - level, F.lit(0.0))
-        for name, span in _SPANS.items()
+    medians = {
+        name: F.percentile(log_value, 0.5).over(series.rowsBetween(start, -1))
+        for name, start in _SPANS.items()
     }
+    swings = {name: F.coalesce(median - level, F.lit(0.0)) for name, median in medians.items()}
     known = {
         "previous_value": F.lag("actual_value").over(series),
         "recent_peak": F.max("actual_value").over(series.rowsBetween(-2, -1)),

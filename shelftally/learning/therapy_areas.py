@@ -48,9 +48,7 @@ def predict_areas(names: DataFrame) -> DataFrame:
 
     # Upper-casing before and after folds letters, such as ß, that have several case forms.
     folded = F.upper(F.lower(F.upper("product_name")))
-    grams = names.withColumn("text", F.concat(F.lit(" "), folded, F.lit(" "))).withColumn(
-        "grams", substrings(F.col("text"), _GRAM)
-    )
+    grams = names.withColumn("grams", substrings(F.concat(F.lit(" "), folded, F.lit(" ")), _GRAM))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True)
     examples = hashing.transform(grams)
     model = NaiveBayes(smoothing=0.1).fit(areas.transform(examples.where(is_training)))

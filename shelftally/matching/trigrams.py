@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from shelftally.functions.text import substrings
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.operators.stacking import stack
-from shelftally.workspace import materialize
+from shelftally.workspace import deal_out, materialize
 
 # A trigram of letters and digits is a number in base 36.
 _TRIGRAMS = 36**3
 # Names are also joined on their number of trigrams, in classes about 12% wide.
 _SIZE_CLASSES_PER_E_FOLD = 8
+# The names that have a popular trigram are dealt into blocks of about this many, joined apart.
+_NAMES_PER_BLOCK = 5_000
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
 
@@ -63,7 +65,8 @@ def _tokenized(texts: DataFrame) -> DataFrame:
 
     In ``bits`` each trigram flips one bit, so two texts differ in no fewer trigrams than bits.
     """
-    grams = materialize(texts).select("*", F.explode(substrings(F.col("text"), 3)).alias("gram"))
+    texts = materialize(deal_out(texts, "text"))
+    grams = texts.select("*", F.explode(substrings("text", 3)).alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("entry").alias("spread"))
     token = F.col("spread") * _TRIGRAMS + F.conv("gram", 36, 10).cast("long")
     tokens = Lookup.measure(spread.select("gram", token.alias("token")), ["gram"])
@@ -115,8 +118,11 @@ def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
     can_reach = most_shared * (1 + floor) >= (size + entry_size) * floor - _SLACK
     shared = F.size(F.array_intersect("tokens", "entry_tokens"))
     similarity = F.when(can_reach, shared / (size + entry_size - shared))
+    blocks = F.floor(F.col("token") / (_TRIGRAMS * _NAMES_PER_BLOCK)) + 1
+    dealt = index.withColumn("block", F.pmod(F.xxhash64("entry"), blocks))
     return (
-        probes.join(index, ["token", "size_class"])
+        probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(dealt, ["token", "size_class", "block"])
         .where(similarity >= floor)
         .select("text", "entry", similarity.alias("similarity"))
     )

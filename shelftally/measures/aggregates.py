@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import or_zero, total
+from shelftally.measures.catalog import MEASURES, with_formulas, with_needs
+from shelftally.measures.requests import check_request
 from shelftally.measures.selection import (
     DATE_COLUMNS,
     NO_SLICERS,
@@ -31,6 +33,12 @@ STORE_COUNTS = ("distinct_stores", "stores_with_inventory")
 MEMBER_COUNTS = (*STORE_COUNTS, "distinct_skus")
 COUNTS = ("fact_rows", *GAP_COUNTS, *MEMBER_COUNTS)
 AGGREGATES = (*SUMS, *COUNTS)
+# The measures that have subtotals: the aggregates, and the formulas of nothing else.
+_WITH_SUBTOTALS = [
+    name
+    for name in MEASURES
+    if all(need in AGGREGATES or MEASURES[need].formula for need in with_needs([name]))
+]
 
 
 class _Pass(NamedTuple):
@@ -70,64 +78,45 @@ def subtotals(
     by: Sequence[str],
     levels: Iterable[Collection[str]],
     slicers: Slicers = NO_SLICERS,
+    keep_empty_total: bool = False,
 ) -> DataFrame:
-    """Aggregates for several ``levels``, each a subset of ``by``, without rereading the stock.
+    """Measures for several ``levels``, each a subset of ``by``, without rereading the stock.
 
     ``rolled_up`` has a bit for each column outside the row's level, the last column being bit 1.
-    That tells a subtotal from a null member.
+    That tells a subtotal from a null member. ``keep_empty_total`` gives the grand total a row even
+    if nothing is selected.
     """
-    return _add_up(_level_parts(model, measures, by, levels, slicers), ["rolled_up", *by], measures)
+    check_request(model, measures, by, slicers, _WITH_SUBTOTALS)
+    needed = with_needs(measures)
+    base = [name for name in needed if name in AGGREGATES]
+    model.prepare([*by, *slicers, *columns_behind(base)])
+
+    masks = [_mask(by, level) for level in levels]
+    passes = _passes(model, base, by, slicers, selected_months(model, slicers))
+    parts = [_at_levels(model, one_pass, by, masks) for one_pass in passes]
+    if keep_empty_total:
+        parts.append(one_row(model.spark, rolled_up=_mask(by, ())))
+    cells = _add_up(stack(parts), ["rolled_up", *by], base)
+    return with_formulas(cells, needed).select("rolled_up", *by, *measures)
 
 
 def rollup(
     model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
-    """Aggregates at every level of the hierarchy ``by``.
-
-    ``level_no`` 0 is the grand total, which has a row even if nothing is selected.
-    """
+    """Measures at every level of the hierarchy ``by``. ``level_no`` 0 is the grand total."""
     levels = [by[:depth] for depth in range(len(by) + 1)]
-    parts = _level_parts(model, measures, by, levels, slicers)
-    numbered = parts.withColumn("level_no", len(by) - F.bit_count("rolled_up"))
-    return _add_up(stack([numbered, one_row(model.spark, level_no=0)]), ["level_no", *by], measures)
+    cells = subtotals(model, measures, by, levels, slicers, keep_empty_total=True)
+    return cells.select((len(by) - F.bit_count("rolled_up")).alias("level_no"), *by, *measures)
 
 
 def cube(
     model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
-    """Aggregates for every subset of ``by``."""
+    """Measures for every subset of ``by``."""
     levels = [level for size in range(len(by) + 1) for level in combinations(by, size)]
     return subtotals(model, measures, by, levels, slicers)
 
 
-def _level_parts(
-    model: StarModel,
-    measures: Sequence[str],
-    by: Sequence[str],
-    levels: Iterable[Collection[str]],
-    slicers: Slicers,
-) -> DataFrame:
-    """Rows whose measures, distinct counts included, add up to those of each level's cells.
-
-    A store is in one state, so stores per state add up to the stores of all states. Members are
-    therefore counted afresh only along the columns of the other dimensions.
-    """
-    model.prepare([*by, *slicers, *columns_behind(measures)])
-    masks = [_mask(by, level) for level in levels]
-    groups = ["rolled_up", *by]
-    parts = []
-    for names, key, rows in _passes(model, measures, by, slicers, selected_months(model, slicers)):
-        foreign = _mask(by, (key, *model.attributes[key])) if key else 0
-        recounted = sorted({mask & foreign for mask in masks})
-        members = _roll_up(rows, by, recounted)
-        if any(recounted):
-            members = _add_up(members, [*groups, "_member"], _additive(names))
-        counted = _tally(members, groups, names).withColumnRenamed("rolled_up", "_counted_as")
-        adds_up = F.col("rolled_up").bitwiseAND(foreign) == F.col("_counted_as")
-        parts.append(_roll_up(counted, by, masks).where(adds_up))
-    return stack(parts)
-
-
 def _additive(measures: Collection[str]) -> list[str]:
     """The summed columns behind ``measures``."""
     wanted = {*measures, "total_qty"} if "stores_with_inventory" in measures else measures
@@ -202,6 +191,24 @@ def _tally(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataF
     return rows.groupBy(*by).agg(*map(column, measures))
 
 
+def _at_levels(model: StarModel, one_pass: _Pass, by: Sequence[str], masks: list[int]) -> DataFrame:
+    """Finish a pass as rows that add up to the cells of each level, distinct counts included.
+
+    A store is in one state, so stores per state add up to the stores of all states. Members are
+    therefore counted afresh only along the columns of the other dimensions.
+    """
+    measures, key, rows = one_pass
+    foreign = _mask(by, (key, *model.attributes[key])) if key else 0
+    recounted = sorted({mask & foreign for mask in masks})
+    groups = ["rolled_up", *by]
+    members = _roll_up(rows, by, recounted)
+    if any(recounted):
+        members = _add_up(members, [*groups, "_member"], _additive(measures))
+    counted = _tally(members, groups, measures).withColumnRenamed("rolled_up", "_counted_as")
+    adds_up = F.col("rolled_up").bitwiseAND(foreign) == F.col("_counted_as")
+    return _roll_up(counted, by, masks).where(adds_up)
+
+
 def _mask(by: Sequence[str], level: Collection[str]) -> int:
     """A bit for each column of ``by`` that is outside ``level``."""
     return sum(2**place for place, name in enumerate(reversed(by)) if name not in level)

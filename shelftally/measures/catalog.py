@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import difference, format_crore, in_crore, or_zero, safe_divide
@@ -126,3 +126,12 @@ def with_needs(names: Iterable[str]) -> list[str]:
         if name in needed:
             needed.update(MEASURES[name].needs)
     return [name for name in MEASURES if name in needed]
+
+
+def with_formulas(cells: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of the named measures that follow from other columns of the same row."""
+    for name in names:
+        measure = MEASURES[name]
+        if measure.formula:
+            cells = cells.withColumn(name, measure.formula(*map(F.col, measure.needs)))
+    return cells

@@ -5,11 +5,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.errors import RequestError
 from shelftally.functions.amounts import or_zero, total
 from shelftally.functions.months import in_months, month_array, with_months_before
 from shelftally.measures.aggregates import AGGREGATES, COUNTS, SUMS, aggregate, columns_behind
-from shelftally.measures.catalog import MEASURES, TRAILING_MONTHS, with_needs
+from shelftally.measures.catalog import TRAILING_MONTHS, with_formulas, with_needs
+from shelftally.measures.requests import QUARANTINE_PREFIX, check_request
 from shelftally.measures.selection import (
     DATE_COLUMNS,
     NO_SLICERS,
@@ -24,9 +24,7 @@ from shelftally.model.star import Months, StarModel
 from shelftally.operators.lookups import Lookup, attach, join_on
 from shelftally.operators.periods import earlier, look_back
 from shelftally.operators.ranking import STANDING, with_standing
-from shelftally.schemas import LINE_COLUMNS, TOTAL
-
-QUARANTINE_PREFIX = "quarantine."
+from shelftally.schemas import TOTAL
 
 _PRIOR = {"prior_month_value": "total_cost", "prior_month_qty": "total_qty"}
 _TRAILING = {"l3m_total_value", "months_averaged"}
@@ -53,7 +51,7 @@ def evaluate(
     ``latest_only`` narrows the selection to its last month. With ``null_amounts_as_zero``, stock
     whose amounts are all null is worth 0 rather than null.
     """
-    _validate(model, measures, by, slicers)
+    check_request(model, measures, by, slicers)
     needed = with_needs(measures)
     depth = TRAILING_MONTHS if _TRAILING & {*needed} else 1 if _PRIOR.keys() & needed else 0
     if depth and "month_date" not in by:
@@ -90,15 +88,6 @@ def evaluate(
     return with_formulas(cells, needed).select(*by, *measures)
 
 
-def with_formulas(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add those of the named measures that follow from other columns of the same row."""
-    for name in names:
-        measure = MEASURES[name]
-        if measure.formula:
-            cells = cells.withColumn(name, measure.formula(*map(F.col, measure.needs)))
-    return cells
-
-
 def quarantine_cards(
     model: StarModel, slicers: Slicers = NO_SLICERS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -117,31 +106,6 @@ def quarantine_cards(
     )
 
 
-def _validate(
-    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers
-) -> None:
-    columns = [*DATE_COLUMNS]
-    for key, attributes in model.attributes.items():
-        columns += [key, *attributes]
-    sliceable = [*columns, *(QUARANTINE_PREFIX + name for name in LINE_COLUMNS)]
-    checks = (
-        ("measure", measures, MEASURES),
-        ("column", by, columns),
-        ("slicer", slicers, sliceable),
-    )
-    for kind, asked, known in checks:
-        if unknown := [name for name in asked if name not in known]:
-            raise RequestError(f"Unknown {kind} {unknown[0]!r}; choose from {', '.join(known)}")
-        if len(set(asked)) < len(asked):
-            raise RequestError(f"A {kind} is named twice in {list(asked)}")
-    if any(isinstance(members, str) for members in slicers.values()):
-        raise RequestError("A slicer takes a list of members, not a single text")
-    if {*STANDING} & {*with_needs(measures)} and not {model.product_key, "product_name"} & {*by}:
-        raise RequestError(f"Ranking needs product_name or {model.product_key} among the columns")
-    if "rows_unmapped_category" in measures and "clean_therapy_area" not in columns:
-        raise RequestError("A model keyed by SKU has no therapy areas")
-
-
 def _with_ranks(model: StarModel, cells: DataFrame, grain: Sequence[str]) -> DataFrame:
     groups = [name for name in grain if name not in (model.product_key, "product_name")]
     return with_standing(cells.withColumn("_value", or_zero("total_cost")), groups, "_value")

@@ -82,7 +82,7 @@ def product_dimension(
 
 
 def store_versions(dated: DataFrame) -> DataFrame:
-    """Each store's changes of name and place as dated versions, from clean lines with months.
+    """Each store's changes of name and place as dated versions, from a summary with months.
 
     In each month a store is described by the commonest value of each attribute. A version lasts
     until a reported month describes it otherwise; months without a report don't end it.
@@ -92,11 +92,9 @@ def store_versions(dated: DataFrame) -> DataFrame:
     store_month = [*store, "month_date"]
     monthly = (
         dated.where(F.col("store_code").isNotNull())
-        .groupBy(*store_month, *tracked)
-        .count()
-        .unpivot([*store_month, "count"], tracked, "attribute", "value")
+        .unpivot([*store_month, "_lines"], tracked, "attribute", "value")
         .groupBy(*store_month, "attribute", "value")
-        .agg(F.sum("count").alias("_lines"))
+        .agg(F.sum("_lines").alias("_lines"))
         .groupBy(*store_month)
         .agg(
             *(

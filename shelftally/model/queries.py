@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.measures.selection import describe
-from shelftally.model.dimensions import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES, store_versions
+from shelftally.model.dimensions import (
+    PRODUCT_ATTRIBUTES,
+    STORE_ATTRIBUTES,
+    store_versions,
+    summarise_stores,
+)
 from shelftally.model.lines import quarantine_rows
 from shelftally.model.skus import sku_dimension
 from shelftally.model.star import DerivedModel
@@ -68,5 +73,5 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's changes of name and place, which the one-row store dimension hides."""
     model = DerivedModel.read(spark, data_dir)
-    columns = ["month_date", "store_code", *STORE_ATTRIBUTES]
-    return store_versions(model.stock(columns, model.months))
+    summary = summarise_stores(model.clean, STORE_ATTRIBUTES)
+    return store_versions(model.labels.dated(summary, model.months))

@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.errors import RepeatedKeyError
+from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from shelftally.workspace import materialize
 
-# A lookup is broadcast only if its measured size is within this bound.
-BROADCAST_BYTES = 128 * 1024 * 1024
-# Otherwise a key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 1_000_000
 # Only so many keys are spread, which bounds their list. Each other key has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -91,7 +88,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """
     joined = rows
     for lookup in lookups:
-        if lookup.size_bytes <= BROADCAST_BYTES:
+        if lookup.size_bytes <= BROADCAST_BYTES.for_table(rows):
             joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how)
         elif rows.isStreaming:
             joined = join_on(joined, lookup.table, lookup.keys, lookup.how)
@@ -102,7 +99,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The heaviest keys, each with the number of tasks that its rows need."""
-    pieces = F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_pieces")
+    pieces = F.ceil(F.count("*") / ROWS_PER_TASK.for_table(rows)).cast("int").alias("_pieces")
     heavy = rows.groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
     return materialize(heavy.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS))
 

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftally.limits import ROWS_PER_WINDOW
 from shelftally.operators.lookups import Lookup, attach, join_on
 from shelftally.workspace import materialize
 
 STANDING = ("rank_by_value", "cumulative_value", "ranked_value")
 
-# A group with at most this many rows is ranked by one task; a larger one is split by value.
-ROWS_PER_WINDOW = 100_000
 # Values within about 1.5% of each other share a band; 28 digits make under 8,000 bands.
 _BANDS_PER_E_FOLD = 64
 
@@ -66,7 +65,7 @@ def with_standing(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     if not groups:
         return _standing_by_ladder(rows, groups, value)
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > ROWS_PER_WINDOW)
+    oversized = sizes.where(F.col("_size") > ROWS_PER_WINDOW.for_table(rows))
     if oversized.isEmpty():
         return _standing_by_window(rows, groups, value)
     marked = attach(rows, Lookup.measure(oversized, groups))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.conform.feeds import Feed
 from shelftally.model.lines import clean_rows, count_lines, merge_lines, quarantine_rows
-from shelftally.quality import deliveries, keys, reconcile
+from shelftally.model.star import DerivedModel
+from shelftally.quality import anomalies, deliveries, keys, reconcile
 from shelftally.schemas import schema_of
 from shelftally.sources.layouts import FEED_LAYOUTS
-from shelftally.sources.tables import read_table
+from shelftally.sources.tables import read_drop, read_table
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -63,5 +64,22 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.restatement_diff(history, _feeds_without_lookups(spark, data_dir))
 
 
+def unit_cost_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """The stock lines priced far above their product's other lines, and the value that adds."""
+    return anomalies.overpriced_lines(read_table(spark, data_dir, "stock_history"), factor)
+
+
+def missing_store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that a store skipped, which movement reports mistake for vanished stock."""
+    return anomalies.skipped_months(DerivedModel.read(spark, data_dir))
+
+
+def duplicate_workbooks(
+    spark: SparkSession, data_dir: str, drop_dir: str | None = None
+) -> DataFrame:
+    """The files of a drop that were sent twice, whose stock a load would count twice."""
+    return anomalies.resent_files(read_drop(spark, data_dir, drop_dir))
+
+
 def _feeds_without_lookups(spark: SparkSession, data_dir: str) -> list[Feed]:
     return [Feed(read_table(spark, data_dir, name), FEED_LAYOUTS[name]) for name in FEED_LAYOUTS]

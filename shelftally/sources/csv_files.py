@@ -1,6 +1,6 @@
 """CSV as spreadsheets and reporting tools exchange it: a header, commas and doubled quotes.
 
-Values may hold line breaks, so one task reads each file. Exports are therefore folders of files.
+A file with line breaks inside values is read by one task. Exports are therefore folders of files.
 """
 
 import uuid
@@ -41,13 +41,24 @@ def _reader(spark: SparkSession, keep_empty_text: bool = False) -> DataFrameRead
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keep_empty_text: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV with declared types. A wrong header or a value of the wrong type is an error.
 
-    Empty cells are null. With ``keep_empty_text``, a quoted empty cell is empty text instead.
+    Empty cells are null. With ``keep_empty_text``, a quoted empty cell is empty text instead. If no
+    value has ``line_breaks``, many tasks can share a file.
     """
-    return _reader(spark, keep_empty_text).csv(path, schema, mode="FAILFAST")
+    return _reader(spark, keep_empty_text).csv(path, schema, mode="FAILFAST", multiLine=line_breaks)
+
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any value spans lines, which leaves a line with an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def normalize_heading(heading: str) -> str:
@@ -63,8 +74,9 @@ def _require_headings(path: str, found: list[str], needed: Iterable[str]) -> Non
 
 def _in_file_order(rows: DataFrame, names: list[str]) -> DataFrame:
     """Rename the columns by position and add ``src_row``, counting through the files by name."""
-    located = rows.select("*", "_metadata.file_path").toDF(*names, "_file")
-    return number_runs(located, F.col("_file"), "src_row").drop("_file")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    located = rows.select("*", place).toDF(*names, "_place")
+    return number_runs(located, F.col("_place"), "src_row").drop("_place")
 
 
 def read_text_csv(
@@ -86,11 +98,12 @@ def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read stock lines with codes as text and amounts as decimals.
 
     Only the column order is taken from the header. Without a ``src_row`` column, file order
-    supplies one.
+    supplies one. Other tools write one large file, which is split among tasks where that is safe.
     """
     headings = _reader(spark).csv(path).columns
     names = [normalize_heading(heading) for heading in headings]
     _require_headings(path, names, (*TEXT_COLUMNS, *AMOUNT_COLUMNS))
     types = {heading: field.dataType for heading, field in zip(headings, schema_of(*names))}
-    lines = read_csv(spark, path, schema_of(*headings, **types))
+    schema = schema_of(*headings, **types)
+    lines = read_csv(spark, path, schema, line_breaks=_has_line_breaks(spark, path))
     return lines.toDF(*names) if "src_row" in names else _in_file_order(lines, names)

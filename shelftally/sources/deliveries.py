@@ -27,6 +27,10 @@ class DeliveryTable:
         keys = (*MONTH_AND_ACCOUNT, "load_id")
         self._lines = PartitionedTable(spark, f"{path}/lines", _LINES, keys)
 
+    def exists(self) -> bool:
+        """Whether any load has been begun here."""
+        return files.exists(self._spark, self._lines.path)
+
     def ledger(self) -> DataFrame:
         """One row per committed load and delivery, with its ``row_count``."""
         return files.read_parquet(self._spark, self._ledger_path, _LEDGER)

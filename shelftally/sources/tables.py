@@ -10,8 +10,9 @@ from shelftally.errors import LayoutError
 from shelftally.schemas import INPUT_SCHEMAS, LINE_COLUMNS, schema_of
 from shelftally.sources import files, workbooks
 from shelftally.sources.csv_files import read_combined_csv, read_text_csv
+from shelftally.sources.deliveries import DeliveryTable
 from shelftally.sources.layouts import CATEGORY_MAP, STORE_MAP, SheetLayout
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize, new_folder
 
 
 def read_pincode_master_file(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +38,13 @@ def read_list_workbook(spark: SparkSession, path: str, layout: SheetLayout) -> D
     return entries.select(F.col("sheet_row").cast("long").alias("src_row"), *layout.fields)
 
 
+def import_combined_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stock lines from CSV, parsed once into Parquet because a model scans them several times."""
+    return write_table(read_combined_csv(spark, path), new_folder(spark, "imported"))
+
+
 _STAND_INS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "stock_history.csv": read_combined_csv,
+    "stock_history.csv": import_combined_csv,
     "pincode_master.csv": read_pincode_master_file,
     "store_fallback.csv": partial(read_list_csv, table="store_fallback"),
     "sku_reference.csv": partial(read_list_csv, table="sku_reference"),
@@ -73,12 +79,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The input folder's stock history, or else the combined table at ``source``.
 
-    That is read as CSV if its name ends in ``.csv``, and as Parquet otherwise.
+    That is CSV if its name ends in ``.csv``, and otherwise a table of deliveries or plain Parquet.
     """
     if source is None:
         return read_table(spark, data_dir, "stock_history")
     if source.rstrip("/").lower().endswith(".csv"):
-        return read_combined_csv(spark, source)
+        return import_combined_csv(spark, source)
+    if (deliveries := DeliveryTable(spark, source)).exists():
+        return deliveries.read().select(*LINE_COLUMNS)
     return spark.read.schema(schema_of(*LINE_COLUMNS)).parquet(source).select(*LINE_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from shelftally.operators.lookups import Lookup, attach
 from shelftally.operators.ordering import number_rows
 from shelftally.sources import xlsx
 from shelftally.sources.layouts import DROP_LAYOUTS, SheetLayout
+from shelftally.workspace import deal_out
 
 cloudpickle.register_pickle_by_value(xlsx)
 
@@ -82,8 +83,7 @@ def open_workbooks(
     is_csv = F.col("is_csv") if "is_csv" in workbooks.columns else F.lit(False)
     files = workbooks.select(*_LABELS, is_csv.alias("is_csv"), "file_bytes")
     # Decoding a file takes a hundred times longer than moving it, so they are first dealt evenly.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    files = files.repartition(tasks, "workbook_id")
+    files = deal_out(files, "workbook_id", at_least=files.rdd.getNumPartitions())
     sheets = {
         layout.kind: (layout.sheet_name, WHITE_SPACE if layout.trim_sheet_name else "")
         for layout in layouts

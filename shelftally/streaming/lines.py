@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, LongType
 from shelftally.errors import ReconciliationError
 from shelftally.functions.amounts import or_zero, total_or_zero
 from shelftally.functions.months import parse_report_month
-from shelftally.measures.evaluate import with_formulas
+from shelftally.measures.catalog import with_formulas
 from shelftally.model.lines import (
     FACT_GRAIN,
     clean_rows,

@@ -1,4 +1,4 @@
-"""Durable working space for a job, and running independent steps side by side.
+"""Durable working space for a job, and keeping all cores busy.
 
 Intermediate results live in the shared folder named by ``spark.checkpoint.dir``, so losing an
 executor never loses them.
@@ -40,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def deal_out(rows: DataFrame, key: str, at_least: int = 1) -> DataFrame:
+    """Spread rows over all cores ahead of a step that is costly for their size in bytes."""
+    return rows.repartition(max(at_least, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones fill the gaps of large ones."""
     if len(steps) < 2:

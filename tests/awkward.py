@@ -63,7 +63,7 @@ _OPTIONAL_C = ("Category", "Cat_Class_Name", "Manufacturer_Name", "MFG_GR_name",
 
 
 def write_awkward_inputs(folder: Path, seed: int = 1, lines: int = 3_000) -> str:
-    """Write every input table but the workbooks, drawing each cell at random from the lists."""
+    """Write every input table, drawing each cell at random from the lists."""
     chance = random.Random(seed)
 
     def draw(count: int, **choices) -> list[dict]:
@@ -123,6 +123,10 @@ def write_awkward_inputs(folder: Path, seed: int = 1, lines: int = 3_000) -> str
             **dict.fromkeys(("cat_class_name", "mfg_gr_name"), RAW_PLACES),
             **dict.fromkeys(("stkqty", "stkvalue"), NUMBERS),
         ),
+        workbooks=[
+            {"workbook_id": -number, "file_name": "a.xlsx", "file_kind": "?", "file_bytes": junk}
+            for number, junk in enumerate((b"", b"PK", b"", b"PK\0", b"", b"pk"))
+        ],
         store_map=draw(
             50,
             chain_name=("CHAIN_C", " chain_c\xa0", "Chain_C", "CHAIN_A", None),

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelftally.limits import Limit
 from shelftally.session import build_session
 from tests.awkward import write_awkward_inputs
 from tests.scenario import CATEGORY_MAP, LINES
@@ -33,6 +34,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def lower_limit(spark):
+    """Sets a limit for one test, so that a few rows take the path meant for very many."""
+    lowered = []
+
+    def lower(limit: Limit, value: int) -> None:
+        spark.conf.set(limit.setting, value)
+        lowered.append(limit)
+
+    yield lower
+    for limit in lowered:
+        spark.conf.unset(limit.setting)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, at a scale with about a hundred stores."""

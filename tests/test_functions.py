@@ -106,9 +106,9 @@ def test_crore_labels(spark):
 
 
 def test_substrings_cover_the_whole_text(spark):
-    cells = ["ABAB", "A" * 1200 + "Z", "A", None]
-    pieces = apply_to(spark, lambda cell: text.substrings(F.col(cell), 2), cells)
-    assert pieces == [["AB", "BA"], ["AA", "AZ"], [], []]
+    cells = ["ABAB", "A" * 1200 + "Z", "𝔚\n𝔚", "A", None]
+    pieces = apply_to(spark, lambda cell: text.substrings(cell, 2), cells)
+    assert pieces == [["AB", "BA"], ["AA", "AZ"], ["𝔚\n", "\n𝔚"], [], []]
 
 
 def test_months_before_cross_years_and_skip_unknown_months():

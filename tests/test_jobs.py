@@ -16,6 +16,7 @@ from shelftally.plans.dashboard import DATASETS, publish_report_datasets
 from shelftally.plans.model_folder import export_model_folder, load_model_folder
 from shelftally.plans.refresh import refresh_monthly_drop
 from shelftally.schemas import COMBINED_COLUMNS
+from shelftally.sources.tables import read_lines
 from tests.scenario import CATEGORY_MAP, LINES
 from tests.support import csv_records, line, records, tuples, write_inputs
 
@@ -115,6 +116,8 @@ def test_a_backlog_resumes_without_loading_anything_twice(spark, tmp_path):
         (datetime(2026, 8, 3), True, 2, -10),
         (datetime(2026, 8, 9), True, 1, 400),
     ]
+    as_source = read_lines(spark, data_dir, f"{tmp_path}/deliveries")
+    assert tuples(as_source, "stock_cost_value") == [(-30,), (20,), (400,)]
     finished = data_files(tmp_path / "deliveries")
     assert committed.items() < finished.items()
     stopped.load()

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shelftally.matching import queries
+from shelftally.matching import queries, trigrams
 from tests.support import line, tuples, write_inputs
 
 
@@ -31,8 +31,9 @@ def edit_distance(left: str, right: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.3])
-def test_each_code_gets_its_most_similar_listed_name(spark, tmp_path, threshold):
+@pytest.mark.parametrize(("threshold", "block"), [(0.5, 5_000), (0.3, 4)])
+def test_each_code_gets_its_most_similar_name(spark, tmp_path, monkeypatch, threshold, block):
+    monkeypatch.setattr(trigrams, "_NAMES_PER_BLOCK", block)
     chance = random.Random(11)
 
     def product(syllables: int) -> str:

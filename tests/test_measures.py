@@ -107,8 +107,10 @@ def test_subtotals_count_each_member_once(model):
         (2, "WEST", "HILL", 200, 2, 1),
         (2, "WEST", "PORT", 900, 3, 1),
     ]
-    corners = cube(model, measures, ["store_code", "product_code"]).where("rolled_up = 3")
-    assert tuples(corners, *measures) == [(4500, 4, 3)]
+    cells = cube(model, ["avg_value_per_store", "distinct_skus"], ["store_code", "product_code"])
+    assert tuples(cells.where("rolled_up = 3")) == [(3, None, None, 1500, 4)]
+    with pytest.raises(RequestError, match="mom_delta_pct"):
+        rollup(model, ["mom_delta_pct"], ["state"])
 
 
 def test_drilling_through_to_a_chosen_place(model):

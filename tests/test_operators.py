@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.errors import RepeatedKeyError
+from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK, ROWS_PER_WINDOW
 from shelftally.operators import lookups, ranking
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach, first_entries, require_unique
@@ -46,10 +47,10 @@ class TestAttach:
         return frame(spark, "key", [(key,) for key in self.KEYS], partitions=12)
 
     @pytest.fixture(params=["broadcast", "salted"])
-    def strategy(self, request, monkeypatch):
+    def strategy(self, request, monkeypatch, lower_limit):
         if request.param == "salted":
-            monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
-            monkeypatch.setattr(lookups, "ROWS_PER_TASK", 25)
+            lower_limit(BROADCAST_BYTES, 0)
+            lower_limit(ROWS_PER_TASK, 25)
             monkeypatch.setattr(lookups, "MAX_HOT_KEYS", 2)
         return request.param
 
@@ -66,6 +67,22 @@ class TestAttach:
         kept = Counter(key for (key,) in tuples(attach(rows, self.lookup(spark, how)), "key"))
         assert kept == {"hot": 300, None: 200, "cold": 1}
 
+    def test_identical_rows_of_a_hot_key_are_spread_over_tasks(self, spark):
+        many_tasks = spark.newSession()
+        settings = {
+            BROADCAST_BYTES.setting: 0,
+            ROWS_PER_TASK.setting: 25,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 50,
+        }
+        for setting, value in settings.items():
+            many_tasks.conf.set(setting, value)
+        rows = frame(many_tasks, "key", [(key,) for key in self.KEYS], partitions=12)
+        joined = attach(rows, self.lookup(many_tasks, "left"))
+        rows_per_task = Counter(tuples(joined.select(F.spark_partition_id().alias("task"))))
+        assert max(rows_per_task.values()) <= 100
+
 
 def test_a_lookup_is_sized_by_its_text(spark):
     lookup = Lookup.measure(frame(spark, "key name", [("a", "é" * 5_000), ("b", None)]), ["key"])
@@ -124,8 +141,8 @@ def test_looking_back_follows_the_calendar(spark):
 
 @pytest.mark.parametrize("groups", [["team"], []], ids=["grouped", "overall"])
 @pytest.mark.parametrize("rows_per_window", [1, 100, 10_000])
-def test_standing_is_the_same_however_groups_are_split(spark, monkeypatch, groups, rows_per_window):
-    monkeypatch.setattr(ranking, "ROWS_PER_WINDOW", rows_per_window)
+def test_standing_is_the_same_however_groups_are_split(spark, lower_limit, groups, rows_per_window):
+    lower_limit(ROWS_PER_WINDOW, rows_per_window)
     chance = random.Random(7)
     cents = [0] * 20 + [-40, -1, 1, 10**20, 10**20 + 1, *range(99_990, 100_010)]
     rows = [

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from shelftally.catalog import QUERIES
+from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK, ROWS_PER_WINDOW
 from shelftally.model.star import DerivedModel
 from shelftally.model.stored import stage_model
-from shelftally.operators import lookups, ranking
 from shelftally.reports import dead_stock
 from shelftally.sql_definitions import load_definitions
 from shelftally.workspace import materialize, new_folder
@@ -48,10 +48,10 @@ def test_a_latest_month_report_reads_two_months(spark, scenario_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["conform_feed_c", "star_join", "sliced_kpis", "abc_by_store"])
-def test_results_are_the_same_when_nothing_fits_one_task(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 20)
-    monkeypatch.setattr(ranking, "ROWS_PER_WINDOW", 10)
+def test_results_are_the_same_when_nothing_fits_one_task(spark, awkward_dir, lower_limit, name):
+    lower_limit(BROADCAST_BYTES, 0)
+    lower_limit(ROWS_PER_TASK, 20)
+    lower_limit(ROWS_PER_WINDOW, 10)
     with duckdb_tables(awkward_dir) as tables:
         assert_same_rows(QUERIES[name](spark, awkward_dir), tables.sql(load_definitions()[name]))
 

@@ -42,6 +42,19 @@ def test_a_combined_csv_is_numbered_in_file_order(spark, tmp_path):
     assert set(tuples(lines, "pincode", "stock_cost_value")) == {("011001", 2.5)}
 
 
+@pytest.mark.parametrize("name", ['"one ""line"""', '"two\nlines"'])
+def test_one_large_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, name):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    records = [f"May 2026,X,{store},{name},,,,P,,,,1,1,1,1\r\n" for store in range(1, 301)]
+    (tmp_path / "all.csv").write_text(COMBINED_HEADER.replace("\n", "\r\n") + "".join(records))
+    lines = read_combined_csv(small_splits, str(tmp_path))
+    text = name[1:-1].replace('""', '"')
+    expected = [(store, str(store), text) for store in range(1, 301)]
+    assert tuples(lines, "src_row", "store_code", "store_name") == expected
+    assert (lines.rdd.getNumPartitions() > 1) == ("\n" not in name)
+
+
 def test_the_postal_directory_is_read_as_latin_1(spark, tmp_path):
     text = "Office, Pin.Code,State ,District\nx,011001.0, Velmora,Zoëtown\ny,011001,a,b\nz,,c,d\n"
     (tmp_path / "pincode_master.csv").write_bytes(text.encode("latin-1"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftally.catalog import STREAMS
-from shelftally.operators import lookups
+from shelftally.limits import BROADCAST_BYTES
 from shelftally.schemas import schema_of
 from shelftally.sources import files
 from shelftally.sql_definitions import load_definitions
@@ -73,9 +73,9 @@ def test_late_lines_set_and_withdraw_dead_stock_flags(spark, tmp_path):
 
 
 def test_a_delivery_that_arrives_after_its_correction_changes_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, lower_limit
 ):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    lower_limit(BROADCAST_BYTES, 0)
     job = FeedDeliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/out", awkward_dir)
     for store, day in (("corrected", 9), ("original", 3)):
         rows = [{"brcode": store, "received_at": datetime(2026, 6, day)}]

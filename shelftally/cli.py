@@ -15,8 +15,8 @@ from shelftally.catalog import QUERIES, REPORTS, STREAMS
 from shelftally.errors import DataCheckError, RequestError
 from shelftally.measures.catalog import MEASURES
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import Slicers
 from shelftally.model.lines import count_lines
+from shelftally.model.selection import Slicers
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.model.stored import open_published
 from shelftally.session import build_session
@@ -41,25 +41,60 @@ class Job:
     """A batch job as a command. ``summary`` reduces its result to what is worth printing."""
 
     query: str
+    meaning: str
     required: tuple[str, ...] = ("data_dir", "out_dir")
     optional: tuple[str, ...] = ()
     summary: Callable[[DataFrame], DataFrame] = lambda result: result
 
 
 JOBS = {
-    "combine": Job("combine_monthly_feeds", summary=count_lines),
     "load-workbooks": Job(
-        "workbooks_to_combined", optional=("drop_dir", "report_month"), summary=count_lines
+        "workbooks_to_combined",
+        "Load a drop of stock sheets into the combined table.",
+        optional=("drop_dir", "report_month"),
+        summary=count_lines,
+    ),
+    "combine": Job(
+        "combine_monthly_feeds",
+        "Conform the latest deliveries and export them as sorted CSV.",
+        summary=count_lines,
+    ),
+    "refresh": Job(
+        "refresh_monthly_drop",
+        "Merge new deliveries into the stored table and rebuild the model.",
+        optional=("table_dir",),
+    ),
+    "load-backlog": Job("load_backlog", "Load all pending deliveries, resuming a stopped run."),
+    "build-model": Job(
+        "build_star_model", "Build, check and publish the star model.", optional=("source",)
+    ),
+    "build-sku-model": Job(
+        "build_sku_model",
+        "Build, check and publish the model keyed by SKU.",
+        optional=("source",),
+        summary=count_lines,
+    ),
+    "category-template": Job(
+        "update_category_template",
+        "Add new categories to the therapy-area template.",
+        optional=("source", "template"),
+    ),
+    "publish-reports": Job(
+        "publish_report_datasets", "Write every report page's datasets.", optional=("model_dir",)
+    ),
+    "run-all": Job("raw_feeds_to_dashboard", "Conform, model and measure in one go."),
+    "export-model": Job(
+        "export_model_folder",
+        "Write the model as a folder of CSV files.",
+        required=("data_dir", "model_dir"),
+        optional=("source",),
+    ),
+    "load-model": Job(
+        "load_model_folder",
+        "Check a folder of model CSV files against its source.",
+        required=("data_dir", "model_dir"),
+        optional=("source",),
     ),
-    "load-backlog": Job("load_backlog"),
-    "build-model": Job("build_star_model", optional=("source",)),
-    "build-sku-model": Job("build_sku_model", optional=("source",), summary=count_lines),
-    "refresh": Job("refresh_monthly_drop", optional=("table_dir",)),
-    "category-template": Job("update_category_template", optional=("source", "template")),
-    "export-model": Job("export_model_folder", ("data_dir", "model_dir"), ("source",)),
-    "load-model": Job("load_model_folder", ("data_dir", "model_dir"), ("source",)),
-    "publish-reports": Job("publish_report_datasets", optional=("model_dir",)),
-    "run-all": Job("raw_feeds_to_dashboard"),
 }
 
 
@@ -191,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, job in JOBS.items():
-        command = add(name, partial(_run_job, job), _first_line(QUERIES[job.query]), common)
+        command = add(name, partial(_run_job, job), job.meaning, common)
         for option in (*job.required, *job.optional):
             _add_option(command, option, option in job.required)
 

@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 from shelftally.functions.amounts import or_zero, total
 from shelftally.measures.catalog import MEASURES, with_formulas, with_needs
 from shelftally.measures.requests import check_request
-from shelftally.measures.selection import (
-    DATE_COLUMNS,
-    NO_SLICERS,
-    Selection,
-    Slicers,
-    selected_months,
-)
 from shelftally.model.month_labels import with_date_attributes
+from shelftally.model.selection import DATE_COLUMNS, NO_SLICERS, Selection, Slicers, selected_months
 from shelftally.model.star import Months, StarModel
 from shelftally.operators.stacking import one_row, stack
 

@@ -47,7 +47,7 @@ MEASURES = {
     "total_mrp": Measure("Stock value at maximum retail price."),
     "total_qty": Measure("Stock quantity."),
     "total_cost_crore": Measure("Stock value at cost, in crore.", ("total_cost",), in_crore),
-    "crore_label": Measure("The same as card text: 1,234.50 Cr.", ("total_cost",), format_crore),
+    "crore_label": Measure("Stock value as text: 1,234.50 Cr.", ("total_cost",), format_crore),
     "distinct_skus": Measure("Products listed, with or without stock."),
     "distinct_stores": Measure("Stores reporting, with or without stock."),
     "avg_value_per_store": Measure(
@@ -61,7 +61,7 @@ MEASURES = {
         difference,
     ),
     "mom_delta_pct": Measure(
-        "That change as a fraction: null for new stock, -1 for vanished stock.",
+        "Change in value as a fraction: null for new stock, -1 for vanished stock.",
         ("mom_delta_value", "prior_month_value"),
         safe_divide,
     ),
@@ -71,14 +71,16 @@ MEASURES = {
         _dead_stock_flag,
     ),
     "l3m_total_value": Measure("Stock value summed over the three months before.", ("total_cost",)),
-    "months_averaged": Measure("How many of those months have a value.", ("total_cost",)),
+    "months_averaged": Measure(
+        "How many of the three months before have a value.", ("total_cost",)
+    ),
     "l3m_avg_value": Measure(
-        "Their mean. Missing months are skipped.",
+        "Mean stock value of the three months before. Missing months are skipped.",
         ("l3m_total_value", "months_averaged"),
         safe_divide,
     ),
     "current_vs_l3m_pct": Measure(
-        "How far stock value lies above that mean, as a fraction.",
+        "How far stock value lies above its three-month mean, as a fraction.",
         ("total_cost", "l3m_total_value", "months_averaged"),
         _against_average,
     ),
@@ -86,7 +88,7 @@ MEASURES = {
     "cumulative_value": Measure("Value of all products worth at least as much.", ("total_cost",)),
     "ranked_value": Measure("Value of all products that it is ranked among.", ("total_cost",)),
     "cumulative_value_pct": Measure(
-        "The first as a fraction of the second.", ("cumulative_value", "ranked_value"), safe_divide
+        "Cumulative value over ranked value.", ("cumulative_value", "ranked_value"), safe_divide
     ),
     "abc_class": Measure(
         "A up to 80% of cumulative value, B up to 95%, else C.",
@@ -95,12 +97,12 @@ MEASURES = {
     ),
     "selection_value": Measure("Value of all selected stores and products in the row's period."),
     "value_pct_of_total": Measure(
-        "Stock value as a fraction of that.", ("total_cost", "selection_value"), safe_divide
+        "Stock value over selection value.", ("total_cost", "selection_value"), safe_divide
     ),
     "store_universe": Measure("Stores known in any month. Only store columns narrow it."),
     "stores_with_inventory": Measure("Stores holding a quantity above zero."),
     "store_coverage_pct": Measure(
-        "The second as a fraction of the first.",
+        "Stores with inventory over the store universe.",
         ("stores_with_inventory", "store_universe"),
         safe_divide,
     ),
@@ -108,8 +110,8 @@ MEASURES = {
     "rows_null_pincode": Measure("Fact rows whose store has no pincode."),
     "rows_unmapped_category": Measure("Fact rows whose product has no therapy area."),
     "quarantined_rows": Measure("Negative lines. Dimensions don't filter them."),
-    "quarantined_value": Measure("Their signed cost."),
-    "value_if_filtered": Measure("That cost, but only under a slicer on the quarantine itself."),
+    "quarantined_value": Measure("Signed cost of the negative lines."),
+    "value_if_filtered": Measure("Quarantined value, if the quarantine itself is filtered."),
 }
 
 # Measures that reports show together.

@@ -10,7 +10,8 @@ from shelftally.functions.months import in_months, month_array, with_months_befo
 from shelftally.measures.aggregates import AGGREGATES, COUNTS, SUMS, aggregate, columns_behind
 from shelftally.measures.catalog import TRAILING_MONTHS, with_formulas, with_needs
 from shelftally.measures.requests import QUARANTINE_PREFIX, check_request
-from shelftally.measures.selection import (
+from shelftally.model.month_labels import with_date_attributes
+from shelftally.model.selection import (
     DATE_COLUMNS,
     NO_SLICERS,
     Selection,
@@ -19,7 +20,6 @@ from shelftally.measures.selection import (
     latest_month,
     selected_months,
 )
-from shelftally.model.month_labels import with_date_attributes
 from shelftally.model.star import Months, StarModel
 from shelftally.operators.lookups import Lookup, attach, join_on
 from shelftally.operators.periods import earlier, look_back
@@ -114,6 +114,7 @@ def _with_ranks(model: StarModel, cells: DataFrame, grain: Sequence[str]) -> Dat
 def _with_selection_value(
     model: StarModel, cells: DataFrame, periods: Sequence[str], slicers: Slicers, months: Months
 ) -> DataFrame:
+    """Add the whole selection's value per period, without a window over the cells."""
     totals = aggregate(model, ["total_cost"], periods, slicers, months)
     if not periods:
         return cells.withColumn("selection_value", totals.scalar())
@@ -125,6 +126,7 @@ def _with_selection_value(
 def _with_earlier_values(
     cells: DataFrame, axes: Sequence[str], depth: int, needed: Collection[str]
 ) -> DataFrame:
+    """Add the values of earlier months, and rows for the stock that has vanished since."""
     values = {name: earlier(of) for name, of in _PRIOR.items() if name in needed}
     if depth == TRAILING_MONTHS:
         before = [earlier("total_cost", months) for months in range(1, depth + 1)]
@@ -143,10 +145,12 @@ def _with_store_universe(
     slicers: Slicers,
     shown: Months,
 ) -> DataFrame:
+    """Add the number of known stores in each cell's group of stores."""
     stores = Selection(model, [*axes, "store_code"], slicers).members("store_code")
     groups = [name for name in axes if name in stores.columns]
     universe = stores.groupBy(*groups).agg(F.count("*").alias("store_universe"))
     if len(groups) == len(axes) and (groups or periods):
+        # No product column narrows the cells, so a group that reported nothing gets one too.
         if periods:
             monthly = universe.withColumn("month_date", F.explode(month_array(shown)))
             grid = with_date_attributes(monthly, periods).select(*universe.columns, *periods)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.measures.aggregates import cube
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers
+from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import DerivedModel
 
 _SIZES = ("distinct_skus", "distinct_stores")

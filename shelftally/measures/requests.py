@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 
 from shelftally.errors import RequestError
 from shelftally.measures.catalog import MEASURES, with_needs
-from shelftally.measures.selection import DATE_COLUMNS, Slicers
+from shelftally.model.selection import DATE_COLUMNS, Slicers
 from shelftally.model.star import StarModel
 from shelftally.operators.ranking import STANDING
 from shelftally.schemas import LINE_COLUMNS
@@ -28,6 +28,8 @@ def check_request(
     _check_names("slicer", slicers, columns + [QUARANTINE_PREFIX + name for name in LINE_COLUMNS])
     if any(isinstance(members, str) for members in slicers.values()):
         raise RequestError("A slicer takes a list of members, not a single text")
+    if any(None in slicers.get(name, ()) for name in DATE_COLUMNS):
+        raise RequestError("Unreadable labels form no month, so a slicer cannot choose them")
     if {*STANDING} & {*with_needs(measures)} and not {model.product_key, "product_name"} & {*by}:
         raise RequestError(f"Ranking needs product_name or {model.product_key} among the columns")
     if "rows_unmapped_category" in measures and "clean_therapy_area" not in columns:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.amounts import total
 from shelftally.model.categories import with_therapy_area
 from shelftally.operators.lookups import first_row_per_key
-from shelftally.operators.ordering import sort_key
+from shelftally.operators.ordering import drop_outranked, sort_key
 from shelftally.operators.periods import timeline
 from shelftally.schemas import CANONICAL_ORDER
 
@@ -75,7 +75,8 @@ def product_dimension(
     on_lines = dict.fromkeys(
         "category" if name == "clean_therapy_area" else name for name in attributes
     )
-    products = first_row_per_key(clean, keys, sort_key(CANONICAL_ORDER), list(on_lines))
+    candidates = drop_outranked(clean, keys, CANONICAL_ORDER[0])
+    products = first_row_per_key(candidates, keys, sort_key(CANONICAL_ORDER), list(on_lines))
     if "clean_therapy_area" in attributes:
         products = with_therapy_area(products, category_map)
     return products.select(*keys, *attributes)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.measures.selection import describe
 from shelftally.model.dimensions import (
     PRODUCT_ATTRIBUTES,
     STORE_ATTRIBUTES,
@@ -10,6 +9,7 @@ from shelftally.model.dimensions import (
     summarise_stores,
 )
 from shelftally.model.lines import quarantine_rows
+from shelftally.model.selection import describe
 from shelftally.model.skus import sku_dimension
 from shelftally.model.star import DerivedModel
 from shelftally.schemas import AMOUNT_COLUMNS

@@ -16,7 +16,7 @@ from shelftally.workspace import run_together
 
 DATE_COLUMNS = ("month_date", *DATE_ATTRIBUTES)
 
-# The chosen members of each sliced column. ``None`` chooses the null member.
+# The chosen members of each sliced column. ``None`` chooses a store's or product's null.
 Slicers = Mapping[str, Collection]
 NO_SLICERS: Slicers = {}
 

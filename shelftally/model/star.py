@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,7 +132,7 @@ class DerivedModel(StarModel):
         return self._products(attributes)
 
     def prepare(self, columns: Collection[str]) -> None:
-        """Compute the product columns, and a summary by store and month, in one scan each.
+        """Compute the product columns and a summary by store and month, side by side.
 
         The summary yields the months and the store dimension. If the request doesn't tell products
         apart it holds the amounts too, and the lines need not be read again.
@@ -143,13 +143,13 @@ class DerivedModel(StarModel):
         amounts = [name for name in AMOUNT_COLUMNS if name in columns and not by_product]
         worth_summary = amounts or {*of_store} - {"store_code"}
 
-        tables = {}
+        steps = {}
         if worth_summary and not self._is_prepared("store_code", [*of_store, *amounts]):
-            tables["store_code"] = summarise_stores(self.clean, of_store, amounts)
+            summary = summarise_stores(self.clean, of_store, amounts)
+            steps["store_code"] = lambda: materialize(summary)
         if of_product and not self._is_prepared(self.product_key, of_product):
-            tables[self.product_key] = self._products(of_product)
-        steps = [partial(materialize, table) for table in tables.values()]
-        self._prepared |= zip(tables, run_together(self.spark, *steps))
+            steps[self.product_key] = lambda: materialize(self._products(of_product))
+        self._prepared |= zip(steps, run_together(self.spark, *steps.values()))
 
     def table(self, name: str) -> DataFrame:
         builders = {

@@ -70,6 +70,7 @@ class StoredModel(StarModel):
 def stage_model(model: StarModel, model_dir: str) -> StoredModel:
     """Write the model's tables as a new, unpublished version. Earlier versions aren't touched."""
     folder = f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    model.prepare([name for attributes in model.attributes.values() for name in attributes])
     fact_name, *other_names = model.table_names
     # Rebalancing gives each month a few full-sized files instead of one sliver per task.
     fact = model.table(fact_name).hint("rebalance", "month_date")

@@ -73,6 +73,11 @@ class Lookup:
                 row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
         return cls(stored, tuple(keys), stored.agg(F.sum(row_bytes)).first()[0] or 0, how)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES.for_table(self.table)
+
     def renamed(self, **names: str) -> Self:
         """The same lookup with some columns, keys included, under other names."""
         keys = tuple(names.get(key, key) for key in self.keys)
@@ -88,7 +93,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """
     joined = rows
     for lookup in lookups:
-        if lookup.size_bytes <= BROADCAST_BYTES.for_table(rows):
+        if lookup.is_small:
             joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how)
         elif rows.isStreaming:
             joined = join_on(joined, lookup.table, lookup.keys, lookup.how)

@@ -13,7 +13,7 @@ from shelftally.quality.relationships import require_sound_keys
 from shelftally.schemas import MODEL_SCHEMAS
 from shelftally.sources.csv_files import read_csv, write_csv
 from shelftally.sources.tables import read_lines
-from shelftally.workspace import new_folder, run_together
+from shelftally.workspace import materialize, new_folder, run_together
 
 _FILES = (
     "fact_inventory",
@@ -74,12 +74,15 @@ def load_model_folder(
     if model_dir is None:
         return export_model_folder(spark, data_dir, source=source, strict=strict)
     model = read_model_folder(spark, model_dir)
+    measures = ["fact_rows", "total_qty", "total_cost", "total_mrp"]
+    by = ["month_date", "account_name", "clean_therapy_area"]
+    totals = materialize(aggregate(model, measures, by))
     check = reconcile(
-        read_lines(spark, data_dir, source), model.fact(), model.table("quarantine_negative_stock")
+        read_lines(spark, data_dir, source),
+        totals.withColumnRenamed("total_cost", "stock_cost_value"),
+        model.table("quarantine_negative_stock"),
     )
     if strict:
         check = require_reconciled(check)
-    verdict = check.select(F.when(F.col("status") == OK, "PASS").otherwise("FAIL")).scalar()
-    measures = ["fact_rows", "total_qty", "total_cost", "total_mrp"]
-    by = ["month_date", "account_name", "clean_therapy_area"]
-    return aggregate(model, measures, by).withColumn("verdict", verdict)
+    verdict = check.select(F.when(F.col("status") == OK, "PASS").otherwise("FAIL"))
+    return totals.withColumn("verdict", verdict.scalar())

@@ -7,7 +7,7 @@ from shelftally.functions.amounts import safe_divide
 from shelftally.measures.aggregates import rollup
 from shelftally.measures.catalog import SIZE
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers
+from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import StarModel
 from shelftally.workspace import materialize
 

@@ -7,7 +7,7 @@ from shelftally.functions.amounts import total, total_or_zero
 from shelftally.functions.months import in_months, month_index
 from shelftally.measures.catalog import with_formulas
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers, describe, latest_month, without_dates
+from shelftally.model.selection import NO_SLICERS, Slicers, describe, latest_month, without_dates
 from shelftally.model.star import StarModel
 from shelftally.operators.lookups import join_on
 from shelftally.operators.periods import timeline

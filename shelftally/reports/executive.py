@@ -7,7 +7,7 @@ from shelftally.functions.amounts import or_zero, total
 from shelftally.measures.aggregates import subtotals
 from shelftally.measures.catalog import MOVEMENT, TRAILING
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers
+from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import StarModel
 from shelftally.operators.lookups import join_on
 

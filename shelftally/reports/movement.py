@@ -7,7 +7,7 @@ from shelftally.functions.amounts import total_or_zero
 from shelftally.functions.months import in_months
 from shelftally.measures.catalog import MOVEMENT, TRAILING
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers
+from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.operators.ordering import ascending, top_per_group
 from shelftally.operators.periods import earlier, look_back

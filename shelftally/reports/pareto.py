@@ -11,7 +11,7 @@ from shelftally.functions.amounts import total_or_zero
 from shelftally.functions.months import in_months, month_array
 from shelftally.measures.catalog import PARETO
 from shelftally.measures.evaluate import evaluate
-from shelftally.measures.selection import NO_SLICERS, Slicers, selected_months, without_dates
+from shelftally.model.selection import NO_SLICERS, Slicers, selected_months, without_dates
 from shelftally.model.star import StarModel
 from shelftally.operators.periods import earlier, look_back
 

@@ -71,9 +71,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ``<name>.xlsx``, in the form in which people keep it.
     """
     file = _file_of(spark, data_dir, name)
+    if file is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     if file in _STAND_INS:
         return _STAND_INS[file](spark, f"{data_dir}/{file}")
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{file}")
 
 
 def read_lines(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:

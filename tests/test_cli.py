@@ -40,6 +40,8 @@ def test_a_failed_check_ends_in_an_error_that_names_the_cause(run, tmp_path, cap
     data_dir = write_inputs(tmp_path, stock_history=[line("Mai 2026", "S", "P", 1, 1)])
     assert run("build-model", "--input", data_dir, "--output", tmp_path / "out") == 1
     assert "BAD_MONTH" in capsys.readouterr().err
+    assert run("build-model", "--input", tmp_path / "typo", "--output", tmp_path / "out") == 2
+    assert "has no table stock_history" in capsys.readouterr().err
 
 
 def test_a_query_takes_arguments(run, spark, scenario_dir, tmp_path):

@@ -125,6 +125,7 @@ def test_drilling_through_to_a_chosen_place(model):
         ((["total_cost"], ["colour"]), "Unknown column"),
         ((["total_cost"], ["state", "state"]), "twice"),
         ((["total_cost"], [], {"state": "WEST"}), "list of members"),
+        ((["total_cost"], [], {"month_name": [None]}), "form no month"),
         ((["abc_class"], ["state"]), "Ranking needs"),
     ],
 )

@@ -14,7 +14,7 @@ from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK, ROWS_PER_WINDOW
 from shelftally.operators import lookups, ranking
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach, first_entries, require_unique
-from shelftally.operators.ordering import first_rows, number_rows, top_per_group
+from shelftally.operators.ordering import drop_outranked, first_rows, number_rows, top_per_group
 from shelftally.operators.periods import earlier, look_back
 from shelftally.operators.stacking import stack
 from tests.support import physical_plan, tuples
@@ -109,6 +109,11 @@ class TestOrdering:
         first = first_rows(frame(spark, "name serial", ordered), self.ORDER, count)
         assert Counter(tuples(first)) == Counter(ordered[:count])
 
+    def test_a_key_keeps_its_later_rows_only_if_it_has_no_earliest_ones(self, spark):
+        kept = [("a", "April"), ("a", "April"), ("b", "June"), ("b", None), (None, "April")]
+        rows = frame(spark, "key label", [*kept, ("a", "May"), ("a", None), (None, "June")])
+        assert tuples(drop_outranked(rows, ["key"], "label")) == kept
+
     def test_groups_are_cut_before_the_shuffle(self, spark, ordered):
         rows = frame(spark, "name serial", ordered)
         top = top_per_group(rows, ["name"], [F.asc("serial")], 2, "position")

@@ -17,6 +17,7 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     """
     marked = materialize(rows.withColumns({"_run": run, "_id": F.monotonically_increasing_id()}))
     runs = marked.groupBy("_run").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    # This window sees one row per run.
     last_position = F.sum("_rows").over(Window.orderBy("_run"))
     shifts = runs.select("_run", (last_position - F.col("_last_id")).alias("_shift"))
     shifted = attach(marked, Lookup.measure(shifts, ["_run"]))

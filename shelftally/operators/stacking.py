@@ -1,10 +1,11 @@
-"""Stacking tables."""
+"""Stacking tables, and the constant tables to stack them with."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -16,3 +17,9 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     """A table of one row, such as a member that must exist whatever the data holds."""
     columns = [F.lit(value).alias(name) for name, value in values.items()]
     return spark.range(1, numPartitions=1).select(*columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer removes from any join or union."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)

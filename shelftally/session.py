@@ -3,7 +3,8 @@
 The library works in any session; this builder serves the command line and the tests.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +31,7 @@ def build_session(
     local_cores: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session: on ``local_cores`` threads, or wherever ``spark-submit`` points."""
+    """Start a session: on ``local_cores`` threads of 1 GB each, or where ``spark-submit`` says."""
     chosen = dict(_SETTINGS)
     if local_cores:
         chosen |= {
@@ -38,8 +39,23 @@ def build_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             # Stock lines compress about twentyfold, so even a small file is worth splitting.
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.driver.memory": f"{local_cores}g",
             "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         }
     chosen |= settings or {}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

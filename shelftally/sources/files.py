@@ -5,6 +5,8 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelftally.operators.stacking import no_rows
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,4 +57,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, which has no rows until it is first written."""
-    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)

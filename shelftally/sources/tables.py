@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.errors import LayoutError
+from shelftally.operators.stacking import no_rows
 from shelftally.schemas import INPUT_SCHEMAS, LINE_COLUMNS, schema_of
 from shelftally.sources import files, workbooks
 from shelftally.sources.csv_files import read_combined_csv, read_text_csv
@@ -105,7 +106,7 @@ def read_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept category map, which is empty until someone has made one."""
     if has_table(spark, data_dir, "category_map"):
         return read_table(spark, data_dir, "category_map")
-    return spark.createDataFrame([], INPUT_SCHEMAS["category_map"])
+    return no_rows(spark, INPUT_SCHEMAS["category_map"])
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

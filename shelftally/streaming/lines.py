@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from shelftally.errors import ReconciliationError
@@ -21,6 +22,7 @@ from shelftally.model.lines import (
 from shelftally.model.month_labels import MonthLabels
 from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS, MERGED_TYPES, TOTAL, schema_of
+from shelftally.session import temporary_setting
 from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable
 from shelftally.streaming.job import StreamJob
 from shelftally.streaming.sinks import AppendTable, RunningTotals
@@ -155,6 +157,7 @@ class ArrivalCounts(StreamJob):
     columns = ("loaded_at", "account_name", "report_month", "stock_qty", "stock_cost_value")
     output_mode = "complete"
     _DAY = ("load_date", "account_name")
+    _STATE_PARTITIONS = 4
 
     @property
     def arrivals(self) -> PartitionedTable:
@@ -165,6 +168,12 @@ class ArrivalCounts(StreamJob):
         )
         return PartitionedTable(self.spark, f"{self.out_dir}/arrivals", schema, ["account_name"])
 
+    def start(self, **trigger: object) -> StreamingQuery:
+        # A stream keeps the partition count that it starts with, and saves a file for each one
+        # in every batch. The session's count suits stock lines, not this little state.
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
+            return super().start(**trigger)
+
     def prepare(self, *sources: DataFrame) -> DataFrame:
         days = sources[0].withColumn("load_date", F.col("loaded_at").cast("date"))
         return days.groupBy(*self._DAY, "report_month").agg(

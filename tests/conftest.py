@@ -1,12 +1,12 @@
 """One small Spark session for all tests, and the input folders that several of them share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from shelftally.limits import Limit
-from shelftally.session import build_session
+from shelftally.session import build_session, temporary_setting
 from tests.awkward import write_awkward_inputs
 from tests.scenario import CATEGORY_MAP, LINES
 from tests.support import write_inputs
@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "3",
-            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             "spark.log.level": "ERROR",
         },
@@ -37,15 +36,10 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def lower_limit(spark):
     """Sets a limit for one test, so that a few rows take the path meant for very many."""
-    lowered = []
-
-    def lower(limit: Limit, value: int) -> None:
-        spark.conf.set(limit.setting, value)
-        lowered.append(limit)
-
-    yield lower
-    for limit in lowered:
-        spark.conf.unset(limit.setting)
+    with ExitStack() as settings:
+        yield lambda limit, value: settings.enter_context(
+            temporary_setting(spark, limit.setting, value)
+        )
 
 
 @pytest.fixture(scope="session")

@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from shelftally.catalog import STREAMS
 from shelftally.limits import BROADCAST_BYTES
 from shelftally.schemas import schema_of
+from shelftally.session import temporary_setting
 from shelftally.sources import files
 from shelftally.sql_definitions import load_definitions
 from shelftally.streaming.feeds import FeedDeliveries, FeedJob
 from shelftally.streaming.job import StreamJob
-from shelftally.streaming.lines import DeadStock, FactUpsert
+from shelftally.streaming.lines import ArrivalCounts, DeadStock, FactUpsert
 from shelftally.streaming.sinks import RunningTotals
 from tests.support import arrow_table, assert_same_rows, duckdb_tables, line, table, tuples
 
@@ -104,6 +105,16 @@ def test_running_totals_show_only_finished_batches(spark, tmp_path, monkeypatch)
     assert add(3, "May", "June") == {"May": 3, "June": 2, "July": 1}
 
 
+def test_the_arrival_monitor_keeps_few_state_files_on_any_cluster(spark, tmp_path):
+    job = ArrivalCounts(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    land(job, "stock_history", arrow_table("stock_history", [line("March 2026", "S", "P", -1, 5)]))
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", 40):
+        job.catch_up()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert len(list(tmp_path.glob("out/_progress/state/0/[0-9]*"))) == 4
+    assert tuples(job.result()) == [(date(2026, 6, 3), "CHAIN_A", 1, 1, 1, 5)]
+
+
 def test_a_backfill_is_refused_once_files_have_landed(spark, scenario_dir, tmp_path):
     job = FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
     land(job, "stock_history", arrow_table("stock_history", []))

@@ -13,8 +13,12 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftally.session import temporary_setting
+
 Result = TypeVar("Result")
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which suits large results.
+
+    It is compressed, and each later read takes only the columns and partitions that it needs. The
+    shuffle files behind it are released at once, so they don't add to those of the next step.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    with temporary_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def deal_out(rows: DataFrame, key: str, at_least: int = 1) -> DataFrame:
     """Spread rows over all cores ahead of a step that is costly for their size in bytes."""
     return rows.repartition(max(at_least, rows.sparkSession.sparkContext.defaultParallelism), key)

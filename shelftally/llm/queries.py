@@ -4,23 +4,66 @@ Where an operator returns texts or ids, its query returns their digests, which a
 and to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.llm import bpe, repeated_passages, token_files
-from shelftally.llm.columns import WHITE_SPACE
+from shelftally.llm import (
+    bpe,
+    curriculum,
+    language_id,
+    neighbours,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    simhash,
+    token_files,
+)
+from shelftally.llm.columns import WHITE_SPACE, word_count
+from shelftally.llm.text_statistics import with_statistics
 from shelftally.llm.word_cache import library_encoder, tokenizer_file
-from shelftally.workspace import new_folder
+from shelftally.workspace import materialize, new_folder, stage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# Weights at the start, middle and end of training. They average 1, 2 and 3: a light source fades,
+# a middling one holds, and a heavy one takes over.
+SCHEDULES = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))
+QUERY_STRIDE = 50
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", *columns)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third is held out of training, to measure accuracy."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 3
+    documents = _documents(spark, data_dir, "lang").withColumn("held_out", remainder.eqNullSafe(1))
+    identifier = language_id.train_identifier(documents.where(~F.col("held_out")))
+    return language_id.identify_languages(documents.drop("lang"), identifier).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of certain personal data, their digest, and all spans as text."""
+
+    def of_kind(recognizer: personal_data.Recognizer) -> Column:
+        return F.filter("personal_data", lambda span: span.kind == recognizer.kind)
+
+    def listed(recognizers: tuple[personal_data.Recognizer, ...]) -> Column:
+        spans = F.concat(*map(of_kind, recognizers))
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
+
+    certain = personal_data.CERTAIN_RECOGNIZERS
+    return personal_data.find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(one)).cast("long").alias(f"n_{one.kind}") for one in certain),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(personal_data.RECOGNIZERS).alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     codec = bpe.load_codec(tokenizer_file(BYTE_VOCABULARY, tokenizers))
@@ -47,8 +90,45 @@ def packed_token_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the curriculum takes of each document, in the order of their first use."""
+    documents = _documents(spark, data_dir, "source")
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    assigned = curriculum.assign_positions(sized, curriculum.cycle_by_source(SCHEDULES))
+    return assigned.select(
+        *("doc_id", "size", "source_size", "target"),
+        (F.col("size") * F.size("positions")).alias("taken"),
+        "source",
+        F.get("positions", 0).alias("first_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "source", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, and what stays."""
     cut = repeated_passages.remove_repeated_passages(_documents(spark, data_dir))
     kept_words = F.trim(F.regexp_replace("kept_text", WHITE_SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by fifty."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    asking = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.nearest_neighbours(embeddings, asking)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the rules of its language and source."""
+    documents = _documents(spark, data_dir, *quality_rules.GROUP)
+    measured = stage(with_statistics(documents).drop("text"), "text-statistics")
+    return quality_rules.judge_quality(measured).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )

@@ -1,66 +1,96 @@
-"""A vantage-point tree over 64-bit fingerprints, which whole arrays descend together."""
+"""Vantage-point trees over 64-bit fingerprints, which whole arrays descend together.
+
+Distances between unrelated fingerprints crowd around 32, so over half of all searches within 3 bits
+would cross any one boundary. But fingerprints that close differ by at most 1 bit in one of their
+halves. Hence there is a tree per half, whose triangle bounds need only that much room.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
+_ALL_BITS = HALVES[0] | HALVES[1]
+_LEAST_BALANCE = 0.05
+
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The numbers of bits in which unsigned fingerprints differ."""
     return np.bitwise_count(left ^ right)
 
 
-class _Split(NamedTuple):
+class _Boundary(NamedTuple):
+    """A ball around a vantage point on some ``bits``, where neighbours are within ``reach``."""
+
     vantage: np.uint64
-    radius: int
+    bits: np.uint64
+    reach: int
+    radius: int = 0
+
+    def away(self, points: np.ndarray) -> np.ndarray:
+        return distances(points & self.bits, self.vantage & self.bits)
+
+    def halving(self, points: np.ndarray) -> tuple["_Boundary", np.ndarray]:
+        """The ball that parts these points most evenly, and which of them lie inside it."""
+        away = self.away(points)
+        radius = int(np.abs(2 * np.cumsum(np.bincount(away)) - len(points)).argmin())
+        return self._replace(radius=radius), away <= radius
+
+
+class _Split(NamedTuple):
+    boundary: _Boundary
     inner: "_Split | int"
     first_outer_leaf: int
     outer: "_Split | int"
 
 
 class HammingTree:
-    """Parts all fingerprints into numbered leaves, each with at most ``leaf_size`` of ``points``.
+    """Finds the ``points`` within ``reach`` bits, of which at most half lie in this ``half``.
 
-    A split sends those within its radius of the vantage point inwards. ``points`` are distinct, and
-    ``leaves`` lists their positions per leaf.
+    It parts all fingerprints into numbered leaves, each with at most ``leaf_size`` of the points,
+    which are distinct. ``leaves`` lists their positions.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
+    def __init__(self, points: np.ndarray, leaf_size: int, reach: int, half: np.uint64) -> None:
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(points, np.argsort(points), leaf_size, np.random.default_rng(0))
-
-    def _grow(
-        self, points: np.ndarray, members: np.ndarray, leaf_size: int, chance: np.random.Generator
-    ) -> _Split | int:
-        if len(members) <= leaf_size:
-            self.leaves.append(members)
-            return len(self.leaves) - 1
-        vantage = points[members[chance.integers(len(members))]]
-        away = distances(points[members], vantage)
-        within = np.cumsum(np.bincount(away))[:-1]
-        radius = int(np.abs(2 * within - len(members)).argmin())
-        inner = self._grow(points, members[away <= radius], leaf_size, chance)
-        first_outer_leaf = len(self.leaves)
-        outer = self._grow(points, members[away > radius], leaf_size, chance)
-        return _Split(vantage, radius, inner, first_outer_leaf, outer)
+        chance = np.random.default_rng(0)
+
+        def grow(members: np.ndarray) -> _Split | int:
+            if len(members) <= leaf_size:
+                self.leaves.append(members)
+                return len(self.leaves) - 1
+            own = points[members]
+            vantage = own[chance.integers(len(own))]
+            boundary, inside = _Boundary(vantage, half, reach // 2).halving(own)
+            if not _LEAST_BALANCE < inside.mean() < 1 - _LEAST_BALANCE:
+                # Near copies may agree in a whole half, and then only the rest parts them.
+                boundary, inside = _Boundary(vantage, _ALL_BITS, reach).halving(own)
+            return _Split(boundary, grow(members[inside]), len(self.leaves), grow(members[~inside]))
+
+        self._root = grow(np.argsort(points))
 
     def homes(self, probes: np.ndarray) -> np.ndarray:
         """The leaf that each fingerprint belongs to."""
         homes = np.zeros(len(probes), np.int32)
-        for leaf, members in self.overlaps(probes, 0, homes.copy()):
+        for leaf, members in self._walk(probes, homes.copy(), with_neighbours=False):
             homes[members] = leaf
         return homes
 
     def overlaps(
-        self, probes: np.ndarray, reach: int, first_leaves: np.ndarray
+        self, probes: np.ndarray, first_leaves: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the positions of the probes that may have a point of it within ``reach``.
+        """Each leaf with the positions of the probes that may have a neighbour in it.
 
-        By the triangle inequality, a neighbour's distance from a vantage point is within ``reach``
-        of the probe's own. A probe skips the leaves before its first: with its home there, each
-        pair is looked for from one side only.
+        By the triangle inequality, a neighbour's distance from a vantage point is within reach of
+        the probe's own. A probe skips the leaves before its first: with its home there, each pair
+        is looked for from one side only.
         """
+        return self._walk(probes, first_leaves, with_neighbours=True)
+
+    def _walk(
+        self, probes: np.ndarray, first_leaves: np.ndarray, with_neighbours: bool
+    ) -> Iterator[tuple[int, np.ndarray]]:
         waiting = [(self._root, np.arange(len(probes)))]
         while waiting:
             node, asking = waiting.pop()
@@ -69,7 +99,7 @@ class HammingTree:
             if isinstance(node, int):
                 yield node, asking
                 continue
-            away = distances(probes[asking], node.vantage)
-            inwards = (away <= node.radius + reach) & (first_leaves[asking] < node.first_outer_leaf)
-            outwards = away + reach > node.radius
-            waiting += [(node.outer, asking[outwards]), (node.inner, asking[inwards])]
+            away, radius = node.boundary.away(probes[asking]), node.boundary.radius
+            reach = node.boundary.reach if with_neighbours else 0
+            inwards = (away <= radius + reach) & (first_leaves[asking] < node.first_outer_leaf)
+            waiting += [(node.outer, asking[away + reach > radius]), (node.inner, asking[inwards])]

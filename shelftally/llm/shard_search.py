@@ -35,6 +35,7 @@ def search_shards(rows: DataFrame, shards: int, search: Search, fields: pa.Schem
             if members:
                 yield from search(pa.concat_batches(members), probes)
 
-    # A search costs far more than its bytes suggest, so the partitions must not be coalesced.
-    dealt = rows.repartition(2 * shards, "shard").sortWithinPartitions("shard", "is_probe")
-    return dealt.mapInArrow(search_partition, from_arrow_schema(fields))
+    # A search costs far more than its bytes suggest, so each shard gets a task of its own.
+    dealt = rows.repartitionById(shards, (F.col("shard") % shards).cast("int"))
+    in_order = dealt.sortWithinPartitions("shard", "is_probe")
+    return in_order.mapInArrow(search_partition, from_arrow_schema(fields))

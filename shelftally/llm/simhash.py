@@ -1,12 +1,11 @@
 """Near-duplicate documents by SimHash, with the exact links found through vantage-point trees.
 
-Copies are first reduced to one fingerprint each. A small tree then parts the fingerprints into
-shards, and each also probes the later shards that its neighbourhood overlaps. A shard searches a
-tree of its own and keeps only a spanning forest of the links, so a large group of near copies
-yields about as many rows as it has members. Connected components join the forests.
+Copies are first reduced to one fingerprint each. Two small trees then part the fingerprints into
+shards, and each fingerprint also probes the later shards that its neighbourhood overlaps. A shard
+searches a tree of its own and keeps only a spanning forest of the links, so a large group of near
+copies yields about as many rows as it has members. Connected components join the forests.
 
-In 64 dimensions a triangle bound prunes only so much: the search grows with about the power 1.6 of
-the number of distinct fingerprints, and outweighs the hashing from some ten millions of them on.
+The search grows with about the power 1.35 of the number of distinct fingerprints.
 """
 
 import math
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelftally.llm.batches import record_batch, share, with_computed
 from shelftally.llm.columns import boxed, text_of, unboxed
-from shelftally.llm.hamming_tree import HammingTree, distances
+from shelftally.llm.hamming_tree import HALVES, HammingTree, distances
 from shelftally.llm.shard_search import search_shards
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach
@@ -106,21 +105,24 @@ def link_fingerprints(
         raise ValueError("A distance between fingerprints is from 0 to 64 bits")
     spark, points = fingerprints.sparkSession, fingerprints.select("fingerprint")
     count = points.count()
-    busy_cores = min(2 * spark.sparkContext.defaultParallelism, count // (10 * _SAMPLE_PER_SHARD))
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // (10 * _SAMPLE_PER_SHARD))
     shards = max(math.ceil(count / shard_size), busy_cores, 1)
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_PER_SHARD * (shards - 1))
-    layout = HammingTree(_unsigned(sample.toArrow()), _SAMPLE_PER_SHARD)
-    shared = share(spark, layout)
+    drawn = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_PER_SHARD * (shards - 1))
+    sample = _unsigned(drawn.toArrow())
+    layouts = [HammingTree(sample, _SAMPLE_PER_SHARD, max_distance, half) for half in HALVES]
+    shared = share(spark, layouts)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for probes in _gathered(batches):
-            homes = shared.value.homes(probes)
-            for shard, near in shared.value.overlaps(probes, max_distance, homes):
-                columns = np.full(len(near), shard), homes[near] != shard, probes[near].view("i8")
-                yield record_batch(_ROUTED, *columns)
+            for side, layout in enumerate(shared.value):
+                homes = layout.homes(probes)
+                for leaf, near in layout.overlaps(probes, homes):
+                    shard = np.full(len(near), len(HALVES) * leaf + side)
+                    yield record_batch(_ROUTED, shard, homes[near] != leaf, probes[near].view("i8"))
 
     routed = points.mapInArrow(route, from_arrow_schema(_ROUTED))
-    return search_shards(routed, len(layout.leaves), partial(_link_shard, max_distance), _LINKS)
+    numbered = len(HALVES) * max(len(layout.leaves) for layout in layouts)
+    return search_shards(routed, numbered, partial(_link_shard, max_distance), _LINKS)
 
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -171,11 +173,11 @@ def _link_shard(
     reach: int, member_rows: pa.RecordBatch, probe_batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the links among a shard's members, and from its probes to them."""
-    members = _unsigned(member_rows)
-    tree, parents = HammingTree(members, _LEAF_SIZE), np.arange(len(members))
+    members, half = _unsigned(member_rows), HALVES[member_rows["shard"][0].as_py() % len(HALVES)]
+    tree, parents = HammingTree(members, _LEAF_SIZE, reach, half), np.arange(len(members))
 
     def near_pairs(probes: np.ndarray, first_leaves: np.ndarray) -> Iterator[tuple]:
-        for leaf, asking in tree.overlaps(probes, reach, first_leaves):
+        for leaf, asking in tree.overlaps(probes, first_leaves):
             held = tree.leaves[leaf]
             for at in range(0, len(asking), step := _PAIRS_AT_ONCE // _LEAF_SIZE):
                 block = asking[at : at + step]

@@ -9,7 +9,7 @@ import xxhash
 
 from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from shelftally.llm import queries, simhash
-from shelftally.llm.hamming_tree import HammingTree, distances
+from shelftally.llm.hamming_tree import HALVES, HammingTree, distances
 from tests.llm.corpus import (
     assert_clashes_handled,
     documents,
@@ -72,12 +72,24 @@ def test_a_group_in_which_all_pairs_link_gives_few_links(spark):
     assert simhash.link_fingerprints(rows, 4).count() < 2 * len(points)
 
 
-def test_triangle_bounds_prune_most_pairs():
-    points = np.unique(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64))
-    tree = HammingTree(points, 64)
-    visits = tree.overlaps(points, 3, tree.homes(points))
-    compared = sum(len(tree.leaves[leaf]) * len(asking) for leaf, asking in visits)
-    assert compared < 0.2 * len(points) ** 2 / 2
+def compared_pairs(count: int) -> int:
+    points = np.unique(np.random.default_rng(0).integers(0, 2**64, count, np.uint64))
+    return sum(
+        len(tree.leaves[leaf]) * len(asking)
+        for tree in (HammingTree(points, 64, 3, half) for half in HALVES)
+        for leaf, asking in tree.overlaps(points, tree.homes(points))
+    )
+
+
+def test_triangle_bounds_prune_ever_more_of_the_pairs():
+    few, many = compared_pairs(20_000), compared_pairs(200_000)
+    assert few < 0.05 * 20_000**2 / 2
+    assert many < 10**1.4 * few
+
+
+def test_fingerprints_that_agree_in_one_half_still_fill_small_leaves():
+    points = np.arange(5000, dtype=np.uint64)
+    assert max(map(len, HammingTree(points, 64, 3, HALVES[1]).leaves)) <= 64
 
 
 def copies_and_odd_rows() -> list[tuple]:

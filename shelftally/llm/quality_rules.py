@@ -69,15 +69,16 @@ def adaptive_thresholds(
 ) -> DataFrame:
     """Per language and source, each rule's ``_low`` and ``_high`` quartile and its ``_tolerance``.
 
-    The tolerance is ``spreads`` interquartile ranges. A group's quartiles are drawn towards those of
-    its whole language as if it had ``prior_documents`` more, so a tiny source cannot excuse itself.
+    The tolerance is ``spreads`` interquartile ranges. So that a tiny source cannot excuse itself, a
+    group's quartiles start from those of its whole language, whose pull fades by the factor e with
+    every ``prior_documents`` that the group has.
     """
     keys, language_keys = [*GROUP, "rule"], ["lang", "rule"]
     merged = materialize(quantile_sketch.merge(sketches, keys))
     own = quantile_sketch.quantiles(merged, keys, low=0.25, high=0.75)
     pooled = quantile_sketch.merge(merged, language_keys)
     usual = quantile_sketch.quantiles(pooled, language_keys, usual_low=0.25, usual_high=0.75)
-    trust = F.col("count") / (F.col("count") + prior_documents)
+    trust = 1 - F.exp(-F.col("count") / prior_documents)
     low, high = (trust * F.col(end) + (1 - trust) * F.col(f"usual_{end}") for end in ("low", "high"))
 
     def bounds(rule: Rule) -> list[Column]:

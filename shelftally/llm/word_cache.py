@@ -1,8 +1,10 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never span two words."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, pairwise
+import re
+from collections.abc import Callable, Iterable
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,11 @@ from shelftally.llm.batches import binary_array, flat_bytes, list_array, offsets
 
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_BYTES = 48
-_PROBE = "It's 2  words,\n\n then\tmore. "
+_PROBE = "It's 2  words,\n\n then\tmore. Or.so,it,'s"
+
+# A slot holds a word and its length in 24 bytes, and its ids and their number in 12 cells.
+_SLOTS, _KEY_BYTES, _ID_CELLS = 1_500_007, 24, 12
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,9 +29,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class CachedEncoder:
     """Turns an Arrow array of texts into lists of ids, asking ``encode_words`` about new words.
 
-    Texts are cut before the last space or line break ahead of a word, where a pre-tokenizer cuts
-    too. They are not cut ahead of wider white space or of an added token, since either changes how
-    the spaces before it group. The cache is bounded, and starts afresh when it is full.
+    Texts are cut where a pre-tokenizer cuts too: before the last space or line break ahead of a
+    word, and between a letter and a full stop or comma. They are not cut ahead of wider white space
+    or of an added token, since either changes how the spaces before it group.
+
+    The cache is a table of fixed size, 72 MB for ids of 16 bits, in which a new word takes the slot
+    of an old one. Words are compared whole, and those too long for a slot are never cached.
     """
 
     def __init__(
@@ -38,42 +45,76 @@ class CachedEncoder:
     ) -> None:
         self.vocabulary_size = vocabulary_size
         self._encode_words = encode_words
-        self._cache: dict[bytes, bytes] = {}
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WIDE_SPACE_LEADS] = False
         for token in added_tokens:
-            if token.split() != [token]:
-                raise ValueError(f"The added token {token!r} holds white space")
+            if re.search(r"\s|[A-Za-z][.,]", token):
+                raise ValueError(f"The added token {token!r} is more than one word")
             self._begins_word[token.encode()[0]] = False
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_cache"}
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = flat_bytes(texts)
+        before, after = data[:-1], data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._begins_word[data[1:]]
+        is_cut[:-2] = ((before == 0x20) | (before == 0x0A)) & self._begins_word[after]
         # The byte after a text's last one belongs to the next text.
         is_cut[text_offsets - 1] = False
+        is_letter = (before | 0x20) - ord("a") < 26
+        is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._id_bytes(words.dictionary.to_numpy(zero_copy_only=False))
-        id_bytes, offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+        id_bytes, offsets = flat_bytes(self._id_bytes(words.dictionary).take(words.indices))
         text_starts = offsets[np.searchsorted(cuts, text_offsets)]
         return list_array(id_bytes.view(np.int32), text_starts // 4)
 
-    def _id_bytes(self, words: Sequence[bytes]) -> list[bytes]:
-        """Each word's ids as the bytes of an int32 array, which is the cheapest way to keep them."""
-        found = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        encoded = self._encode_words([words[index].decode() for index in missing])
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32).tobytes()
-        bounds = pairwise((4 * offsets_of([len(ids) for ids in encoded])).tolist())
-        for index, (start, stop) in zip(missing, bounds):
-            found[index] = flat[start:stop]
-            if len(self._cache) >= _MAX_CACHED_WORDS:
-                self._cache.clear()
-            if len(words[index]) <= _MAX_CACHED_BYTES:
-                self._cache[words[index]] = found[index]
-        return found
+    @cached_property
+    def _cache(self) -> tuple[np.ndarray, np.ndarray]:
+        id_type = np.uint16 if self.vocabulary_size <= 2**16 else np.int32
+        keys = np.zeros((_SLOTS, _KEY_BYTES // 8), np.uint64)
+        return keys, np.zeros((_SLOTS, _ID_CELLS), id_type)
+
+    def _id_bytes(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids as the bytes of an int32 array."""
+        cached_keys, cached_cells = self._cache
+        keys, is_short = _as_keys(words)
+        slots = keys @ _KEY_MIXERS % _SLOTS
+        is_known = (cached_keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        cells, places = cached_cells[slots[known]], np.arange(_ID_CELLS - 1)
+        known_ids, known_counts = cells[:, 1:][places < cells[:, :1]], cells[:, 0]
+
+        spelt = words.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        encoded = self._encode_words(spelt.tolist())
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        counts = np.fromiter(map(len, encoded), np.int64)
+
+        fitting = np.flatnonzero(is_short[new] & (counts < _ID_CELLS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[first]
+        cached_keys[taken], cached_cells[taken, 0] = keys[new[kept]], counts[kept]
+        cached_cells[taken, 1:] = _windows(ids, offsets_of(counts)[kept], len(places))
+
+        offsets = offsets_of(np.concatenate([known_counts, counts]))
+        found = binary_array(np.concatenate([known_ids, ids], dtype=np.int32), 4 * offsets)
+        return found.take(np.argsort(np.concatenate([known, new]), kind="stable"))
+
+
+def _as_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first bytes and length as a row of integers, and whether that is all of it."""
+    data, offsets = flat_bytes(words)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+    keys = _windows(data, offsets[:-1], _KEY_BYTES)
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < _KEY_BYTES
+
+
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)[starts]
 
 
 def library_encoder(path: str) -> CachedEncoder:

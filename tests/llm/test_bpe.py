@@ -1,6 +1,7 @@
 """The merge automaton against plain BPE, and the codec against the tokenizers library."""
 
 from collections import Counter
+from copy import copy
 from hashlib import sha256
 from itertools import product
 
@@ -89,10 +90,12 @@ def test_every_token_of_the_vocabulary_is_encoded_as_the_library_does(codec, lib
 
 
 def test_a_full_cache_changes_nothing(codec, library, monkeypatch):
-    monkeypatch.setattr(word_cache, "_MAX_CACHED_WORDS", 5)
-    text = prose(4, 200)
+    monkeypatch.setattr(word_cache, "_SLOTS", 5)
+    encode = copy(codec.encode)
+    alike = ["a" * length + end for length in range(21, 26) for end in ("", "b", "\0")]
+    text = " ".join([prose(4, 200), *alike, "😀" * 5])
     for _ in range(2):
-        assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+        assert encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
 def test_the_query_digests_the_ids_and_text_of_every_odd_row(spark, tmp_path, library):

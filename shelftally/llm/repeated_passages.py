@@ -4,7 +4,8 @@
    earliest document travels on as a candidate, so a passage in a third of all rows is no hot key.
 2. Candidates are shuffled to buckets of bounded size. They travel as packed blocks, at about nine
    bytes a window, since a row per window would outweigh the corpus several times.
-3. Each bucket counts its windows and reports those that an earlier document holds too.
+3. Each bucket counts its windows and reports those that an earlier document holds too. The reports
+   travel in blocks as well, to groups of documents, and become one row per document.
 4. The reports are joined to the texts, where repeated windows merge into intervals and are cut.
 
 Windows count as equal if they agree in 64 bits of hash and in their bucket, which a second hash
@@ -12,7 +13,7 @@ picks. The chance of one false match is about one in 100,000 per gigabyte of tex
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -42,8 +43,9 @@ from shelftally.workspace import stage
 
 # Odd bases of the two polynomial hashes, which are taken modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
+_DEALT_AT_ONCE = 16 * 1024 * 1024
 
-# A block holds candidates for one bucket or, under a negative bucket, windows known to repeat.
+# A block holds candidates for one bucket or, under a negative bucket, reports for some documents.
 _BLOCKS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "doc_ids": pa.binary()})
 _REPEATS = pa.schema({"doc_id": pa.int64(), "hashes": pa.list_(pa.int64())})
 _INTERVAL = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -99,28 +101,47 @@ def _repeated_windows(texts: DataFrame, width: int, bucket_bytes: int, fan_out:
                 words = split_words(batch["text"][part])
                 starts, (hashes, dealing) = window_hashes(words, width)
                 doc_ids = batch["doc_id"][part].to_numpy()[words.owners()[starts]]
-                yield from _deal(hashes, doc_ids, (dealing >> 32) % ways, ways)
+                yield from _deal(hashes, doc_ids, _digit(dealing, 0, ways), ways)
 
-    def deal_again(divisor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finer_candidates(level: int, bucket: int, hashes: np.ndarray, doc_ids: np.ndarray):
+        return _deal(hashes, doc_ids, bucket * ways + _digit(hashes, level, ways), ways)
+
+    def finer_reports(level: int, bucket: int, hashes: np.ndarray, doc_ids: np.ndarray):
+        yield _pack(hashes, doc_ids, ~(~bucket * ways + _digit(doc_ids, level, ways)))
+
+    def count_bucket(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() < 0:
+            yield from batches
+        else:
+            hashes, doc_ids = map(np.concatenate, zip(*map(_unpack, batches)))
+            *_, later = _count_windows(hashes, doc_ids)
+            yield _report(hashes[later], doc_ids[later], ways)
+
+    blocks = texts.mapInArrow(hash_texts, from_arrow_schema(_BLOCKS))
+    for level in range(1, shuffles):
+        blocks = _deal_again(blocks, partial(finer_candidates, level), of_reports=False)
+    blocks = blocks.groupBy("bucket").applyInArrow(count_bucket, blocks.schema)
+    for level in range(1, shuffles):
+        blocks = _deal_again(blocks, partial(finer_reports, level), of_reports=True)
+    return blocks.groupBy("bucket").applyInArrow(_list_by_document, from_arrow_schema(_REPEATS))
+
+
+def _deal_again(blocks: DataFrame, deal: Callable, of_reports: bool) -> DataFrame:
+    """Bring each bucket of candidates, or of reports, together and ``deal`` it to finer ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in pairwise(run_bounds(batch["bucket"].to_numpy())):
-                run, bucket = batch[first:stop], batch["bucket"][first].as_py()
-                if bucket < 0:
-                    yield run
+                own, bucket = batch[first:stop], batch["bucket"][first].as_py()
+                if (bucket < 0) != of_reports:
+                    yield own
                     continue
-                for part in slices(run["hashes"], bucket_bytes):
-                    hashes, doc_ids = _unpack(run[part])
-                    finer = bucket * ways + (hashes >> 16) // divisor % ways
-                    yield from _deal(hashes, doc_ids, finer, ways)
+                for part in slices(own["hashes"], _DEALT_AT_ONCE):
+                    yield from deal(bucket, *_unpack(own[part]))
 
-    block_schema = from_arrow_schema(_BLOCKS)
-    blocks = texts.mapInArrow(hash_texts, block_schema)
-    for level in range(shuffles - 1):
-        dealt = blocks.repartition("bucket").sortWithinPartitions("bucket")
-        blocks = dealt.mapInArrow(partial(deal_again, ways**level), block_schema)
-    reports = blocks.groupBy("bucket").applyInArrow(_report_bucket, from_arrow_schema(_REPEATS))
-    hashes = F.array_distinct(F.flatten(F.collect_list("hashes")))
-    return reports.repartition("doc_id").groupBy("doc_id").agg(hashes.alias("hashes"))
+    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, blocks.schema)
 
 
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -160,8 +181,17 @@ def _deal(
     """Blocks of one candidate per window, and of the windows that already repeat here."""
     distinct, earliest, later = _count_windows(hashes, doc_ids)
     yield _pack(hashes[distinct], earliest, buckets[distinct])
-    spread = (doc_ids[later].view(np.uint64) * np.uint64(_BASES[0]) >> 32).view(np.int64) % ways
-    yield _pack(hashes[later], doc_ids[later], -1 - spread)
+    yield _report(hashes[later], doc_ids[later], ways)
+
+
+def _report(hashes: np.ndarray, doc_ids: np.ndarray, ways: int) -> pa.RecordBatch:
+    return _pack(hashes, doc_ids, ~_digit(doc_ids, 0, ways))
+
+
+def _digit(keys: np.ndarray, level: int, ways: int) -> np.ndarray:
+    """Which of the ``ways`` each key takes in the shuffle of this level."""
+    scattered = (keys.view(np.uint64) * np.uint64(_BASES[0]) >> 24).view(np.int64)
+    return scattered // ways**level % ways
 
 
 def _pack(hashes: np.ndarray, doc_ids: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -186,19 +216,12 @@ def _unpack(blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.copy().view(np.int64), np.concatenate(doc_ids)
 
 
-def _report_bucket(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    pieces = (_unpack(batch[part]) for batch in batches for part in slices(batch["hashes"]))
-    if key[0].as_py() >= 0:
-        hashes, doc_ids = map(np.concatenate, zip(*pieces))
-        *_, later = _count_windows(hashes, doc_ids)
-        pieces = [(hashes[later], doc_ids[later])]
-    for hashes, doc_ids in pieces:
-        order = np.lexsort((hashes, doc_ids))
-        order = order[run_bounds(doc_ids[order], hashes[order])[:-1]]
-        bounds = run_bounds(doc_ids[order])
-        yield record_batch(_REPEATS, doc_ids[order[bounds[:-1]]], list_array(hashes[order], bounds))
+def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, doc_ids = map(np.concatenate, zip(*map(_unpack, batches)))
+    order = np.lexsort((hashes, doc_ids))
+    order = order[run_bounds(doc_ids[order], hashes[order])[:-1]]
+    bounds = run_bounds(doc_ids[order])
+    yield record_batch(_REPEATS, doc_ids[order[bounds[:-1]]], list_array(hashes[order], bounds))
 
 
 def _cut_repeats(width: int, texts: pa.Array, reports: pa.Array) -> tuple:

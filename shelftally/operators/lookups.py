@@ -1,5 +1,6 @@
 """Unique lookups, and many-to-one joins to them that a hot key cannot stall."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -69,8 +70,8 @@ class Lookup:
         stored = materialize(table)
         row_bytes = F.lit(32 + 16 * len(stored.columns))
         for name, kind in stored.dtypes:
-            if kind == "string":
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+            if kind.startswith(("string", "binary", "array", "map", "struct")):
+                row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         return cls(stored, tuple(keys), stored.agg(F.sum(row_bytes)).first()[0] or 0, how)
 
     @property
@@ -110,11 +111,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
-    # The input partition is the salt: it parts identical rows, and a retried task repeats it.
+    # The content parts the rows of one input partition, and the partition parts identical rows.
+    # A retried task repeats both, whatever the order of its rows.
+    is_hashable = not re.search(r"map<|variant", rows.schema.simpleString())
+    content = F.struct("*") if is_hashable else F.struct("*").cast("string")
+    draw = F.hash(content).cast("long") + F.spark_partition_id()
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = join_on(rows, F.broadcast(hot_keys), lookup.keys).withColumn(
-        "_salt", F.spark_partition_id() % pieces
-    )
+    salt = F.when(pieces > 1, F.pmod(draw, pieces).cast("int")).otherwise(0)
+    salted = join_on(rows, F.broadcast(hot_keys), lookup.keys).withColumn("_salt", salt)
     copies = join_on(lookup.table, F.broadcast(hot_keys), lookup.keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

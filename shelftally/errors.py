@@ -19,3 +19,7 @@ class ReconciliationError(DataCheckError):
 
 class LayoutError(DataCheckError):
     """A file lacks a heading that its reader needs."""
+
+
+class ConvergenceError(DataCheckError):
+    """A fit used up its passes without settling, so its result cannot be trusted."""

@@ -21,6 +21,7 @@ def predict_latest_month(model: StarModel) -> DataFrame:
     A logistic regression learns from all earlier month-to-month steps. It sees the pair's previous
     quantity and how often it had stood still until then, and nothing of the latest month. Steps
     that look alike are merged into one weighted example, so its passes don't grow with the stock.
+    If the earlier steps all ended alike there is nothing to fit, and the pair's own record decides.
     """
     pair = ["store_code", model.product_key]
     is_latest = in_months(model.months[-1:])
@@ -32,7 +33,7 @@ def predict_latest_month(model: StarModel) -> DataFrame:
     examples = steps.where(F.col("month_date").isNull()).withColumns(
         {"label": F.col("is_dead").cast("double"), "weight": F.col("count")}
     )
-    score = fit_score(LogisticRegression(regParam=1e-3, maxIter=10), examples, list(features))
+    score = fit_score(LogisticRegression(regParam=1e-3), examples, list(features))
     log_odds = F.col("past_odds") if score is None else score
     probability = (1 / (1 + F.exp(-log_odds))).alias("dead_probability")
     latest = steps.where(is_latest)

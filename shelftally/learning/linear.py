@@ -7,22 +7,31 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer cases than this per coefficient, a fit would mostly learn noise.
-_CASES_PER_COEFFICIENT = 10
+from shelftally.errors import ConvergenceError
+
+MAX_PASSES = 500
 # Partial sums arrive in any order; cutting the coefficients here makes scores repeat exactly.
 _PLACES = 6
 
 
 def fit_score(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column | None:
-    """The linear score learned for ``label``, or ``None`` if there is too little to learn from.
+    """The linear score learned for ``label``, or ``None`` unless the examples differ in it.
 
-    Each example's ``weight`` is the number of cases that it stands for.
+    Each example's ``weight`` is the number of cases that it stands for. The fewer the cases, the
+    more the coefficients are drawn towards zero. Raises if the fit doesn't converge.
     """
     cases, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if lowest == highest or cases < _CASES_PER_COEFFICIENT * (len(features) + 1):
+    if lowest == highest:
         return None
+    settings = {
+        estimator.weightCol: "weight",
+        estimator.regParam: estimator.getRegParam() + round(1 / cases, _PLACES),
+        estimator.maxIter: MAX_PASSES,
+    }
     vector = array_to_vector(F.array(*features)).alias("features")
-    model = estimator.setWeightCol("weight").fit(examples.select("label", "weight", vector))
+    model = estimator.fit(examples.select("label", "weight", vector), settings)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ConvergenceError(f"The fit did not converge in {MAX_PASSES} passes")
     score = F.lit(round(model.intercept, _PLACES))
     for name, coefficient in zip(features, model.coefficients.toArray().tolist()):
         score += F.col(name) * round(coefficient, _PLACES)

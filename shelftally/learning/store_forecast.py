@@ -17,6 +17,8 @@ _SPANS = {"last_1": -1, "last_3": -3, "last_5": -5, "all": Window.unboundedPrece
 _REFITS = 2
 # Misses of up to about 10% keep their full weight in a refit.
 _SMALL_MISS = 0.1
+# No forecast is more than this many e-folds from the store's level, which keeps it finite.
+_WIDEST_SWING = 10.0
 
 
 def forecast_latest_month(model: DerivedModel) -> DataFrame:
@@ -47,7 +49,7 @@ def _fit_swing(examples: DataFrame) -> Column:
             break
         swing = fitted
         weight = _SMALL_MISS / F.greatest(F.abs(F.col("label") - swing), F.lit(_SMALL_MISS))
-    return swing
+    return F.least(F.greatest(swing, F.lit(-_WIDEST_SWING)), F.lit(_WIDEST_SWING))
 
 
 def _with_features(model: DerivedModel) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.errors import ConvergenceError
 from shelftally.model.categories import with_therapy_area
 from shelftally.workspace import materialize
 
@@ -17,7 +18,7 @@ Centres = list[list[float]]
 _STORE = ("account_name", "store_code")
 # Spark first finds this many fine clusters per wanted segment.
 _FINE_PER_SEGMENT = 12
-_MAX_PASSES = 50
+MAX_PASSES = 500
 # Refining stops once a pass moves no more than this share of the stores.
 _SETTLED_SHARE = 0.005
 
@@ -43,13 +44,13 @@ def segment(mixes: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
 
     One k-means run often settles in a poor optimum, and restarts would each cost many passes.
     Instead Spark finds many fine clusters once, these few are merged into ``count`` by Ward's rule,
-    and Lloyd's passes over all stores refine the result.
+    and Lloyd's passes over all stores refine the result until it settles. Raises if it never does.
     """
     mixes = materialize(mixes)
     points = materialize(mixes.groupBy("mix").agg(F.count("*").alias("stores")))
     count = points.limit(count).count()
     centres = _merge(*_means(_fine_clusters(points, count, seed)), count)
-    for passes in itertools.count(1):
+    for _ in range(MAX_PASSES):
         means, sizes = _means(points.withColumn("cluster", _nearest(centres)))
         if len(means) < count:
             outlier = points.agg(F.max_by("mix", F.array_min(_distances(means)))).first()[0]
@@ -57,9 +58,11 @@ def segment(mixes: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
             continue
         moving = F.when(_nearest(means) != _nearest(centres), F.col("stores"))
         moved = points.agg(F.sum(moving)).first()[0] or 0
-        if moved <= _SETTLED_SHARE * sum(sizes) or passes >= _MAX_PASSES:
+        if moved <= _SETTLED_SHARE * sum(sizes):
             break
         centres = means
+    else:
+        raise ConvergenceError(f"The segments did not settle in {MAX_PASSES} passes")
     own_distance = F.get(_distances(means), F.col("segment_no"))
     segmented = mixes.withColumn("segment_no", _nearest(centres))
     return segmented.withColumn("squared_distance", own_distance).drop("mix")

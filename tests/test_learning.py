@@ -7,8 +7,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 
-from shelftally.learning import queries
+from shelftally.errors import ConvergenceError
+from shelftally.learning import linear, queries, store_segments
 from shelftally.sql_definitions import load_definitions
 from tests.support import duckdb_tables, line, records, tuples, write_inputs
 
@@ -98,6 +101,28 @@ def test_dead_pairs_score_higher_without_their_month_being_seen(spark, sample_di
     assert list(altered.dead_probability) == pytest.approx(list(pairs.dead_probability), rel=1e-9)
 
 
+def twenty_examples(spark):
+    columns = ["id / 20 AS x", "id % 3 / 3 AS noise", "double(id > 9) AS label", "1D AS weight"]
+    return spark.range(20).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("estimator", [LogisticRegression, LinearRegression])
+def test_twenty_examples_are_enough_for_a_fit(spark, estimator):
+    examples = twenty_examples(spark)
+    score = linear.fit_score(estimator(regParam=1e-3), examples, ["x", "noise"])
+    by_score = [label for _, label in tuples(examples.select(score.alias("score"), "label"))]
+    assert by_score[:8] == [0] * 8 and by_score[-8:] == [1] * 8
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, scenario_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_PASSES", 1)
+    monkeypatch.setattr(store_segments, "MAX_PASSES", 0)
+    with pytest.raises(ConvergenceError):
+        linear.fit_score(LogisticRegression(), twenty_examples(spark), ["x", "noise"])
+    with pytest.raises(ConvergenceError):
+        queries.segment_stores(spark, scenario_dir)
+
+
 def store_mixes(data_dir: str) -> pd.DataFrame:
     lines = pd.read_parquet(Path(data_dir) / "stock_history.parquet")
     lines = lines[(lines.stock_qty.astype(float) > 0) & lines.store_code.notna()]

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import safe_divide, total, total_or_zero
+from shelftally.functions.months import parse_report_month
+from shelftally.model.lines import is_clean
 from shelftally.model.skus import CHAIN_CODE
-from shelftally.model.star import DerivedModel
 from shelftally.operators.lookups import Lookup, attach, repeated_keys
 from shelftally.operators.periods import timeline
 from shelftally.workspace import materialize
 
-# A product needs this many other lines before one of its lines can be called unusual.
-MIN_OTHER_LINES = 5
-
 
 def overpriced_lines(lines: DataFrame, factor: float = 5.0) -> DataFrame:
     """The lines whose unit cost is over ``factor`` times that of the product's other lines.
 
     A slipped decimal point, or a pack priced as a piece, inflates stock value by ``excess_value``.
     A line is left out of its own yardstick, so that a large one cannot hide by dominating it.
+    ``other_lines`` tells how many lines that yardstick rests on.
     """
     qty, cost = F.col("stock_qty"), F.col("stock_cost_value")
     columns = ["src_row", "report_month", "account_name", "store_code", "product_code"]
@@ -26,7 +25,7 @@ def overpriced_lines(lines: DataFrame, factor: float = 5.0) -> DataFrame:
     products = (
         priced.groupBy(*CHAIN_CODE)
         .agg(F.count("*").alias("_lines"), total(qty).alias("_qty"), total(cost).alias("_cost"))
-        .where(F.col("_lines") > MIN_OTHER_LINES)
+        .where(F.col("_lines") > 1)
     )
     unit_cost = safe_divide(cost, qty)
     usual = safe_divide(F.col("_cost") - cost, F.col("_qty") - qty)
@@ -40,30 +39,37 @@ def overpriced_lines(lines: DataFrame, factor: float = 5.0) -> DataFrame:
             unit_cost.alias("unit_cost"),
             usual.alias("usual_unit_cost"),
             (cost - qty * usual).alias("excess_value"),
+            (F.col("_lines") - 1).alias("other_lines"),
         )
     )
 
 
-def skipped_months(model: DerivedModel) -> DataFrame:
-    """The months that a store left out between two reports, although its chain delivered.
+def skipped_months(lines: DataFrame) -> DataFrame:
+    """The months without any line from a store that reported before, although its chain delivered.
 
     Movement reports show the store's ``last_value`` as vanished, and its next report as new stock.
+    While ``next_reported`` is null, a skip cannot be told from a closure.
     """
     store, delivery = ["account_name", "store_code"], ["account_name", "month_date"]
-    model.prepare([*store, "stock_cost_value"])
-    stock = model.stock([*store, "month_date", "stock_cost_value"], model.months)
+    value = total(F.when(is_clean(), F.col("stock_cost_value"))).alias("value")
+    reports = materialize(
+        lines.groupBy(*store, "report_month")
+        .agg(value)
+        .groupBy(*store, parse_report_month("report_month").alias("month_date"))
+        .agg(total_or_zero("value").alias("last_value"))
+    ).dropna(subset="month_date")
+    delivered = Lookup.measure(reports.select(*delivery).distinct(), delivery, "left_semi")
+    latest = F.lit(delivered.table.agg(F.max("month_date")).first()[0]).cast("date")
+
     first_skipped = F.add_months("last_reported", 1)
-    last_skipped = F.add_months("next_reported", -1)
+    last_skipped = F.coalesce(F.add_months("next_reported", -1), latest)
     skipped = F.sequence(first_skipped, last_skipped, F.expr("INTERVAL 1 MONTH"))
     gaps = (
-        stock.where(F.col("store_code").isNotNull())
-        .groupBy(*store, "month_date")
-        .agg(total_or_zero("stock_cost_value").alias("last_value"))
+        reports.where(F.col("store_code").isNotNull())
         .withColumn("next_reported", F.lead("month_date").over(timeline(store)))
         .withColumnRenamed("month_date", "last_reported")
         .withColumn("month_date", F.explode(F.when(first_skipped <= last_skipped, skipped)))
     )
-    delivered = Lookup.measure(stock.select(*delivery).distinct(), delivery, "left_semi")
     return attach(gaps, delivered).select(
         *store, "month_date", "last_reported", "next_reported", "last_value"
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.conform.feeds import Feed
 from shelftally.model.lines import clean_rows, count_lines, merge_lines, quarantine_rows
-from shelftally.model.star import DerivedModel
 from shelftally.quality import anomalies, deliveries, keys, reconcile
 from shelftally.schemas import schema_of
 from shelftally.sources.layouts import FEED_LAYOUTS
@@ -71,7 +70,7 @@ def unit_cost_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0)
 
 def missing_store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that a store skipped, which movement reports mistake for vanished stock."""
-    return anomalies.skipped_months(DerivedModel.read(spark, data_dir))
+    return anomalies.skipped_months(read_table(spark, data_dir, "stock_history"))
 
 
 def duplicate_workbooks(

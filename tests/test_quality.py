@@ -58,23 +58,29 @@ def test_spot_checking_chosen_pairs(spark, scenario_dir):
 
 
 def test_a_large_overpriced_line_cannot_hide_in_its_own_average(spark, tmp_path):
-    usual = [line("May 2026", "S", product, 2, 20) for product in ["P"] * 5 + ["RARE"] * 4]
+    usual = [line("May 2026", "S", product, 2, 20) for product in ["P"] * 5 + ["RARE"]]
     tenfold = [line("May 2026", "HUB", product, 1_000, 100_000) for product in ("P", "RARE")]
     data_dir = write_inputs(tmp_path, stock_history=usual + tenfold)
     outliers = queries.unit_cost_outliers(spark, data_dir)
-    assert tuples(outliers, "product_code", "usual_unit_cost", "excess_value") == [("P", 10, 90000)]
+    found = tuples(outliers, "product_code", "usual_unit_cost", "excess_value", "other_lines")
+    assert found == [("P", 10, 90000, 5), ("RARE", 10, 90000, 1)]
 
 
-def test_a_store_is_not_blamed_for_a_month_that_its_chain_left_out(spark, tmp_path):
-    reported = {"gappy": "Jan Apr", "steady": "Jan Feb Apr", "new": "Apr", "closed": "Jan"}
+def test_a_store_is_missing_whenever_its_chain_delivered_and_it_sent_nothing(spark, tmp_path):
+    reported = {"gappy": "Jan Apr", "faulty": "Jan", "new": "Apr", "silent": "Jan Feb"}
     lines = [
         line(f"{month} 2026", store, "P", 1, 7)
         for store, months in reported.items()
         for month in months.split()
     ]
+    lines += [line("Feb 2026", "faulty", "P", -1, 1), line("Apr 2026", "faulty", "P", None, 1)]
     lines.append(line("Mar 2026", "gappy", "P", 1, 1, account_name="CHAIN_B"))
     gaps = queries.missing_store_reports(spark, write_inputs(tmp_path, stock_history=lines))
-    assert tuples(gaps) == [("CHAIN_A", "gappy", *(date(2026, month, 1) for month in (2, 1, 4)), 7)]
+    january, february, april = (date(2026, month, 1) for month in (1, 2, 4))
+    assert tuples(gaps) == [
+        ("CHAIN_A", "gappy", february, january, april, 7),
+        ("CHAIN_A", "silent", april, february, None, 7),
+    ]
 
 
 def test_strict_mode_refuses_a_lookup_with_repeated_keys(spark, awkward_dir, scenario_dir):

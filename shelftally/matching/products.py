@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import total, total_or_zero
-from shelftally.matching.trigrams import comparable, most_similar
+from shelftally.matching import minhash, trigrams
+from shelftally.matching.trigrams import comparable
 from shelftally.model.skus import CHAIN_CODE, has_sku, skus_by_code
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach
@@ -41,8 +42,16 @@ def unmatched_codes(clean: DataFrame, sku_reference: DataFrame) -> DataFrame:
     )
 
 
-def suggest_skus(codes: DataFrame, sku_reference: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """For each named chain code, the listed product of any chain with the most similar name."""
+def suggest_skus(
+    codes: DataFrame, sku_reference: DataFrame, threshold: float = 0.5, exact: bool = False
+) -> DataFrame:
+    """For each named chain code, the listed product of any chain with the most similar name.
+
+    The ``exact`` search never misses one, but its comparisons per name grow with the list.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    most_similar = trigrams.most_similar if exact else minhash.most_similar
     wanted = materialize(codes.select(*CHAIN_CODE, comparable("product_name").alias("text")))
     known = sku_reference.where(has_sku()).select(
         F.col("src_row").alias("entry"), "sku_no", comparable("product_name").alias("text")

@@ -17,10 +17,12 @@ def sku_not_found_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_codes(clean, read_table(spark, data_dir, "sku_reference"))
 
 
-def suggest_sku_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def suggest_sku_matches(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, exact: bool = False
+) -> DataFrame:
     """A proposed SKU for each unmatched code whose name resembles a listed one."""
     codes = sku_not_found_worklist(spark, data_dir)
-    return suggest_skus(codes, read_table(spark, data_dir, "sku_reference"), threshold)
+    return suggest_skus(codes, read_table(spark, data_dir, "sku_reference"), threshold, exact)
 
 
 def link_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ def comparable(name: Column | str) -> Column:
     return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]+", ""))
 
 
+def distinct_texts(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``text`` that has a trigram, with its lowest ``entry`` and whether it is ``wanted``."""
+    texts = (
+        stack([known.select("text", "entry"), wanted.select("text", F.lit(True).alias("wanted"))])
+        .where(F.length("text") >= 3)
+        .groupBy("text")
+        .agg(F.min("entry").alias("entry"), F.max("wanted").alias("wanted"))
+    )
+    return materialize(deal_out(texts, "text"))
+
+
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """For each distinct ``text`` wanted, the ``entry`` and ``similarity`` of the best known text.
 
@@ -38,25 +49,19 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     A first search probes with each text's rarest known trigram alone. What it finds becomes that
     text's own threshold for the full search, which then needs few further probes or none.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    texts = _tokenized(
-        stack([known.select("text", "entry"), wanted.select("text", F.lit(True).alias("wanted"))])
-        .groupBy("text")
-        .agg(F.min("entry").alias("entry"), F.max("wanted").alias("wanted"))
-    )
+    texts = _tokenized(distinct_texts(wanted, known))
     is_known = F.col("entry").isNotNull()
     index = _index(texts.where(is_known), threshold)
     identical = texts.where(F.col("wanted") & is_known).withColumn("similarity", F.lit(1.0))
     unseen = F.size(F.filter("tokens", lambda token: token < _TRIGRAMS)).alias("unseen")
     queries = texts.where(F.col("wanted") & ~is_known).select("text", "tokens", "bits", unseen)
     rarest = _probes(queries.withColumn("floor", F.lit(threshold)), F.col("at") == F.col("unseen"))
-    first = materialize(_best(_matches(rarest, index)))
+    first = materialize(best_matches(_matches(rarest, index)))
     raised = queries.join(first.select("text", "similarity"), "text", "left").select(
         *queries.columns, F.coalesce("similarity", F.lit(threshold)).alias("floor")
     )
     further = _probes(raised, F.col("at") > F.col("unseen"))
-    searched = _best(first.unionByName(_matches(further, index)))
+    searched = best_matches(first.unionByName(_matches(further, index)))
     return searched.unionByName(identical.select(*searched.columns))
 
 
@@ -65,7 +70,6 @@ def _tokenized(texts: DataFrame) -> DataFrame:
 
     In ``bits`` each trigram flips one bit, so two texts differ in no fewer trigrams than bits.
     """
-    texts = materialize(deal_out(texts, "text"))
     grams = texts.select("*", F.explode(substrings("text", 3)).alias("gram"))
     spread = grams.groupBy("gram").agg(F.count("entry").alias("spread"))
     token = F.col("spread") * _TRIGRAMS + F.conv("gram", 36, 10).cast("long")
@@ -128,6 +132,7 @@ def _matches(probes: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _best(matches: DataFrame) -> DataFrame:
+def best_matches(matches: DataFrame) -> DataFrame:
+    """Per ``text``, the ``entry`` of the highest ``similarity``, the lowest on ties."""
     best = F.min_by(F.struct("entry", "similarity"), F.struct(-F.col("similarity"), "entry"))
     return matches.groupBy("text").agg(best.alias("best")).select("text", "best.*")

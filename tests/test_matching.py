@@ -4,8 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelftally.matching import queries, trigrams
+from shelftally.matching import minhash, queries, store_names, trigrams
 from tests.support import line, tuples, write_inputs
 
 
@@ -53,7 +54,7 @@ def test_each_code_gets_its_most_similar_name(spark, tmp_path, monkeypatch, thre
         ],
         sku_reference=[{"sku_no": sku, "product_name": name} for sku, name in zip(skus, listed)],
     )
-    rows = queries.suggest_sku_matches(spark, data_dir, threshold).collect()
+    rows = queries.suggest_sku_matches(spark, data_dir, threshold, exact=True).collect()
 
     candidates = [name for name, sku in zip(listed, skus) if sku and sku.startswith("K")]
     best = [max(similarity(name, other) for other in candidates) for name in wanted]
@@ -64,6 +65,47 @@ def test_each_code_gets_its_most_similar_name(spark, tmp_path, monkeypatch, thre
         assert row.sku_no == skus[entry]
         assert row.similarity == similarity(wanted[int(row.product_code)], listed[entry])
 
+    estimated = queries.suggest_sku_matches(spark, data_dir, threshold).collect()
+    found = {(int(row.product_code), row.similarity) for row in estimated}
+    assert len(found & set(expected)) >= 0.97 * len(expected)
+    for code, entry, score in ((int(row[1]), row[2] - 1, row[4]) for row in estimated):
+        assert threshold <= score == similarity(wanted[code], listed[entry])
+
+
+def invented_names(count: int, edits: int) -> tuple[list[str], list[str]]:
+    chance = random.Random(count)
+    syllables = [first + second for first in "BDKLMNPRSTVZ" for second in "AEIOU"]
+    names = ["".join(chance.choices(syllables, k=6)) + "TAB" for _ in range(count)]
+    return names, [misspelt(chance, name, edits) for name in names]
+
+
+@pytest.mark.parametrize("count", [400, 6400])
+def test_comparisons_per_product_grow_with_the_cube_root_of_the_list(spark, count):
+    known, wanted = (
+        spark.createDataFrame(list(enumerate(names)), "entry long, text string")
+        for names in invented_names(count, 2)
+    )
+    assert minhash.candidates(wanted, known, 0.5).count() / count < 2 * count ** (1 / 3)
+
+
+def names_of_one_code(spark, names: list[str]):
+    rows = [(row, "0", name) for row, name in enumerate(names)]
+    return spark.createDataFrame(rows, "src_row long, code_key string, name_key string")
+
+
+@pytest.mark.parametrize("count", [200, 1600])
+def test_each_misspelt_store_of_a_hot_code_is_compared_with_few_entries(spark, count):
+    entries, stores = (names_of_one_code(spark, names) for names in invented_names(count, 2))
+    assert store_names.compared_pairs(stores, entries).count() < 1.2 * count
+
+
+def test_unlike_names_of_a_hot_code_are_pruned_and_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(store_names, "ENTRIES_PER_BLOCK", 10)
+    entries, stores = (names_of_one_code(spark, invented_names(size, 0)[0]) for size in (300, 200))
+    pairs = store_names.compared_pairs(stores, entries)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2 and sum(per_task) < 300 * 200
+
 
 def test_each_renamed_store_gets_the_nearest_entry_of_its_code(spark, tmp_path):
     chance = random.Random(13)

@@ -18,8 +18,10 @@ from shelftally.plans import (
     category_template,
     combine,
     dashboard,
+    geography_repair,
     model_folder,
     refresh,
+    workbook_load,
 )
 from shelftally.quality import queries as quality
 from shelftally.reports import chains, dead_stock, executive, geography, movement, pareto
@@ -45,7 +47,8 @@ def _taking(leading: list[str], *modules: ModuleType) -> dict[str, Callable[...,
 # Each takes a session and an input folder.
 QUERIES = _taking(
     ["spark", "data_dir"],
-    *(combine, backlog, build_model, refresh, category_template, model_folder, dashboard),
+    *(workbook_load, combine, backlog, build_model, refresh, geography_repair),
+    *(category_template, model_folder, dashboard),
     *(sources, conform, model, quality, measures, reports),
     *(streaming, estimates, matching, learning),
 )
@@ -54,10 +57,9 @@ QUERIES = _taking(
 REPORTS = _taking(["model", "slicers"], executive, chains, pareto, movement, dead_stock, geography)
 
 STREAMS: dict[str, type[StreamJob]] = {
-    "feed_deliveries": feeds.FeedDeliveries,
-    "store_geography": feeds.StoreGeography,
-    "fact_upsert": lines.FactUpsert,
-    "quarantine_split": lines.QuarantineSplit,
-    "dead_stock": lines.DeadStock,
-    "arrival_counts": lines.ArrivalCounts,
+    job.name: job
+    for job in (
+        *(feeds.FeedDeliveries, feeds.StoreGeography),
+        *(lines.FactUpsert, lines.QuarantineSplit, lines.DeadStock, lines.ArrivalCounts),
+    )
 }

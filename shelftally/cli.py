@@ -15,10 +15,22 @@ from shelftally.catalog import QUERIES, REPORTS, STREAMS
 from shelftally.errors import DataCheckError, RequestError
 from shelftally.measures.catalog import MEASURES
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import rollup
 from shelftally.model.lines import count_lines
 from shelftally.model.selection import Slicers
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.model.stored import open_published
+from shelftally.plans import (
+    backlog,
+    build_model,
+    category_template,
+    combine,
+    dashboard,
+    geography_repair,
+    model_folder,
+    refresh,
+    workbook_load,
+)
 from shelftally.session import build_session
 from shelftally.sources.csv_files import write_csv
 from shelftally.streaming.feeds import FeedJob
@@ -29,10 +41,22 @@ _OPTIONS = {
     "out_dir": ("--output", "folder to write into"),
     "drop_dir": ("--drop", "folder of stock sheets, in place of the input's workbooks table"),
     "report_month": ("--month", "label of the drop's month, if the paths don't name it"),
+    "rules": ("--name-rule", "TEXT CHAIN [MONTH], for files whose name holds TEXT; repeatable"),
+    "replace_months": ("--replace-months", "clear the months and chains that the drop covers"),
     "source": ("--source", "combined table, Parquet or CSV, in place of the input's stock_history"),
     "table_dir": ("--table", "the stored combined table, by default OUTPUT/combined"),
     "template": ("--template", "an earlier template, in place of the input's category_map"),
+    "mapping": ("--mapping", "XLSX or CSV file with the headings Category and Clean_Therapy_Area"),
     "model_dir": ("--model", "folder of the model"),
+    "slicers": ("--slice", "keep only these members of a column; may be repeated"),
+    "selections": ("--selections", 'slicers by name, such as {"east": {"state": ["EAST"]}}'),
+}
+# How the options that are more than one word are parsed.
+_PARSING = {
+    "rules": {"nargs": "+", "action": "append", "metavar": "WORD"},
+    "replace_months": {"action": "store_true"},
+    "slicers": {"nargs": "+", "action": "append", "metavar": ("COLUMN", "MEMBER")},
+    "selections": {"type": json.loads, "metavar": "JSON"},
 }
 
 
@@ -40,7 +64,7 @@ _OPTIONS = {
 class Job:
     """A batch job as a command. ``summary`` reduces its result to what is worth printing."""
 
-    query: str
+    function: Callable[..., DataFrame]
     meaning: str
     required: tuple[str, ...] = ("data_dir", "out_dir")
     optional: tuple[str, ...] = ()
@@ -49,52 +73,74 @@ class Job:
 
 JOBS = {
     "load-workbooks": Job(
-        "workbooks_to_combined",
+        workbook_load.load_drop,
         "Load a drop of stock sheets into the combined table.",
-        optional=("drop_dir", "report_month"),
-        summary=count_lines,
+        optional=("drop_dir", "report_month", "rules", "replace_months"),
     ),
     "combine": Job(
-        "combine_monthly_feeds",
+        combine.combine_monthly_feeds,
         "Conform the latest deliveries and export them as sorted CSV.",
         summary=count_lines,
     ),
     "refresh": Job(
-        "refresh_monthly_drop",
-        "Merge new deliveries into the stored table and rebuild the model.",
+        refresh.refresh_monthly_drop,
+        "Merge new deliveries into the stored table and update the model.",
+        optional=("table_dir",),
+    ),
+    "load-backlog": Job(backlog.load_backlog, "Load pending deliveries, resuming a stopped run."),
+    "fill-places": Job(
+        geography_repair.backfill_store_geography,
+        "Fill the stored table's missing places from the extended store lists.",
         optional=("table_dir",),
+        summary=lambda changes: changes.groupBy("report_month").count(),
     ),
-    "load-backlog": Job("load_backlog", "Load all pending deliveries, resuming a stopped run."),
     "build-model": Job(
-        "build_star_model", "Build, check and publish the star model.", optional=("source",)
+        build_model.build_star_model, "Build, check and publish the model.", optional=("source",)
     ),
     "build-sku-model": Job(
-        "build_sku_model",
+        build_model.build_sku_model,
         "Build, check and publish the model keyed by SKU.",
         optional=("source",),
         summary=count_lines,
     ),
     "category-template": Job(
-        "update_category_template",
+        category_template.update_category_template,
         "Add new categories to the therapy-area template.",
         optional=("source", "template"),
     ),
+    "apply-mapping": Job(
+        category_template.remap_model,
+        "Give the published model the therapy areas of an edited template.",
+        required=("model_dir", "mapping"),
+    ),
     "publish-reports": Job(
-        "publish_report_datasets", "Write every report page's datasets.", optional=("model_dir",)
+        dashboard.publish_report_datasets,
+        "Write every report page's datasets.",
+        optional=("model_dir", "slicers"),
+    ),
+    "publish-packs": Job(
+        dashboard.publish_report_packs,
+        "Write them once per named selection.",
+        optional=("model_dir", "selections"),
     ),
-    "run-all": Job("raw_feeds_to_dashboard", "Conform, model and measure in one go."),
+    "run-all": Job(dashboard.raw_feeds_to_dashboard, "Conform, model and measure in one go."),
     "export-model": Job(
-        "export_model_folder",
+        model_folder.export_model_folder,
         "Write the model as a folder of CSV files.",
         required=("data_dir", "model_dir"),
         optional=("source",),
     ),
     "load-model": Job(
-        "load_model_folder",
+        model_folder.load_model_folder,
         "Check a folder of model CSV files against its source.",
         required=("data_dir", "model_dir"),
         optional=("source",),
     ),
+    "import-model": Job(
+        model_folder.import_model_folder,
+        "Check and publish a folder of model CSV files that another tool wrote.",
+        summary=lambda keys: keys.groupBy("relationship", "status").count(),
+    ),
 }
 
 
@@ -115,11 +161,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
-    function = QUERIES[job.query]
-    arguments = {name: getattr(args, name) for name in (*job.required, *job.optional)}
-    if "strict" in inspect.signature(function).parameters:
+    given = {name: getattr(args, name) for name in (*job.required, *job.optional)}
+    arguments = {name: value for name, value in given.items() if value is not None}
+    if any(len(rule) not in (2, 3) for rule in arguments.get("rules", ())):
+        raise RequestError("--name-rule takes a text, a chain and perhaps a month")
+    if "slicers" in arguments:
+        arguments["slicers"] = _slicers(args)
+    if "strict" in inspect.signature(job.function).parameters:
         arguments["strict"] = True
-    job.summary(function(spark, **arguments)).show(args.rows, truncate=False)
+    job.summary(job.function(spark, **arguments)).show(args.rows, truncate=False)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,7 +186,8 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_measures(spark: SparkSession, args: argparse.Namespace) -> None:
-    answer = evaluate(_model(spark, args), args.measures, args.by, _slicers(args))
+    ask = rollup if args.rollup else evaluate
+    answer = ask(_model(spark, args), args.measures, args.by, _slicers(args))
     groups = [name for name in answer.columns if name not in args.measures]
     _deliver(answer.orderBy(*groups) if groups else answer, args)
 
@@ -163,7 +214,7 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> StarModel:
 
 
 def _slicers(args: argparse.Namespace) -> Slicers:
-    return {column: members for column, *members in args.slice}
+    return {column: members for column, *members in args.slicers or ()}
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -192,8 +243,8 @@ def _print_catalog() -> None:
 
 def _add_option(command, name: str, required: bool = False) -> None:
     flag, meaning = _OPTIONS[name]
-    metavar = flag.removeprefix("--").upper()
-    command.add_argument(flag, dest=name, metavar=metavar, required=required, help=meaning)
+    parsing = _PARSING.get(name, {"metavar": flag.removeprefix("--").upper()})
+    command.add_argument(flag, dest=name, required=required, help=meaning, **parsing)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -208,14 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = on_model.add_mutually_exclusive_group(required=True)
     _add_option(origin, "model_dir")
     _add_option(origin, "data_dir")
-    on_model.add_argument(
-        "--slice",
-        nargs="+",
-        action="append",
-        default=[],
-        metavar=("COLUMN", "MEMBER"),
-        help="keep only these members of a column; may be repeated",
-    )
+    _add_option(on_model, "slicers")
 
     parser = argparse.ArgumentParser(prog="shelftally", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -236,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     measure = add("measure", _run_measures, "Any measures by any columns, under slicers.", on_model)
     measure.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE")
     measure.add_argument("--by", nargs="+", default=[], metavar="COLUMN", help="what to group by")
+    measure.add_argument("--rollup", action="store_true", help="answer at every level of --by")
 
     query = add("query", _run_query, "One query over an input folder.", question)
     query.add_argument("name", choices=QUERIES, metavar="QUERY")

@@ -148,6 +148,10 @@ class StoreDirectory:
             partial(require_unique, self.fallback, ["code_key"], "store_fallback"),
         )
 
+    def prepare(self) -> list[Lookup]:
+        """Compute the lookups ahead of their first use."""
+        return self._lookups
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Set ``pincode``, ``state`` and ``city`` from each row's store code and name."""
         found = attach(with_store_keys(rows), *self._lookups)

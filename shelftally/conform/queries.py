@@ -7,11 +7,11 @@ from shelftally.conform.feeds import Feed
 from shelftally.conform.geography import STORE_KEYS, keyed_store_map
 from shelftally.conform.keywords import geocode_by_keyword
 from shelftally.operators.lookups import first_entries
-from shelftally.operators.ordering import first_rows, number_rows
+from shelftally.operators.ordering import ascending, first_rows, number_runs
 from shelftally.schemas import CANONICAL_ORDER, LINE_COLUMNS
 from shelftally.sources.csv_files import write_csv
 from shelftally.sources.layouts import CHAIN_C, STORE_MAP, UNASSIGNED
-from shelftally.sources.tables import read_table
+from shelftally.sources.tables import read_drop, read_table
 from shelftally.sources.workbooks import list_entries, open_workbooks
 from shelftally.workspace import materialize, new_folder
 
@@ -70,7 +70,7 @@ def read_store_map_workbooks(
     spark: SparkSession, data_dir: str, chain: str = CHAIN_C.kind
 ) -> DataFrame:
     """One chain's store-to-pincode lookup from the store lists of a drop; first entries win."""
-    lists = read_table(spark, data_dir, "workbooks").where(F.col("file_kind") == STORE_MAP.kind)
+    lists = read_drop(spark, data_dir).where(F.col("file_kind") == STORE_MAP.kind)
     entries = keyed_store_map(list_entries(open_workbooks(lists, [STORE_MAP]), STORE_MAP), chain)
     first = first_entries(entries, STORE_KEYS, F.struct("workbook_id", "sheet_row"))
     return first.select(*STORE_KEYS, "pincode", "workbook_id", "sheet_row")
@@ -81,9 +81,10 @@ def sorted_combined_export(
 ) -> DataFrame:
     """Export all stock lines as CSV in canonical order, and return each line's position in it."""
     lines = read_table(spark, data_dir, "stock_history")
-    numbered = number_rows(lines, CANONICAL_ORDER, "sort_position")
-    path = f"{out_dir or new_folder(spark, 'export')}/stock_history.csv"
-    write_csv(numbered.drop("sort_position"), path)
+    in_order = materialize(lines.orderBy(*ascending(CANONICAL_ORDER)))
+    write_csv(in_order, f"{out_dir or new_folder(spark, 'export')}/stock_history.csv")
+    keys = in_order.select(*CANONICAL_ORDER)
+    numbered = number_runs(keys, F.spark_partition_id(), "sort_position")
     return numbered.select("src_row", "sort_position", "report_month", "account_name", "store_name")
 
 

@@ -40,12 +40,19 @@ DATE_ATTRIBUTES: dict[str, Callable[[Column | str], Column]] = {
 def parse_report_month(label: Column | str) -> Column:
     """The month that a label such as ``June 2026`` or ``jun 2026`` names; null for other text.
 
-    This is costly per row. On a large table, apply it to the distinct labels.
+    A full name as usually spelt takes a short cut, past the trimming and the pattern.
     """
+    name = F.substring_index(label, " ", 1)
+    plain_number = F.find_in_set(name, F.lit(",".join(MONTH_NAMES)))
+    plain_year = F.substring(label, -4, 4).try_cast("int")
+    is_plain = (plain_number > 0) & (plain_year >= 1000)
+    is_plain &= F.octet_length(label) == F.octet_length(name) + 5
+    short_cut = F.when(is_plain, F.make_date(plain_year, plain_number, F.lit(1)))
+
     text = trim(label)
     number = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(_ABBREVIATIONS))
     year = F.substring(text, -4, 4).try_cast("int")
-    return F.when(text.rlike(_LABEL), F.make_date(year, number, F.lit(1)))
+    return short_cut.when(text.rlike(_LABEL), F.make_date(year, number, F.lit(1)))
 
 
 def month_index(month: Column | str) -> Column:

@@ -23,3 +23,6 @@ BROADCAST_BYTES = Limit("spark.shelftally.broadcastBytes", 128 * 1024 * 1024)
 ROWS_PER_TASK = Limit("spark.shelftally.rowsPerTask", 1_000_000)
 # A group with at most this many rows is ranked by one task; a larger one is split by value.
 ROWS_PER_WINDOW = Limit("spark.shelftally.rowsPerWindow", 100_000)
+# A stream keeps each month's totals in this many buckets of stores, and rewrites those it touches.
+# A table keeps the number that it was begun with.
+STREAM_BUCKETS = Limit("spark.shelftally.streamBuckets", 8)

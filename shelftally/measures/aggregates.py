@@ -28,7 +28,7 @@ MEMBER_COUNTS = (*STORE_COUNTS, "distinct_skus")
 COUNTS = ("fact_rows", *GAP_COUNTS, *MEMBER_COUNTS)
 AGGREGATES = (*SUMS, *COUNTS)
 # The measures that have subtotals: the aggregates, and the formulas of nothing else.
-_WITH_SUBTOTALS = [
+WITH_SUBTOTALS = [
     name
     for name in MEASURES
     if all(need in AGGREGATES or MEASURES[need].formula for need in with_needs([name]))
@@ -80,37 +80,20 @@ def subtotals(
     That tells a subtotal from a null member. ``keep_empty_total`` gives the grand total a row even
     if nothing is selected.
     """
-    check_request(model, measures, by, slicers, _WITH_SUBTOTALS)
+    check_request(model, measures, by, slicers, WITH_SUBTOTALS)
     needed = with_needs(measures)
     base = [name for name in needed if name in AGGREGATES]
     model.prepare([*by, *slicers, *columns_behind(base)])
 
-    masks = [_mask(by, level) for level in levels]
+    masks = [level_mask(by, level) for level in levels]
     passes = _passes(model, base, by, slicers, selected_months(model, slicers))
     parts = [_at_levels(model, one_pass, by, masks) for one_pass in passes]
     if keep_empty_total:
-        parts.append(one_row(model.spark, rolled_up=_mask(by, ())))
+        parts.append(one_row(model.spark, rolled_up=level_mask(by, ())))
     cells = _add_up(stack(parts), ["rolled_up", *by], base)
     return with_formulas(cells, needed).select("rolled_up", *by, *measures)
 
 
-def rollup(
-    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
-) -> DataFrame:
-    """Measures at every level of the hierarchy ``by``. ``level_no`` 0 is the grand total."""
-    levels = [by[:depth] for depth in range(len(by) + 1)]
-    cells = subtotals(model, measures, by, levels, slicers, keep_empty_total=True)
-    return cells.select((len(by) - F.bit_count("rolled_up")).alias("level_no"), *by, *measures)
-
-
-def cube(
-    model: StarModel, measures: Sequence[str], by: Sequence[str], slicers: Slicers = NO_SLICERS
-) -> DataFrame:
-    """Measures for every subset of ``by``."""
-    levels = [level for size in range(len(by) + 1) for level in combinations(by, size)]
-    return subtotals(model, measures, by, levels, slicers)
-
-
 def _additive(measures: Collection[str]) -> list[str]:
     """The summed columns behind ``measures``."""
     wanted = {*measures, "total_qty"} if "stores_with_inventory" in measures else measures
@@ -192,23 +175,23 @@ def _at_levels(model: StarModel, one_pass: _Pass, by: Sequence[str], masks: list
     therefore counted afresh only along the columns of the other dimensions.
     """
     measures, key, rows = one_pass
-    foreign = _mask(by, (key, *model.attributes[key])) if key else 0
+    foreign = level_mask(by, (key, *model.attributes[key])) if key else 0
     recounted = sorted({mask & foreign for mask in masks})
     groups = ["rolled_up", *by]
-    members = _roll_up(rows, by, recounted)
+    members = roll_up(rows, by, recounted)
     if any(recounted):
         members = _add_up(members, [*groups, "_member"], _additive(measures))
     counted = _tally(members, groups, measures).withColumnRenamed("rolled_up", "_counted_as")
     adds_up = F.col("rolled_up").bitwiseAND(foreign) == F.col("_counted_as")
-    return _roll_up(counted, by, masks).where(adds_up)
+    return roll_up(counted, by, masks).where(adds_up)
 
 
-def _mask(by: Sequence[str], level: Collection[str]) -> int:
+def level_mask(by: Sequence[str], level: Collection[str]) -> int:
     """A bit for each column of ``by`` that is outside ``level``."""
     return sum(2**place for place, name in enumerate(reversed(by)) if name not in level)
 
 
-def _roll_up(rows: DataFrame, by: Sequence[str], masks: list[int]) -> DataFrame:
+def roll_up(rows: DataFrame, by: Sequence[str], masks: list[int]) -> DataFrame:
     """Repeat each row once per mask, as ``rolled_up``, with the mask's columns set to null."""
     kept = {
         name: F.when(F.col("rolled_up").bitwiseAND(2**place) == 0, F.col(name))

@@ -118,6 +118,7 @@ MEASURES = {
 SIZE = ("total_cost", "total_qty", "distinct_skus", "distinct_stores")
 MOVEMENT = ("total_cost", "prior_month_value", "mom_delta_value", "mom_delta_pct")
 TRAILING = ("total_cost", "l3m_avg_value", "months_averaged", "current_vs_l3m_pct")
+COVERAGE = ("store_universe", "stores_with_inventory", "store_coverage_pct")
 PARETO = ("total_cost", "rank_by_value", "cumulative_value_pct", "abc_class")
 
 

@@ -53,7 +53,7 @@ def evaluate(
     """
     check_request(model, measures, by, slicers)
     needed = with_needs(measures)
-    depth = TRAILING_MONTHS if _TRAILING & {*needed} else 1 if _PRIOR.keys() & needed else 0
+    depth = months_looked_back(needed)
     if depth and "month_date" not in by:
         by = ["month_date", *by]
     axes = [name for name in by if name not in DATE_COLUMNS]
@@ -75,7 +75,7 @@ def evaluate(
     if "selection_value" in needed:
         cells = _with_selection_value(model, cells, periods, slicers, months)
     if depth:
-        cells = _with_earlier_values(cells, axes, depth, needed).where(in_months(shown))
+        cells = with_earlier_values(cells, axes, depth, needed).where(in_months(shown))
     if "store_universe" in needed:
         cells = _with_store_universe(model, cells, axes, periods, slicers, shown)
     if _QUARANTINE & {*needed}:
@@ -88,6 +88,11 @@ def evaluate(
     return with_formulas(cells, needed).select(*by, *measures)
 
 
+def months_looked_back(needed: Collection[str]) -> int:
+    """How many months before a cell's own these measures see."""
+    return TRAILING_MONTHS if _TRAILING & {*needed} else 1 if _PRIOR.keys() & needed else 0
+
+
 def quarantine_cards(
     model: StarModel, slicers: Slicers = NO_SLICERS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -123,7 +128,7 @@ def _with_selection_value(
     return cells.join(per_period, list(periods))
 
 
-def _with_earlier_values(
+def with_earlier_values(
     cells: DataFrame, axes: Sequence[str], depth: int, needed: Collection[str]
 ) -> DataFrame:
     """Add the values of earlier months, and rows for the stock that has vanished since."""

@@ -4,8 +4,8 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.measures.aggregates import cube
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import cube
 from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import DerivedModel
 

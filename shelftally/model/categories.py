@@ -21,9 +21,10 @@ def with_therapy_area(rows: DataFrame, category_map: DataFrame | None) -> DataFr
 
 
 def profile_categories(clean: DataFrame) -> DataFrame:
-    """Lines, product codes and cost per raw category, before repeated lines are merged."""
+    """Lines, product codes and cost per raw category, from unmerged lines or their summary."""
+    lines = F.sum("_lines") if "_lines" in clean.columns else F.count("*")
     products = clean.groupBy("category", "product_code").agg(
-        F.count("*").alias("row_count"), total("stock_cost_value").alias("cost")
+        lines.alias("row_count"), total("stock_cost_value").alias("cost")
     )
     return products.groupBy("category").agg(
         F.sum("row_count").alias("row_count"),

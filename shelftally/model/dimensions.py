@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from shelftally.functions.amounts import total
 from shelftally.model.categories import with_therapy_area
 from shelftally.operators.lookups import first_row_per_key
-from shelftally.operators.ordering import drop_outranked, sort_key
+from shelftally.operators.ordering import sort_key
 from shelftally.operators.periods import timeline
 from shelftally.schemas import CANONICAL_ORDER
 
 STORE_ATTRIBUTES = ("store_name", "account_name", "state", "city", "pincode")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "manufacturer_name", "clean_therapy_area")
+_PRODUCT_NAMES = ("product_name", "manufacturer_name")
 
 
 def _most_common(value: Column) -> Column:
@@ -63,6 +64,26 @@ def store_dimension(
     return stores.select(*keys, "_first.*").drop("_order")
 
 
+def summarise_products(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each product's first line per category and ``by``, with the number and cost of all of them.
+
+    It can stand in for the lines in :func:`product_dimension` and in the profile of categories.
+    """
+    grain = ["product_code", "category", *by]
+    others = [name for name in (*CANONICAL_ORDER, *_PRODUCT_NAMES) if name not in grain]
+    summary = clean.groupBy(_sorting_hash(grain), *grain).agg(
+        F.min_by(F.struct(*others), sort_key(CANONICAL_ORDER)).alias("_first"),
+        F.count("*").alias("_lines"),
+        total("stock_cost_value").alias("stock_cost_value"),
+    )
+    return summary.select(*grain, "_first.*", "_lines", "stock_cost_value")
+
+
+def _sorting_hash(keys: Sequence[str]) -> Column:
+    """Spark sorts by the keys to find first rows, and compares a number far faster than codes."""
+    return F.xxhash64(*keys).alias("_hash")
+
+
 def product_dimension(
     clean: DataFrame,
     category_map: DataFrame | None = None,
@@ -75,8 +96,8 @@ def product_dimension(
     on_lines = dict.fromkeys(
         "category" if name == "clean_therapy_area" else name for name in attributes
     )
-    candidates = drop_outranked(clean, keys, CANONICAL_ORDER[0])
-    products = first_row_per_key(candidates, keys, sort_key(CANONICAL_ORDER), list(on_lines))
+    hashed = clean.select("*", _sorting_hash(keys))
+    products = first_row_per_key(hashed, ["_hash", *keys], sort_key(CANONICAL_ORDER), [*on_lines])
     if "clean_therapy_area" in attributes:
         products = with_therapy_area(products, category_map)
     return products.select(*keys, *attributes)

@@ -15,10 +15,10 @@ MAX_LISTED_LABELS = 256
 
 
 class MonthLabels:
-    """Parses each distinct ``report_month`` of a table once instead of once per row.
+    """The distinct ``report_month`` labels of a table, which is read only once they are needed.
 
-    Knowing the labels also turns a choice of months into a filter on the label itself, with which
-    Parquet skips row groups. A table with too many labels to list is parsed row by row instead.
+    Knowing them turns a choice of months into a filter on the label itself, with which Parquet
+    skips row groups. A table with too many labels to list is parsed row by row instead.
     """
 
     def __init__(self, lines: DataFrame):
@@ -32,15 +32,12 @@ class MonthLabels:
             return sorted(set(self._month_of.values()))
         return distinct_months(self._parsed)
 
-    def dated(self, rows: DataFrame, months: Collection[date] | None = None) -> DataFrame:
-        """Add ``month_date``, null for an unreadable label. Keep only ``months``, if given."""
+    def dated(self, rows: DataFrame, months: Collection[date]) -> DataFrame:
+        """The rows of these ``months``, with their ``month_date``."""
         if self._month_of is None:
-            rows = rows.withColumn("month_date", parse_report_month("report_month"))
-            return rows if months is None else rows.where(in_months(months))
-        month_of = self._month_of
-        if months is not None:
-            month_of = {label: month for label, month in month_of.items() if month in months}
-            rows = rows.where(F.col("report_month").isin(list(month_of)))
+            return with_month(rows).where(in_months(months))
+        month_of = {label: month for label, month in self._month_of.items() if month in months}
+        rows = rows.where(F.col("report_month").isin(list(month_of)))
         lookup = F.from_json(F.lit(json.dumps(month_of, default=str)), "map<string, date>")
         return rows.withColumn("month_date", F.try_element_at(lookup, F.col("report_month")))
 
@@ -61,6 +58,11 @@ class MonthLabels:
         return {label: month for label, month in listed if month is not None}
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add ``month_date``, which is null for an unreadable label."""
+    return rows.withColumn("month_date", parse_report_month("report_month"))
+
+
 def distinct_months(rows: DataFrame) -> list[date]:
     """The non-null values of ``month_date``, in order."""
     return sorted(month for (month,) in rows.select("month_date").distinct().collect() if month)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,18 @@ from shelftally.model.dimensions import (
     summarise_stores,
 )
 from shelftally.model.lines import FACT_GRAIN, clean_rows, merge_lines, quarantine_rows
-from shelftally.model.month_labels import MonthLabels
+from shelftally.model.month_labels import MonthLabels, with_month
 from shelftally.model.skus import (
     CHAIN_CODE,
     SKU_ATTRIBUTES,
+    UNKNOWN_SKU,
     assign_sku,
     sku_dimension,
     skus_by_code,
 )
+from shelftally.model.summaries import Summaries
 from shelftally.operators.lookups import Lookup
+from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, MODEL_SCHEMAS
 from shelftally.sources.tables import read_category_map, read_lines, read_table
 from shelftally.workspace import materialize, run_together
@@ -69,6 +72,9 @@ class StarModel(ABC):
     def prepare(self, columns: Collection[str]) -> None:
         """Announce the dimension columns and amounts of a request. This affects only its speed."""
 
+    def prepare_tables(self) -> None:
+        """Announce that all dimensions will be wanted whole. This too affects only speed."""
+
     @abstractmethod
     def table(self, name: str) -> DataFrame:
         """One of the model's finished tables."""
@@ -88,12 +94,21 @@ def table_names(product_key: str) -> tuple[str, ...]:
 
 
 class DerivedModel(StarModel):
-    """The model of a table of stock lines. A query derives only the parts and columns it uses."""
+    """The model of a table of stock lines. A query derives only the parts and columns it uses.
+
+    Given the lines' ``summaries``, only the fact and the quarantine read the lines themselves.
+    """
 
-    def __init__(self, lines: DataFrame, category_map: DataFrame | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        category_map: DataFrame | None = None,
+        summaries: Summaries | None = None,
+    ):
         self.spark = lines.sparkSession
         self.lines = lines
         self.clean = clean_rows(lines)
+        self.summaries = summaries
         self._category_map = category_map
         self._prepared: dict[str, DataFrame] = {}
 
@@ -112,7 +127,7 @@ class DerivedModel(StarModel):
         return self.labels.months
 
     def fact(self, months: Months = None) -> DataFrame:
-        return self.labels.dated(merge_lines(self.clean), months)
+        return self._dated(merge_lines(self.clean), months)
 
     def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
         """Also offers the lines' own descriptions, such as the ``account_name`` that sent them.
@@ -121,7 +136,7 @@ class DerivedModel(StarModel):
         """
         rows = self._smallest_source({*columns} - {"month_date"})
         if months is not None or "month_date" in columns:
-            rows = self.labels.dated(rows, months)
+            rows = self._dated(rows, months)
         return rows.select(*columns)
 
     def dimension(self, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -151,16 +166,22 @@ class DerivedModel(StarModel):
             steps[self.product_key] = lambda: materialize(self._products(of_product))
         self._prepared |= zip(steps, run_together(self.spark, *steps.values()))
 
+    def prepare_tables(self) -> None:
+        """Compute the summaries, with one scan each."""
+        if self.summaries is None:
+            steps = [partial(materialize, summary) for summary in Summaries.of(self.lines)]
+            self.summaries = Summaries(*run_together(self.spark, *steps))
+
     def table(self, name: str) -> DataFrame:
         builders = {
             self.table_names[0]: self.fact,
             "quarantine_negative_stock": lambda: quarantine_rows(self.lines),
-            "dim_date": self.labels.dimension,
+            "dim_date": lambda: self.labels.dimension(),
             "category_counts": lambda: with_therapy_area(
-                profile_categories(self.clean), self._category_map
+                profile_categories(self._product_source), self._category_map
             ),
             "category_template": lambda: merge_template(
-                profile_categories(self.clean), self._category_map
+                profile_categories(self._product_source), self._category_map
             ),
         }
         columns = MODEL_SCHEMAS[name].names
@@ -171,16 +192,28 @@ class DerivedModel(StarModel):
     def _is_prepared(self, key: str, columns: Collection[str]) -> bool:
         return key in self._prepared and {*columns} <= {*self._prepared[key].columns}
 
+    def _dated(self, rows: DataFrame, months: Months) -> DataFrame:
+        return with_month(rows) if months is None else self.labels.dated(rows, months)
+
     def _smallest_source(self, columns: Collection[str]) -> DataFrame:
+        if self.summaries and {*columns} <= {*self.summaries.stores.columns}:
+            return clean_rows(self.summaries.stores)
         has_summary = self._is_prepared("store_code", columns)
         return self._prepared["store_code"] if has_summary else self.clean
 
+    @property
+    def _product_source(self) -> DataFrame:
+        return self.summaries.products if self.summaries else self.clean
+
     def _products(self, attributes: Sequence[str]) -> DataFrame:
-        return product_dimension(self.clean, self._category_map, attributes)
+        return product_dimension(self._product_source, self._category_map, attributes)
 
 
 class DerivedSkuModel(DerivedModel):
-    """The same stock keyed by SKU, so that one product is one member across all chains."""
+    """The same stock keyed by SKU, so that one product is one member across all chains.
+
+    Lines that have a column ``sku_no`` keep it, and a SKU that the list lacks is a nameless member.
+    """
 
     product_key = "sku_no"
 
@@ -201,12 +234,28 @@ class DerivedSkuModel(DerivedModel):
     def stock(self, columns: Sequence[str], months: Months = None) -> DataFrame:
         if "sku_no" not in columns:
             return super().stock(columns, months)
+        if self._carries_skus:
+            return super().stock(columns, months).fillna({"sku_no": UNKNOWN_SKU})
         on_lines = [name for name in dict.fromkeys([*columns, *CHAIN_CODE]) if name != "sku_no"]
-        return assign_sku(super().stock(on_lines, months), self._skus).select(*columns)
+        return assign_sku(super().stock(on_lines, months), self.listed_skus).select(*columns)
 
-    def _products(self, attributes: Sequence[str]) -> DataFrame:
-        return sku_dimension(self._sku_reference).select("sku_no", *attributes)
+    def prepare_tables(self) -> None:
+        """Compute the summary by store. Products are described by the list, not by the lines."""
+        summaries = Summaries.of(self.lines)
+        self.summaries = summaries._replace(stores=materialize(summaries.stores))
 
     @cached_property
-    def _skus(self) -> Lookup:
+    def listed_skus(self) -> Lookup:
+        """The SKU that the product list gives each chain code."""
         return Lookup.measure(skus_by_code(self._sku_reference), CHAIN_CODE)
+
+    @property
+    def _carries_skus(self) -> bool:
+        return "sku_no" in self.lines.columns
+
+    def _products(self, attributes: Sequence[str]) -> DataFrame:
+        members = sku_dimension(self._sku_reference)
+        if self._carries_skus:
+            unlisted = self.stock(["sku_no"]).distinct().join(members, "sku_no", "left_anti")
+            members = stack([members, unlisted])
+        return members.select("sku_no", *attributes)

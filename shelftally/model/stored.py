@@ -1,21 +1,32 @@
-"""Models on disk. Each build is a version folder, which readers see once it is marked published."""
+"""Models on disk. Each build is a version folder, which readers see once it is marked published.
 
+A version need not copy what has not changed. Its ``_contents.json`` then names the earlier versions
+that hold those rows.
+"""
+
+import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftally.functions.months import in_months
 from shelftally.model.month_labels import distinct_months
 from shelftally.model.star import Months, StarModel, table_names
-from shelftally.schemas import MODEL_SCHEMAS
+from shelftally.operators.stacking import no_rows, stack
+from shelftally.schemas import MODEL_SCHEMAS, schema_of
 from shelftally.sources import files
 from shelftally.workspace import run_together
 
 _PUBLISHED = "_PUBLISHED"
+_CONTENTS = "_contents.json"
 _DIMENSIONS = {
     "store_code": "dim_store",
     "product_code": "dim_product",
@@ -23,6 +34,80 @@ _DIMENSIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Contents:
+    """Which versions hold the rows that are not in a version's own tables.
+
+    ``kept`` does so for whole tables. If there are ``parts``, the fact and the quarantine are
+    stored per month and chain, and ``stamps`` tell which source files each part was made from.
+    """
+
+    kept: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, str] | None = None
+    stamps: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One folder of ``model_dir``. By default it is a new one, whose name sorts last."""
+
+    spark: SparkSession
+    model_dir: str
+    name: str = field(
+        default_factory=lambda: f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    )
+
+    @property
+    def folder(self) -> str:
+        """Its path."""
+        return f"{self.model_dir}/{self.name}"
+
+    @property
+    def contents(self) -> Contents:
+        """What it takes from other versions."""
+        note = files.read_note(self.spark, f"{self.folder}/{_CONTENTS}")
+        return Contents(**json.loads(note or "{}"))
+
+    def refer_to(self, contents: Contents) -> None:
+        """Record what it takes from other versions."""
+        files.write_note(self.spark, f"{self.folder}/{_CONTENTS}", json.dumps(asdict(contents)))
+
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables side by side: as parts if they have a column ``part``, a fact by month."""
+
+        def write_one(name: str, rows: DataFrame) -> None:
+            by_month = ["month_date"] if name.startswith("fact_") else []
+            folders = [*by_month, "part"] if "part" in rows.columns else by_month
+            path = f"{self.folder}/parts/{name}" if "part" in folders else f"{self.folder}/{name}"
+            # Rebalancing gives each folder a few full-sized files instead of one sliver per task.
+            balanced = rows.hint("rebalance", *folders) if folders else rows
+            balanced.write.parquet(path, partitionBy=folders)
+
+        run_together(self.spark, *(partial(write_one, *named) for named in tables.items()))
+
+    def read_parts(self, name: str, schema: StructType) -> DataFrame:
+        """The current parts of a table, from whichever versions hold them."""
+        held = defaultdict(list)
+        for part, version in self.contents.parts.items():
+            held[f"{self.model_dir}/{version}/parts/{name}"].append(part)
+        reader = self.spark.read.schema(StructType([*schema, *schema_of("part")]))
+        pieces = [reader.parquet(path).where(F.col("part").isin(held[path])) for path in held]
+        return stack(pieces or [no_rows(self.spark, schema)]).select(*schema.names)
+
+    def open(self) -> "StoredModel":
+        """The model that it holds, published or not."""
+        by_sku = files.exists(self.spark, f"{self.folder}/dim_product_sku")
+        names, contents = table_names("sku_no" if by_sku else "product_code"), self.contents
+
+        def read(name: str) -> DataFrame:
+            if contents.parts is not None and name in names[:2]:
+                return self.read_parts(name, MODEL_SCHEMAS[name])
+            path = f"{self.model_dir}/{contents.kept.get(name, self.name)}/{name}"
+            return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(path)
+
+        return StoredModel({name: read(name) for name in names}, self.folder)
+
+
 class StoredModel(StarModel):
     """A model whose tables are ready-made. Choosing months prunes the fact's partitions."""
 
@@ -32,15 +117,10 @@ class StoredModel(StarModel):
         self.folder = folder
         self._tables = tables
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Self:
-        """The model in one version folder, published or not."""
-        key = "sku_no" if files.exists(spark, f"{folder}/dim_product_sku") else "product_code"
-        tables = {
-            name: spark.read.schema(MODEL_SCHEMAS[name]).parquet(f"{folder}/{name}")
-            for name in table_names(key)
-        }
-        return cls(tables, folder)
+    @property
+    def version(self) -> Version:
+        """The version that it was opened from."""
+        return Version(self.spark, *self.folder.rsplit("/", 1))
 
     @cached_property
     def months(self) -> list[date]:
@@ -62,6 +142,15 @@ class StoredModel(StarModel):
     def table(self, name: str) -> DataFrame:
         return self._tables[name].select(*MODEL_SCHEMAS[name].names)
 
+    def revised(self, tables: Mapping[str, DataFrame]) -> Self:
+        """A new, unpublished version with these tables replaced. The others are not copied."""
+        earlier, version = self.version.contents, Version(self.spark, self.version.model_dir)
+        version.write(tables)
+        unchanged = [name for name in self.table_names if name not in tables]
+        kept = {name: earlier.kept.get(name, self.version.name) for name in unchanged}
+        version.refer_to(replace(earlier, kept=kept))
+        return version.open()
+
     def publish(self) -> None:
         """Make this version the one that :func:`open_published` returns, all tables at once."""
         files.create_marker(self.spark, f"{self.folder}/{_PUBLISHED}")
@@ -69,22 +158,30 @@ class StoredModel(StarModel):
 
 def stage_model(model: StarModel, model_dir: str) -> StoredModel:
     """Write the model's tables as a new, unpublished version. Earlier versions aren't touched."""
-    folder = f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    model.prepare([name for attributes in model.attributes.values() for name in attributes])
-    fact_name, *other_names = model.table_names
-    # Rebalancing gives each month a few full-sized files instead of one sliver per task.
-    fact = model.table(fact_name).hint("rebalance", "month_date")
-    run_together(
-        model.spark,
-        partial(fact.write.parquet, f"{folder}/{fact_name}", partitionBy="month_date"),
-        *(partial(model.table(name).write.parquet, f"{folder}/{name}") for name in other_names),
-    )
-    return StoredModel.open(model.spark, folder)
+    version = Version(model.spark, model_dir)
+
+    def write(names: Sequence[str]) -> None:
+        version.write({name: model.table(name) for name in names})
+
+    def write_dimensions() -> None:
+        model.prepare_tables()
+        write(model.table_names[2:])
+
+    run_together(model.spark, write_dimensions, partial(write, model.table_names[:2]))
+    return version.open()
+
+
+def published_version(spark: SparkSession, model_dir: str) -> Version | None:
+    """The newest version that passed its checks, if any did."""
+    for name in reversed(files.list_names(spark, model_dir)):
+        if files.exists(spark, f"{model_dir}/{name}/{_PUBLISHED}"):
+            return Version(spark, model_dir, name)
+    return None
 
 
 def open_published(spark: SparkSession, model_dir: str) -> StoredModel:
-    """The newest version that passed its checks."""
-    for version in reversed(files.list_names(spark, model_dir)):
-        if files.exists(spark, f"{model_dir}/{version}/{_PUBLISHED}"):
-            return StoredModel.open(spark, f"{model_dir}/{version}")
-    raise FileNotFoundError(f"No published model in {model_dir}")
+    """The model in that version."""
+    version = published_version(spark, model_dir)
+    if version is None:
+        raise FileNotFoundError(f"No published model in {model_dir}")
+    return version.open()

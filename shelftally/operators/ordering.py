@@ -59,24 +59,6 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return rows.where(sort_key(order) <= last_key).orderBy(*ascending(order)).limit(count)
 
 
-def drop_outranked(rows: DataFrame, keys: Sequence[str], leading: str) -> DataFrame:
-    """Drop most rows that cannot be their key's first in an order that begins with ``leading``.
-
-    Finding first rows by a text order makes Spark sort its input. But a key that occurs under the
-    lowest value of ``leading`` needs none of its other rows, and a hash probe can drop those. If
-    there are too many such keys to broadcast, all rows stay.
-    """
-    lowest = rows.select(leading).distinct().dropna().orderBy(leading).first()
-    if lowest is None:
-        return rows
-    is_lowest = F.col(leading) == lowest[leading]
-    settled_keys = rows.where(is_lowest).select(*keys).distinct()
-    settled = Lookup.measure(settled_keys.withColumn("_settled", F.lit(True)), keys)
-    if not settled.is_small:
-        return rows
-    return attach(rows, settled).where(is_lowest | F.col("_settled").isNull()).drop("_settled")
-
-
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int, name: str
 ) -> DataFrame:

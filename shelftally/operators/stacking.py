@@ -23,3 +23,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from any join or union."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*columns).limit(0)
+
+
+def in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns, with null in those that the rows lack."""
+    cells = [F.col(name) if name in rows.columns else F.lit(None) for name in schema.names]
+    return rows.select(*(cell.cast(f.dataType).alias(f.name) for cell, f in zip(cells, schema)))

@@ -10,7 +10,7 @@ from shelftally.functions.amounts import or_zero, total
 from shelftally.operators.lookups import join_on
 from shelftally.operators.stacking import stack
 from shelftally.schemas import DELIVERY_KEY
-from shelftally.sources.deliveries import DeliveryTable
+from shelftally.sources.deliveries import DeliveryTable, new_load_id
 from shelftally.workspace import materialize, new_folder
 
 # Deliveries are committed in groups: larger ones run fewer jobs, smaller ones redo less.
@@ -36,12 +36,12 @@ class Backlog:
 
     def pending(self) -> DataFrame:
         """The deliveries that no run has committed."""
-        return join_on(self._deliveries, self.table.ledger(), DELIVERY_KEY, "left_anti")
+        return join_on(self._deliveries, self.table.own_loads(), DELIVERY_KEY, "left_anti")
 
     def begin(self, count: int = DELIVERIES_PER_LOAD) -> Load:
         """Conform and write the oldest ``count`` pending deliveries, invisibly to readers."""
         oldest = self.pending().orderBy("received_at", "account_name", "report_month").limit(count)
-        load = Load(self.table.last_load_id() + 1, materialize(oldest))
+        load = Load(new_load_id(), materialize(oldest))
         # As constants the times of receipt reach the scans, which then skip all other deliveries.
         receipts = load.deliveries.select(F.col("received_at").cast("string")).collect()
         times = [F.lit(text).cast("timestamp_ntz") for (text,) in receipts]
@@ -65,12 +65,12 @@ class Backlog:
             .groupBy(*DELIVERY_KEY)
             .agg(F.count("*").alias("stored_rows"), total("stock_cost_value").alias("stored_cost"))
         )
-        current = self.table.current_loads().select(*DELIVERY_KEY, "load_id")
+        current = self.table.current_loads().groupBy(*DELIVERY_KEY).count()
         listed = join_on(self._deliveries, current, DELIVERY_KEY)
         return join_on(listed, stored, DELIVERY_KEY).select(
             *DELIVERY_KEY,
             F.col("row_count").alias("delivered_rows"),
-            F.col("load_id").isNotNull().alias("is_current"),
+            F.col("count").isNotNull().alias("is_current"),
             or_zero("stored_rows").alias("stored_rows"),
             or_zero("stored_cost").alias("stored_cost"),
         )

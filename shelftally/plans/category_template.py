@@ -1,17 +1,23 @@
-"""Keeping the therapy-area template complete as new raw categories appear."""
+"""Keeping the therapy-area template complete, and applying it once it has been edited."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.model.categories import merge_template, profile_categories
+from shelftally.functions.amounts import total
+from shelftally.measures.aggregates import aggregate
+from shelftally.model.categories import merge_template, profile_categories, with_therapy_area
 from shelftally.model.lines import clean_rows
+from shelftally.model.stored import StoredModel, open_published
+from shelftally.operators.lookups import join_on, require_unique
 from shelftally.quality.keys import key_violations
 from shelftally.sources.csv_files import write_csv
-from shelftally.sources.tables import read_category_map, read_lines, read_list_csv
+from shelftally.sources.tables import read_category_file, read_category_map, read_lines
 from shelftally.workspace import materialize, new_folder, run_together
 
+_AREA = "clean_therapy_area"
+
 
 def update_category_template(
     spark: SparkSession,
@@ -28,7 +34,7 @@ def update_category_template(
     """
     out_dir = out_dir or new_folder(spark, "template")
     if template:
-        category_map = read_list_csv(spark, template, "category_map")
+        category_map = read_category_file(spark, template)
     else:
         category_map = read_category_map(spark, data_dir)
     profile = profile_categories(clean_rows(read_lines(spark, data_dir, source)))
@@ -43,3 +49,32 @@ def update_category_template(
     to_do_first = [F.isnotnull("clean_therapy_area"), F.desc("total_stock_cost_value"), "category"]
     write_csv(merged.orderBy(*to_do_first), f"{out_dir}/category_template.csv")
     return merged
+
+
+def remap_model(spark: SparkSession, model_dir: str, mapping: str) -> DataFrame:
+    """Give the published model the therapy areas of a ``mapping`` file; return the stock moved.
+
+    The new version shares the fact of the old one. A category that the file lacks has no area, and
+    one to which it gives two is an error. The result is per month, old area and new area.
+    """
+    model, entries = open_published(spark, model_dir), read_category_file(spark, mapping).dropna()
+    require_unique(entries.select("category", _AREA).distinct(), ["category"], mapping)
+    revised = model.revised(
+        {
+            name: with_therapy_area(model.table(name).drop(_AREA), entries)
+            for name in ("dim_product", "category_counts")
+        }
+    )
+    revised.publish()
+
+    def with_area(rows: DataFrame, version: StoredModel, name: str) -> DataFrame:
+        areas = version.dimension("product_code", [_AREA]).withColumnRenamed(_AREA, name)
+        return join_on(rows, areas, ["product_code"])
+
+    stock = aggregate(model, ["fact_rows", "total_cost"], ["month_date", "product_code"])
+    moved = with_area(with_area(stock, model, "old_area"), revised, "new_area")
+    return moved.groupBy("month_date", "old_area", "new_area").agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count("*").alias("distinct_skus"),
+        total("total_cost").alias("total_cost"),
+    )

@@ -1,23 +1,16 @@
-"""From the chains' raw rows or workbooks to the combined table."""
+"""From the chains' raw rows to the combined table as a sorted export."""
 
 import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelftally.conform.feeds import Feed, combine_latest, directory_for, read_feeds
+from shelftally.conform.feeds import combine_latest, read_feeds
 from shelftally.model.lines import count_lines
 from shelftally.operators.ordering import ascending
-from shelftally.operators.stacking import stack
-from shelftally.schemas import CANONICAL_ORDER, COMBINED_COLUMNS, schema_of
-from shelftally.sources import workbooks
+from shelftally.schemas import CANONICAL_ORDER
 from shelftally.sources.csv_files import write_csv
-from shelftally.sources.layouts import FEED_LAYOUTS, STORE_MAP
-from shelftally.sources.partitioned import PartitionedTable
-from shelftally.sources.tables import read_drop
-from shelftally.sources.xlsx import MAX_SHEET_ROWS
-from shelftally.workspace import materialize, new_folder, run_together
+from shelftally.workspace import new_folder, run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +27,7 @@ def combine_monthly_feeds(
     feeds = read_feeds(spark, data_dir)
     lines, *_ = run_together(
         spark,
-        lambda: materialize(combine_latest(feeds)),
+        lambda: stage(combine_latest(feeds), "combined"),
         *(feed.directory.verify for feed in feeds if feed.directory),
     )
     in_order = lines.orderBy(*ascending(CANONICAL_ORDER)).drop("src_row")
@@ -46,46 +39,3 @@ def combine_monthly_feeds(
     )
     log.info("Wrote the combined table and its row counts to %s", out_dir)
     return lines
-
-
-def workbooks_to_combined(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    drop_dir: str | None = None,
-    report_month: str | None = None,
-) -> DataFrame:
-    """Load a drop of stock workbooks into the table ``combined``, and return that table.
-
-    The workbooks are the spreadsheets under ``drop_dir``, or else the input folder's ``workbooks``
-    table. They replace the months and chains that they cover. A file that cannot be loaded doesn't
-    fail the job: it is listed with the reason in ``rejected_workbooks.csv``.
-    """
-    out_dir = out_dir or new_folder(spark, "workbooks")
-    drop = read_drop(spark, data_dir, drop_dir, report_month)
-    layouts = list(FEED_LAYOUTS.values())
-    stock_files = drop.where(F.col("file_kind") != STORE_MAP.kind)
-    opened = materialize(workbooks.open_workbooks(stock_files, layouts))
-
-    place = ["workbook_id", "sheet_row"]
-    lines = stack(
-        Feed(
-            workbooks.accepted_rows(opened, layout), layout, directory_for(spark, data_dir, layout)
-        ).conform(place)
-        for layout in layouts
-    )
-    # The model needs one number for a line's position.
-    src_row = F.try_add(F.try_multiply("workbook_id", F.lit(MAX_SHEET_ROWS)), "sheet_row")
-    schema = schema_of("src_row", *place, *COMBINED_COLUMNS)
-    table = PartitionedTable(spark, f"{out_dir}/combined", schema)
-
-    is_stock_sheet = F.col("file_kind").isin([layout.kind for layout in layouts])
-    reason = F.when(is_stock_sheet, F.col("status")).otherwise("UNKNOWN_KIND").alias("reason")
-    verdicts = opened.select("workbook_id", "file_name", "file_kind", reason, "missing_headings")
-    rejected = verdicts.where(F.col("reason") != workbooks.OK).distinct()
-    run_together(
-        spark,
-        partial(table.replace_partitions, lines.withColumn("src_row", src_row)),
-        partial(write_csv, rejected, f"{out_dir}/rejected_workbooks.csv"),
-    )
-    return table.read().drop("src_row")

@@ -1,6 +1,7 @@
 """Producing the datasets that the dashboard reads."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.conform.feeds import combine_latest, read_feeds
+from shelftally.errors import RequestError
 from shelftally.functions.amounts import total_or_zero
+from shelftally.measures.aggregates import aggregate
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.requests import check_request
+from shelftally.model.selection import NO_SLICERS, Slicers, selected_months, without_dates
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.model.stored import open_published, stage_model
 from shelftally.operators.stacking import stack
@@ -34,51 +39,122 @@ class Dataset:
     """A report, the page that shows it, and the column whose sum is its control total."""
 
     page: str
-    report: Callable[[StarModel], DataFrame]
+    report: Callable[..., DataFrame]
+    is_monthly: bool = False
     control_column: str = "total_cost"
 
 
 DATASETS = (
     Dataset("executive", executive.executive_kpis),
     Dataset("executive", executive.value_by_account_and_state),
-    Dataset("executive", executive.movement_by_month),
+    Dataset("executive", executive.movement_by_month, is_monthly=True),
     Dataset("chain", chains.chain_therapy_matrix),
-    Dataset("chain", pareto.top_products),
+    Dataset("chain", pareto.top_products, is_monthly=True),
     Dataset("chain", chains.store_value_by_chain),
-    Dataset("movement", movement.movement_by_therapy),
-    Dataset("movement", movement.gainers_decliners),
-    Dataset("movement", dead_stock.dead_stock_list),
+    Dataset("movement", movement.movement_by_therapy, is_monthly=True),
+    Dataset("movement", movement.gainers_decliners, is_monthly=True),
+    Dataset("movement", dead_stock.dead_stock_list, is_monthly=True),
     Dataset("geography", geography.geography_rollup),
-    Dataset("quality", data_quality.data_quality_summary, "quarantined_value"),
+    Dataset("quality", data_quality.data_quality_summary, control_column="quarantined_value"),
     Dataset("quality", data_quality.unmapped_categories),
 )
 
+# The selections that get a pack of reports unless others are named.
+SAVED_SELECTIONS: Mapping[str, Slicers] = {
+    "chain_a": {"account_name": ["CHAIN_A"]},
+    "focus": {
+        "account_name": ["CHAIN_B", "CHAIN_C"],
+        "state": ["VELMORA", "OSKAVIA", "NORTH TARQUEL"],
+        "clean_therapy_area": ["CARDIAC", "DIABETES", "GASTRO"],
+        "month_name": ["January", "March", "August"],
+    },
+}
+
 
 def publish_report_datasets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    slicers: Slicers = NO_SLICERS,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace every dataset under ``<out_dir>/reports``; return each one's size and control total.
 
     All of them come from one stored version of the model, so the pages agree even if the input
     changes meanwhile. That is the version published in ``model_dir``, or else a snapshot of the
-    input folder's model taken now.
+    input folder's model taken now. With ``strict``, a snapshot that fails the checks of a model
+    build is an error, before anything is replaced. ``slicers`` apply to all pages but data quality.
     """
-    out_dir = out_dir or new_folder(spark, "dashboard")
-    if model_dir:
-        model = open_published(spark, model_dir)
-    else:
-        model = stage_model(DerivedModel.read(spark, data_dir), new_folder(spark, "snapshot"))
+    model = _one_version(spark, data_dir, model_dir, strict)
+    folder = f"{out_dir or new_folder(spark, 'dashboard')}/reports"
+    return _publish(model, slicers, folder).drop("prior_total")
+
+
+def publish_report_packs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    selections: Mapping[str, Slicers] = SAVED_SELECTIONS,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish all datasets once per named selection, under ``<out_dir>/packs/<name>``.
+
+    The model and the gate are those of :func:`publish_report_datasets`, and the same for all.
+    """
+    if not selections or not all(re.fullmatch(r"\w[\w -]*", name) for name in selections):
+        raise RequestError("Name at least one selection, in letters, digits, spaces and dashes")
+    model = _one_version(spark, data_dir, model_dir, strict)
+    for slicers in selections.values():
+        check_request(model, (), (), slicers)
+    folder = f"{out_dir or new_folder(spark, 'dashboard')}/packs"
+
+    def publish_pack(name: str) -> DataFrame:
+        written = _publish(model, selections[name], f"{folder}/{name}")
+        return written.select(F.lit(name).alias("selection_name"), "*")
+
+    return stack(map(publish_pack, selections))
 
-    def publish(dataset: Dataset) -> DataFrame:
+
+def _one_version(
+    spark: SparkSession, data_dir: str, model_dir: str | None, strict: bool
+) -> StarModel:
+    if model_dir:
+        return open_published(spark, model_dir)
+    model, folder = DerivedModel.read(spark, data_dir), new_folder(spark, "snapshot")
+    return build_and_publish(model, folder, strict).model if strict else stage_model(model, folder)
+
+
+def _publish(model: StarModel, slicers: Slicers, folder: str) -> DataFrame:
+    """Write the datasets of one selection. It reports only the months in which it has stock."""
+    monthly, has_stock = slicers, True
+    if slicers:
+        check_request(model, (), (), slicers)
+        chosen = selected_months(model, slicers)
+        stocked = aggregate(model, ["total_qty"], ["month_date"], slicers, chosen).collect()
+        months = [month for month, _ in stocked if month]
+        monthly, has_stock = {**without_dates(slicers), "month_date": months}, bool(stocked)
+
+    def rows_of(dataset: Dataset) -> DataFrame:
+        if dataset.page == "quality":
+            return dataset.report(model)
+        rows = dataset.report(model, monthly if dataset.is_monthly else slicers)
+        return rows if has_stock or dataset.report is executive.executive_kpis else rows.limit(0)
+
+    def write(dataset: Dataset) -> DataFrame:
         name = dataset.report.__name__
-        return write_table(dataset.report(model), f"{out_dir}/reports/{name}").agg(
+        written = write_table(rows_of(dataset), f"{folder}/{name}")
+        prior = "prior_month_value" if "prior_month_value" in written.columns else F.lit(0)
+        return written.agg(
             F.lit(name).alias("dataset"),
             F.lit(dataset.page).alias("page"),
             F.count("*").alias("row_count"),
             total_or_zero(dataset.control_column).alias("control_total"),
+            total_or_zero(prior).alias("prior_total"),
         )
 
-    return stack(run_together(spark, *(partial(publish, dataset) for dataset in DATASETS)))
+    return stack(run_together(model.spark, *(partial(write, dataset) for dataset in DATASETS)))
 
 
 def raw_feeds_to_dashboard(

@@ -1,28 +1,47 @@
 """The model as a folder of CSV files, the form in which reporting tools exchange it."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.errors import RepeatedKeyError
+from shelftally.functions.amounts import total
 from shelftally.measures.aggregates import aggregate
+from shelftally.model.month_labels import with_date_attributes
 from shelftally.model.star import DerivedModel
-from shelftally.model.stored import StoredModel
+from shelftally.model.stored import StoredModel, Version
+from shelftally.operators.lookups import join_on
+from shelftally.operators.stacking import in_shape, no_rows, stack
 from shelftally.quality.reconcile import OK, reconcile, require_reconciled
-from shelftally.quality.relationships import require_sound_keys
+from shelftally.quality.relationships import (
+    DUPLICATE,
+    ORPHAN,
+    RELATIONSHIPS,
+    key_usage,
+    require_sound_keys,
+)
 from shelftally.schemas import MODEL_SCHEMAS
-from shelftally.sources.csv_files import read_csv, write_csv
+from shelftally.sources import files
+from shelftally.sources.csv_files import read_by_heading, write_csv
 from shelftally.sources.tables import read_lines
-from shelftally.workspace import materialize, new_folder, run_together
-
-_FILES = (
-    "fact_inventory",
-    "dim_date",
-    "dim_store",
-    "dim_product",
-    "category_template",
-    "quarantine_negative_stock",
-)
+from shelftally.workspace import materialize, new_folder, run_together, stage
+
+# Each file, and the headings that it cannot do without.
+_FILES = {
+    "fact_inventory": ("store_code", "product_code", "month_date", "stock_qty", "stock_cost_value"),
+    "dim_date": ("month_date",),
+    "dim_store": ("store_code",),
+    "dim_product": ("product_code",),
+    "category_template": ("category", "clean_therapy_area"),
+    "quarantine_negative_stock": ("stock_cost_value",),
+}
+# The files that may be absent, and what other tools call them.
+_OPTIONAL = {
+    "category_template": "category_mapping_template",
+    "quarantine_negative_stock": "quarantined_negative_qty",
+}
 
 
 def write_model_folder(model: DerivedModel, model_dir: str) -> None:
@@ -34,17 +53,72 @@ def write_model_folder(model: DerivedModel, model_dir: str) -> None:
     run_together(model.spark, *(partial(export, name) for name in _FILES))
 
 
+def read_model_files(
+    spark: SparkSession, folder: str, keep_empty_text: bool = False
+) -> dict[str, DataFrame]:
+    """Load each file by its headings, with its own schema. The case of names doesn't matter."""
+    found = {name.lower().removesuffix(".csv"): name for name in files.list_names(spark, folder)}
+
+    def read(table: str) -> DataFrame:
+        schema, name = MODEL_SCHEMAS[table], found.get(table) or found.get(_OPTIONAL.get(table))
+        if name:
+            path = f"{folder}/{name}"
+            return read_by_heading(spark, path, schema, _FILES[table], keep_empty_text)
+        if table not in _OPTIONAL:
+            raise FileNotFoundError(f"{folder} has no {table}.csv")
+        return no_rows(spark, schema)
+
+    return dict(zip(_FILES, run_together(spark, *(partial(read, table) for table in _FILES))))
+
+
 def read_model_folder(spark: SparkSession, model_dir: str) -> StoredModel:
-    """Load each file with its own schema. Raises unless every relationship is many-to-one."""
-    tables = {
-        name: read_csv(spark, f"{model_dir}/{name}.csv", MODEL_SCHEMAS[name], keep_empty_text=True)
-        for name in _FILES
-    }
-    model = StoredModel(tables, model_dir)
+    """The files as a model. Raises unless every relationship is many-to-one."""
+    model = StoredModel(read_model_files(spark, model_dir, keep_empty_text=True), model_dir)
     require_sound_keys(model)
     return model
 
 
+def import_model_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Take over the model that another tool wrote as CSV files, and report on each of its keys.
+
+    It is published under ``<out_dir>/model`` unless a dimension repeats a key, which ``strict``
+    makes an error. A key that only the fact has gets a blank member, so its stock stays in every
+    total. Empty text becomes null.
+    """
+    tables = read_model_files(spark, data_dir)
+    tables["fact_inventory"] = stage(tables["fact_inventory"], "imported")
+    usage = materialize(key_usage(tables))
+    if repeated := usage.where(F.col("status") == DUPLICATE).take(3):
+        if strict:
+            raise RepeatedKeyError(f"Not stored. Keys repeat: {[row[:2] for row in repeated]}")
+        return usage
+
+    for relationship, (table, key) in RELATIONSHIPS.items():
+        lacking = usage.where((F.col("relationship") == relationship) & (F.col("status") == ORPHAN))
+        blanks = in_shape(lacking.withColumnRenamed("key_value", key), MODEL_SCHEMAS[table])
+        tables[table] = stack([tables[table], blanks])
+    tables["dim_date"] = with_date_attributes(tables["dim_date"])
+    tables["category_counts"] = _category_counts(tables)
+    version = Version(spark, f"{out_dir or new_folder(spark, 'imported')}/model")
+    version.write(tables)
+    version.open().publish()
+    return usage
+
+
+def _category_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The profile of categories as far as the fact tells, since the lines behind it are unknown."""
+    cost = total("stock_cost_value").alias("cost")
+    stock = tables["fact_inventory"].groupBy("product_code").agg(F.count("*").alias("rows"), cost)
+    products = join_on(stock, tables["dim_product"], ["product_code"])
+    return products.groupBy("category", "clean_therapy_area").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("distinct_skus"),
+        total("cost").alias("total_stock_cost_value"),
+    )
+
+
 def export_model_folder(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""The monthly refresh: merge a drop of deliveries into the stored table and rebuild the model."""
+"""The monthly refresh: merge a drop of deliveries into the stored table and update the model."""
 
 from functools import partial
 
@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.conform.feeds import combine_latest, read_feeds
-from shelftally.functions.amounts import total_or_zero
-from shelftally.model.lines import is_clean, is_quarantined
+from shelftally.functions.amounts import or_zero, total_or_zero
+from shelftally.model.lines import is_clean, is_quarantined, quarantine_rows
 from shelftally.model.star import DerivedModel
-from shelftally.plans.build_model import build_and_publish
-from shelftally.schemas import COMBINED_COLUMNS, UNIT_COST, schema_of
-from shelftally.sources import files
-from shelftally.sources.partitioned import PartitionedTable, partition_name, partition_names
-from shelftally.sources.tables import has_table, read_table
+from shelftally.model.stored import Contents, Version, published_version
+from shelftally.model.summaries import Summaries
+from shelftally.plans.build_model import check_and_publish
+from shelftally.sources.combined import FEED, as_stored, combined_table, start_from_history
+from shelftally.sources.partitioned import PartitionedTable, partition_name
+from shelftally.sources.tables import read_category_map
 from shelftally.workspace import new_folder, run_together
 
-_STORED_LINES = schema_of("src_row", *COMBINED_COLUMNS, "origin")
-_STARTED = "_STARTED"
-
 
 def refresh_monthly_drop(
     spark: SparkSession,
@@ -32,39 +30,57 @@ def refresh_monthly_drop(
     Each chain's latest delivery for a month replaces that month and chain whole; nothing else is
     rewritten, and running again changes nothing. The table lies at ``table_dir``, by default
     ``<out_dir>/combined``, and starts as a copy of the drop's ``stock_history``. The model under
-    ``<out_dir>/model`` is then rebuilt, and published only if it reconciles.
+    ``<out_dir>/model`` is then brought up to date, and published only if it reconciles.
     """
     out_dir = out_dir or new_folder(spark, "refresh")
-    table = PartitionedTable(spark, table_dir or f"{out_dir}/combined", _STORED_LINES)
+    table = combined_table(spark, table_dir or f"{out_dir}/combined")
     delivered, _ = run_together(
         spark,
         lambda: combine_latest(read_feeds(spark, data_dir)),
-        partial(_start_from_history, table, data_dir),
+        partial(start_from_history, table, data_dir),
     )
-    table.replace_partitions(delivered.withColumn("origin", F.lit("feed")))
-    build_and_publish(DerivedModel.read(spark, data_dir, table.path), f"{out_dir}/model", strict)
-    return _summarise(table.read())
+    table.replace_partitions(as_stored(delivered, FEED))
+    summaries = update_model(table, read_category_map(spark, data_dir), f"{out_dir}/model", strict)
+    return _by_store(summaries.stores)
+
+
+def update_model(
+    table: PartitionedTable, category_map: DataFrame, model_dir: str, strict: bool = False
+) -> Summaries:
+    """Make a new version of the table's model, reading only the months and chains that changed.
+
+    Those are the ones whose files differ from what the published version was made from. Their fact,
+    quarantine and summaries are written as parts, and the version refers to the other parts where
+    they lie. The dimensions follow from the summaries of all parts, which are returned.
+    """
+    published, version = published_version(table.spark, model_dir), Version(table.spark, model_dir)
+    earlier, stamps = published.contents if published else Contents(), table.stamps()
+    unchanged = {part: earlier.parts[part] for part, _ in stamps.items() & earlier.stamps.items()}
+    version.refer_to(Contents(parts=dict.fromkeys(stamps, version.name) | unchanged, stamps=stamps))
 
+    changed = table.read(stamps.keys() - unchanged.keys())
+    new_summaries = Summaries.of(changed, [*table.keys, "origin"])._asdict()
+    new_parts = new_summaries | {
+        "fact_inventory": DerivedModel(changed).fact(),
+        "quarantine_negative_stock": quarantine_rows(changed),
+    }
+    part = partition_name(table.keys)
+    version.write({name: rows.withColumn("part", part) for name, rows in new_parts.items()})
 
-def _start_from_history(table: PartitionedTable, data_dir: str) -> None:
-    """Copy the history in, unless an earlier run finished doing so. Newer loads stay."""
-    marker = f"{table.path}/{_STARTED}"
-    if files.exists(table.spark, marker):
-        return
-    if has_table(table.spark, data_dir, "stock_history"):
-        loaded = table.read().where(~F.col("origin").eqNullSafe("history"))
-        is_superseded = partition_name(table.keys).isin(partition_names(loaded, table.keys))
-        history = read_table(table.spark, data_dir, "stock_history").where(~is_superseded)
-        lacking = {"unit_cost": F.lit(None).cast(UNIT_COST), "origin": F.lit("history")}
-        table.replace_partitions(history.withColumns(lacking))
-    files.create_marker(table.spark, marker)
+    stacked = (version.read_parts(name, rows.schema) for name, rows in new_summaries.items())
+    summaries = Summaries(*stacked)
+    model = DerivedModel(table.read(), category_map, summaries)
+    version.write({name: model.table(name) for name in model.table_names if name not in new_parts})
+    check_and_publish(version.open(), summaries, strict)
+    return summaries
 
 
-def _summarise(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("report_month", "account_name", "store_code", "origin").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_quarantined()).alias("quarantined_rows"),
-        F.count_if(F.col("pincode").isNull()).alias("rows_without_pincode"),
+def _by_store(stores: DataFrame) -> DataFrame:
+    lines = F.col("_lines")
+    return stores.groupBy("report_month", "account_name", "store_code", "origin").agg(
+        F.sum(lines).alias("row_count"),
+        or_zero(F.sum(F.when(is_quarantined(), lines))).alias("quarantined_rows"),
+        or_zero(F.sum(F.when(F.isnull("pincode"), lines))).alias("rows_without_pincode"),
         total_or_zero(F.when(is_clean(), F.col("stock_qty"))).alias("total_qty"),
         total_or_zero(F.when(is_clean(), F.col("stock_cost_value"))).alias("total_cost"),
     )

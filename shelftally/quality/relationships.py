@@ -1,15 +1,48 @@
 """Checks that a finished model's fact relates many-to-one to each of its dimensions."""
 
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.errors import DataCheckError
+from shelftally.functions.amounts import total_or_zero
 from shelftally.model.skus import UNKNOWN_SKU
 from shelftally.model.star import StarModel
 from shelftally.operators.lookups import join_on, require_unique
+from shelftally.operators.stacking import stack
 from shelftally.workspace import run_together
 
+DUPLICATE, ORPHAN = "DUPLICATE", "ORPHAN"
+# Each relationship's dimension, and the key that links the fact to it.
+RELATIONSHIPS = {
+    "store": ("dim_store", "store_code"),
+    "product": ("dim_product", "product_code"),
+    "date": ("dim_date", "month_date"),
+}
+
+
+def key_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per relationship and key, its rows on either side and the cost that hangs on it.
+
+    A key is DUPLICATE with several dimension rows, ORPHAN with none, UNUSED without stock, or OK.
+    """
+    sides = []
+    for name, (dimension, key) in RELATIONSHIPS.items():
+        labels = F.lit(name).alias("relationship"), F.col(key).cast("string").alias("key_value")
+        sides.append(tables[dimension].select(*labels, F.lit(True).alias("is_member")))
+        sides.append(tables["fact_inventory"].select(*labels, "stock_cost_value"))
+    members, facts = F.count("is_member"), F.count_if(F.isnull("is_member"))
+    status = F.when(members > 1, DUPLICATE).when(members == 0, ORPHAN).when(facts == 0, "UNUSED")
+    by_key = stack(sides).groupBy("relationship", "key_value")
+    return by_key.agg(
+        members.alias("dimension_rows"),
+        facts.alias("fact_rows"),
+        total_or_zero("stock_cost_value").alias("total_cost"),
+        status.otherwise("OK").alias("status"),
+    )
+
 
 def require_sound_keys(model: StarModel) -> None:
     """Raise if a dimension repeats a key, or if a fact SKU has no row in its dimension."""

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.amounts import safe_divide
-from shelftally.measures.aggregates import rollup
-from shelftally.measures.catalog import SIZE
+from shelftally.measures.catalog import COVERAGE, SIZE
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import rollup
 from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import StarModel
 from shelftally.workspace import materialize
 
-_COVERAGE = ("store_universe", "stores_with_inventory", "store_coverage_pct")
-
 
 def chain_therapy_matrix(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Value and share of the grand total per chain and therapy area, with subtotals."""
@@ -35,14 +33,14 @@ def store_value_by_chain(model: StarModel, slicers: Slicers = NO_SLICERS) -> Dat
 
 def store_coverage(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The share of each chain's known stores in each state that hold any stock, in every month."""
-    return evaluate(model, _COVERAGE, ["month_date", "account_name", "state"], slicers)
+    return evaluate(model, COVERAGE, ["month_date", "account_name", "state"], slicers)
 
 
 def product_store_coverage(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """In how many of a chain's stores each product is in stock, or listed but out of stock."""
     by = ["month_date", "account_name", model.product_key]
     at_zero = F.col("distinct_stores") - F.col("stores_with_inventory")
-    return evaluate(model, ["distinct_stores", *_COVERAGE], by, slicers).select(
+    return evaluate(model, ["distinct_stores", *COVERAGE], by, slicers).select(
         *by,
         "stores_with_inventory",
         at_zero.alias("stores_at_zero"),

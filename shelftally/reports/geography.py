@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.measures.aggregates import columns_behind, rollup
+from shelftally.measures.aggregates import columns_behind
 from shelftally.measures.catalog import SIZE
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import rollup
 from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import StarModel
 

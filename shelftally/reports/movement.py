@@ -7,10 +7,17 @@ from shelftally.functions.amounts import total_or_zero
 from shelftally.functions.months import in_months
 from shelftally.measures.catalog import MOVEMENT, TRAILING
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import rollup
 from shelftally.model.selection import NO_SLICERS, Slicers
 from shelftally.model.star import DerivedModel, StarModel
 from shelftally.operators.ordering import ascending, top_per_group
 from shelftally.operators.periods import earlier, look_back
+from shelftally.operators.stacking import stack
+
+HIERARCHIES = {
+    "geography": ("state", "city", "store_name"),
+    "therapy": ("clean_therapy_area", "product_name"),
+}
 
 
 def movement_by_therapy(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -30,6 +37,24 @@ def l3m_by_store_product(model: StarModel, slicers: Slicers = NO_SLICERS) -> Dat
     return evaluate(model, TRAILING, ["month_date", "store_code", model.product_key], slicers)
 
 
+def hierarchy_scorecard(model: StarModel, slicers: Slicers = NO_SLICERS) -> DataFrame:
+    """Movement, trend and store coverage per month, at every level of both hierarchies.
+
+    ``member_1`` to ``member_3`` are a node's path from the top, and null below its level.
+    """
+    measures = [
+        *("total_cost", "total_qty", "prior_month_value", "prior_month_qty", "mom_delta_value"),
+        *("mom_delta_pct", "dead_stock_flag", "l3m_avg_value", "current_vs_l3m_pct"),
+        *("stores_with_inventory", "store_universe", "store_coverage_pct"),
+    ]
+    return stack(
+        rollup(model, measures, levels, slicers)
+        .withColumnsRenamed({level: f"member_{depth}" for depth, level in enumerate(levels, 1)})
+        .select(F.lit(name).alias("hierarchy"), "*")
+        for name, levels in HIERARCHIES.items()
+    )
+
+
 def gainers_decliners(
     model: StarModel, slicers: Slicers = NO_SLICERS, count: int = 20
 ) -> DataFrame:

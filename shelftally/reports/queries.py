@@ -101,6 +101,11 @@ def l3m_by_store_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.l3m_by_store_product(DerivedModel.read(spark, data_dir))
 
 
+def hierarchy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly movement, trend and coverage at every level of geography and of therapy areas."""
+    return movement.hierarchy_scorecard(DerivedModel.read(spark, data_dir))
+
+
 def gainers_decliners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 products in stores that gained, and that lost, most value in the latest month."""
     return movement.gainers_decliners(DerivedModel.read(spark, data_dir))

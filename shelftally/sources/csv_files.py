@@ -6,14 +6,15 @@ A file with line breaks inside values is read by one task. Exports are therefore
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelftally.errors import LayoutError
 from shelftally.functions.text import WHITE_SPACE
 from shelftally.operators.ordering import number_runs
-from shelftally.schemas import AMOUNT_COLUMNS, TEXT_COLUMNS, schema_of
+from shelftally.operators.stacking import in_shape
+from shelftally.schemas import LINE_COLUMNS, schema_of
 
 _DIALECT = {
     "header": True,
@@ -21,7 +22,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# What reporting tools call two of the date dimension's columns.
+_OTHER_HEADINGS = {"date": "month_date", "month_sort": "month_year_sort"}
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "overwrite") -> None:
@@ -55,15 +58,19 @@ def read_csv(
     return _reader(spark, keep_empty_text).csv(path, schema, mode="FAILFAST", multiLine=line_breaks)
 
 
+def occurrences(text: str, character: str) -> Column:
+    """How often an ASCII character occurs in a text column."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _has_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any value spans lines, which leaves a line with an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(occurrences("value", '"') % 2 == 1).isEmpty()
 
 
 def normalize_heading(heading: str) -> str:
     """A heading as readers compare it: in lower case, without padding or a byte-order mark."""
-    return heading.removeprefix(_BYTE_ORDER_MARK).strip(WHITE_SPACE + '"').lower()
+    return heading.removeprefix(BYTE_ORDER_MARK).strip(WHITE_SPACE + '"').lower()
 
 
 def _require_headings(path: str, found: list[str], needed: Iterable[str]) -> None:
@@ -94,16 +101,41 @@ def read_text_csv(
     return _in_file_order(raw, names).select("src_row", *columns.values())
 
 
+def _read_typed(
+    spark: SparkSession, path: str, schema: StructType, needed: Iterable[str], keep_empty_text: bool
+) -> tuple[DataFrame, list[str]]:
+    """The file under its own headings, and the column name that each of those stands for."""
+    headings = _reader(spark).csv(path).columns
+    spellings = (normalize_heading(heading).replace(" ", "_") for heading in headings)
+    names = [_OTHER_HEADINGS.get(spelling, spelling) for spelling in spellings]
+    _require_headings(path, names, needed)
+    names = [name if name in schema.names else f"_unused_{at}" for at, name in enumerate(names)]
+    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
+    as_headed = StructType(list(map(StructField, headings, types)))
+    return read_csv(spark, path, as_headed, keep_empty_text, _has_line_breaks(spark, path)), names
+
+
+def read_by_heading(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    needed: Iterable[str],
+    keep_empty_text: bool = False,
+) -> DataFrame:
+    """Read the schema's columns in any order. One that is absent but not ``needed`` is null.
+
+    Other tools write one large file, which is split among tasks where that is safe.
+    """
+    rows, names = _read_typed(spark, path, schema, needed, keep_empty_text)
+    return in_shape(rows.toDF(*names), schema)
+
+
 def read_combined_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read stock lines with codes as text and amounts as decimals.
+    """Read stock lines by heading, with codes as text, amounts as decimals and any ``SKU No``.
 
-    Only the column order is taken from the header. Without a ``src_row`` column, file order
-    supplies one. Other tools write one large file, which is split among tasks where that is safe.
+    Without a ``src_row`` column, file order supplies one.
     """
-    headings = _reader(spark).csv(path).columns
-    names = [normalize_heading(heading) for heading in headings]
-    _require_headings(path, names, (*TEXT_COLUMNS, *AMOUNT_COLUMNS))
-    types = {heading: field.dataType for heading, field in zip(headings, schema_of(*names))}
-    schema = schema_of(*headings, **types)
-    lines = read_csv(spark, path, schema, line_breaks=_has_line_breaks(spark, path))
-    return lines.toDF(*names) if "src_row" in names else _in_file_order(lines, names)
+    schema = schema_of(*LINE_COLUMNS, "sku_no")
+    rows, names = _read_typed(spark, path, schema, LINE_COLUMNS[1:], keep_empty_text=False)
+    lines = rows.toDF(*names) if "src_row" in names else _in_file_order(rows, names)
+    return lines.select(*(name for name in schema.names if name in lines.columns))

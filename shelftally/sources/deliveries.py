@@ -1,31 +1,43 @@
 """The combined table for loads that may be interrupted: stored lines plus a ledger."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from shelftally.operators.lookups import Lookup, attach
+from shelftally.operators.lookups import Lookup, attach, join_on
+from shelftally.operators.stacking import in_shape
 from shelftally.schemas import COMBINED_COLUMNS, DELIVERY_KEY, schema_of
 from shelftally.sources import files
 from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable, partition_names
 
+_DELIVERY = (*MONTH_AND_ACCOUNT, "received_at")
 _LINES = schema_of("src_row", *COMBINED_COLUMNS, "received_at", "load_id")
-_LEDGER = schema_of(*DELIVERY_KEY, "load_id", "row_count")
+_LEDGER = schema_of(*DELIVERY_KEY, "load_id", "row_count", "writer", "batch", batch=LongType())
+
+
+def new_load_id() -> int:
+    """A number that no other load has, whoever writes it and whether or not it was finished."""
+    return uuid.uuid4().int >> 65
 
 
 class DeliveryTable:
     """Holds, per month and account, the rows of the latest committed delivery.
 
-    Rows come in numbered loads. :meth:`stage` writes a load beside the earlier ones, and
-    :meth:`commit` adds one small file to the ledger. Readers see only what the ledger lists, so a
-    half-written load is invisible and can simply be staged again. No stored row is ever rewritten,
-    however many loads one delivery spans.
+    Rows come in loads. :meth:`stage` writes a load beside the earlier ones, and :meth:`commit` adds
+    one small file to the ledger. Readers see only what the ledger lists, so a half-written load is
+    invisible. No stored row is ever rewritten, however many loads one delivery spans.
+
+    Jobs may take turns at one table, each as a ``writer`` of another name. A row that one of them
+    has stored is not stored again by the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, writer: str = "backlog"):
         self._spark = spark
+        self._writer = writer
         self._ledger_path = f"{path}/ledger"
-        keys = (*MONTH_AND_ACCOUNT, "load_id")
-        self._lines = PartitionedTable(spark, f"{path}/lines", _LINES, keys)
+        self._lines = PartitionedTable(spark, f"{path}/lines", _LINES, (*_DELIVERY, "load_id"))
 
     def exists(self) -> bool:
         """Whether any load has been begun here."""
@@ -35,23 +47,29 @@ class DeliveryTable:
         """One row per committed load and delivery, with its ``row_count``."""
         return files.read_parquet(self._spark, self._ledger_path, _LEDGER)
 
-    def last_load_id(self) -> int:
-        """The number of the latest committed load, or -1."""
-        return self.ledger().agg(F.coalesce(F.max("load_id"), F.lit(-1))).first()[0]
+    def own_loads(self) -> DataFrame:
+        """The ledger rows of this writer."""
+        return self.ledger().where(F.col("writer") == self._writer)
 
     def stage(self, lines: DataFrame, load_id: int) -> None:
-        """Write conformed lines as a load, replacing any unfinished attempt at it."""
+        """Write conformed lines as a load, but for those that another writer has stored."""
+        foreign = self.ledger().where(F.col("writer") != self._writer)
+        if not foreign.isEmpty():
+            shared = join_on(foreign, lines.select(*_DELIVERY).distinct(), _DELIVERY, "left_semi")
+            row = [*_DELIVERY, "src_row"]
+            lines = join_on(lines, self._read(shared).select(*row), row, "left_anti")
         self._lines.replace_partitions(lines.withColumn("load_id", F.lit(load_id).cast("long")))
 
     def staged(self, load_id: int) -> DataFrame:
         """The ``row_count`` of each delivery in a staged load."""
-        lines = self._lines.read().where(F.col("load_id") == load_id)
+        lines = self._lines.read(load_id=str(load_id))
         return lines.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
 
-    def commit(self, deliveries: DataFrame, load_id: int) -> None:
+    def commit(self, deliveries: DataFrame, load_id: int, batch: int | None = None) -> None:
         """Make a staged load visible. ``deliveries`` has a ``row_count`` per delivery in it."""
-        entries = deliveries.withColumn("load_id", F.lit(load_id).cast("long"))
-        entries.select(*_LEDGER.names).repartition(1).write.parquet(self._ledger_path, "append")
+        labels = {"load_id": load_id, "writer": self._writer, "batch": batch}
+        entries = deliveries.withColumns({name: F.lit(value) for name, value in labels.items()})
+        in_shape(entries, _LEDGER).repartition(1).write.parquet(self._ledger_path, "append")
 
     def current_loads(self) -> DataFrame:
         """The ledger rows of the deliveries that no later one has replaced."""
@@ -60,8 +78,11 @@ class DeliveryTable:
         return marked.where("_is_current").drop("_is_current")
 
     def read(self) -> DataFrame:
-        """The current stock lines. Folders of replaced or unfinished loads are not opened."""
-        keys = [*DELIVERY_KEY, "load_id"]
-        current = Lookup.measure(self.current_loads().select(*keys), keys, "left_semi")
-        lines = self._lines.read(partition_names(current.table, self._lines.keys))
-        return attach(lines, current).drop("load_id")
+        """The current stock lines. Folders of replaced deliveries are not opened."""
+        return self._read(self.current_loads())
+
+    def _read(self, loads: DataFrame) -> DataFrame:
+        keys = [*_DELIVERY, "load_id"]
+        listed = Lookup.measure(loads.select(*keys), keys, "left_semi")
+        lines = self._lines.read(partition_names(listed.table, _DELIVERY))
+        return attach(lines, listed).drop("load_id")

@@ -2,7 +2,8 @@
 
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftally.operators.stacking import no_rows
@@ -19,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def file_key() -> Column:
+    """The file that a row was read from, as the path part of its URI."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "").alias("file_key")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = _resolve(spark, folder)

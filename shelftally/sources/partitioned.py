@@ -1,12 +1,16 @@
 """A plain Parquet table, kept in one folder per value of a few columns."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftally.operators.stacking import no_rows
 from shelftally.schemas import schema_of
 from shelftally.sources import files
 
@@ -44,21 +48,44 @@ class PartitionedTable:
     schema: StructType
     keys: Sequence[str] = MONTH_AND_ACCOUNT
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions; none if nothing has been written yet."""
+    def read(self, partitions: Collection[str] | None = None, **folders: str) -> DataFrame:
+        """All rows, or those of the named partitions; none if nothing has been written yet.
+
+        The names may all stop short of the last keys, and then stand for everything below them.
+        ``folders`` choose by any one key instead.
+        """
         schema = StructType([*self.schema, *schema_of(*self._folder_columns)])
         rows = files.read_parquet(self.spark, self.path, schema)
         if partitions is not None:
-            rows = rows.where(F.concat_ws("/", *self._folder_columns).isin(list(partitions)))
+            named = self._folder_columns[: 1 + next(iter(partitions), "").count("/")]
+            rows = rows.where(F.concat_ws("/", *named).isin(list(partitions)))
+        for key, name in folders.items():
+            rows = rows.where(F.col(f"{key}_folder") == name)
         return rows.drop(*self._folder_columns)
 
+    def stamps(self) -> dict[str, str]:
+        """Per partition a digest of its file names, which every write to it changes."""
+        names = defaultdict(list)
+        for path in sorted(self.read().inputFiles()):
+            *folders, name = unquote(path).split("/")[-len(self.keys) - 1 :]
+            names["/".join(folder.partition("=")[2] for folder in folders)].append(name)
+        return {part: sha256("/".join(own).encode()).hexdigest() for part, own in names.items()}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, once all of them have been written."""
+    def replace_partitions(self, rows: DataFrame, covered: Collection[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, once all of them have been written.
+
+        A partition that they are said to have ``covered``, but don't fall in, is left empty.
+        """
+        before = self.stamps() if covered else {}
         self._write(rows, "dynamic")
+        untouched = dict(before.items() & self.stamps().items()) if before else {}
+        for name in untouched.keys() & covered:
+            folders = "/".join(map("=".join, zip(self._folder_columns, name.split("/"))))
+            no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{folders}", "overwrite")
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -66,7 +93,9 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         folders = dict(zip(self._folder_columns, map(_folder_name, self.keys)))
-        writer = rows.select(*self.schema.names).withColumns(folders).write
+        placed = rows.select(*self.schema.names).withColumns(folders)
+        # Rebalancing gives each folder a few full-sized files instead of one sliver per task.
+        writer = placed.hint("rebalance", *folders).write
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(
             self.path, mode="overwrite", partitionBy=self._folder_columns
         )

@@ -1,6 +1,6 @@
 """The input folder: one Parquet table per name, or the hand-kept file that stands in for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,12 +94,23 @@ def read_lines(spark: SparkSession, data_dir: str, source: str | None = None) ->
 
 
 def read_drop(
-    spark: SparkSession, data_dir: str, drop_dir: str | None = None, report_month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    drop_dir: str | None = None,
+    report_month: str | None = None,
+    rules: Sequence[workbooks.NameRule] | None = None,
 ) -> DataFrame:
     """The input folder's ``workbooks`` table, or else the spreadsheets under ``drop_dir``."""
     if drop_dir is None:
-        return read_table(spark, data_dir, "workbooks")
-    return workbooks.read_workbook_folder(spark, drop_dir, report_month)
+        return read_table(spark, data_dir, "workbooks").withColumn("file_path", F.col("file_name"))
+    return workbooks.read_workbook_folder(spark, drop_dir, report_month, rules)
+
+
+def read_category_file(spark: SparkSession, path: str) -> DataFrame:
+    """A category map that is kept as an XLSX workbook or as CSV."""
+    if path.lower().endswith(".xlsx"):
+        return read_list_workbook(spark, path, CATEGORY_MAP)
+    return read_list_csv(spark, path, "category_map")
 
 
 def read_category_map(spark: SparkSession, data_dir: str) -> DataFrame:

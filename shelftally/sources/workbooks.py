@@ -1,4 +1,4 @@
-"""Many XLSX workbooks as a table: finding them, decoding them and judging their layout.
+"""Many workbooks as a table: finding them, decoding them and judging their layout.
 
 A workbook is one compressed stream, so files are the unit of parallelism. Only the unzipping is
 Python; headings are checked and bound by Spark expressions.
@@ -6,7 +6,10 @@ Python; headings are checked and bound by Spark expressions.
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 from shelftally.functions.months import MONTH_PATTERN, parse_report_month
 from shelftally.functions.text import WHITE_SPACE, trim
 from shelftally.operators.lookups import Lookup, attach
-from shelftally.operators.ordering import number_rows
-from shelftally.sources import xlsx
+from shelftally.operators.stacking import stack
+from shelftally.sources import files, xlsx
+from shelftally.sources.csv_sheets import decode_csv_sheets
 from shelftally.sources.layouts import DROP_LAYOUTS, SheetLayout
 from shelftally.workspace import deal_out
 
@@ -25,51 +29,89 @@ OK = "OK"
 EMPTY = "EMPTY"
 MISSING_HEADINGS = "MISSING_HEADINGS"
 
-_LABELS = ("workbook_id", "file_name", "file_kind", "report_month")
+_LABELS = ("workbook_id", "file_name", "file_path", "file_kind", "report_month")
 _DECODED = """
-    workbook_id bigint, file_name string, file_kind string, report_month string,
+    workbook_id bigint, file_name string, file_path string, file_kind string, report_month string,
     problem string, sheet_header array<string>, data_rows bigint,
     rows array<struct<sheet_row: int, cells: array<string>>>
 """
-_SPREADSHEETS = "*.{[xX][lL][sS],[xX][lL][sS]?,[cC][sS][vV]}"
+_WORKBOOKS, _CSV_FILES = "*.{[xX][lL][sS],[xX][lL][sS]?}", "*.[cC][sS][vV]"
 # The last month that a path names, as in "Jul'26" or "June 2026".
 _MONTH_IN_PATH = rf"(?is).*(?<![a-z])({MONTH_PATTERN})[' _-]?(?:20)?([0-9]{{2}})(?![0-9])"
 
 
+class NameRule(NamedTuple):
+    """A file whose name holds ``text``, in any case, is of this ``kind`` and perhaps this month."""
+
+    text: str
+    kind: str
+    report_month: str | None = None
+
+
+# Without other rules, a file's name must mention its kind.
+NAMED_BY_KIND = tuple(
+    NameRule(layout.kind.replace("_", gap), layout.kind) for layout in DROP_LAYOUTS for gap in "_ -"
+)
+
+
 def read_workbook_folder(
     spark: SparkSession,
     path: str,
     report_month: str | None = None,
-    layouts: Sequence[SheetLayout] = DROP_LAYOUTS,
+    rules: Sequence[NameRule] | None = None,
 ) -> DataFrame:
     """The spreadsheets under ``path``, unopened, in the shape of the ``workbooks`` table.
 
-    Files are numbered in path order. A file's kind is the first layout that its name mentions.
-    Its month is ``report_month`` if given, else the one in its name or its folders' names.
+    Files are numbered in the order of their ``file_path`` within the folder. The first of the
+    ``rules`` that fits a file's name gives its kind, which is otherwise null. Its month is that
+    rule's, else ``report_month``, else the one in its name or its folders' names.
 
     A sheet saved as UTF-8 CSV counts as a workbook with that one sheet. Binary workbooks (XLS and
     XLSB) are listed so that they show up as unreadable instead of going unnoticed.
     """
-    files = spark.read.load(
-        path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=_SPREADSHEETS
+    books, sheets = (
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        for pattern in (_WORKBOOKS, _CSV_FILES)
     )
-    numbers = Lookup.measure(number_rows(files.select("path"), ["path"], "workbook_id"), ["path"])
-    name = F.substring_index("path", "/", -1)
-    words = F.translate(F.upper(name), " -", "__")
-    kinds = [F.when(words.contains(layout.kind), layout.kind) for layout in layouts]
-    return attach(files, numbers).select(
-        "workbook_id",
-        name.alias("file_name"),
-        F.coalesce(*kinds, F.lit("UNKNOWN")).alias("file_kind"),
-        (F.lit(report_month) if report_month else _month_in_path()).alias("report_month"),
-        F.col("content").alias("file_bytes"),
-        name.ilike("%.csv").alias("is_csv"),
+    contents = stack(
+        found.select(files.file_key(), "content", F.lit(found is sheets).alias("is_csv"))
+        for found in (books, sheets)
     )
+    listing = _listing(spark, path, books.inputFiles() + sheets.inputFiles())
+    named = Lookup.measure(_named(listing, report_month, rules or NAMED_BY_KIND), ["file_key"])
+    # Spark lists a file without bytes, but gives no row for it.
+    blank = named.table.join(contents, "file_key", "left_anti")
+    blank = blank.withColumns({"content": F.lit(b""), "is_csv": F.lit(False)})
+    return stack([attach(contents, named), blank]).withColumnRenamed("content", "file_bytes")
+
+
+def _listing(spark: SparkSession, folder: str, uris: list[str]) -> DataFrame:
+    root, uris = files.absolute_path(spark, folder), sorted(uris, key=unquote)
+    keys = [urlparse(uri).path for uri in uris]
+    texts = {
+        "file_key": keys,
+        "location": [unquote(uri) for uri in uris],
+        "file_path": [unquote(key).removeprefix(f"{root}/") for key in keys],
+    }
+    columns = {name: pa.array(values, pa.string()) for name, values in texts.items()}
+    columns["workbook_id"] = pa.array(range(1, len(uris) + 1), pa.int64())
+    return spark.createDataFrame(pa.table(columns))
+
 
+def _named(listing: DataFrame, report_month: str | None, rules: Sequence[NameRule]) -> DataFrame:
+    name = F.substring_index("file_path", "/", -1)
+    month, year = (F.regexp_extract("location", _MONTH_IN_PATH, group) for group in (1, 2))
+    in_path = F.date_format(parse_report_month(F.concat(month, F.lit(" 20"), year)), "MMMM yyyy")
 
-def _month_in_path() -> Column:
-    month, year = (F.regexp_extract("path", _MONTH_IN_PATH, group) for group in (1, 2))
-    return F.date_format(parse_report_month(F.concat(month, F.lit(" 20"), year)), "MMMM yyyy")
+    def outcome(rule: NameRule) -> Column:
+        label = F.coalesce(F.lit(rule.report_month or report_month), in_path)
+        labels = F.struct(F.lit(rule.kind).alias("file_kind"), label.alias("report_month"))
+        return F.when(F.lower(name).contains(rule.text.lower()), labels)
+
+    first = F.coalesce(*(outcome(NameRule(*rule)) for rule in rules))
+    return listing.withColumns(
+        {"file_name": name, "file_kind": first.file_kind, "report_month": first.report_month}
+    )
 
 
 def open_workbooks(
@@ -80,10 +122,14 @@ def open_workbooks(
     Every chunk carries its workbook's ``status``: UNREADABLE, NO_SHEET, EMPTY, MISSING_HEADINGS or
     OK. A workbook without rows, and every workbook unless ``keep_rows``, has one empty chunk.
     """
-    is_csv = F.col("is_csv") if "is_csv" in workbooks.columns else F.lit(False)
-    files = workbooks.select(*_LABELS, is_csv.alias("is_csv"), "file_bytes")
+    csv_sheets = []
+    if "is_csv" in workbooks.columns:
+        listed = workbooks.where("is_csv").select(*_LABELS, "file_key", "location")
+        csv_sheets = decode_csv_sheets(listed, keep_rows)
+        workbooks = workbooks.where(~F.col("is_csv"))
+    books = workbooks.select(*_LABELS, "file_bytes")
     # Decoding a file takes a hundred times longer than moving it, so they are first dealt evenly.
-    files = deal_out(files, "workbook_id", at_least=files.rdd.getNumPartitions())
+    books = deal_out(books, "workbook_id", at_least=books.rdd.getNumPartitions())
     sheets = {
         layout.kind: (layout.sheet_name, WHITE_SPACE if layout.trim_sheet_name else "")
         for layout in layouts
@@ -104,10 +150,10 @@ def open_workbooks(
     )
     missing = F.when(status == MISSING_HEADINGS, F.array_join("_absent", ","))
     return (
-        files.mapInArrow(decode, _DECODED)
+        stack([books.mapInArrow(decode, _DECODED), *csv_sheets])
         .withColumn("_absent", F.coalesce(*absent))
         .withColumns({"status": status, "missing_headings": missing})
-        .drop("problem", "_absent")
+        .drop("problem", "_absent", "file_key", "location")
     )
 
 

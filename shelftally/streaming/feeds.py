@@ -1,5 +1,7 @@
 """Streaming jobs over the chains' raw feeds."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -8,7 +10,8 @@ from shelftally.conform.feeds import Feed, directory_for
 from shelftally.functions.amounts import total
 from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, COMBINED_COLUMNS, schema_of
-from shelftally.sources.deliveries import DeliveryTable
+from shelftally.sources import files
+from shelftally.sources.deliveries import DeliveryTable, new_load_id
 from shelftally.sources.layouts import FEED_LAYOUTS
 from shelftally.streaming.job import StreamJob
 from shelftally.streaming.sinks import AppendTable, RunningTotals
@@ -37,17 +40,21 @@ class FeedDeliveries(FeedJob):
     A delivery may span batches, and one that arrives after its own correction changes nothing.
     """
 
+    name = "feed_deliveries"
     inputs = tuple(FEED_LAYOUTS)
 
     @property
     def table(self) -> DeliveryTable:
-        """The combined table."""
-        return DeliveryTable(self.spark, f"{self.out_dir}/deliveries")
+        """The combined table. Its writer is the saved progress, whose batches count from 0."""
+        identity = files.read_note(self.spark, f"{self.progress_dir}/metadata")
+        writer = json.loads(identity or "{}").get("id", self.name)
+        return DeliveryTable(self.spark, f"{self.out_dir}/deliveries", writer)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.last_load_id():
-            self.table.stage(batch, batch_id)
-            self.table.commit(self.table.staged(batch_id), batch_id)
+        table, load_id = self.table, new_load_id()
+        if table.own_loads().where(F.col("batch") == batch_id).isEmpty():
+            table.stage(batch, load_id)
+            table.commit(table.staged(load_id), load_id, batch_id)
 
     def result(self) -> DataFrame:
         """The current lines and their amounts per chain, month and store."""
@@ -59,6 +66,7 @@ class FeedDeliveries(FeedJob):
 class StoreGeography(FeedJob):
     """Places the third chain's rows as they arrive, stores them, and counts them by place."""
 
+    name = "store_geography"
     inputs = ("feed_c",)
     _PLACE = ("report_month", "received_at", "state", "city")
     _COUNTS = ("row_count", "rows_without_pincode")

@@ -17,11 +17,12 @@ from shelftally.workspace import run_together
 class StreamJob(ABC):
     """Reads Parquet files as they land in ``<landing_dir>/<input>`` and maintains ``out_dir``.
 
-    Progress is saved inside ``out_dir``, beside the tables it belongs to. After a failure Spark
-    offers the last batch again, so :meth:`apply` must be safe to repeat. There is no watermark:
-    stock lines come up to months late, and none may be dropped.
+    Progress is saved under the job's ``name`` inside ``out_dir``, which jobs can therefore share.
+    After a failure Spark offers the last batch again, so :meth:`apply` must be safe to repeat.
+    There is no watermark: stock lines come up to months late, and none may be dropped.
     """
 
+    name: str
     inputs: tuple[str, ...] = ("stock_history",)
     # The columns that the job reads, if not all.
     columns: tuple[str, ...] = ()
@@ -32,6 +33,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.landing_dir = landing_dir
         self.out_dir = out_dir
+        self.progress_dir = f"{out_dir}/_progress/{self.name}"
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ class StreamJob(ABC):
         writer = self._stream.writeStream.outputMode(self.output_mode)
         return (
             (writer.trigger(**trigger) if trigger else writer)
-            .option("checkpointLocation", f"{self.out_dir}/_progress")
+            .option("checkpointLocation", self.progress_dir)
             .foreachBatch(self.apply)
             .start()
         )

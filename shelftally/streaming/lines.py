@@ -23,9 +23,10 @@ from shelftally.model.month_labels import MonthLabels
 from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS, MERGED_TYPES, TOTAL, schema_of
 from shelftally.session import temporary_setting
+from shelftally.sources import files
 from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, PartitionedTable
 from shelftally.streaming.job import StreamJob
-from shelftally.streaming.sinks import AppendTable, RunningTotals
+from shelftally.streaming.sinks import AppendTable, RunningTotals, bucketed_table
 from shelftally.workspace import run_together
 
 # A line is late if it arrives after this day of the month that follows its own.
@@ -35,6 +36,7 @@ DUE_DAY = 10
 class FactUpsert(StreamJob):
     """Maintains the monthly fact, adding late lines into the rows that they belong to."""
 
+    name = "fact_upsert"
     columns = (*FACT_GRAIN, *AMOUNT_COLUMNS)
 
     @property
@@ -47,6 +49,7 @@ class FactUpsert(StreamJob):
             keys=FACT_GRAIN,
             sums=AMOUNT_COLUMNS,
             partition_keys=MONTH_AND_ACCOUNT,
+            spread_by=["store_code"],
             derive=with_unit_cost,
         )
 
@@ -62,12 +65,13 @@ class FactUpsert(StreamJob):
 
 
 class DeadStock(StreamJob):
-    """Keeps every month's dead-stock flags current, withdrawing those that late lines disprove.
+    """Keeps every month's dead-stock list current, withdrawing what late lines disprove.
 
     A line is added twice: to its own month, and as the prior amount to the month after. Each stored
     row then holds all that its flag depends on.
     """
 
+    name = "dead_stock"
     columns = ("report_month", "store_code", "product_code", "stock_qty", "stock_cost_value")
     _KEYS = ("month_date", "store_code", "product_code")
     _SUMS = ("total_qty", "total_cost", "prior_month_qty", "prior_month_value")
@@ -83,9 +87,16 @@ class DeadStock(StreamJob):
             keys=self._KEYS,
             sums=self._SUMS,
             partition_keys=["month_date"],
+            spread_by=["store_code"],
             derive=partial(with_formulas, names=["dead_stock_flag"]),
         )
 
+    @property
+    def dead_list(self) -> PartitionedTable:
+        """The dead pairs of every month for which any stock has been reported."""
+        schema = schema_of(*self._KEYS, *self._SUMS[:3], **dict.fromkeys(self._SUMS, TOTAL))
+        return bucketed_table(self.spark, f"{self.out_dir}/dead_stock", schema, ["month_date"])
+
     def prepare(self, *sources: DataFrame) -> DataFrame:
         return clean_rows(sources[0])
 
@@ -96,22 +107,28 @@ class DeadStock(StreamJob):
         following = dated.withColumnsRenamed(
             {"stock_qty": "prior_month_qty", "stock_cost_value": "prior_month_value"}
         ).withColumn("month_date", F.add_months("month_date", 1))
-        self.positions.add(stack([own, following]), batch_id)
+        touched = self.positions.add(stack([own, following]), batch_id)
+        self._update_list(touched, {month.isoformat() for month in labels.months})
 
     def result(self) -> DataFrame:
-        """The dead pairs of every month for which any stock has been reported."""
-        positions = self.positions.read()
-        reported = positions.where(F.col("total_qty").isNotNull()).select("month_date").distinct()
-        dead = positions.where(F.col("dead_stock_flag") == "Dead")
-        # At most one row per month, whatever the size of the table.
-        return dead.join(F.broadcast(reported), "month_date", "left_semi").select(
-            *self._KEYS, "total_qty", "total_cost", "prior_month_qty"
-        )
+        """The stored list."""
+        return self.dead_list.read().drop("bucket")
+
+    def _update_list(self, touched: list[str], reported: set[str]) -> None:
+        """List a month whole when it is first reported, and later only its touched buckets."""
+        markers = f"{self.dead_list.path}.work"
+        listed = set(files.list_names(self.spark, markers))
+        changed = [bucket for bucket in touched if bucket.partition("/")[0] in listed]
+        due = stack(map(self.positions.read_buckets, (changed, reported - listed)))
+        self.dead_list.replace_partitions(due.where(F.col("dead_stock_flag") == "Dead"), changed)
+        for month in reported - listed:
+            files.create_marker(self.spark, f"{markers}/{month}")
 
 
 class QuarantineSplit(StreamJob):
     """Routes each line to exactly one of the tables ``clean``, ``quarantine`` and ``rejected``."""
 
+    name = "quarantine_split"
     _ROUTES = (("clean", is_clean), ("quarantine", is_quarantined), ("rejected", is_rejected))
 
     def table(self, destination: str) -> AppendTable:
@@ -154,6 +171,7 @@ class ArrivalCounts(StreamJob):
     The state is one row per day, chain and month label, so a streaming aggregate can hold it all.
     """
 
+    name = "arrival_counts"
     columns = ("loaded_at", "account_name", "report_month", "stock_qty", "stock_cost_value")
     output_mode = "complete"
     _DAY = ("load_date", "account_name")

@@ -1,17 +1,16 @@
 """Parquet tables that take each batch exactly once, however often it is offered."""
 
-import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
+from shelftally.limits import STREAM_BUCKETS
 from shelftally.schemas import schema_of
 from shelftally.sources import files
-from shelftally.sources.partitioned import PartitionedTable, partition_name, partition_names
+from shelftally.sources.partitioned import PartitionedTable, partition_names
 from shelftally.sources.tables import write_table
 
 
@@ -39,9 +38,9 @@ class RunningTotals:
     The totals live in the table rather than in streaming state, because without a watermark that
     state would grow as large as the table. ``derive`` adds any columns that follow from the sums.
 
-    Adding cannot be repeated safely in place, so each partition has two copies, a and b. A batch
-    reads the current copy of the partitions that it touches and writes the other. Only then does a
-    small note make those current, all at once. A batch that failed halfway simply starts again.
+    Each partition is kept in buckets by the columns ``spread_by``, and a batch reads and rewrites
+    only the buckets that it touches. Adding cannot be repeated safely in place, so their new totals
+    are first written beside the table and marked complete. Copying those in can be repeated.
     """
 
     spark: SparkSession
@@ -50,51 +49,61 @@ class RunningTotals:
     keys: Sequence[str]
     sums: Sequence[str]
     partition_keys: Sequence[str]
+    spread_by: Sequence[str] = ()
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def read(self) -> DataFrame:
-        """The totals as of the last finished batch."""
-        _, copies = self._last_note()
-        return self._read(copies, copies)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, inserting new keys and updating known ones, unless it was added."""
-        last_batch_id, copies = self._last_note()
-        if batch_id <= last_batch_id:
-            return
-        touched = partition_names(rows, self.partition_keys)
-        totals = self._add_up(self._read(copies, touched), rows)
-        copies |= {name: "b" if copies.get(name) == "a" else "a" for name in touched}
-
-        going_to_b = [name for name in touched if copies[name] == "b"]
-        copy = F.when(partition_name(self.partition_keys).isin(going_to_b), "b").otherwise("a")
-        by_partition = totals.hint("rebalance", *self.partition_keys)
-        self._table.replace_partitions(by_partition.withColumn("copy", copy))
-        files.write_note(self.spark, self._note_path(batch_id), json.dumps([batch_id, copies]))
+        """The totals, which any Parquet reader finds at ``path`` too."""
+        return self.read_buckets().drop("bucket")
+
+    def read_buckets(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The totals of some partitions or buckets, with their ``bucket``."""
+        return self._table.read(partitions)
+
+    def add(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Add a batch's rows once, inserting new keys and updating known ones.
+
+        Returns the names of the buckets that they fall in.
+        """
+        pending = f"{self._workspace}/pending"
+        bucket = F.pmod(F.hash(F.lit(0), *self.spread_by), F.lit(self._bucket_count(rows)))
+        rows = rows.withColumn("bucket", bucket)
+        touched = partition_names(rows, self._table.keys)
+        if batch_id > _marked_number(self.spark, pending, "_batch_", default=-1):
+            write_table(self._add_up(self._table.read(touched), rows), pending)
+            files.create_marker(self.spark, f"{pending}/_batch_{batch_id}")
+        self._table.replace_partitions(files.read_parquet(self.spark, pending, self._table.schema))
+        return touched
+
+    @property
+    def _workspace(self) -> str:
+        return f"{self.path}.work"
 
     @property
     def _table(self) -> PartitionedTable:
-        schema = StructType([*self.schema, *schema_of("copy")])
-        return PartitionedTable(self.spark, self.path, schema, [*self.partition_keys, "copy"])
+        return bucketed_table(self.spark, self.path, self.schema, self.partition_keys)
 
-    def _read(self, copies: Mapping[str, str], partitions: Collection[str]) -> DataFrame:
-        current = [f"{name}/{copies[name]}" for name in partitions if name in copies]
-        return self._table.read(current).drop("copy")
+    def _bucket_count(self, rows: DataFrame) -> int:
+        default = STREAM_BUCKETS.for_table(rows)
+        count = _marked_number(self.spark, self._workspace, "_buckets_", default)
+        files.create_marker(self.spark, f"{self._workspace}/_buckets_{count}")
+        return count
 
     def _add_up(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        columns = [*self.keys, *self.sums]
-        both = stored.select(*columns).union(rows.select(*columns))
+        keys = [*self.keys, "bucket"]
+        both = stored.select(*keys, *self.sums).union(rows.select(*keys, *self.sums))
         sums = [F.sum(name).cast(self.schema[name].dataType).alias(name) for name in self.sums]
-        return self.derive(both.groupBy(*self.keys).agg(*sums))
-
-    def _note_path(self, batch_id: int) -> str:
-        # Notes alternate too, so one that is cut short leaves the one before it in force.
-        return f"{self.path}/_current_{batch_id % 2}.json"
-
-    def _last_note(self) -> tuple[int, dict[str, str]]:
-        notes = [(-1, {})]
-        for parity in (0, 1):
-            with suppress(json.JSONDecodeError):
-                notes.append(json.loads(files.read_note(self.spark, self._note_path(parity))))
-        batch_id, copies = max(notes, key=lambda note: note[0])
-        return batch_id, copies
+        return self.derive(both.groupBy(*keys).agg(*sums))
+
+
+def bucketed_table(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+) -> PartitionedTable:
+    """A table whose partitions are divided further by a column ``bucket``."""
+    with_bucket = StructType([*schema, *schema_of("bucket", bucket=IntegerType())])
+    return PartitionedTable(spark, path, with_bucket, [*keys, "bucket"])
+
+
+def _marked_number(spark: SparkSession, folder: str, prefix: str, default: int) -> int:
+    markers = [name for name in files.list_names(spark, folder) if name.startswith(prefix)]
+    return int(markers[0].removeprefix(prefix)) if markers else default

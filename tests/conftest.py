@@ -45,6 +45,8 @@ def lower_limit(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, at a scale with about a hundred stores."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import tomllib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -47,6 +48,13 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def land(landing_dir: str, name: str, rows: pa.Table) -> None:
+    """Let one more file of an input table arrive in a stream's landing folder."""
+    folder = Path(landing_dir) / name
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows given as tuples under space-separated column names."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
@@ -114,10 +122,19 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> list[tuple]:
     """Equal column names and equal rows in any order, with fractions equal to nine digits."""
     assert actual.columns == expected.columns, f"{actual.columns} != {expected.columns}"
     found, wanted = tuples(actual), sorted(expected.fetchall(), key=_order)
     for left, right in zip(found, wanted):
         assert all(map(_same, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows != {len(wanted)}"
+    return found
+
+
+def assert_shape(name: str, result: DataFrame, rows: Sequence[tuple]) -> None:
+    """A query's result has the column types and the unique key that its readers rely on."""
+    shape = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())[name]
+    assert [" ".join(column) for column in result.dtypes] == shape["columns"]
+    places = [result.columns.index(column) for column in shape["key"]]
+    assert not places or len({tuple(row[place] for place in places) for row in rows}) == len(rows)

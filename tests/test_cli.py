@@ -1,11 +1,15 @@
 """The command line, run in the tests' own session."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelftally import cli
 from shelftally.catalog import QUERIES, REPORTS, STREAMS
 from shelftally.measures.catalog import MEASURES
-from tests.support import csv_records, line, write_inputs
+from shelftally.measures.evaluate import evaluate
+from shelftally.model.stored import open_published
+from tests.support import csv_records, line, tuples, write_inputs
+from tests.workbook_files import stock_workbook, write_drop
 
 
 @pytest.fixture
@@ -56,3 +60,55 @@ def test_a_stream_can_begin_with_a_backfill(run, scenario_dir, tmp_path, capsys)
     assert run(*stream, "--backfill") == 2
     assert run(*stream, "--backfill", "--input", scenario_dir) == 0
     assert "1200.00" in capsys.readouterr().out
+
+
+def test_loading_by_name_rules_and_replacing_a_month(run, spark, scenario_dir, tmp_path):
+    def load(store: str, *options: str) -> int:
+        drop = write_drop(tmp_path / store, {f"Cedar {store}.xlsx": stock_workbook(store, 1)})
+        folders = ("--input", scenario_dir, "--output", tmp_path, "--drop", drop)
+        return run("load-workbooks", *folders, "--name-rule", "cedar", *options)
+
+    assert load("A") == 2
+    assert load("A", "CHAIN_C", "July 2026") == 0
+    assert load("B", "CHAIN_C", "July 2026", "--replace-months") == 0
+    stored = spark.read.parquet(f"{tmp_path}/combined")
+    assert tuples(stored, "report_month", "store_code") == [("July 2026", "B")]
+
+
+def test_sliced_reports_are_published_unless_cost_is_unexplained(run, scenario_dir, tmp_path):
+    publish = ("publish-reports", "--output", tmp_path, "--slice", "month_name", "June", "--input")
+    assert run(*publish, scenario_dir) == 0
+    (june,) = pq.read_table(tmp_path / "reports/movement_by_month").to_pylist()
+    assert (june["total_cost"], june["prior_month_value"]) == (2000, 1900)
+
+    written = set((tmp_path / "reports").rglob("*"))
+    faulty = write_inputs(tmp_path / "in", stock_history=[line("May 2026", "S", "P", None, 7)])
+    assert run(*publish, faulty) == 1
+    assert set((tmp_path / "reports").rglob("*")) == written
+
+
+def test_importing_another_tools_model_and_mapping_it_anew(run, spark, tmp_path):
+    # The files are made up for the test. Store 09 and June are missing from their dimensions.
+    files = {
+        "Fact_Inventory.csv": b"Date,Store_Code,Product_Code,Stock_Qty,Stock_Cost_Value,Note\n"
+        b"2026-05-01,07,P,1,10.5,x\n2026-06-01,09,P,1,20,y\n",
+        "Dim_Store.csv": b"State,Store_Code\nEAST,07\n",
+        "Dim_Product.csv": b"Product_Code,Category,Clean_Therapy_Area\nP,CARDIO,OTHERS\n",
+        "Dim_Date.csv": b"Date,Month_Sort\n2026-05-01,202605\n",
+        "quarantined_negative_qty.csv": b"Store_Code,Stock_Cost_Value\n07,-3\n",
+        "map.csv": b"Category,Clean_Therapy_Area\nCARDIO,HEART\nCARDIO,HEART\n",
+        "torn.csv": b"Category,Clean_Therapy_Area\nCARDIO,GUT\nCARDIO,PAIN\n",
+    }
+    folder, model_dir = write_drop(tmp_path / "in", files), tmp_path / "model"
+    assert run("import-model", "--input", folder, "--output", tmp_path) == 0
+    assert run("apply-mapping", "--model", model_dir, "--mapping", f"{folder}/map.csv") == 0
+    assert run("apply-mapping", "--model", model_dir, "--mapping", f"{folder}/torn.csv") == 1
+    write_drop(tmp_path / "in", {"Dim_Store.csv": b"Store_Code\n07\n07\n"})
+    assert run("import-model", "--input", folder, "--output", tmp_path) == 1
+
+    model, by = open_published(spark, str(model_dir)), ["month_name", "state", "clean_therapy_area"]
+    assert tuples(evaluate(model, ["total_cost", "quarantined_value"], by)) == [
+        ("June", None, "HEART", 20, -3),
+        ("May", "EAST", "HEART", 10.5, -3),
+    ]
+    assert len(list(model_dir.glob("*/fact_inventory"))) == 1

@@ -7,15 +7,19 @@ import pytest
 
 from shelftally.conform.queries import sorted_combined_export
 from shelftally.errors import DataCheckError, ReconciliationError, RepeatedKeyError
+from shelftally.limits import BROADCAST_BYTES
+from shelftally.model.star import DerivedModel
 from shelftally.model.stored import open_published
 from shelftally.plans.backlog import Backlog, load_backlog
-from shelftally.plans.build_model import build_star_model
+from shelftally.plans.build_model import build_from_carried_skus, build_star_model
 from shelftally.plans.category_template import update_category_template
 from shelftally.plans.combine import combine_monthly_feeds
-from shelftally.plans.dashboard import DATASETS, publish_report_datasets
+from shelftally.plans.dashboard import DATASETS, publish_report_datasets, publish_report_packs
+from shelftally.plans.geography_repair import backfill_store_geography
 from shelftally.plans.model_folder import export_model_folder, load_model_folder
 from shelftally.plans.refresh import refresh_monthly_drop
 from shelftally.schemas import COMBINED_COLUMNS
+from shelftally.sources.combined import combined_table, start_from_history
 from shelftally.sources.tables import read_lines
 from tests.scenario import CATEGORY_MAP, LINES
 from tests.support import csv_records, line, records, tuples, write_inputs
@@ -53,6 +57,8 @@ def test_the_combined_export_is_sorted_and_builds_a_model(spark, tmp_path):
 def test_exported_files_in_name_order_follow_the_positions(spark, awkward_dir, tmp_path):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    uncoalesced.conf.set(BROADCAST_BYTES.setting, 0)
+    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     positions = sorted_combined_export(uncoalesced, awkward_dir, str(tmp_path))
     export = tmp_path / "stock_history.csv"
     exported = [int(record["src_row"]) for record in csv_records(export)]
@@ -102,6 +108,85 @@ def test_a_refresh_rewrites_only_what_was_delivered_and_can_be_repeated(spark, t
     assert len(open_published(spark, f"{out_dir}/model").months) == 4
 
 
+def test_a_refresh_reads_only_changed_months_and_equals_a_full_build(spark, tmp_path):
+    out_dir, model_dir = str(tmp_path / "out"), f"{tmp_path}/out/model"
+
+    def refresh(name: str, **tables) -> list[tuple]:
+        data_dir = write_inputs(tmp_path / name, category_map=CATEGORY_MAP, **tables)
+        return tuples(refresh_monthly_drop(spark, data_dir, out_dir, strict=True))
+
+    def tables_of(model) -> list:
+        return [tuples(model.table(name)) for name in model.table_names]
+
+    refresh("first", stock_history=LINES)
+    may = data_files(tmp_path / "out/combined/report_month_folder=May 2026")
+    contents = {path: path.read_bytes() for path in may}
+    for path in may:
+        path.write_bytes(b"made unreadable for the test")
+    by_store = refresh("second", feed_b=FEED_B)
+    assert ("May 2026", "CHAIN_A", "ST1", "history", 2, 0, 2, 12, 1200) in by_store
+    for path, content in contents.items():
+        path.write_bytes(content)
+    published = open_published(spark, model_dir)
+    rebuilt = DerivedModel.read(spark, f"{tmp_path}/second", f"{out_dir}/combined")
+    assert tables_of(published) == tables_of(rebuilt)
+
+    with pytest.raises(DataCheckError, match="BAD_MONTH"):
+        refresh("faulty", feed_b=[{"report_month": "jun 2026"}])
+    assert open_published(spark, model_dir).folder == published.folder
+
+
+def test_a_repair_fills_only_what_is_missing_and_only_once(spark, tmp_path):
+    places = [("May 2026", "1", "KEPT", "KEPT"), ("June 2026", None, "KEPT", "UNASSIGNED")]
+    lines = [
+        line(month, "05.0", "P", 1, 1, account_name="CHAIN_C", pincode=pin, state=state, city=city)
+        for month, pin, state, city in places
+    ]
+    fallback = records("store_code pincode state district", ("5", "2", "west", "port"))
+    data_dir = write_inputs(tmp_path / "in", stock_history=lines, store_fallback=fallback)
+    start_from_history(combined_table(spark, f"{tmp_path}/combined"), data_dir)
+    may = data_files(tmp_path / "combined/report_month_folder=May 2026")
+
+    changes = backfill_store_geography(spark, data_dir, str(tmp_path), strict=True)
+    assert [row[4:] for row in tuples(changes)] == [(*places[1][1:], "2", "KEPT", "PORT")]
+    repaired = data_files(tmp_path / "combined")
+    assert may.items() < repaired.items()
+    stores = open_published(spark, f"{tmp_path}/model").table("dim_store")
+    assert tuples(stores, "city") == [("PORT",)]
+    assert backfill_store_geography(spark, data_dir, str(tmp_path)).isEmpty()
+    assert data_files(tmp_path / "combined") == repaired
+
+
+def test_a_pack_reports_the_latest_month_of_its_own_selection(spark, scenario_dir, tmp_path):
+    selections = {"hill": {"city": ["HILL"]}, "none": {"month_name": ["April"]}}
+    packs = publish_report_packs(spark, scenario_dir, str(tmp_path), selections=selections)
+    figures = {row[:2]: row[3:] for row in tuples(packs)}
+    assert figures["hill", "top_products"] == figures["hill", "movement_by_therapy"] == (2, 200, 0)
+    assert figures["hill", "movement_by_month"] == (1, 200, 0)
+    assert {name: own for (pack, name), own in figures.items() if pack == "none" and own[0]} == {
+        "executive_kpis": (1, 0, 0),
+        "data_quality_summary": (1, -200, 0),
+        "unmapped_categories": (1, 50, 0),
+    }
+    assert spark.read.parquet(f"{tmp_path}/packs/none/dead_stock_list").isEmpty()
+
+
+def test_a_carried_sku_is_kept_whatever_the_list_says(spark, tmp_path):
+    headings = ",".join([*(name.title() for name in COMBINED_COLUMNS), "SKU No"])
+    carried = {"P1": "007", "P2": "007", "P3": "", "P4": "K9"}
+    rows = [f"May 2026,CHAIN_A,S,,,,,{code},,,,1,10,0,10,{sku}" for code, sku in carried.items()]
+    (tmp_path / "all.csv").write_text("\n".join([headings, *rows]))
+    listed = [("CHAIN_A", "P1", "007", "PILL"), ("CHAIN_A", "P3", "K3", "GEL")]
+    columns = "account_name product_code sku_no product_name"
+    data_dir = write_inputs(tmp_path / "in", sku_reference=records(columns, *listed))
+    totals = build_from_carried_skus(spark, data_dir, f"{tmp_path}/all.csv", strict=True)
+    assert tuples(totals, "sku_no", "product_name", "fact_rows", "total_cost", "disputed_rows") == [
+        ("007", "PILL", 1, 20, 1),
+        ("K9", None, 1, 10, 1),
+        ("SKU Not Found", None, 1, 10, 1),
+    ]
+
+
 def test_a_backlog_resumes_without_loading_anything_twice(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", feed_b=FEED_B)
     stopped = Backlog(spark, data_dir, f"{tmp_path}/deliveries")

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from shelftally.errors import RequestError
-from shelftally.measures.aggregates import cube, rollup
 from shelftally.measures.catalog import MEASURES, MOVEMENT, PARETO
 from shelftally.measures.evaluate import evaluate
+from shelftally.measures.hierarchies import cube, rollup
 from shelftally.model.star import DerivedModel
 from shelftally.model.stored import stage_model
 from shelftally.reports import geography, pareto
@@ -110,7 +110,19 @@ def test_subtotals_count_each_member_once(model):
     cells = cube(model, ["avg_value_per_store", "distinct_skus"], ["store_code", "product_code"])
     assert tuples(cells.where("rolled_up = 3")) == [(3, None, None, 1500, 4)]
     with pytest.raises(RequestError, match="mom_delta_pct"):
-        rollup(model, ["mom_delta_pct"], ["state"])
+        rollup(model, ["rank_by_value"], ["product_name"])
+
+
+def test_movement_and_coverage_at_every_level(model):
+    measures = ["mom_delta_value", "l3m_avg_value", "stores_with_inventory", "store_universe"]
+    assert tuples(rollup(model, measures, ["state", "city"], IN_JUNE)) == [
+        (0, None, None, JUNE, 100, 1250, 2, 3),
+        (1, "EAST", None, JUNE, 400, 900, 1, 1),
+        (1, "WEST", None, JUNE, -300, 700, 1, 2),
+        (2, "EAST", "PORT", JUNE, 400, 900, 1, 1),
+        (2, "WEST", "HILL", JUNE, -200, 200, 0, 1),
+        (2, "WEST", "PORT", JUNE, -100, 500, 1, 1),
+    ]
 
 
 def test_drilling_through_to_a_chosen_place(model):

@@ -14,7 +14,7 @@ from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK, ROWS_PER_WINDOW
 from shelftally.operators import lookups, ranking
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach, first_entries, require_unique
-from shelftally.operators.ordering import drop_outranked, first_rows, number_rows, top_per_group
+from shelftally.operators.ordering import first_rows, number_rows, top_per_group
 from shelftally.operators.periods import earlier, look_back
 from shelftally.operators.stacking import stack
 from tests.support import physical_plan, tuples
@@ -67,7 +67,8 @@ class TestAttach:
         kept = Counter(key for (key,) in tuples(attach(rows, self.lookup(spark, how)), "key"))
         assert kept == {"hot": 300, None: 200, "cold": 1}
 
-    def test_identical_rows_of_a_hot_key_are_spread_over_tasks(self, spark):
+    @pytest.mark.parametrize("identical", [True, False], ids=["identical rows", "one partition"])
+    def test_the_rows_of_a_hot_key_are_spread_over_tasks(self, spark, identical):
         many_tasks = spark.newSession()
         settings = {
             BROADCAST_BYTES.setting: 0,
@@ -78,7 +79,8 @@ class TestAttach:
         }
         for setting, value in settings.items():
             many_tasks.conf.set(setting, value)
-        rows = frame(many_tasks, "key", [(key,) for key in self.KEYS], partitions=12)
+        serials = [(key, 0 if identical else serial) for serial, key in enumerate(self.KEYS)]
+        rows = frame(many_tasks, "key serial", serials, partitions=12 if identical else 1)
         joined = attach(rows, self.lookup(many_tasks, "left"))
         rows_per_task = Counter(tuples(joined.select(F.spark_partition_id().alias("task"))))
         assert max(rows_per_task.values()) <= 100
@@ -109,11 +111,6 @@ class TestOrdering:
         first = first_rows(frame(spark, "name serial", ordered), self.ORDER, count)
         assert Counter(tuples(first)) == Counter(ordered[:count])
 
-    def test_a_key_keeps_its_later_rows_only_if_it_has_no_earliest_ones(self, spark):
-        kept = [("a", "April"), ("a", "April"), ("b", "June"), ("b", None), (None, "April")]
-        rows = frame(spark, "key label", [*kept, ("a", "May"), ("a", None), (None, "June")])
-        assert tuples(drop_outranked(rows, ["key"], "label")) == kept
-
     def test_groups_are_cut_before_the_shuffle(self, spark, ordered):
         rows = frame(spark, "name serial", ordered)
         top = top_per_group(rows, ["name"], [F.asc("serial")], 2, "position")

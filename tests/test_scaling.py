@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK, ROWS_PER_WINDOW
+from shelftally.model import star
 from shelftally.model.star import DerivedModel
 from shelftally.model.stored import stage_model
 from shelftally.reports import dead_stock
+from shelftally.sources.tables import read_lines
 from shelftally.sql_definitions import load_definitions
 from shelftally.workspace import materialize, new_folder
+from tests.scenario import LINES
 from tests.support import assert_same_rows, duckdb_tables, physical_plan
 
 
@@ -38,6 +42,27 @@ def test_store_level_reports_are_answered_from_the_summary(spark, scenario_dir,
     assert columns_read(physical_plan(QUERIES[name](spark, scenario_dir))) == []
 
 
+# A report's last scan is pruned by month.
+SCANS = {
+    "fact_inventory": 1,
+    "dim_product": 1,
+    "build_star_model": 4,
+    "top_products": 3,
+    "dead_stock_list": 3,
+}
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_all_of_a_querys_jobs_together_scan_the_lines_so_often(
+    spark, scenario_dir, monkeypatch, name
+):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(star, "read_lines", lambda *source: read_lines(*source).where(counted()))
+    QUERIES[name](spark, scenario_dir).collect()
+    assert seen.value == SCANS[name] * len(LINES)
+
+
 def test_a_latest_month_report_reads_two_months(spark, scenario_dir, tmp_path):
     derived = DerivedModel.read(spark, scenario_dir)
     plan = physical_plan(dead_stock.dead_stock_list(derived))

@@ -112,7 +112,7 @@ def test_only_the_latest_committed_delivery_is_visible(spark, tmp_path):
         return [store for (store,) in tuples(deliveries.read(), "store_code")]
 
     stage(0, 5, "first")
-    assert (visible(), deliveries.last_load_id()) == ([], -1)
+    assert visible() == [] and deliveries.ledger().isEmpty()
     assert commit(0) == ["first"]
     stage(1, 9, "half written")
     assert visible() == ["first"]

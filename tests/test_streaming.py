@@ -2,30 +2,23 @@
 
 import random
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftally.catalog import STREAMS
-from shelftally.limits import BROADCAST_BYTES
+from shelftally.limits import BROADCAST_BYTES, STREAM_BUCKETS
 from shelftally.schemas import schema_of
 from shelftally.session import temporary_setting
 from shelftally.sources import files
 from shelftally.sql_definitions import load_definitions
 from shelftally.streaming.feeds import FeedDeliveries, FeedJob
-from shelftally.streaming.job import StreamJob
 from shelftally.streaming.lines import ArrivalCounts, DeadStock, FactUpsert
 from shelftally.streaming.sinks import RunningTotals
-from tests.support import arrow_table, assert_same_rows, duckdb_tables, line, table, tuples
-
-
-def land(job: StreamJob, name: str, rows: pa.Table) -> None:
-    folder = Path(job.landing_dir) / name
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+from tests.support import arrow_table, assert_same_rows, duckdb_tables, land, line, table, tuples
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -47,11 +40,11 @@ def test_a_batch_that_is_offered_again_counts_once(spark, awkward_dir, tmp_path,
 
     crashing, restarted = Crashing(spark, *folders), kind(spark, *folders)
     for source, rows in shuffled.items():
-        land(crashing, source, rows[:300])
+        land(crashing.landing_dir, source, rows[:300])
     with pytest.raises(StreamingQueryException, match="lost before"):
         crashing.catch_up()
     for source, rows in shuffled.items():
-        land(restarted, source, rows[300:])
+        land(restarted.landing_dir, source, rows[300:])
     restarted.catch_up()
 
     with duckdb_tables(awkward_dir) as tables:
@@ -63,14 +56,32 @@ def test_late_lines_set_and_withdraw_dead_stock_flags(spark, tmp_path):
 
     def dead_after(*quantities: tuple[str, str, int]) -> list[tuple]:
         lines = [line(month, "S", product, qty, 10) for month, product, qty in quantities]
-        land(job, "stock_history", arrow_table("stock_history", lines))
+        land(job.landing_dir, "stock_history", arrow_table("stock_history", lines))
         job.catch_up()
-        return tuples(job.result(), "month_date", "product_code")
+        stored = spark.read.parquet(f"{tmp_path}/out/dead_stock")
+        assert tuples(stored, *job.result().columns) == tuples(job.result())
+        return tuples(stored, "month_date", "product_code")
 
     june = date(2026, 6, 1)
     first = [("May 2026", "P1", 5), ("June 2026", "P1", 5), ("June 2026", "P2", 3)]
     assert dead_after(*first) == [(june, "P1")]
     assert dead_after(("May 2026", "P1", 1), ("May 2026", "P2", 3)) == [(june, "P2")]
+    assert dead_after(("June 2026", "P2", 1), ("June 2026", "P3", 0)) == []
+    assert dead_after(("July 2026", "P4", 1)) == [(date(2026, 7, 1), "P3")]
+
+
+def test_a_late_line_rewrites_one_bucket_of_a_plainly_readable_fact(spark, tmp_path):
+    job, fact = FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out"), tmp_path / "out/fact"
+
+    def files_after(*stores: int) -> set[Path]:
+        lines = [line("May 2026", f"S{store}", "P", 1, 10) for store in stores]
+        land(job.landing_dir, "stock_history", arrow_table("stock_history", lines))
+        job.catch_up()
+        return set(fact.rglob("*.parquet"))
+
+    before, after = files_after(*range(50)), files_after(7)
+    assert len(before) == STREAM_BUCKETS.default and len(after - before) == 1
+    assert tuples(spark.read.parquet(str(fact)), "stock_cost_value") == [(10,)] * 49 + [(20,)]
 
 
 def test_a_delivery_that_arrives_after_its_correction_changes_nothing(
@@ -80,26 +91,34 @@ def test_a_delivery_that_arrives_after_its_correction_changes_nothing(
     job = FeedDeliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/out", awkward_dir)
     for store, day in (("corrected", 9), ("original", 3)):
         rows = [{"brcode": store, "received_at": datetime(2026, 6, day)}]
-        land(job, "feed_c", arrow_table("feed_c", rows))
+        land(job.landing_dir, "feed_c", arrow_table("feed_c", rows))
         job.catch_up()
     assert tuples(job.result(), "store_code", "row_count") == [("corrected", 1)]
 
 
-def test_running_totals_show_only_finished_batches(spark, tmp_path, monkeypatch):
+def test_running_totals_survive_a_crash_at_any_step(spark, tmp_path, monkeypatch):
     columns = ["report_month", "stock_qty"]
     keys, sums = columns[:1], columns[1:]
-    totals = RunningTotals(spark, str(tmp_path), schema_of(*columns), keys, sums, keys)
+    totals = RunningTotals(spark, f"{tmp_path}/totals", schema_of(*columns), keys, sums, keys)
+    create_marker = files.create_marker
 
     def add(batch_id: int, *months: str) -> dict:
         lines = [line(month, "S", "P", 1, 1) for month in months]
         totals.add(table(spark, "stock_history", lines), batch_id)
         return dict(tuples(totals.read()))
 
+    def crash(after_marking: bool, spark, path: str) -> None:
+        if after_marking or "_batch_" not in path:
+            create_marker(spark, path)
+        if "_batch_" in path:
+            raise RuntimeError("lost")
+
     assert add(0, "May", "June") == {"May": 1, "June": 1}
-    with monkeypatch.context() as crash:
-        write_note = files.write_note
-        crash.setattr(files, "write_note", lambda *note: write_note(*note[:2], note[2][:9]))
-        assert add(1, "May", "July") == {"May": 1, "June": 1}
+    for after_marking in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+            patch.setattr(files, "create_marker", partial(crash, after_marking))
+            add(1, "May", "July")
+        assert dict(tuples(totals.read())) == {"May": 1, "June": 1}
     assert add(1, "May", "July") == add(1, "May", "July") == {"May": 2, "June": 1, "July": 1}
     assert add(2) == {"May": 2, "June": 1, "July": 1}
     assert add(3, "May", "June") == {"May": 3, "June": 2, "July": 1}
@@ -107,16 +126,17 @@ def test_running_totals_show_only_finished_batches(spark, tmp_path, monkeypatch)
 
 def test_the_arrival_monitor_keeps_few_state_files_on_any_cluster(spark, tmp_path):
     job = ArrivalCounts(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
-    land(job, "stock_history", arrow_table("stock_history", [line("March 2026", "S", "P", -1, 5)]))
+    late = arrow_table("stock_history", [line("March 2026", "S", "P", -1, 5)])
+    land(job.landing_dir, "stock_history", late)
     with temporary_setting(spark, "spark.sql.shuffle.partitions", 40):
         job.catch_up()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
-    assert len(list(tmp_path.glob("out/_progress/state/0/[0-9]*"))) == 4
+    assert len(list(tmp_path.glob("out/_progress/arrival_counts/state/0/[0-9]*"))) == 4
     assert tuples(job.result()) == [(date(2026, 6, 3), "CHAIN_A", 1, 1, 1, 5)]
 
 
 def test_a_backfill_is_refused_once_files_have_landed(spark, scenario_dir, tmp_path):
     job = FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
-    land(job, "stock_history", arrow_table("stock_history", []))
+    land(job.landing_dir, "stock_history", arrow_table("stock_history", []))
     with pytest.raises(FileExistsError):
         job.backfill(scenario_dir)

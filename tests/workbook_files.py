@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -61,3 +62,17 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
         for path, text in files.items():
             archive.writestr(path, text)
     return content.getvalue()
+
+
+def write_drop(folder: Path, files: Mapping[str, bytes]) -> str:
+    """A drop folder with these files, by their paths within it."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def stock_workbook(store: str, cost: int) -> bytes:
+    """A workbook of the third chain with one line."""
+    headings = ["brcode", "brname", "i_code", "i_name", "StkQty", "StkValue"]
+    return workbook({"S": rows_xml(headings, [store, store, "P", "pill", "1", str(cost)])})

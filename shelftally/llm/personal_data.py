@@ -80,7 +80,7 @@ class Recognizer:
     """One ``kind`` of data: the leftmost matches of ``pattern`` that ``validator`` confirms.
 
     ``hint`` is a cheap pattern that every text with a match contains. A span starts at ``score``,
-    which a ``supporting`` word nearby raises and a ``contrary`` one lowers. The spans of a
+    which a ``supporting`` word nearby raises, or failing that a ``contrary`` one lowers. Spans of a
     ``certain`` kind are always reported. Others must score enough and add to what is covered.
     """
 
@@ -272,9 +272,10 @@ def _matches(text: Column, recognizer: Recognizer) -> Column:
 
 def _score(context: Column, recognizer: Recognizer) -> Column:
     def mentions(words: str) -> Column:
-        return context.rlike(rf"(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})").cast("int")
+        return context.rlike(rf"(?<!\p{{L}})(?:{'|'.join(words.split())})(?!\p{{L}})")
 
-    evidence = mentions(recognizer.supporting) - mentions(recognizer.contrary)
+    supported = F.when(mentions(recognizer.supporting), 1)
+    evidence = supported.when(mentions(recognizer.contrary), -1).otherwise(0)
     score = F.round(recognizer.score + _CONTEXT_WEIGHT * evidence, 2)
     return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
 

@@ -77,8 +77,9 @@ def test_checksums_confirm_spans(spark):
 
 
 def test_nearby_words_adjust_the_score(spark):
-    cards = found_in(spark, f"Card: {CARD}", f"discard {CARD}", f"order {CARD}")
-    assert [spans[0][2] for spans in cards] == [1.0, 0.65, 0.3]
+    contexts = ["Card: {}", "discard {}", "order {}", "order by {} visa"]
+    cards = found_in(spark, *(context.format(CARD) for context in contexts))
+    assert [spans[0][2] for spans in cards] == [1.0, 0.65, 0.3, 1.0]
     assert found_in(spark, f'api_key = "{KEY}"', KEY, "SSN 123-45-6789", "123-45-6789") == [
         [("secret", KEY, 0.65)],
         [],

@@ -51,6 +51,7 @@ RULES = (
     Rule("capitals", "n_capitals", "word_chars", 0.04),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.07),
     Rule("repetition", "n_repeat_words", "n_words", 0.04),
+    Rule("echoes", "n_echo_words", "n_words", 0.03),
 )
 
 

@@ -24,6 +24,7 @@ STATISTICS = (
     "n_lines",
     "n_dup_lines",
     "n_repeat_words",
+    "n_echo_words",
 )
 
 
@@ -34,6 +35,7 @@ def with_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     - ``n_symbols``, the characters among ``SYMBOLS``, and ``n_capitals``, those from A to Z.
     - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier one.
     - ``n_repeat_words``, the words in any five-word window that the text has more than once.
+    - ``n_echo_words``, the words that equal the one before them.
     """
     fields = pa.schema(dict.fromkeys(STATISTICS, pa.int64()))
     return with_computed(documents, _measure, fields, text_of(text))
@@ -56,9 +58,15 @@ def _measure(texts: pa.Array) -> tuple:
         [len(own) for own in lines],
         [len(own) - len(set(own)) for own in lines],
         count_between(_in_repeated_window(words), words.offsets),
+        count_between(_is_echo(words), words.offsets),
     )
 
 
+def _is_echo(words: Words) -> np.ndarray:
+    firsts = words.window_starts(2)
+    return words.covered(firsts[words.codes[firsts] == words.codes[firsts + 1]] + 1, 1)
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Windows are told apart one word at a time, and each drops out as soon as it is unique."""
     starts = words.window_starts(REPEAT_WINDOW)

@@ -72,10 +72,12 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(
     rows = [(n, prose(n, 120), "aa", None) for n in range(600)]
     rows += [(n, tabular(n), "aa", "tables") for n in range(600, 750)]
     rows += [(-1, tabular(600), "aa", None), (-2, prose(1, 120).upper(), "aa", "a source of one")]
+    rows.append((-3, " ".join(f"{word} {word}" for word in words_of(prose(2, 60))), "aa", None))
     judged = judge_quality(with_statistics(documents(spark, rows))).where("not kept")
     assert {row.doc_id: row.failed_rules for row in judged.collect()} == {
         -1: ["symbols"],
         -2: ["capitals"],
+        -3: ["echoes"],
     }
 
 

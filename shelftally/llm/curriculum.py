@@ -30,25 +30,27 @@ def assign_positions(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    band_bits: int = 10,
+    band_bits: int | None = None,
 ) -> DataFrame:
     """Add ``source_size``, ``target`` and ``positions``, one for each time the mix takes the row.
 
-    ``documents`` have a ``doc_id``, a ``source`` and a ``size``, and are read twice. ``schedule`` is
-    an array of weights, as an expression over one row per ``source`` with its ``source_size``. The
-    sources share ``budget_share`` of all sizes. No target exceeds ``max_epochs`` times its source's
-    size; the excess goes to the others by weight.
+    ``documents`` have a ``doc_id``, a ``source`` and a ``size``, and are read twice. ``schedule``
+    is an array of weights, as an expression over one row per ``source`` with its ``source_size``.
+    The sources share ``budget_share`` of all sizes. No target exceeds ``max_epochs`` times its
+    source's size; the excess goes to the others by weight.
 
-    A source's documents are taken whole, in the order of a hash of ``seed`` and their id, so what is
-    taken is within half a document of the target, and reruns agree. That order is cut into
-    ``2**band_bits`` bands, of which a task sees one at a time; their number changes no result.
+    A source's documents are taken whole, in the order of a hash of ``seed`` and their id, so what
+    is taken is within half a document of the target, and reruns agree. That order is cut into
+    ``2**band_bits`` bands, of which a task sees one at a time. Their number changes no result, and
+    is by default a few per shuffle partition, so even the largest source is shared by all tasks.
 
     Null is an ordinary source or id, and a repeated row is one more document. A row whose size is
     null, zero or negative is never taken. Null and negative weights are 0, as is an empty schedule.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id", size)
-    band = F.shiftright(draw, 64 - max(band_bits, 1))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    band = F.shiftright(draw, 64 - (band_bits or (4 * partitions).bit_length()))
     rows = boxed(documents, source=F.col("source"), size=size, draw=draw, band=band)
     bands = materialize(rows.groupBy("source", "band").agg(F.sum("size").alias("size")))
     sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -107,8 +107,8 @@ def link_fingerprints(
     count = points.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, count // (10 * _SAMPLE_PER_SHARD))
     shards = max(math.ceil(count / shard_size), busy_cores, 1)
-    drawn = points.orderBy(F.xxhash64("fingerprint")).limit(_SAMPLE_PER_SHARD * (shards - 1))
-    sample = _unsigned(drawn.toArrow())
+    draw = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1)))
+    sample = _unsigned(points.where(draw < _SAMPLE_PER_SHARD * (shards - 1)).toArrow())
     layouts = [HammingTree(sample, _SAMPLE_PER_SHARD, max_distance, half) for half in HALVES]
     shared = share(spark, layouts)
 

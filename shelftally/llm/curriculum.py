@@ -82,7 +82,8 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
 
     The windows here see one row per source.
     """
-    given = F.transform(F.col("schedule").cast("array<double>"), lambda w: F.greatest(w, F.lit(0.0)))
+    schedule = F.col("schedule").cast("array<double>")
+    given = F.transform(schedule, lambda weight: F.greatest(weight, F.lit(0.0)))
     constant = F.array_repeat(F.coalesce(F.get(given, 0), F.lit(0.0)), 2)
     weights, steps = F.col("weights"), F.size("weights") - 1
     areas = F.transform(F.slice(weights, 2, steps), lambda end, at: (weights[at] + end) / 2 / steps)

@@ -86,8 +86,8 @@ class CharacterModel:
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
         self.orders: list[tuple[_Table, _Table]] = []
         while grams.shape[1]:
-            hashes, examples, codes = np.unique(_hash(grams), return_index=True, return_inverse=True)
-            grams, counts = grams[examples], np.bincount(codes, counts)
+            hashes, firsts, codes = np.unique(_hash(grams), return_index=True, return_inverse=True)
+            grams, counts = grams[firsts], np.bincount(codes, counts)
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
             discount = np.clip(once / (once + 2 * twice), 0.1, 0.9) if once else 0.75
             contexts, context_codes = np.unique(_hash(grams[:, :-1]), return_inverse=True)

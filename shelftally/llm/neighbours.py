@@ -32,9 +32,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``count`` nearest candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double precision,
-    and ties go to the smaller id. A ``relaxation`` of 1 searches exactly; a larger one prunes more,
-    and finds neighbours at most that many times as far away as the true ones.
+    Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double
+    precision, and ties go to the smaller id. A ``relaxation`` of 1 searches exactly; a larger one
+    prunes more, and finds neighbours at most that many times as far away as the true ones.
 
     A query never finds its own id, and only meets vectors of its own length. Rows that share an id
     are one item, which scores by its closest vector. A row takes no part if its id is null, or if
@@ -44,7 +44,8 @@ def nearest_neighbours(
         raise ValueError("The relaxation, the count and the leaf size are at least 1")
     members, probes = _usable(candidates), _usable(queries)
     rows, values = members.agg(F.count("*"), F.sum(F.size("embedding"))).first()
-    busy_cores = min(candidates.sparkSession.sparkContext.defaultParallelism, rows // (8 * leaf_size))
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, rows // (8 * leaf_size))
     shards = max(math.ceil((values or 0) / values_per_shard), busy_cores, 1)
 
     def search(held: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +70,7 @@ def nearest_neighbours(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours that were ``found``, by which to tune the relaxation."""
+    """The share of the ``exact`` neighbours that were ``found``, for tuning the relaxation."""
     keys = ["query_id", "vec_id"]
     hits = exact.select(*keys).join(found.select(*keys, F.lit(1.0).alias("hit")), keys, "left")
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]

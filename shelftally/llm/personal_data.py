@@ -8,6 +8,7 @@ length, however long its runs of letters or digits and however many spans it has
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,7 +163,8 @@ BRACKETED_PHONE = Recognizer(
 )
 IBAN = Recognizer(
     "iban",
-    r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})\b",
+    r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+    r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})\b",
     hint="[A-Z][A-Z][0-9][0-9]",
     validator=is_iban,
     score=0.85,
@@ -223,22 +225,24 @@ def redact_personal_data(
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    certain_kinds = [recognizer.kind for recognizer in recognizers if recognizer.certain]
+    def is_certain(span: Column) -> Column:
+        return span.kind.isin([one.kind for one in recognizers if one.certain])
 
     def proposed(whole: Column) -> Column:
-        none = F.array().cast(_SPANS)
-        found = [F.when(whole.rlike(r.hint), _matches(whole, r)).otherwise(none) for r in recognizers]
-        return F.concat(*found)
+        found = (F.when(whole.rlike(one.hint), _matches(whole, one)) for one in recognizers)
+        return F.concat(*(spans.otherwise(F.array().cast(_SPANS)) for spans in found))
 
     def by_position(one: Column, other: Column) -> Column:
-        return F.when(one.start == other.start, other.end - one.end).otherwise(one.start - other.start)
+        longer_first = F.when(one.start == other.start, other.end - one.end)
+        return longer_first.otherwise(one.start - other.start)
 
     def without_covered(spans: Column, reach: Column) -> Column:
-        return F.filter(spans, lambda span, at: span.kind.isin(certain_kinds) | (span.end > reach[at]))
+        return F.filter(spans, lambda span, at: is_certain(span) | (span.end > reach[at]))
 
-    likely = F.filter(
-        bind(text, proposed), lambda span: span.kind.isin(certain_kinds) | (span.score >= min_score)
-    )
+    def is_likely(span: Column) -> Column:
+        return is_certain(span) | (span.score >= min_score)
+
+    likely = F.filter(bind(text, proposed), is_likely)
     return bind(
         F.array_sort(likely, by_position),
         lambda spans: bind(_reach(spans), lambda reach: without_covered(spans, reach)),
@@ -264,7 +268,7 @@ def _matches(text: Column, recognizer: Recognizer) -> Column:
 
     def placed(parts: Column) -> Column:
         steps = F.transform(parts.matches, lambda one, at: F.length(parts.gaps[at]) + F.length(one))
-        return bind(running(steps, operator.add), lambda ends: spans(parts.matches, parts.gaps, ends))
+        return bind(running(steps, operator.add), partial(spans, parts.matches, parts.gaps))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches")
     return bind(F.struct(matches, F.split(text, recognizer.pattern).alias("gaps")), placed)
@@ -294,7 +298,8 @@ def _redacted(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), own), "UTF-32")
 
         def up_to_tag(span: Column, at: Column) -> Column:
-            tagged = F.format_string("%s<%s>", piece(known.reach[at], span.start), F.upper(span.kind))
+            before = piece(known.reach[at], span.start)
+            tagged = F.format_string("%s<%s>", before, F.upper(span.kind))
             return F.when(span.start >= known.reach[at], tagged)
 
         tail = piece(F.element_at(known.reach, -1), F.length(text))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftally.llm.columns import running, text_of
 from shelftally.operators.lookups import Lookup, attach
+from shelftally.operators.stacking import stack
 
 _SIDES = ("chosen", "rejected")
 
@@ -59,13 +60,14 @@ def format_preferences(
     pair is ``usable`` if both have any. Equal conversations are all prompt, and one without a
     partner is all completion; neither is usable.
 
-    So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers are a row,
-    and the texts of its ``part`` 0, 1 and so on concatenate to the whole. Other columns are ignored.
+    So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers are one
+    row. The texts of ``part`` 0, 1 and so on concatenate to the whole. Other columns are ignored.
 
     A repeated row counts once. A null text is empty, a null role is ``unknown``, a null turn comes
     first, and turns with one number go by role and text. Turns without a ``conv_id`` pair nothing.
     """
-    turns = _turns(chosen, "chosen", turns_per_part).union(_turns(rejected, "rejected", turns_per_part))
+    sides = zip((chosen, rejected), _SIDES)
+    turns = stack(_turns(rows, side, turns_per_part) for rows, side in sides)
     long_ids = turns.where(F.col("part") > 0).select("conv_id").distinct()
     long_parts = _compared_parts(attach(turns, Lookup.measure(long_ids, ["conv_id"], "inner")))
     forked = long_parts.where(F.col("agreeing") < F.greatest(*map(F.size, _SIDES)))
@@ -82,17 +84,19 @@ def format_preferences(
         *(template.render(own).alias(side) for side, own in rest.items()),
         *(template.mask(own).alias(f"{side}_mask") for side, own in rest.items()),
     )
-    return rendered.withColumn("usable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
+    fewest_replies = F.least(F.size("chosen_mask"), F.size("rejected_mask"))
+    return rendered.withColumn("usable", fewest_replies > 0)
 
 
 def _turns(conversations: DataFrame, side: str, turns_per_part: int) -> DataFrame:
     number = F.col("turn").cast("long")
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    turn = F.struct(number.alias("number"), role.alias("role"), text_of("text").alias("text"))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
         F.lit(side).alias("side"),
-        F.struct(number.alias("n"), role.alias("role"), text_of("text").alias("text")).alias("turn"),
+        turn.alias("turn"),
     )
 
 

@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Long words are normal in one language and symbols in one source, so no cutoff is fixed. Each ratio is
-sketched per language and source over all documents, and a document fails if it lies far beyond its
-group's quartiles. Unlike a cut at a percentile, that takes nothing from a group without junk.
+Long words are normal in one language and symbols in one source, so no cutoff is fixed. Each ratio
+is sketched per language and source over all documents, and a document fails if it lies far beyond
+its group's quartiles. Unlike a cut at a percentile, that takes nothing from a group without junk.
 Sketches are summed before they are shuffled and thresholds are joined back, so a group may be huge.
 """
 
@@ -56,7 +56,7 @@ RULES = (
 
 
 def sketch_ratios(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A quantile sketch per language, source and ``rule``. Those of several batches can be stacked."""
+    """A quantile sketch per language, source and ``rule``. Those of several batches stack."""
     ratios = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.ratio())))
     values = measured.select(*GROUP, F.explode(ratios).alias("rule", "value"))
     return quantile_sketch.sketch(values, [*GROUP, "rule"], "value")
@@ -80,7 +80,8 @@ def adaptive_thresholds(
     pooled = quantile_sketch.merge(merged, language_keys)
     usual = quantile_sketch.quantiles(pooled, language_keys, usual_low=0.25, usual_high=0.75)
     trust = 1 - F.exp(-F.col("count") / prior_documents)
-    low, high = (trust * F.col(end) + (1 - trust) * F.col(f"usual_{end}") for end in ("low", "high"))
+    low = trust * F.col("low") + (1 - trust) * F.col("usual_low")
+    high = trust * F.col("high") + (1 - trust) * F.col("usual_high")
 
     def bounds(rule: Rule) -> list[Column]:
         tolerance = spreads * F.greatest(high - low, F.lit(rule.least_spread))
@@ -112,7 +113,8 @@ def apply_thresholds(
             beyond = F.greatest(beyond, F.col(f"{rule.name}_low") - rule.ratio())
         return F.when(beyond > widening * F.col(f"{rule.name}_tolerance"), rule.name)
 
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words
+    base_failed = (words < MIN_WORDS) | is_repetitive
     judged = attach(rows, Lookup.measure(thresholds, GROUP)).withColumns(
         {"base_failed": base_failed, "failed_rules": F.array_compact(F.array(*map(failure, rules)))}
     )
@@ -125,4 +127,5 @@ def judge_quality(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
     They are read twice, and a repeated row counts as often as it is there.
     """
-    return apply_thresholds(measured, adaptive_thresholds(sketch_ratios(measured, rules), rules), rules)
+    thresholds = adaptive_thresholds(sketch_ratios(measured, rules), rules)
+    return apply_thresholds(measured, thresholds, rules)

@@ -31,6 +31,9 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     group = Window.partitionBy(*keys)
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     middle = F.coalesce(2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1), F.lit(0.0))
-    found = [F.min(F.when(F.col("_reached") >= at, middle)).alias(name) for name, at in shares.items()]
+    found = [
+        F.min(F.when(F.col("_reached") >= share, middle)).alias(name)
+        for name, share in shares.items()
+    ]
     ranked = sketches.withColumn("_reached", reached)
     return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *found)

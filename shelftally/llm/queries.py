@@ -112,8 +112,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, and what stays."""
     cut = repeated_passages.remove_repeated_passages(_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace("kept_text", WHITE_SPACE, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(F.regexp_replace("kept_text", WHITE_SPACE, " ")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def _deal_again(blocks: DataFrame, deal: Callable, of_reports: bool) -> DataFram
                 for part in slices(own["hashes"], _DEALT_AT_ONCE):
                     yield from deal(bucket, *_unpack(own[part]))
 
-    return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, blocks.schema)
+    together = blocks.repartition("bucket").sortWithinPartitions("bucket")
+    return together.mapInArrow(run, blocks.schema)
 
 
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, list[np.ndarray]]:

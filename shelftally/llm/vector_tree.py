@@ -54,7 +54,7 @@ class VectorTree:
         self._root = self._grow(self._contenders(), np.random.default_rng(0))
 
     def _contenders(self) -> np.ndarray:
-        """All rows but the copies of a vector that its smaller ids beat for every possible query."""
+        """All rows but the copies of a vector that its smaller ids beat for every query."""
         as_bytes = self._vectors.view(f"V{self._vectors.strides[0]}").ravel()
         copies = np.unique(as_bytes, return_inverse=True)[1]
         order = np.lexsort((self._ids, copies))

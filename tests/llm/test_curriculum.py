@@ -61,7 +61,8 @@ def test_the_stream_follows_the_schedules_at_every_moment(spark):
     schedules = cycle_by_source([(2, 0, 0), (1, 1, 1), (0, 2, 2)])
     stream = in_training_order(assign_positions(rows, schedules)).collect()
     assert [row.position for row in stream] == sorted(row.position for row in stream)
-    for moment, expected in {0.25: (375, 250, 125), 0.5: (500, 500, 500), 1: (500, 1000, 1500)}.items():
+    due = {0.25: (375, 250, 125), 0.5: (500, 500, 500), 1: (500, 1000, 1500)}
+    for moment, expected in due.items():
         so_far = Counter(row.source for row in stream if row.position <= moment)
         assert (so_far["a"], so_far["b"], so_far["c"]) == expected
     assert [row.epoch for row in stream if row.source == "c"] == [0] * 1000 + [1] * 500

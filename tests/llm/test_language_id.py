@@ -55,7 +55,8 @@ def test_entropies_equal_textbook_kneser_ney_however_texts_are_chunked(monkeypat
     counts = Counter(trigrams(prose(1, 60)))
     grams = np.array([list(map(ord, gram)) for gram in counts], np.uint32)
     model = CharacterModel(grams, np.array(list(counts.values())))
-    assert all((table.hashes[1:] > table.hashes[:-1]).all() for pair in model.orders for table in pair)
+    keys = [table.hashes for pair in model.orders for table in pair]
+    assert all((hashes[1:] > hashes[:-1]).all() for hashes in keys)
 
     texts = [prose(2, 10), "  THE 12 st, ", prose(3, 10, "bb")]
     expected = [
@@ -93,7 +94,8 @@ def test_the_query_handles_odd_rows_and_never_learns_from_held_out_ones(spark, t
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1
 
     labelled = labelled_rows(range(100, 400))
-    rows = [(n, text, "leak" if is_held_out(n) else lang) for n, text, lang in labelled] + odd_rows()
+    rows = [(n, text, "leak" if is_held_out(n) else lang) for n, text, lang in labelled]
+    rows += odd_rows()
     result = queries.language_predictions(spark, write_documents(tmp_path, rows)).collect()
     assert [row.doc_id for row in result] == [row[0] for row in rows]
     assert [row.lang_pred for row in result[:300]] == [row[2] for row in labelled]
@@ -113,7 +115,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
 def test_languages_that_tie_go_by_name(spark):
     rows = documents(spark, [(1, "same words", "zz"), (2, "same words", "mm")])
     result = identify_languages(rows, train_identifier(rows)).collect()
-    assert {(row.lang_pred, round(row.score, 9), row.rejected) for row in result} == {("mm", 0.5, False)}
+    verdicts = {(row.lang_pred, round(row.score, 9), row.rejected) for row in result}
+    assert verdicts == {("mm", 0.5, False)}
 
 
 def test_clashing_columns_no_labels_and_an_empty_table(spark, identifier):

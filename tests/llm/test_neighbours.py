@@ -19,7 +19,8 @@ def brute_force(vectors: np.ndarray, asking: range, count: int = 5) -> list[tupl
     norms, found = np.linalg.norm(vectors, axis=1), []
     for query in asking:
         scores = (vectors * vectors[query]).sum(axis=1) / (norms * norms[query])
-        best = [other for other in np.argsort(-scores, kind="stable")[: count + 1] if other != query]
+        nearest = np.argsort(-scores, kind="stable")[: count + 1]
+        best = [other for other in nearest if other != query]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best[:count], 1)]
     return found
 

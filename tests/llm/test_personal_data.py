@@ -45,7 +45,10 @@ def plain_spans(text: str) -> list[list[str]]:
 
 def found_in(spark, *texts: str) -> list[list[tuple]]:
     rows = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    return [[(s.kind, row.text[s.start : s.end], s.score) for s in row.personal_data] for row in rows]
+    return [
+        [(kind, row.text[start:end], score) for kind, start, end, score in row.personal_data]
+        for row in rows
+    ]
 
 
 def redacted(spark, *texts: str | None) -> list[str | None]:

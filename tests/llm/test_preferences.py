@@ -26,7 +26,8 @@ def trained(row, side: str) -> list[str]:
 
 def test_the_shared_turns_are_rendered_once_and_only_replies_are_trained(spark):
     shared = [(1, 0, "user", "Hi 😀"), (1, 1, "assistant", "Hello"), (1, 2, "user", "2+2?")]
-    chosen = [*shared, (1, 3, "assistant", "4 😀"), (1, 4, "user", "Sure?"), (1, 5, "assistant", "Yes")]
+    chosen = [*shared, (1, 3, "assistant", "4 😀"), (1, 4, "user", "Sure?")]
+    chosen.append((1, 5, "assistant", "Yes"))
     (row,) = formatted(spark, chosen, [*shared, (1, 3, "assistant", "5")])
     assert (row.prompt_turns, row.usable) == (3, True)
     assert row.prompt.endswith("Hello<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n")
@@ -65,7 +66,8 @@ def test_random_pairs_match_a_plain_rendering_in_any_number_of_parts(spark, turn
 def test_nulls_ties_repeated_rows_and_a_very_long_turn(spark):
     long_text = "long " * 200_000
     odd = [(1, 0, None, "b"), (1, 0, None, "a"), (1, None, "user", None), (None, 0, "user", "lost")]
-    chosen = [*odd, *odd, (1, 1, "assistant", long_text), (2, 0, "user", "same"), (3, 0, "user", "")]
+    chosen = [*odd, *odd, (1, 1, "assistant", long_text), (2, 0, "user", "same")]
+    chosen.append((3, 0, "user", ""))
     rejected = [*odd, (1, 1, "assistant", None), (2, 0, "user", "same")]
     result = formatted(spark, chosen, rejected, template=PLAIN)
     assert [(row.prompt, row.chosen, row.rejected, row.usable) for row in result] == [

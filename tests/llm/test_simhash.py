@@ -94,7 +94,8 @@ def test_fingerprints_that_agree_in_one_half_still_fill_small_leaves():
 
 def copies_and_odd_rows() -> list[tuple]:
     original = prose(7, 1500)
-    variants = [original.upper(), original.replace(" ", "\t"), f"{original} added", *[original] * 40]
+    variants = [original.upper(), original.replace(" ", "\t"), f"{original} added"]
+    variants += [original] * 40
     return [*odd_rows(), *enumerate(variants, 100), (None, prose(8, 50)), (None, prose(8, 50))]
 
 

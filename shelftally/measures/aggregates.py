@@ -5,7 +5,6 @@ member. Several ``count_distinct`` in one aggregate would instead copy every lin
 """
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame

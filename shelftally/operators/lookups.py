@@ -89,15 +89,13 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add each lookup's columns to ``rows``, which hold all their keys. Null matches null.
 
     A lookup that measured small is broadcast, so ``rows`` are not shuffled. A larger one is joined
-    through a shuffle in which the heaviest keys are salted. A stream's keys cannot be counted
-    ahead, so there it is left to adaptive execution to split a skewed batch.
+    through a shuffle in which the heaviest keys are salted. That counts the keys first, so a stream
+    must attach a larger lookup batch by batch.
     """
     joined = rows
     for lookup in lookups:
         if lookup.is_small:
             joined = join_on(joined, F.broadcast(lookup.table), lookup.keys, lookup.how)
-        elif rows.isStreaming:
-            joined = join_on(joined, lookup.table, lookup.keys, lookup.how)
         else:
             joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.keys))
     return joined

@@ -1,12 +1,14 @@
 """Streaming jobs over the chains' raw feeds."""
 
 import json
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelftally.conform.feeds import Feed, directory_for
+from shelftally.conform.geography import StoreDirectory
 from shelftally.functions.amounts import total
 from shelftally.operators.stacking import stack
 from shelftally.schemas import AMOUNT_COLUMNS, COMBINED_COLUMNS, schema_of
@@ -27,11 +29,28 @@ class FeedJob(StreamJob):
         self.lookup_dir = lookup_dir
 
     def prepare(self, *sources: DataFrame) -> DataFrame:
-        layouts = [FEED_LAYOUTS[name] for name in self.inputs]
-        return stack(
-            Feed(rows, layout, directory_for(self.spark, self.lookup_dir, layout)).conform(_KEPT)
-            for rows, layout in zip(sources, layouts)
-        )
+        def conform(rows: DataFrame, name: str) -> DataFrame:
+            feed = Feed(rows, FEED_LAYOUTS[name], self._directories[name])
+            return feed.lines(_KEPT) if self._is_placed_by_batch(name) else feed.conform(_KEPT)
+
+        return stack(map(conform, sources, self.inputs))
+
+    def placed(self, batch: DataFrame) -> DataFrame:
+        """Look up the places that need a shuffle, here where hot keys can be salted."""
+        for name in filter(self._is_placed_by_batch, self.inputs):
+            is_own = F.col("account_name") == FEED_LAYOUTS[name].kind
+            located = self._directories[name].locate(batch.where(is_own))
+            batch = stack([batch.where(~is_own), located])
+        return batch
+
+    @cached_property
+    def _directories(self) -> dict[str, StoreDirectory | None]:
+        read = partial(directory_for, self.spark, self.lookup_dir)
+        return {name: read(FEED_LAYOUTS[name]) for name in self.inputs}
+
+    def _is_placed_by_batch(self, name: str) -> bool:
+        directory = self._directories[name]
+        return directory is not None and not all(lookup.is_small for lookup in directory.prepare())
 
 
 class FeedDeliveries(FeedJob):
@@ -53,7 +72,7 @@ class FeedDeliveries(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table, load_id = self.table, new_load_id()
         if table.own_loads().where(F.col("batch") == batch_id).isEmpty():
-            table.stage(batch, load_id)
+            table.stage(self.placed(batch), load_id)
             table.commit(table.staged(load_id), load_id, batch_id)
 
     def result(self) -> DataFrame:
@@ -86,7 +105,7 @@ class StoreGeography(FeedJob):
         return RunningTotals(self.spark, path, schema, keys, self._COUNTS, ["report_month"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.lines.append(batch, batch_id)
+        stored = self.lines.append(self.placed(batch), batch_id)
         ones = {"row_count": F.lit(1), "rows_without_pincode": F.isnull("pincode").cast("int")}
         self.store_counts.add(stored.withColumns(ones), batch_id)
 

@@ -1,4 +1,4 @@
-"""Running numpy code over texts inside tasks, a few megabytes at a time."""
+"""Running numpy code over texts inside tasks, a megabyte at a time."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelftally.llm.columns import with_fields
 
-# Working arrays are a few dozen times their input, so this keeps a worker near 100 MB.
-SLICE_SIZE = 2 * 1024 * 1024
+# Working arrays are a few dozen times their input, so this keeps them near 50 MB.
+SLICE_SIZE = 1024 * 1024
 
 
 class _ByValue:
@@ -47,6 +47,7 @@ def with_computed(
             for part in slices(columns[0]):
                 results = shared.value(*(column[part] for column in columns))
                 yield record_batch(fields, *results).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, Catalyst runs the function again for a filter on its result.
     function = F.arrow_udf(run, from_arrow_schema(fields)).asNondeterministic()

@@ -65,6 +65,7 @@ def write_token_files(
                 offsets += np.arange(len(offsets))
             file = pack_shard(TaskContext.get().partitionId(), number, bits, doc_ids, ids, offsets)
             yield pa.record_batch([pa.array([file], pa.binary())], ["file"])
+            pa.default_memory_pool().release_unused()
 
     content = text_of(column) if encode else F.col(column).cast("array<int>")
     rows = documents.select(F.col("doc_id").cast("long"), content.alias("content"))

@@ -30,6 +30,7 @@ from shelftally.workspace import deal_out, materialize
 UNDETERMINED = "und"
 
 _HELD_OUT_ONE_IN = 4
+_LEVELS_PER_DOUBLING = 32
 # Below about this many characters, chance moves a text's entropy more than its subject does.
 _STEADY_LENGTH = 100
 # However alike the held-out texts are, a text may cost this many bits per character more.
@@ -144,14 +145,30 @@ def _sample(rows: DataFrame, text_counts: dict[str, int], per_language: int) ->
 def _estimate(sample: DataFrame, order: int, languages: int, limit: int) -> list[CharacterModel]:
     counts = sample.mapInArrow(partial(_count_ngrams, order), from_arrow_schema(_COUNTS))
     totals = counts.groupBy("language", "ngram").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "ngram"))
-    table = totals.withColumn("place", place).where(F.col("place") <= limit).toArrow()
+    table = _commonest(totals, languages, limit).toArrow()
+    table = table.sort_by([("level", "descending"), ("ngram", "ascending")])
     grams = flat_bytes(table["ngram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
     owners, occurrences = table["language"].to_numpy(), table["count"].to_numpy()
-    own_rows = (owners == language for language in range(languages))
+    own_rows = (np.flatnonzero(owners == language)[:limit] for language in range(languages))
     return [CharacterModel(grams[own], occurrences[own]) for own in own_rows]
 
 
+def _commonest(totals: DataFrame, languages: int, limit: int) -> DataFrame:
+    """Each language's n-grams from its highest ``level`` of count down to where ``limit`` is met.
+
+    A histogram of the levels places that cut, so no task sorts a whole language.
+    """
+    tie_break = F.xxhash64("ngram") / 2.0**64 + 0.5
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") + tie_break))
+    ranked = materialize(totals.withColumn("level", level))
+    histogram = sorted(ranked.groupBy("language", "level").count().collect(), reverse=True)
+    taken, cutoffs = [0] * languages, [0] * languages
+    for language, own_level, size in histogram:
+        if taken[language] < limit:
+            taken[language], cutoffs[language] = taken[language] + size, own_level
+    return ranked.where(F.col("level") >= F.get(F.lit(cutoffs), F.col("language")))
+
+
 def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):

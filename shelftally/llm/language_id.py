@@ -38,7 +38,16 @@ _LEAST_MARGIN = 1.0
 _TEMPERATURES = np.geomspace(0.25, 16, 25)
 
 _COUNTS = pa.schema({"language": pa.int32(), "ngram": pa.binary(), "count": pa.int64()})
-_ENTROPIES = pa.schema({"entropies": pa.list_(pa.float64()), "length": pa.int64()})
+# What calibration needs to know of a held-out text. ``fits`` has its likelihood per temperature.
+_TRIALS = pa.schema(
+    {
+        "best": pa.int32(),
+        "lowest": pa.float64(),
+        "own": pa.float64(),
+        "length": pa.int64(),
+        "fits": pa.list_(pa.float64()),
+    }
+)
 _VERDICTS = pa.schema(
     {
         "lang_pred": pa.string(),
@@ -68,7 +77,8 @@ class LanguageIdentifier:
         folded = FoldedTexts(texts, self.order)
         unreadable = ~folded.has_letter
         if not self.models:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), unreadable
+            count = len(texts)
+            return [UNDETERMINED] * count, np.zeros(count), [None] * count, unreadable
         entropies = cross_entropies(self.models, folded)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = np.exp(_log_posteriors(entropies, folded.lengths, self.temperature).max(axis=1))
@@ -130,7 +140,7 @@ def identify_languages(
 
 
 def _sample(rows: DataFrame, text_counts: dict[str, int], per_language: int) -> DataFrame:
-    """Up to ``per_language`` texts of each ``language``, by its number, some of them ``held_out``."""
+    """Up to ``per_language`` texts of each ``language``, by its number, some ``held_out``."""
     number = F.array_position(F.lit([*text_counts]), F.col("label")).cast("int") - 1
     # A little too much passes this filter, so that the window sees few rows and still has enough.
     share = F.get(F.lit([1.25 * per_language / size for size in text_counts.values()]), number)
@@ -183,30 +193,27 @@ def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _calibrate(
     identifier: LanguageIdentifier, held_out: DataFrame, false_rejection_rate: float
 ) -> LanguageIdentifier:
-    width = len(identifier.models)
-
-    def measure(texts: pa.Array) -> tuple:
+    def measure(texts: pa.Array, languages: pa.Array) -> tuple:
         folded = FoldedTexts(texts, identifier.order)
-        flat = cross_entropies(identifier.models, folded).ravel()
-        return list_array(flat, width * np.arange(len(texts) + 1)), folded.lengths
-
-    table = with_computed(held_out, measure, _ENTROPIES, F.col("text")).drop("text").toArrow()
-    if not len(table):
+        entropies, lengths = cross_entropies(identifier.models, folded), folded.lengths
+        own = np.arange(len(texts)), languages.to_numpy()
+        fits = np.stack([_log_posteriors(entropies, lengths, one)[own] for one in _TEMPERATURES], 1)
+        listed = list_array(fits.ravel(), len(_TEMPERATURES) * np.arange(len(texts) + 1))
+        return entropies.argmin(axis=1), entropies.min(axis=1), entropies[own], lengths, listed
+
+    measured = with_computed(held_out, measure, _TRIALS, F.col("text"), F.col("language"))
+    trials = measured.select("language", *_TRIALS.names).toArrow()
+    if not len(trials):
         return identifier
-    entropies = flat_lists(table["entropies"].combine_chunks())[0].reshape(-1, width)
-    labels, lengths = table["language"].to_numpy(), table["length"].to_numpy()
+    labels, best, lowest, own, lengths = (column.to_numpy() for column in trials.columns[:-1])
+    fits = flat_lists(trials["fits"].combine_chunks())[0].reshape(len(trials), -1)
 
     usual = identifier.usual_entropies.copy()
     for language in np.unique(labels):
-        usual[language] = np.median(entropies[labels == language, language])
-    excess = _excess(entropies.min(axis=1), usual[entropies.argmin(axis=1)], lengths)
+        usual[language] = np.median(own[labels == language])
+    excess = _excess(lowest, usual[best], lengths)
     margin = max(_LEAST_MARGIN, np.quantile(excess, 1 - false_rejection_rate, method="higher"))
-
-    def likelihood(temperature: float) -> float:
-        logs = _log_posteriors(entropies, lengths, temperature)
-        return np.sort(logs[np.arange(len(labels)), labels]).sum()
-
-    temperature = max(_TEMPERATURES, key=likelihood)
+    temperature = _TEMPERATURES[np.sort(fits, axis=0).sum(axis=0).argmax()]
     return replace(identifier, usual_entropies=usual, margin=margin, temperature=temperature)
 
 

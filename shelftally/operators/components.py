@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.workspace import materialize
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(left, right)`` with one node of its ``component``.
 
-    In each pass every node moves to the neighbour that is lowest under a fresh hash, and edges that
-    became loops are dropped. The graph shrinks by a constant factor each time, so the passes are
-    logarithmic in number even for one long chain. No node's neighbours are ever gathered.
+    In each pass every node moves to its lowest neighbour, and edges that became loops are dropped.
+    The first passes go by the nodes' own order, which collapses stars and dense groups at once.
+    Later ones go by a fresh hash. The graph then shrinks by a constant factor each time, so the
+    passes are logarithmic in number even for a long chain. No node's neighbours are ever gathered.
     A node that is linked only to itself is left out.
     """
     edges = materialize(_simplified(edges))
@@ -43,11 +46,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = F.explode(F.array("left", "right")).alias("node")
+    if seed < _ORDERED_PASSES:
+        return edges.select(ends, "left").groupBy("node").agg(F.min("left").alias("target"))
     ranked = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
         for end in ("left", "right")
     ]
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("offer")
-    )
+    offers = edges.select(ends, F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").target.alias("target"))

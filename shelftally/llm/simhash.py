@@ -42,7 +42,9 @@ _ROUTED = pa.schema({"shard": pa.int32(), "is_probe": pa.bool_(), "fingerprint":
 _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
-def with_fingerprints(documents: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
+def with_fingerprints(
+    documents: DataFrame, shingle_words: int = 3, text: str = "text"
+) -> DataFrame:
     """Add each whole text's 64-bit ``fingerprint``, as a signed number.
 
     A bit is set if it is set in the XXH64 of over half the shingles, with A to Z in lower case. A
@@ -61,8 +63,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
-    Texts are linked if their fingerprints differ in at most ``max_distance`` bits. Ids link nothing:
-    rows that repeat one are judged by their own texts. A group with only null ids has a null id.
+    Texts are linked if their fingerprints differ in at most ``max_distance`` bits. Rows that
+    repeat an id are judged by their own texts. A group with only null ids has a null id.
     """
     hashed = with_fingerprints(documents.select("doc_id", text), shingle_words, text)
     rows = materialize(hashed.select("doc_id", "fingerprint"))
@@ -82,8 +84,8 @@ def drop_near_duplicates(
     rows = boxed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
     hashed = with_fingerprints(rows, shingle_words, f"row.{text}")
     narrow = materialize(hashed.select(*identity, "fingerprint"))
-    members = attach(narrow, Lookup.measure(_groups(narrow, max_distance), ["fingerprint"], "inner"))
-    verdicts = members.select(*identity, "component", "first_id").distinct()
+    groups = Lookup.measure(_groups(narrow, max_distance), ["fingerprint"], "inner")
+    verdicts = attach(narrow, groups).select(*identity, "component", "first_id").distinct()
     judged = attach(rows, Lookup.measure(verdicts, identity))
 
     is_grouped = F.col("component").isNotNull()
@@ -107,8 +109,10 @@ def link_fingerprints(
     count = points.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, count // (10 * _SAMPLE_PER_SHARD))
     shards = max(math.ceil(count / shard_size), busy_cores, 1)
+    wanted = _SAMPLE_PER_SHARD * (shards - 1)
     draw = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1)))
-    sample = _unsigned(points.where(draw < _SAMPLE_PER_SHARD * (shards - 1)).toArrow())
+    drawn = points.where(draw < 2 * wanted).orderBy(draw, "fingerprint").limit(wanted)
+    sample = _unsigned(drawn.toArrow())
     layouts = [HammingTree(sample, _SAMPLE_PER_SHARD, max_distance, half) for half in HALVES]
     shared = share(spark, layouts)
 
@@ -127,8 +131,8 @@ def link_fingerprints(
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` of a group of several rows, with its ``component`` and ``first_id``."""
-    copies = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
-    distinct = materialize(copies)
+    copies = F.min("doc_id").alias("id"), F.count("*").alias("rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
     labels = connected_components(link_fingerprints(distinct, max_distance))
     grouped = (
         distinct.join(labels, F.col("fingerprint") == F.col("node"), "left")
@@ -172,8 +176,12 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _link_shard(
     reach: int, member_rows: pa.RecordBatch, probe_batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of the links among a shard's members, and from its probes to them."""
-    members, half = _unsigned(member_rows), HALVES[member_rows["shard"][0].as_py() % len(HALVES)]
+    """A spanning forest of the links among a shard's members, and from its probes to them.
+
+    Each tree is a star around its lowest fingerprint, which connected components merge in one pass.
+    """
+    members = _unsigned(member_rows.sort_by("fingerprint"))
+    half = HALVES[member_rows["shard"][0].as_py() % len(HALVES)]
     tree, parents = HammingTree(members, _LEAF_SIZE, reach, half), np.arange(len(members))
 
     def near_pairs(probes: np.ndarray, first_leaves: np.ndarray) -> Iterator[tuple]:
@@ -197,7 +205,7 @@ def _link_shard(
         for probe, member in near_pairs(probes, np.zeros(len(probes), np.int32)):
             anchors[probe] = np.where(anchors[probe] < 0, member, anchors[probe])
             _unite(parents, anchors[probe], member)
-        yield links(probes[anchors >= 0], members[anchors[anchors >= 0]])
+        yield links(probes[anchors >= 0], members[_roots(parents, anchors[anchors >= 0])])
     joined = np.flatnonzero(parents != np.arange(len(members)))
     yield links(members[joined], members[_roots(parents, joined)])
 

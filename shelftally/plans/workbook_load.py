@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.conform.feeds import Feed, directory_for
+from shelftally.conform.geography import StoreDirectory
 from shelftally.functions.amounts import or_zero, total
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.operators.stacking import stack
@@ -15,10 +16,10 @@ from shelftally.schemas import COMBINED_COLUMNS
 from shelftally.sources import workbooks
 from shelftally.sources.combined import FEED, as_stored, combined_table
 from shelftally.sources.csv_files import write_csv
-from shelftally.sources.layouts import FEED_LAYOUTS, STORE_MAP
+from shelftally.sources.layouts import FEED_LAYOUTS, STORE_MAP, SheetLayout
 from shelftally.sources.partitioned import MONTH_AND_ACCOUNT, partition_names
 from shelftally.sources.tables import read_drop
-from shelftally.workspace import materialize, new_folder, run_together, stage
+from shelftally.workspace import new_folder, run_together, stage
 
 _LAYOUTS = list(FEED_LAYOUTS.values())
 _PLACE = ("workbook_id", "sheet_row")
@@ -83,41 +84,53 @@ def _load(
     out_dir = out_dir or new_folder(spark, "workbooks")
     table = combined_table(spark, f"{out_dir}/combined")
     directories = [directory_for(spark, data_dir, layout) for layout in _LAYOUTS]
-    (opened, verdicts), *_ = run_together(
-        spark, partial(_open, drop), *(directory.prepare for directory in directories if directory)
-    )
+    lookups = [directory.prepare for directory in directories if directory]
+    opened, *_ = run_together(spark, partial(_decode, drop), *lookups)
+    conforming = [partial(_conform, opened, *own) for own in zip(_LAYOUTS, directories)]
+    verdicts, *conformed = run_together(spark, partial(_judge, drop, opened), *conforming)
+
     is_sound = F.col("status") == workbooks.OK
-    sound = Lookup.measure(verdicts.where(is_sound).select(*_FILE), _FILE, "left_semi")
+    sound = replace(verdicts, table=verdicts.table.where(is_sound).select(*_FILE))
     touched = partition_names(sound.table, table.keys)
-
-    def store() -> None:
-        earlier = table.read([] if replace_months else touched)
-        kept = attach(earlier, replace(sound, how="left_anti"))
-        # The model needs one number for a line's position, after those of the lines that stay.
-        first = kept.agg(F.max("src_row")).first()[0] or 0
-        file_start = F.try_add(F.try_multiply("workbook_id", F.lit(2**31)), F.lit(first))
-        source = [*_PLACE, "file_path"]
-        lines = stack(
-            Feed(workbooks.accepted_rows(opened, layout), layout, directory).conform(source)
-            for layout, directory in zip(_LAYOUTS, directories)
-        ).withColumn("src_row", F.try_add(file_start, "sheet_row"))
-        table.replace_partitions(kept.unionByName(as_stored(lines, FEED)))
-
-    rejected = verdicts.where(~is_sound).select(
+    kept = attach(table.read([] if replace_months else touched), replace(sound, how="left_anti"))
+    rejected = verdicts.table.where(~is_sound).select(
         "workbook_id", "file_name", "file_kind", F.col("status").alias("reason"), "missing_headings"
     )
-    run_together(spark, store, partial(write_csv, rejected, f"{out_dir}/rejected_workbooks.csv"))
-    return verdicts, attach(table.read(touched), sound)
+    run_together(
+        spark,
+        lambda: table.replace_partitions(_after(kept, stack(conformed))),
+        partial(write_csv, rejected, f"{out_dir}/rejected_workbooks.csv"),
+    )
+    return verdicts.table, attach(table.read(touched), sound)
+
+
+def _is_stock_sheet() -> Column:
+    return F.col("file_kind").isin([layout.kind for layout in _LAYOUTS])
+
+
+def _decode(drop: DataFrame) -> DataFrame:
+    opened = workbooks.open_workbooks(drop.where(_is_stock_sheet()), _LAYOUTS)
+    return stage(opened, "sheets", "file_kind")
+
+
+def _conform(opened: DataFrame, layout: SheetLayout, directory: StoreDirectory | None) -> DataFrame:
+    feed = Feed(workbooks.accepted_rows(opened, layout), layout, directory)
+    return feed.conform([*_PLACE, "file_path"])
 
 
-def _open(drop: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The decoded stock sheets, and a verdict on every file but the store lists."""
-    is_stock = F.col("file_kind").isin([layout.kind for layout in _LAYOUTS])
-    opened = stage(workbooks.open_workbooks(drop.where(is_stock), _LAYOUTS), "sheets", "file_kind")
-    is_known = F.coalesce(is_stock | (F.col("file_kind") == STORE_MAP.kind), F.lit(False))
+def _judge(drop: DataFrame, opened: DataFrame) -> Lookup:
+    """The ``status`` of every file but the store lists."""
+    is_known = F.coalesce(_is_stock_sheet() | (F.col("file_kind") == STORE_MAP.kind), F.lit(False))
     refusal = F.when(F.isnull("file_kind"), "UNMATCHED").otherwise("UNKNOWN_KIND").alias("status")
-    verdicts = [
-        opened.select(*_LABELS, "status", "missing_headings").distinct(),
-        drop.where(~is_known).select(*_LABELS, refusal),
-    ]
-    return opened, materialize(stack(verdicts).withColumn("account_name", F.col("file_kind")))
+    decoded = opened.select(*_LABELS, "status", "missing_headings").distinct()
+    verdicts = stack([decoded, drop.where(~is_known).select(*_LABELS, refusal)])
+    with_accounts = verdicts.withColumn("account_name", F.col("file_kind"))
+    return Lookup.measure(with_accounts, _FILE, "left_semi")
+
+
+def _after(kept: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that stay and the new ones, whose ``src_row`` follows theirs in order of file."""
+    last_kept = F.coalesce(kept.agg(F.max("src_row")).scalar(), F.lit(0))
+    file_start = F.try_add(F.try_multiply("workbook_id", F.lit(2**31)), last_kept)
+    numbered = lines.withColumn("src_row", F.try_add(file_start, "sheet_row"))
+    return kept.unionByName(as_stored(numbered, FEED))

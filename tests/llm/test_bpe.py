@@ -23,6 +23,8 @@ from tests.llm.corpus import (
     write_documents,
 )
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 FRAGMENTS = [*" \n\t\r'sa1.<é  　\x85\x1c中😀", "  ", "ll", "<|endoftext|>"]
 
 

@@ -15,6 +15,7 @@ from shelftally.llm.batches import binary_array, flat_bytes, list_array, offsets
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE = "It's 2  words,\n\n then\tmore. Or.so,it,'s"
+_LATIN_LETTERS = [chr(point) for point in range(0x250) if chr(point).isalpha()]
 
 # A slot holds a word and its length in 24 bytes, and its ids and their number in 12 cells.
 _SLOTS, _KEY_BYTES, _ID_CELLS = 1_500_007, 24, 12
@@ -125,12 +126,37 @@ def library_encoder(path: str) -> CachedEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    # Most of a call goes to normalizing and splitting, which for a plain word is a change of
+    # spelling. Such a word goes straight to the library's model.
+    gaps, letters = _spellings(tokenizer, " \n", ""), _spellings(tokenizer, _LATIN_LETTERS, "a")
+    plain = re.compile(f"(?:{'|'.join(gaps)})?[{''.join(letters) or 'a'}]+")
+    has_short_cut = bool(letters) and not any(map(str.isalpha, added))
+    spelling = str.maketrans(gaps | letters)
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        tokenize = tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(word.translate(spelling))]
+            if has_short_cut and plain.fullmatch(word)
+            else tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words
+        ]
 
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     encoder = CachedEncoder(encode_words, max(tokenizer.get_vocab().values()) + 1, added)
-    if encoder(pa.array([_PROBE])).to_pylist() != encode_words([_PROBE]):
+    expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    if encoder(pa.array([_PROBE])).to_pylist() != [expected]:
         raise ValueError(f"{path} does not tokenize word by word")
     return encoder
+
+
+def _spellings(tokenizer: Tokenizer, characters: Iterable[str], before: str) -> dict[str, str]:
+    """How the model gets each character that, after ``before``, stays one piece with an "a"."""
+    found = {}
+    for character in characters if tokenizer.pre_tokenizer else ():
+        text = f"{before}{character}a"
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+        if len(pieces) == 1 and pieces[0].startswith(before) and pieces[0].endswith("a"):
+            found[character] = pieces[0][len(before) : -1]
+    return found

@@ -17,6 +17,8 @@ from shelftally.llm.word_cache import library_encoder, tokenizer_file
 from shelftally.session import temporary_setting
 from tests.llm.corpus import odd_rows, with_clashes, write_documents
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 FRAGMENTS = [*" \n\t'sA1.<İΣ́  中😀", "<|endoftext|>", "<|startoftext|>"]
 
 
@@ -67,6 +69,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, library, tex
     assert encoder(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_plain_words_of_every_latin_letter_are_encoded_as_in_a_text(encoder, library):
+    texts = [f"{one} {one}b\nS{one}{one}. a{one}," for one in map(chr, range(0x21, 0x300))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder(pa.array(texts)).to_pylist() == expected
+
+
 def test_many_files_hold_one_stream_in_id_order(spark, tmp_path):
     lists = {number: list(range(number % 50)) for number in range(300, 0, -1)} | {0: None}
     rows = spark.createDataFrame(list(lists.items()), "doc_id long, token_ids array<int>")

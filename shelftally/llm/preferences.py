@@ -1,14 +1,16 @@
 """Formatting pairs of chosen and rejected conversations, in built-in Spark expressions alone."""
 
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import running, text_of
 from shelftally.operators.lookups import Lookup, attach
+from shelftally.operators.ordering import number_rows
 from shelftally.operators.stacking import stack
+from shelftally.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
 
@@ -54,27 +56,28 @@ def format_preferences(
 ) -> DataFrame:
     """Render each pair as one ``prompt`` and the completions ``chosen`` and ``rejected``.
 
-    Both tables hold turns ``(conv_id, turn, role, text)`` numbered from 0, and ``conv_id`` pairs
-    them. The prompt is the ``prompt_turns`` leading turns that agree in role and text. The columns
-    ``chosen_mask`` and ``rejected_mask`` list the code points of each completion to train on, and a
-    pair is ``usable`` if both have any. Equal conversations are all prompt, and one without a
-    partner is all completion; neither is usable.
+    Both tables hold turns ``(conv_id, turn, role, text)``, and ``conv_id`` pairs them. The prompt
+    is the ``prompt_turns`` leading turns that agree in role and text. The columns ``chosen_mask``
+    and ``rejected_mask`` list the code points of each completion to train on, and a pair is
+    ``usable`` if both have any. Equal conversations are all prompt, and one without a partner is
+    all completion; neither is usable.
 
-    So that no task gathers an endless conversation, every ``turns_per_part`` turn numbers are one
-    row. The texts of ``part`` 0, 1 and so on concatenate to the whole. Other columns are ignored.
+    So that no task gathers an endless conversation, every ``turns_per_part`` of its turns are one
+    row. The texts of ``part`` 0, 1 and so on concatenate to the whole, and no text is cut.
 
     A repeated row counts once. A null text is empty, a null role is ``unknown``, a null turn comes
     first, and turns with one number go by role and text. Turns without a ``conv_id`` pair nothing.
+    Other columns are ignored whatever their names, and empty tables give no pairs.
     """
-    sides = zip((chosen, rejected), _SIDES)
-    turns = stack(_turns(rows, side, turns_per_part) for rows, side in sides)
-    long_ids = turns.where(F.col("part") > 0).select("conv_id").distinct()
-    long_parts = _compared_parts(attach(turns, Lookup.measure(long_ids, ["conv_id"], "inner")))
-    forked = long_parts.where(F.col("agreeing") < F.greatest(*map(F.size, _SIDES)))
-    forks = forked.groupBy("conv_id").agg(F.min("part").alias("fork"))
-
-    parts = attach(_compared_parts(turns), Lookup.measure(forks, ["conv_id"]))
-    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agreeing"))
+    turns = stack(map(_turns, (chosen, rejected), _SIDES))
+    oversized = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_part)
+    long_ids = Lookup.measure(oversized.select("conv_id").distinct(), ["conv_id"], "left_semi")
+    short = attach(turns, replace(long_ids, how="left_anti"))
+    parts = _compared_parts(short.withColumn("part", F.lit(0).cast("long")))
+    if long_ids.size_bytes:
+        parts = parts.unionByName(_long_parts(attach(turns, long_ids), turns_per_part))
+
+    shared = F.col("agreeing")
     rest = {side: F.slice(side, shared + 1, F.size(side) - shared) for side in _SIDES}
     rendered = parts.select(
         "conv_id",
@@ -88,16 +91,25 @@ def format_preferences(
     return rendered.withColumn("usable", fewest_replies > 0)
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    number = F.col("turn").cast("long")
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    turn = F.struct(number.alias("number"), role.alias("role"), text_of("text").alias("text"))
-    return conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
-        F.lit(side).alias("side"),
-        turn.alias("turn"),
-    )
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
+    turn = F.struct(F.col("turn").cast("long").alias("number"), role, text_of("text").alias("text"))
+    paired = conversations.where(F.col("conv_id").isNotNull())
+    return paired.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+
+
+def _long_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Long conversations, cut into parts by a range sort. After a fork, no part has a prompt."""
+    side = ["conv_id", "side"]
+    numbered = number_rows(turns.distinct(), [*side, "turn"], "position")
+    starts = Lookup.measure(numbered.groupBy(*side).agg(F.min("position").alias("start")), side)
+    part = F.floor((F.col("position") - F.col("start")) / turns_per_part)
+    parts = materialize(_compared_parts(attach(numbered, starts).withColumn("part", part)))
+
+    forked = parts.where(F.col("agreeing") < F.greatest(*map(F.size, _SIDES)))
+    forks = Lookup.measure(forked.groupBy("conv_id").agg(F.min("part").alias("fork")), ["conv_id"])
+    agreeing = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("agreeing"))
+    return attach(parts, forks).withColumn("agreeing", agreeing).drop("fork")
 
 
 def _compared_parts(turns: DataFrame) -> DataFrame:

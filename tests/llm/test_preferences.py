@@ -63,6 +63,15 @@ def test_random_pairs_match_a_plain_rendering_in_any_number_of_parts(spark, turn
             assert [reply for part in parts for reply in trained(part, side)] == replies
 
 
+def test_parts_follow_the_number_of_turns_and_not_their_numbers(spark):
+    crowded = [(1, 0, "user", f"{number:02}") for number in range(25)]
+    sparse = [(2, 10**9, "user", "a"), (2, 10**12, "user", "b")]
+    turns = [*crowded, *crowded, *sparse]
+    result = formatted(spark, turns, turns, template=PLAIN, turns_per_part=10)
+    assert [row[:3] for row in result] == [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 2)]
+    assert result[1].prompt.startswith("[user]10$[user]11$")
+
+
 def test_nulls_ties_repeated_rows_and_a_very_long_turn(spark):
     long_text = "long " * 200_000
     odd = [(1, 0, None, "b"), (1, 0, None, "a"), (1, None, "user", None), (None, 0, "user", "lost")]

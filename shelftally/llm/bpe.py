@@ -85,7 +85,10 @@ def load_codec(path: str) -> BpeCodec:
 
 
 def encode(documents: DataFrame, codec: BpeCodec, text: str = "text") -> DataFrame:
-    """Add each whole text's ``token_ids``. A null or empty text has none."""
+    """Add each whole text's ``token_ids``, however long it is. A null or empty text has none.
+
+    Repeated rows get the same ids, a column of that name is replaced, and no rows give no rows.
+    """
     fields = pa.schema([_TOKEN_IDS])
     return with_computed(documents, lambda texts: [codec.encode(texts)], fields, text_of(text))
 
@@ -93,7 +96,8 @@ def encode(documents: DataFrame, codec: BpeCodec, text: str = "text") -> DataFra
 def decode(documents: DataFrame, codec: BpeCodec, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded_text``, which is empty for a null list.
 
-    Null and unknown ids are skipped. Bytes that are no valid UTF-8 become U+FFFD.
+    Null and unknown ids are skipped. Bytes that are no valid UTF-8 become U+FFFD. A column of that
+    name is replaced.
     """
     fields, id_lists = pa.schema([_DECODED_TEXT]), F.col(ids).cast("array<long>")
     return with_computed(documents, lambda lists: [codec.decode(lists)], fields, id_lists)

@@ -10,6 +10,7 @@ stream whose make-up follows the weights at every moment.
 import operator
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ def assign_positions(
 
     Null is an ordinary source or id, and a repeated row is one more document. A row whose size is
     null, zero or negative is never taken. Null and negative weights are 0, as is an empty schedule.
+    Columns named like the results are replaced, and no rows give no rows.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id", size)
@@ -77,6 +79,24 @@ def in_training_order(assigned: DataFrame) -> DataFrame:
     return unboxed(ordered, "epoch", "position").drop("positions")
 
 
+def with_training_step(stored: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of a mix that was stored as Parquet, with each row's ``step`` in it, from 0.
+
+    Spark reads files in any order, so the order must be told from where the rows are stored. For
+    rows that don't come straight from files it is unknown, and the step is null.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.select(*columns, F.lit(None).cast("long").alias("step"))
+    rows = stored.select(*columns, place.file_path.alias("_file"), place.row_index.alias("_row"))
+    # This window sees one row per file.
+    start = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    starts = rows.groupBy("_file").count().select("_file", start.alias("_start"))
+    step = (F.col("_start") + F.col("_row")).alias("step")
+    return attach(rows, Lookup.measure(starts, ["_file"])).select(*columns, step)
+
+
 def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Each source's ``weights``, their running integral ``demand``, and its ``target``.
 

@@ -135,6 +135,7 @@ def identify_languages(
     Only the text is read, and all of it. A rejected text still names the closest language, and ties
     go to the first by name. A null text, or one without a letter, is rejected as ``und`` with the
     score 0. An identifier that knows no language calls every text ``und``, but rejects only those.
+    Repeated rows get one verdict, columns of these names are replaced, and no rows give no rows.
     """
     return with_computed(documents, identifier, _VERDICTS, text_of(text))
 

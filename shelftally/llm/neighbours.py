@@ -38,7 +38,8 @@ def nearest_neighbours(
 
     A query never finds its own id, and only meets vectors of its own length. Rows that share an id
     are one item, which scores by its closest vector. A row takes no part if its id is null, or if
-    its vector is null, empty, zero, or has a null or non-finite component.
+    its vector is null, empty, zero, or has a null or non-finite component. Other columns are
+    ignored, and if either table is empty so is the result.
     """
     if relaxation < 1 or count < 1 or leaf_size < 1:
         raise ValueError("The relaxation, the count and the leaf size are at least 1")

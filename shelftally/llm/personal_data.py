@@ -202,7 +202,8 @@ def find_personal_data(
     """Add ``personal_data``: each whole text's spans ``(kind, start, end, score)``, by position.
 
     Positions are code points from 0, with the end exclusive. Spans of different kinds may overlap;
-    of two that start together the longer comes first. A null or empty text has no spans.
+    of two that start together the longer comes first. A null or empty text has no spans. Every row
+    is kept, repeated or not, a column of that name is replaced, and no rows give no rows.
     """
     return documents.withColumn("personal_data", _spans(text_of(text), recognizers, min_score))
 
@@ -216,6 +217,7 @@ def redact_personal_data(
     """Replace what :func:`find_personal_data` finds with tags such as ``<EMAIL>``.
 
     Overlapping spans get one tag, that of the first. A text without spans, null too, is untouched.
+    No row and no other column changes.
     """
 
     def rewrite(spans: Column) -> Column:

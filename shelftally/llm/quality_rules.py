@@ -125,7 +125,9 @@ def apply_thresholds(
 def judge_quality(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Hold documents with their statistics to the thresholds that they yield themselves.
 
-    They are read twice, and a repeated row counts as often as it is there.
+    They are read twice, and a repeated row counts as often as it is there. A null or empty text
+    is not kept and moves no threshold. Columns named like the results of :func:`apply_thresholds`
+    are replaced, and no rows give no rows.
     """
     thresholds = adaptive_thresholds(sketch_ratios(measured, rules), rules)
     return apply_thresholds(measured, thresholds, rules)

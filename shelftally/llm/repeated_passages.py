@@ -71,7 +71,8 @@ def remove_repeated_passages(
     Adds ``n_words``, ``n_removed``, ``removed`` (maximal word intervals, from 0, end exclusive) and
     ``kept_text``, which keeps the layout of what remains. Windows are judged on the input. Repeats
     within one document stay, and so do those among rows that tie for the smallest ``doc_id``. A row
-    with a null ``doc_id`` has no place in the order: it loses nothing and takes nothing away.
+    with a null ``doc_id`` has no place in the order: it loses nothing and takes nothing away. A
+    null text has no words. Columns named like the results are replaced, and no rows give no rows.
 
     A bucket takes the windows of ``bucket_bytes`` of text. One shuffle deals to at most ``fan_out``
     buckets, which keeps blocks large; more buckets take another. Neither changes the result.

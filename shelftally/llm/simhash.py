@@ -36,6 +36,8 @@ _PROBES_AT_ONCE = 200_000
 _PAIRS_AT_ONCE = 500_000
 # The shards are laid out from this many fingerprints each, and hold at least ten times as many.
 _SAMPLE_PER_SHARD = 32
+# This bounds that sample and the broadcast layout. Beyond it, shards grow instead.
+_MOST_SHARDS = 100_000
 
 _FINGERPRINT = pa.schema({"fingerprint": pa.int64()})
 _ROUTED = pa.schema({"shard": pa.int32(), "is_probe": pa.bool_(), "fingerprint": pa.int64()})
@@ -64,7 +66,8 @@ def near_duplicate_groups(
     """Per row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits. Rows that
-    repeat an id are judged by their own texts. A group with only null ids has a null id.
+    repeat an id are judged by their own texts. A group with only null ids has a null id. Null and
+    empty texts have the fingerprint zero. Other columns are ignored, and an empty table stays so.
     """
     hashed = with_fingerprints(documents.select("doc_id", text), shingle_words, text)
     rows = materialize(hashed.select("doc_id", "fingerprint"))
@@ -78,7 +81,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    It is the one with the smallest ``doc_id``, nulls last. Ties go by a hash of the row.
+    It is the one with the smallest ``doc_id``, nulls last. Ties go by a hash of the row, and a
+    repeated row stays once. No column name clashes with the work, and an empty table stays empty.
     """
     identity = ["doc_id", "text_hash"]
     rows = boxed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
@@ -108,7 +112,7 @@ def link_fingerprints(
     spark, points = fingerprints.sparkSession, fingerprints.select("fingerprint")
     count = points.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, count // (10 * _SAMPLE_PER_SHARD))
-    shards = max(math.ceil(count / shard_size), busy_cores, 1)
+    shards = min(max(math.ceil(count / shard_size), busy_cores, 1), _MOST_SHARDS)
     wanted = _SAMPLE_PER_SHARD * (shards - 1)
     draw = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1)))
     drawn = points.where(draw < 2 * wanted).orderBy(draw, "fingerprint").limit(wanted)

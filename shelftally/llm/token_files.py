@@ -47,7 +47,8 @@ def write_token_files(
     a null or empty one. A file ends soon after ``ids_per_file`` ids, but never inside a document.
 
     Every row is written. Null ids come last, and rows with one ``doc_id`` are ordered by a hash of
-    their content. A token id that is null or too wide for the vocabulary fails the job.
+    their content. A token id that is null or too wide for the vocabulary fails the job. Other
+    columns are ignored, and an empty table gives a dataset that reads back empty.
     """
     spark, bits = documents.sparkSession, bits_for(vocabulary_size)
     shared = share(spark, encode or (lambda id_lists: id_lists))

@@ -29,7 +29,7 @@ def decode_csv_sheets(sheets: DataFrame, keep_rows: bool) -> list[DataFrame]:
     spark, locations = sheets.sparkSession, dict(sheets.select("file_key", "location").collect())
     if not locations:
         return []
-    readable = _survey(spark, locations.values()).where("is_readable").collect()
+    readable = _line_facts(spark, locations.values()).where("is_readable").collect()
     if not readable:
         return [sheets.withColumns({"problem": F.lit(UNREADABLE), "data_rows": F.lit(0)})]
 
@@ -61,7 +61,7 @@ def _literal(locations: Iterable[str]) -> list[str]:
     return [re.sub(r"([][{}*?\\])", r"\\\1", location) for location in locations]
 
 
-def _survey(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+def _line_facts(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     """Per file, what must be known of its lines before it can be read as CSV."""
     quotes, commas = occurrences("value", '"'), occurrences("value", ",")
     is_first_block = F.col("_metadata.file_block_start") == 0

@@ -86,13 +86,14 @@ class Version:
         run_together(self.spark, *(partial(write_one, *named) for named in tables.items()))
 
     def read_parts(self, name: str, schema: StructType) -> DataFrame:
-        """The current parts of a table, from whichever versions hold them."""
+        """The current parts of a table, from whichever versions hold them, with their ``part``."""
         held = defaultdict(list)
         for part, version in self.contents.parts.items():
             held[f"{self.model_dir}/{version}/parts/{name}"].append(part)
-        reader = self.spark.read.schema(StructType([*schema, *schema_of("part")]))
+        schema = StructType([*schema, *schema_of("part")])
+        reader = self.spark.read.schema(schema)
         pieces = [reader.parquet(path).where(F.col("part").isin(held[path])) for path in held]
-        return stack(pieces or [no_rows(self.spark, schema)]).select(*schema.names)
+        return stack(pieces or [no_rows(self.spark, schema)])
 
     def open(self) -> "StoredModel":
         """The model that it holds, published or not."""

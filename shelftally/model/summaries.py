@@ -4,12 +4,10 @@ Summaries of different lines can be stacked. So one month's can be replaced with
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from shelftally.functions.amounts import total_or_zero
 from shelftally.model.dimensions import STORE_ATTRIBUTES, summarise_products, summarise_stores
 from shelftally.model.lines import clean_rows, is_clean
 
@@ -30,7 +28,3 @@ class Summaries(NamedTuple):
         columns = ["store_code", *STORE_ATTRIBUTES, *by, "_is_clean"]
         stores = summarise_stores(marked, columns, ["stock_qty", "stock_cost_value"])
         return cls(stores.drop("_is_clean"), summarise_products(clean_rows(lines), by))
-
-    def source_cost(self) -> Decimal:
-        """The cost of all lines, which the fact and the quarantine must add up to."""
-        return self.stores.agg(total_or_zero("stock_cost_value")).first()[0]

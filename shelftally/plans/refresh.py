@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.conform.feeds import combine_latest, read_feeds
-from shelftally.functions.amounts import or_zero, total_or_zero
+from shelftally.functions.amounts import or_zero, total, total_or_zero
 from shelftally.model.lines import is_clean, is_quarantined, quarantine_rows
 from shelftally.model.star import DerivedModel
 from shelftally.model.stored import Contents, Version, published_version
 from shelftally.model.summaries import Summaries
+from shelftally.operators.stacking import stack
 from shelftally.plans.build_model import check_and_publish
+from shelftally.schemas import MODEL_SCHEMAS
+from shelftally.sources import files
 from shelftally.sources.combined import FEED, as_stored, combined_table, start_from_history
 from shelftally.sources.partitioned import PartitionedTable, partition_name
 from shelftally.sources.tables import read_category_map
@@ -50,29 +53,43 @@ def update_model(
     """Make a new version of the table's model, reading only the months and chains that changed.
 
     Those are the ones whose files differ from what the published version was made from. Their fact,
-    quarantine and summaries are written as parts, and the version refers to the other parts where
-    they lie. The dimensions follow from the summaries of all parts, which are returned.
+    quarantine, summaries and control totals are written as parts, and the version refers to the
+    other parts where they lie. The dimensions follow from the summaries, which are returned.
     """
-    published, version = published_version(table.spark, model_dir), Version(table.spark, model_dir)
-    earlier, stamps = published.contents if published else Contents(), table.stamps()
-    unchanged = {part: earlier.parts[part] for part, _ in stamps.items() & earlier.stamps.items()}
+    version, stamps = Version(table.spark, model_dir), table.stamps()
+    unchanged = _reusable_parts(table.spark, model_dir, stamps)
     version.refer_to(Contents(parts=dict.fromkeys(stamps, version.name) | unchanged, stamps=stamps))
+    changed = list(stamps.keys() - unchanged.keys())
 
-    changed = table.read(stamps.keys() - unchanged.keys())
-    new_summaries = Summaries.of(changed, [*table.keys, "origin"])._asdict()
-    new_parts = new_summaries | {
-        "fact_inventory": DerivedModel(changed).fact(),
-        "quarantine_negative_stock": quarantine_rows(changed),
+    lines, part = table.read(changed), partition_name(table.keys)
+    new_summaries = Summaries.of(lines, [*table.keys, "origin"])._asdict()
+    new_stock = {
+        "fact_inventory": DerivedModel(lines).fact(),
+        "quarantine_negative_stock": quarantine_rows(lines),
     }
-    part = partition_name(table.keys)
+    new_parts = new_summaries | new_stock
     version.write({name: rows.withColumn("part", part) for name, rows in new_parts.items()})
 
+    written = stack(version.read_parts(name, MODEL_SCHEMAS[name]) for name in new_stock)
+    cost = total("stock_cost_value").alias("stock_cost_value")
+    controls = written.where(F.col("part").isin(changed)).groupBy("part").agg(cost)
     stacked = (version.read_parts(name, rows.schema) for name, rows in new_summaries.items())
-    summaries = Summaries(*stacked)
-    model = DerivedModel(table.read(), category_map, summaries)
-    version.write({name: model.table(name) for name in model.table_names if name not in new_parts})
-    check_and_publish(version.open(), summaries, strict)
-    return summaries
+    model = DerivedModel(lines, category_map, Summaries(*stacked))
+    dimensions = {name: model.table(name) for name in model.table_names if name not in new_stock}
+    version.write(dimensions | {"controls": controls})
+
+    stock = version.read_parts("controls", controls.drop("part").schema)
+    check_and_publish(version.open(), model.summaries.stores, stock, strict)
+    return model.summaries
+
+
+def _reusable_parts(spark: SparkSession, model_dir: str, stamps: dict[str, str]) -> dict[str, str]:
+    """The published parts that were made from these very files, each with its version."""
+    published = published_version(spark, model_dir)
+    earlier = published.contents if published else Contents()
+    same = {part: earlier.parts[part] for part, _ in stamps.items() & earlier.stamps.items()}
+    remaining = files.list_names(spark, model_dir)
+    return {part: version for part, version in same.items() if version in remaining}
 
 
 def _by_store(stores: DataFrame) -> DataFrame:

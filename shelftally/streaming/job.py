@@ -49,6 +49,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Run from the saved progress, under a trigger such as ``processingTime="5 minutes"``."""
+        self._require_own_progress()
         writer = self._stream.writeStream.outputMode(self.output_mode)
         return (
             (writer.trigger(**trigger) if trigger else writer)
@@ -81,6 +82,14 @@ class StreamJob(ABC):
     def _stream(self) -> DataFrame:
         return self.prepare(*map(self._source, self.inputs))
 
+    def _require_own_progress(self) -> None:
+        """Without its progress a job would take new batches for those that its tables hold."""
+        marker = f"{self.out_dir}/_streams/{self.name}"
+        if files.exists(self.spark, marker) and not files.exists(self.spark, self.progress_dir):
+            raise FileNotFoundError(f"{self.progress_dir} is gone; begin in a new output folder")
+        files.make_folder(self.spark, self.progress_dir)
+        files.create_marker(self.spark, marker)
+
     def _landing(self, name: str) -> str:
         return f"{self.landing_dir}/{name}"
 

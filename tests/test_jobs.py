@@ -120,6 +120,7 @@ def test_a_refresh_reads_only_changed_months_and_equals_a_full_build(spark, tmp_
 
     refresh("first", stock_history=LINES)
     may = data_files(tmp_path / "out/combined/report_month_folder=May 2026")
+    may |= data_files(next(Path(model_dir).glob("*/parts/fact_inventory/month_date=2026-05-01")))
     contents = {path: path.read_bytes() for path in may}
     for path in may:
         path.write_bytes(b"made unreadable for the test")

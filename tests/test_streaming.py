@@ -140,3 +140,9 @@ def test_a_backfill_is_refused_once_files_have_landed(spark, scenario_dir, tmp_p
     land(job.landing_dir, "stock_history", arrow_table("stock_history", []))
     with pytest.raises(FileExistsError):
         job.backfill(scenario_dir)
+
+
+def test_a_job_whose_progress_is_gone_refuses_to_go_on(spark, tmp_path):
+    files.create_marker(spark, f"{tmp_path}/out/_streams/fact_upsert")
+    with pytest.raises(FileNotFoundError, match="_progress/fact_upsert"):
+        FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out").catch_up()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.lookups import Lookup, attach
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize_summary
 
 _ORDERED_PASSES = 3
 
@@ -18,14 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes are logarithmic in number even for a long chain. No node's neighbours are ever gathered.
     A node that is linked only to itself is left out.
     """
-    edges = materialize(_simplified(edges))
+    edges = materialize_summary(_simplified(edges))
     passes: list[Lookup] = []
     while not edges.isEmpty():
         moves = Lookup.measure(_lowest_neighbours(edges, seed=len(passes)), ["node"])
         passes.append(moves)
         ends = [moves.renamed(node=end, target=f"new_{end}") for end in ("left", "right")]
         moved = attach(edges, *ends).select("new_left", "new_right").toDF("left", "right")
-        edges = materialize(_simplified(moved))
+        edges = materialize_summary(_simplified(moved))
     if not passes:
         return edges.toDF("node", "component")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelftally.errors import RepeatedKeyError
 from shelftally.limits import BROADCAST_BYTES, ROWS_PER_TASK
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize, materialize_summary
 
 # Only so many keys are spread, which bounds their list. Each other key has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -67,7 +67,7 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str], how: str = "left") -> Self:
         """Compute and size ``table``. With ``how="inner"``, attaching it drops unmatched rows."""
-        stored = materialize(table)
+        stored = materialize_summary(table)
         row_bytes = F.lit(32 + 16 * len(stored.columns))
         for name, kind in stored.dtypes:
             if kind.startswith(("string", "binary", "array", "map", "struct")):

@@ -20,6 +20,7 @@ from shelftally.session import temporary_setting
 Result = TypeVar("Result")
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS_PER_SUMMARY_FILE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """The same for a table with a row per key, in fewer files, but still at least one per core.
+
+    The session's partitions are sized for the rows behind it, and would each hold a sliver of it.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SUMMARY_FILE
+    return materialize(rows.coalesce(max(share, spark.sparkContext.defaultParallelism)))
+
+
 def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, which suits large results.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelftally.llm.columns import bind, boxed, running, unboxed, with_total_before
 from shelftally.operators.lookups import Lookup, attach
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize_summary
 
 
 def cycle_by_source(schedules: Sequence[Sequence[float]]) -> Column:
@@ -54,7 +54,7 @@ def assign_positions(
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     band = F.shiftright(draw, 64 - (band_bits or (4 * partitions).bit_length()))
     rows = boxed(documents, source=F.col("source"), size=size, draw=draw, band=band)
-    bands = materialize(rows.groupBy("source", "band").agg(F.sum("size").alias("size")))
+    bands = materialize_summary(rows.groupBy("source", "band").agg(F.sum("size").alias("size")))
     sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.withColumn("schedule", schedule), budget_share, max_epochs)
 

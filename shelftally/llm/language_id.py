@@ -25,7 +25,7 @@ from shelftally.llm.batches import (
 )
 from shelftally.llm.columns import text_of
 from shelftally.llm.kneser_ney import CharacterModel, FoldedTexts, cross_entropies
-from shelftally.workspace import deal_out, materialize
+from shelftally.workspace import deal_out, materialize, materialize_summary
 
 UNDETERMINED = "und"
 
@@ -171,7 +171,7 @@ def _commonest(totals: DataFrame, languages: int, limit: int) -> DataFrame:
     """
     tie_break = F.xxhash64("ngram") / 2.0**64 + 0.5
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("count") + tie_break))
-    ranked = materialize(totals.withColumn("level", level))
+    ranked = materialize_summary(totals.withColumn("level", level))
     histogram = sorted(ranked.groupBy("language", "level").count().collect(), reverse=True)
     taken, cutoffs = [0] * languages, [0] * languages
     for language, own_level, size in histogram:

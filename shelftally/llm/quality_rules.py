@@ -16,7 +16,7 @@ from shelftally.llm import quantile_sketch
 from shelftally.llm.columns import boxed, unboxed
 from shelftally.llm.text_statistics import STATISTICS
 from shelftally.operators.lookups import Lookup, attach, join_on
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize_summary
 
 GROUP = ("lang", "source")
 MIN_WORDS = 10
@@ -75,7 +75,7 @@ def adaptive_thresholds(
     every ``prior_documents`` that the group has.
     """
     keys, language_keys = [*GROUP, "rule"], ["lang", "rule"]
-    merged = materialize(quantile_sketch.merge(sketches, keys))
+    merged = materialize_summary(quantile_sketch.merge(sketches, keys))
     own = quantile_sketch.quantiles(merged, keys, low=0.25, high=0.75)
     pooled = quantile_sketch.merge(merged, language_keys)
     usual = quantile_sketch.quantiles(pooled, language_keys, usual_low=0.25, usual_high=0.75)

@@ -27,7 +27,7 @@ from shelftally.llm.shard_search import search_shards
 from shelftally.operators.components import connected_components
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.operators.ordering import top_per_group
-from shelftally.workspace import materialize
+from shelftally.workspace import materialize, materialize_summary
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 60_000
@@ -143,7 +143,7 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
         .where(F.col("node").isNotNull() | (F.col("rows") > 1))
         .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
     )
-    members = materialize(grouped)
+    members = materialize_summary(grouped)
     firsts = members.groupBy("component").agg(F.min("id").alias("first_id"))
     return attach(members.drop("id"), Lookup.measure(firsts, ["component"]))
 

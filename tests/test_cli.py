@@ -35,6 +35,12 @@ def test_building_a_model_and_asking_it_questions(run, scenario_dir, tmp_path, c
         ["2026-06-01", "EAST", "400.00"],
         ["2026-06-01", "WEST", "-300.00"],
     ]
+    levels = tmp_path / "levels.csv"
+    by_level = ("--by", "state", "--rollup", "--save", levels)
+    assert run("measure", "mom_delta_value", *by_level, *on_model) == 0
+    changes = [record["mom_delta_value"] for record in csv_records(levels)]
+    assert changes == ["100.00", "400.00", "-300.00"]
+
     capsys.readouterr()
     assert run("report", "executive_kpis", *on_model, "--slice", "city", "PORT", "HILL") == 0
     assert "2000.00" in capsys.readouterr().out

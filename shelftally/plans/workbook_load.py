@@ -125,7 +125,8 @@ def _judge(drop: DataFrame, opened: DataFrame) -> Lookup:
     decoded = opened.select(*_LABELS, "status", "missing_headings").distinct()
     verdicts = stack([decoded, drop.where(~is_known).select(*_LABELS, refusal)])
     with_accounts = verdicts.withColumn("account_name", F.col("file_kind"))
-    return Lookup.measure(with_accounts, _FILE, "left_semi")
+    # Without a shuffle, the few tasks that store the verdicts would each run many scans and joins.
+    return Lookup.measure(with_accounts.repartition("workbook_id"), _FILE, "left_semi")
 
 
 def _after(kept: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.session import temporary_setting
+from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
-from tests.support import tuples
+from tests.support import csv_records, tuples
 
 
 @pytest.mark.parametrize("count", [300, 900])
@@ -17,3 +18,10 @@ def test_many_small_workbooks_share_few_tasks(spark, tmp_path, count):
         tasks = tuples(drop.select(F.spark_partition_id().alias("task")))
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
     assert len(tasks) == count and len(set(tasks)) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_one_tasks_export_is_cut_into_files_that_keep_its_order(spark, tmp_path):
+    count = 250_001
+    csv_files.write_csv(spark.range(count, numPartitions=1), f"{tmp_path}/ids.csv")
+    assert len(list(tmp_path.glob("ids.csv/*.csv"))) == 2
+    assert [int(row["id"]) for row in csv_records(tmp_path / "ids.csv")] == list(range(count))

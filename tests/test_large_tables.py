@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelftally.catalog import QUERIES
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
-from tests.support import csv_records, tuples
+from tests.support import csv_records, line, tuples, write_inputs
 
 
 @pytest.mark.parametrize("count", [300, 900])
@@ -25,3 +26,13 @@ def test_one_tasks_export_is_cut_into_files_that_keep_its_order(spark, tmp_path)
     csv_files.write_csv(spark.range(count, numPartitions=1), f"{tmp_path}/ids.csv")
     assert len(list(tmp_path.glob("ids.csv/*.csv"))) == 2
     assert [int(row["id"]) for row in csv_records(tmp_path / "ids.csv")] == list(range(count))
+
+
+def test_values_with_line_breaks_come_back_from_short_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    names = [f'store\n"{number}"' for number in range(5)]
+    lines = [line("May 2026", name, "P", 1, 1) for name in names]
+    data_dir = write_inputs(tmp_path / "in", stock_history=lines)
+    read_back = QUERIES["combined_csv_round_trip"](spark, data_dir, str(tmp_path))
+    assert tuples(read_back, "store_name") == [(name,) for name in names]
+    assert len(read_back.inputFiles()) == 3

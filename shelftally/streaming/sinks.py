@@ -13,6 +13,9 @@ from shelftally.sources import files
 from shelftally.sources.partitioned import PartitionedTable, partition_names
 from shelftally.sources.tables import write_table
 
+# A large bucket is shared among tasks by its keys' hash, of which this remainder is enough.
+_KEY_RANGES = 256
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -72,7 +75,8 @@ class RunningTotals:
         if batch_id > _marked_number(self.spark, pending, "_batch_", default=-1):
             write_table(self._add_up(self._table.read(touched), rows), pending)
             files.create_marker(self.spark, f"{pending}/_batch_{batch_id}")
-        self._table.replace_partitions(files.read_parquet(self.spark, pending, self._table.schema))
+        totals = files.read_parquet(self.spark, pending, self._table.schema)
+        self._table.replace_partitions(totals, is_grouped=True)
         return touched
 
     @property
@@ -90,10 +94,17 @@ class RunningTotals:
         return count
 
     def _add_up(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The new totals, from one shuffle that also leaves each bucket's rows together.
+
+        Few lines share a key, so adding them up ahead of the shuffle would only fill memory.
+        """
         keys = [*self.keys, "bucket"]
         both = stored.select(*keys, *self.sums).union(rows.select(*keys, *self.sums))
         sums = [F.sum(name).cast(self.schema[name].dataType).alias(name) for name in self.sums]
-        return self.derive(both.groupBy(*keys).agg(*sums))
+        key_range = F.pmod(F.xxhash64(*self.keys), F.lit(_KEY_RANGES))
+        order = {"_folder": F.xxhash64(*self._table.keys), "_key": key_range}
+        ranged = both.withColumns(order).repartitionByRange(*order)
+        return self.derive(ranged.groupBy(*order, *keys).agg(*sums).drop(*order))
 
 
 def bucketed_table(

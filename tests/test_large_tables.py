@@ -2,12 +2,25 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
-from tests.support import csv_records, line, tuples, write_inputs
+from shelftally.sql_definitions import load_definitions
+from shelftally.streaming.lines import DeadStock
+from tests.scenario import LINES
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    duckdb_tables,
+    line,
+    physical_plan,
+    table,
+    tuples,
+    write_inputs,
+)
 
 
 @pytest.mark.parametrize("count", [300, 900])
@@ -36,3 +49,29 @@ def test_values_with_line_breaks_come_back_from_short_files(spark, tmp_path, mon
     read_back = QUERIES["combined_csv_round_trip"](spark, data_dir, str(tmp_path))
     assert tuples(read_back, "store_name") == [(name,) for name in names]
     assert len(read_back.inputFiles()) == 3
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """Counts the shuffles behind each Parquet table that is written, by its folder's name."""
+    counts, write = {}, DataFrameWriter.parquet
+
+    def counting(writer, path, *arguments, **options):
+        count = physical_plan(writer._df).count(") Exchange")
+        counts.setdefault(path.rpartition("/")[2], []).append(count)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
+def assert_as_defined(spark, data_dir: str, name: str) -> None:
+    with duckdb_tables(data_dir) as tables:
+        assert_same_rows(QUERIES[name](spark, data_dir), tables.sql(load_definitions()[name]))
+
+
+def test_a_batch_of_positions_is_shuffled_once(spark, tmp_path, shuffles):
+    job = DeadStock(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    job.apply(job.prepare(table(spark, "stock_history", LINES)), 0)
+    assert (shuffles["pending"], shuffles["positions"]) == ([1], [0])
+    assert tuples(job.result(), "store_code", "product_code") == [("ST1", "PR1"), ("ST3", "PR3")]

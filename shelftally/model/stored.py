@@ -79,9 +79,7 @@ class Version:
             by_month = ["month_date"] if name.startswith("fact_") else []
             folders = [*by_month, "part"] if "part" in rows.columns else by_month
             path = f"{self.folder}/parts/{name}" if "part" in folders else f"{self.folder}/{name}"
-            # Rebalancing gives each folder a few full-sized files instead of one sliver per task.
-            balanced = rows.hint("rebalance", *folders) if folders else rows
-            balanced.write.parquet(path, partitionBy=folders)
+            files.for_folders(rows, folders).write.parquet(path, partitionBy=folders)
 
         run_together(self.spark, *(partial(write_one, *named) for named in tables.items()))
 
@@ -91,8 +89,8 @@ class Version:
         for part, version in self.contents.parts.items():
             held[f"{self.model_dir}/{version}/parts/{name}"].append(part)
         schema = StructType([*schema, *schema_of("part")])
-        reader = self.spark.read.schema(schema)
-        pieces = [reader.parquet(path).where(F.col("part").isin(held[path])) for path in held]
+        scan = partial(files.scan_parquet, self.spark, schema=schema)
+        pieces = [scan(path).where(F.col("part").isin(held[path])) for path in held]
         return stack(pieces or [no_rows(self.spark, schema)])
 
     def open(self) -> "StoredModel":
@@ -104,7 +102,7 @@ class Version:
             if contents.parts is not None and name in names[:2]:
                 return self.read_parts(name, MODEL_SCHEMAS[name])
             path = f"{self.model_dir}/{contents.kept.get(name, self.name)}/{name}"
-            return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(path)
+            return files.scan_parquet(self.spark, path, MODEL_SCHEMAS[name])
 
         return StoredModel({name: read(name) for name in names}, self.folder)
 

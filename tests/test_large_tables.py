@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
+from shelftally.limits import REGROUP_BYTES, SCAN_BYTES
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
@@ -75,3 +76,16 @@ def test_a_batch_of_positions_is_shuffled_once(spark, tmp_path, shuffles):
     job.apply(job.prepare(table(spark, "stock_history", LINES)), 0)
     assert (shuffles["pending"], shuffles["positions"]) == ([1], [0])
     assert tuples(job.result(), "store_code", "product_code") == [("ST1", "PR1"), ("ST3", "PR3")]
+
+
+@pytest.fixture
+def as_if_large(lower_limit):
+    lower_limit(SCAN_BYTES, 2_000)
+    lower_limit(REGROUP_BYTES, 0)
+
+
+def test_a_large_refresh_shuffles_its_lines_only_to_merge_them(
+    spark, scenario_dir, as_if_large, shuffles
+):
+    assert_as_defined(spark, scenario_dir, "refresh_monthly_drop")
+    assert shuffles["combined"][0] == 0 and shuffles["fact_inventory"] == [1]

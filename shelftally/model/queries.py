@@ -9,7 +9,8 @@ from shelftally.model.dimensions import (
     summarise_stores,
 )
 from shelftally.model.lines import quarantine_rows
-from shelftally.model.selection import describe
+from shelftally.model.month_labels import with_month
+from shelftally.model.selection import Selection
 from shelftally.model.skus import sku_dimension
 from shelftally.model.star import DerivedModel
 from shelftally.schemas import AMOUNT_COLUMNS
@@ -65,9 +66,10 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     model = DerivedModel.read(spark, data_dir)
     attributes = [*STORE_ATTRIBUTES, *PRODUCT_ATTRIBUTES]
     model.prepare(attributes)
-    fact = model.fact().withColumnRenamed("account_name", "fact_account")
-    keys = ["report_month", "fact_account", "store_code", "product_code", "month_date"]
-    return describe(model, fact, attributes).select(*keys, *attributes, *AMOUNT_COLUMNS)
+    lines = model.clean.withColumnRenamed("account_name", "fact_account")
+    grain = ["report_month", "fact_account", "store_code", "product_code"]
+    described = Selection(model, attributes).describe_merged(lines, grain)
+    return with_month(described).select(*grain, "month_date", *attributes, *AMOUNT_COLUMNS)
 
 
 def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:

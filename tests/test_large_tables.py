@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
-from shelftally.limits import REGROUP_BYTES, SCAN_BYTES
+from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
@@ -89,3 +89,16 @@ def test_a_large_refresh_shuffles_its_lines_only_to_merge_them(
 ):
     assert_as_defined(spark, scenario_dir, "refresh_monthly_drop")
     assert shuffles["combined"][0] == 0 and shuffles["fact_inventory"] == [1]
+
+
+def test_the_wide_table_is_merged_and_joined_to_many_products_in_one_shuffle(
+    spark, tmp_path, lower_limit
+):
+    products = [None] * 30 + ["hot"] * 30 + [f"P{number}" for number in range(30)]
+    lines = [line("May 2026", f"S{at % 4}", code, 1, at) for at, code in enumerate(products)]
+    data_dir = write_inputs(tmp_path, stock_history=lines)
+    lower_limit(BROADCAST_BYTES, 1_000)
+    lower_limit(ROWS_PER_TASK, 10)
+    # One shuffle is of the lines, and one of the products.
+    assert physical_plan(QUERIES["star_join"](spark, data_dir)).count(") Exchange") == 2
+    assert_as_defined(spark, data_dir, "star_join")

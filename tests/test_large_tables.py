@@ -102,3 +102,12 @@ def test_the_wide_table_is_merged_and_joined_to_many_products_in_one_shuffle(
     # One shuffle is of the lines, and one of the products.
     assert physical_plan(QUERIES["star_join"](spark, data_dir)).count(") Exchange") == 2
     assert_as_defined(spark, data_dir, "star_join")
+
+
+def test_a_large_repair_stores_its_lines_without_a_shuffle(spark, tmp_path, as_if_large, shuffles):
+    lines = [line("May 2026", store, "P", 1, 5, account_name="CHAIN_C") for store in "78"]
+    known = [{"store_code": "7", "pincode": "560001", "state": "EAST", "district": "PORT"}]
+    data_dir = write_inputs(tmp_path, stock_history=lines, store_fallback=known)
+    repaired = QUERIES["backfill_store_geography"](spark, data_dir)
+    assert tuples(repaired, "store_code", "pincode", "city") == [("7", "560001", "PORT")]
+    assert shuffles["combined"] == [0, 0]

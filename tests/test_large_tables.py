@@ -10,7 +10,7 @@ from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
 from shelftally.sql_definitions import load_definitions
-from shelftally.streaming.lines import DeadStock
+from shelftally.streaming.lines import DeadStock, FactUpsert
 from tests.scenario import LINES
 from tests.support import (
     assert_same_rows,
@@ -111,3 +111,11 @@ def test_a_large_repair_stores_its_lines_without_a_shuffle(spark, tmp_path, as_i
     repaired = QUERIES["backfill_store_geography"](spark, data_dir)
     assert tuples(repaired, "store_code", "pincode", "city") == [("7", "560001", "PORT")]
     assert shuffles["combined"] == [0, 0]
+
+
+def test_a_batch_of_fact_rows_is_shuffled_once(spark, tmp_path, shuffles):
+    job = FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    for batch_id in range(2):
+        job.apply(table(spark, "stock_history", [line("May 2026", None, "P", 2, 5)] * 2), batch_id)
+    assert (shuffles["pending"], shuffles["fact"]) == ([1, 1], [0, 0])
+    assert tuples(job.result(), "store_code", "stock_qty", "unit_cost") == [(None, 8, 2.5)]

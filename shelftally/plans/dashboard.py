@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelftally.conform.feeds import combine_latest, read_feeds
 from shelftally.errors import RequestError
 from shelftally.functions.amounts import total_or_zero
+from shelftally.limits import BROADCAST_BYTES
 from shelftally.measures.aggregates import aggregate
 from shelftally.measures.evaluate import evaluate
 from shelftally.measures.requests import check_request
@@ -29,6 +30,7 @@ from shelftally.reports import (
     pareto,
 )
 from shelftally.schemas import COMBINED_COLUMNS, schema_of
+from shelftally.session import temporary_setting
 from shelftally.sources.partitioned import PartitionedTable
 from shelftally.sources.tables import write_table
 from shelftally.workspace import new_folder, run_together
@@ -154,7 +156,14 @@ def _publish(model: StarModel, slicers: Slicers, folder: str) -> DataFrame:
             total_or_zero(prior).alias("prior_total"),
         )
 
-    return stack(run_together(model.spark, *(partial(write, dataset) for dataset in DATASETS)))
+    overall = [partial(write, dataset) for dataset in DATASETS if not dataset.is_monthly]
+    by_month = [partial(write, dataset) for dataset in DATASETS if dataset.is_monthly]
+    totals = run_together(model.spark, *overall)
+    # The monthly reports attach names to a month or two of stock. Shuffling those rows costs less
+    # than each of them broadcasting all names, so they share the bound of one broadcast.
+    share = BROADCAST_BYTES.for_session(model.spark) // len(by_month)
+    with temporary_setting(model.spark, BROADCAST_BYTES.setting, share):
+        return stack(totals + run_together(model.spark, *by_month))
 
 
 def raw_feeds_to_dashboard(

@@ -6,6 +6,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
+from shelftally.operators.lookups import Lookup, attach
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
@@ -119,3 +120,21 @@ def test_a_batch_of_fact_rows_is_shuffled_once(spark, tmp_path, shuffles):
         job.apply(table(spark, "stock_history", [line("May 2026", None, "P", 2, 5)] * 2), batch_id)
     assert (shuffles["pending"], shuffles["fact"]) == ([1, 1], [0, 0])
     assert tuples(job.result(), "store_code", "stock_qty", "unit_cost") == [(None, 8, 2.5)]
+
+
+def test_a_lookup_that_measured_large_is_joined_through_a_shuffle(spark, lower_limit):
+    lower_limit(BROADCAST_BYTES, 0)
+    joined = attach(spark.range(9), Lookup.measure(spark.range(3), ["id"], "inner"))
+    assert "SortMergeJoin" in physical_plan(joined) and joined.count() == 3
+
+
+def test_a_pack_does_not_broadcast_many_product_names_once_per_report(
+    spark, tmp_path, lower_limit, monkeypatch
+):
+    lines = [line("May 2026", "S", f"P{n}", 1, n, product_name=f"{n:0500}") for n in range(10)]
+    data_dir, sent, broadcast = write_inputs(tmp_path, stock_history=lines), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.columns) or broadcast(rows))
+    lower_limit(BROADCAST_BYTES, 10_000)
+    written = QUERIES["publish_report_packs"](spark, data_dir, selections={"all": {}})
+    assert ("top_products", 10, 45) in tuples(written, "dataset", "row_count", "control_total")
+    assert sent and ["product_code", "product_name"] not in sent

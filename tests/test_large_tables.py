@@ -1,11 +1,13 @@
 """What keeps tasks small and shuffles few on large tables. All rows and files are made up."""
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
+from shelftally.model.star import DerivedSkuModel
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
@@ -14,6 +16,7 @@ from shelftally.sql_definitions import load_definitions
 from shelftally.streaming.lines import DeadStock, FactUpsert
 from tests.scenario import LINES
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     csv_records,
     duckdb_tables,
@@ -138,3 +141,26 @@ def test_a_pack_does_not_broadcast_many_product_names_once_per_report(
     written = QUERIES["publish_report_packs"](spark, data_dir, selections={"all": {}})
     assert ("top_products", 10, 45) in tuples(written, "dataset", "row_count", "control_total")
     assert sent and ["product_code", "product_name"] not in sent
+
+
+@pytest.fixture
+def long_history(tmp_path, lower_limit) -> str:
+    """An input folder whose history is one file of 20 row groups, and too large for one task."""
+    lines = [line("May 2026", f"S{number % 7}", f"P{number}", 1, 2) for number in range(400)]
+    data_dir = write_inputs(tmp_path / "in")
+    history = arrow_table("stock_history", lines)
+    parquet.write_table(history, f"{data_dir}/stock_history.parquet", row_group_size=20)
+    lower_limit(SCAN_BYTES, 4_000)
+    return data_dir
+
+
+def assert_small_tasks(lines) -> None:
+    sizes = [size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 80
+
+
+def test_the_sku_model_takes_its_lines_in_small_splits(spark, long_history):
+    before = spark.conf.getAll
+    model = DerivedSkuModel.read(spark, long_history)
+    assert_small_tasks(model.stock(["sku_no", "stock_qty"]))
+    assert model.spark is spark and spark.conf.getAll == before

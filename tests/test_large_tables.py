@@ -7,6 +7,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
+from shelftally.measures import aggregates
 from shelftally.model.star import DerivedSkuModel
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.session import temporary_setting
@@ -164,3 +165,22 @@ def test_the_sku_model_takes_its_lines_in_small_splits(spark, long_history):
     model = DerivedSkuModel.read(spark, long_history)
     assert_small_tasks(model.stock(["sku_no", "stock_qty"]))
     assert model.spark is spark and spark.conf.getAll == before
+
+
+@pytest.fixture
+def member_copies(monkeypatch):
+    """Records how many copies of a table of cells and members are made at once."""
+    copies, roll_up = [], aggregates.roll_up
+
+    def recording(rows, by, masks):
+        if "_member" in rows.columns:
+            copies.append(len(masks))
+        return roll_up(rows, by, masks)
+
+    monkeypatch.setattr(aggregates, "roll_up", recording)
+    return copies
+
+
+def test_a_hierarchy_counts_its_stores_level_by_level(spark, scenario_dir, member_copies):
+    assert_as_defined(spark, scenario_dir, "hierarchy_scorecard")
+    assert member_copies == [1, 1]

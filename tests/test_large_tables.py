@@ -8,7 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
 from shelftally.measures import aggregates
-from shelftally.model.star import DerivedSkuModel
+from shelftally.model.star import DerivedModel, DerivedSkuModel
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
@@ -184,3 +184,8 @@ def member_copies(monkeypatch):
 def test_a_hierarchy_counts_its_stores_level_by_level(spark, scenario_dir, member_copies):
     assert_as_defined(spark, scenario_dir, "hierarchy_scorecard")
     assert member_copies == [1, 1]
+
+
+def test_the_fact_is_merged_from_small_splits(spark, long_history):
+    assert_small_tasks(DerivedModel.read(spark, long_history).clean)
+    assert_as_defined(spark, long_history, "fact_inventory")

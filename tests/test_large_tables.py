@@ -10,6 +10,7 @@ from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCA
 from shelftally.measures import aggregates
 from shelftally.model.star import DerivedModel, DerivedSkuModel
 from shelftally.operators.lookups import Lookup, attach
+from shelftally.plans.model_folder import import_model_folder, write_model_folder
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
 from shelftally.sources.workbooks import read_workbook_folder
@@ -189,3 +190,12 @@ def test_a_hierarchy_counts_its_stores_level_by_level(spark, scenario_dir, membe
 def test_the_fact_is_merged_from_small_splits(spark, long_history):
     assert_small_tasks(DerivedModel.read(spark, long_history).clean)
     assert_as_defined(spark, long_history, "fact_inventory")
+
+
+def test_a_large_imported_fact_is_stored_without_a_shuffle(
+    spark, scenario_dir, tmp_path, lower_limit, shuffles
+):
+    lower_limit(REGROUP_BYTES, 0)
+    write_model_folder(DerivedModel.read(spark, scenario_dir), str(tmp_path))
+    assert set(tuples(import_model_folder(spark, str(tmp_path)), "status")) == {("OK",)}
+    assert shuffles["fact_inventory"] == [0]

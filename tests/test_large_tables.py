@@ -9,6 +9,7 @@ from shelftally.catalog import QUERIES
 from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
 from shelftally.measures import aggregates
 from shelftally.model.star import DerivedModel, DerivedSkuModel
+from shelftally.model.stored import stage_model
 from shelftally.operators.lookups import Lookup, attach
 from shelftally.plans.model_folder import import_model_folder, write_model_folder
 from shelftally.session import temporary_setting
@@ -199,3 +200,13 @@ def test_a_large_imported_fact_is_stored_without_a_shuffle(
     write_model_folder(DerivedModel.read(spark, scenario_dir), str(tmp_path))
     assert set(tuples(import_model_folder(spark, str(tmp_path)), "status")) == {("OK",)}
     assert shuffles["fact_inventory"] == [0]
+
+
+def test_a_large_stored_fact_is_shuffled_once_and_still_pruned_by_month(
+    spark, scenario_dir, tmp_path, as_if_large, shuffles
+):
+    stored = stage_model(DerivedModel.read(spark, scenario_dir), str(tmp_path))
+    first_month = stored.fact(stored.months[:1])
+    assert shuffles["fact_inventory"] == [1]
+    assert "2026-03-01" in physical_plan(first_month).split("PartitionFilters")[1].split("\n")[0]
+    assert tuples(first_month, "store_code", "stock_cost_value") == [("ST1", 600)]

@@ -210,3 +210,8 @@ def test_a_large_stored_fact_is_shuffled_once_and_still_pruned_by_month(
     assert shuffles["fact_inventory"] == [1]
     assert "2026-03-01" in physical_plan(first_month).split("PartitionFilters")[1].split("\n")[0]
     assert tuples(first_month, "store_code", "stock_cost_value") == [("ST1", 600)]
+
+
+def test_a_model_of_another_combined_table_takes_it_in_small_splits(spark, long_history):
+    source = f"{long_history}/stock_history.parquet"
+    assert_small_tasks(DerivedModel.read(spark, long_history, source).clean)

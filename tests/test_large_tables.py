@@ -14,6 +14,7 @@ from shelftally.operators.lookups import Lookup, attach
 from shelftally.plans.model_folder import import_model_folder, write_model_folder
 from shelftally.session import temporary_setting
 from shelftally.sources import csv_files
+from shelftally.sources.tables import read_lines
 from shelftally.sources.workbooks import read_workbook_folder
 from shelftally.sql_definitions import load_definitions
 from shelftally.streaming.lines import DeadStock, FactUpsert
@@ -215,3 +216,8 @@ def test_a_large_stored_fact_is_shuffled_once_and_still_pruned_by_month(
 def test_a_model_of_another_combined_table_takes_it_in_small_splits(spark, long_history):
     source = f"{long_history}/stock_history.parquet"
     assert_small_tasks(DerivedModel.read(spark, long_history, source).clean)
+
+
+def test_a_model_folder_is_exported_from_small_splits(spark, long_history):
+    assert_small_tasks(read_lines(spark, long_history))
+    assert_as_defined(spark, long_history, "load_model_folder")

@@ -221,3 +221,8 @@ def test_a_model_of_another_combined_table_takes_it_in_small_splits(spark, long_
 def test_a_model_folder_is_exported_from_small_splits(spark, long_history):
     assert_small_tasks(read_lines(spark, long_history))
     assert_as_defined(spark, long_history, "load_model_folder")
+
+
+def test_the_map_counts_its_products_level_by_level(spark, scenario_dir, member_copies):
+    assert_as_defined(spark, scenario_dir, "geography_rollup")
+    assert member_copies == [1] * 3

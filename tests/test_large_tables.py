@@ -226,3 +226,9 @@ def test_a_model_folder_is_exported_from_small_splits(spark, long_history):
 def test_the_map_counts_its_products_level_by_level(spark, scenario_dir, member_copies):
     assert_as_defined(spark, scenario_dir, "geography_rollup")
     assert member_copies == [1] * 3
+
+
+def test_the_cube_counts_its_members_level_by_level(spark, scenario_dir, member_copies):
+    assert_as_defined(spark, scenario_dir, "slicer_cube")
+    # Stores are recounted along two columns, and products along three.
+    assert member_copies == [1] * (3 + 7)

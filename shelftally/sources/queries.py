@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.schemas import LINE_COLUMNS, schema_of
+from shelftally.sources import files
 from shelftally.sources.csv_files import read_csv, write_csv
 from shelftally.sources.tables import read_drop, read_table
 from shelftally.sources.workbooks import open_workbooks, sheet_rows
@@ -29,4 +30,5 @@ def combined_csv_round_trip(
     """Export the stock lines as CSV and read them back typed. Only empty text changes, to null."""
     path = f"{out_dir or new_folder(spark, 'export')}/stock_history.csv"
     write_csv(read_table(spark, data_dir, "stock_history").select(*LINE_COLUMNS), path)
-    return read_csv(spark, path, schema_of(*LINE_COLUMNS))
+    schema = schema_of(*LINE_COLUMNS)
+    return files.scan(spark, path, lambda session: read_csv(session, path, schema))

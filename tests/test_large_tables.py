@@ -232,3 +232,8 @@ def test_the_cube_counts_its_members_level_by_level(spark, scenario_dir, member_
     assert_as_defined(spark, scenario_dir, "slicer_cube")
     # Stores are recounted along two columns, and products along three.
     assert member_copies == [1] * (3 + 7)
+
+
+def test_a_long_export_is_read_back_in_small_splits(spark, long_history):
+    with temporary_setting(spark, "spark.sql.files.openCostInBytes", 0):
+        assert_small_tasks(QUERIES["combined_csv_round_trip"](spark, long_history))

@@ -72,7 +72,9 @@ class StreamJob(ABC):
         cuts = [partial(self._cut, data_dir, name, instalments) for name in self.inputs]
         for instalment in zip(*run_together(self.spark, *cuts)):
             landings = [
-                partial(rows.write.parquet, self._landing(name), "append")
+                partial(
+                    rows.write.parquet, self._landing(name), "append", compression=files.DENSE_CODEC
+                )
                 for name, rows in zip(self.inputs, instalment)
             ]
             run_together(self.spark, *landings)

@@ -10,8 +10,9 @@ from pyspark.sql.types import IntegerType, StructType
 from shelftally.limits import STREAM_BUCKETS
 from shelftally.schemas import schema_of
 from shelftally.sources import files
-from shelftally.sources.partitioned import PartitionedTable, partition_names
+from shelftally.sources.partitioned import PartitionedTable, partition_sizes
 from shelftally.sources.tables import write_table
+from shelftally.workspace import in_key_ranges
 
 # A large bucket is shared among tasks by its keys' hash, of which this remainder is enough.
 _KEY_RANGES = 256
@@ -71,9 +72,12 @@ class RunningTotals:
         pending = f"{self._workspace}/pending"
         bucket = F.pmod(F.hash(F.lit(0), *self.spread_by), F.lit(self._bucket_count(rows)))
         rows = rows.withColumn("bucket", bucket)
-        touched = partition_names(rows, self._table.keys)
+        arrivals = partition_sizes(rows, self._table.keys)
+        touched = list(arrivals)
         if batch_id > _marked_number(self.spark, pending, "_batch_", default=-1):
-            write_table(self._add_up(self._table.read(touched), rows), pending)
+            stored = self._table.read(touched)
+            added = self._add_up(stored, rows, stored.count() + sum(arrivals.values()))
+            added.write.parquet(pending, "overwrite", compression=files.DENSE_CODEC)
             files.create_marker(self.spark, f"{pending}/_batch_{batch_id}")
         totals = files.read_parquet(self.spark, pending, self._table.schema)
         self._table.replace_partitions(totals, is_grouped=True)
@@ -93,8 +97,8 @@ class RunningTotals:
         files.create_marker(self.spark, f"{self._workspace}/_buckets_{count}")
         return count
 
-    def _add_up(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """The new totals, from one shuffle that also leaves each bucket's rows together.
+    def _add_up(self, stored: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+        """The totals of all ``count`` rows, from one shuffle that leaves each bucket's together.
 
         Few lines share a key, so adding them up ahead of the shuffle would only fill memory.
         """
@@ -103,7 +107,7 @@ class RunningTotals:
         sums = [F.sum(name).cast(self.schema[name].dataType).alias(name) for name in self.sums]
         key_range = F.pmod(F.xxhash64(*self.keys), F.lit(_KEY_RANGES))
         order = {"_folder": F.xxhash64(*self._table.keys), "_key": key_range}
-        ranged = both.withColumns(order).repartitionByRange(*order)
+        ranged = in_key_ranges(both.withColumns(order), order, count)
         return self.derive(ranged.groupBy(*order, *keys).agg(*sums).drop(*order))
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelftally.catalog import QUERIES
-from shelftally.limits import BROADCAST_BYTES, REGROUP_BYTES, ROWS_PER_TASK, SCAN_BYTES
+from shelftally.limits import (
+    BROADCAST_BYTES,
+    REGROUP_BYTES,
+    ROWS_PER_MERGE,
+    ROWS_PER_TASK,
+    SCAN_BYTES,
+)
 from shelftally.measures import aggregates
 from shelftally.model.star import DerivedModel, DerivedSkuModel
 from shelftally.model.stored import stage_model
@@ -237,3 +243,18 @@ def test_the_cube_counts_its_members_level_by_level(spark, scenario_dir, member_
 def test_a_long_export_is_read_back_in_small_splits(spark, long_history):
     with temporary_setting(spark, "spark.sql.files.openCostInBytes", 0):
         assert_small_tasks(QUERIES["combined_csv_round_trip"](spark, long_history))
+
+
+def assert_small_files(folder) -> None:
+    sizes = [parquet.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
+    assert sum(sizes) == 400 and max(sizes) <= 80
+
+
+def test_a_batch_and_the_totals_it_touches_are_merged_by_small_tasks(spark, tmp_path, lower_limit):
+    lower_limit(ROWS_PER_MERGE, 40)
+    job = FactUpsert(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    lines = [line("May 2026", "S", f"P{number}", 1, 2) for number in range(400)]
+    for batch_id, batch in enumerate([lines, lines[:1]]):
+        job.apply(table(spark, "stock_history", batch), batch_id)
+        assert_small_files(tmp_path / "out/fact.work/pending")
+    assert tuples(job.result(), "stock_qty") == [(1,)] * 399 + [(2,)]

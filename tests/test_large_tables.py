@@ -258,3 +258,13 @@ def test_a_batch_and_the_totals_it_touches_are_merged_by_small_tasks(spark, tmp_
         job.apply(table(spark, "stock_history", batch), batch_id)
         assert_small_files(tmp_path / "out/fact.work/pending")
     assert tuples(job.result(), "stock_qty") == [(1,)] * 399 + [(2,)]
+
+
+def test_the_sku_fact_is_merged_by_small_tasks(spark, long_history, lower_limit):
+    lower_limit(ROWS_PER_MERGE, 40)
+    lines = read_lines(spark, long_history)
+    listed = lines.withColumn("sku_no", F.lower("product_code"))
+    fact = DerivedSkuModel(lines, listed).fact()
+    assert_small_tasks(fact)
+    assert set(tuples(fact, "sku_no", "unit_cost")) == {(f"p{number}", 2) for number in range(400)}
+    assert_as_defined(spark, long_history, "build_sku_model")

@@ -1,8 +1,9 @@
 """The most similar name by the Jaccard similarity of trigrams, searched by banded MinHash.
 
-Two names meet only if they agree in a whole band of their MinHash values, and each pair that meets
-gets its true similarity. Bands lengthen as the list grows, so unrelated names meet ever more
-rarely. A name's bands and its comparisons both grow with about the cube root of the list's size.
+Two names meet only if they agree in a whole band of their MinHash values. A count of bits dismisses
+most pairs where they meet, and the others get their true similarity. Bands lengthen as the list
+grows, so unrelated names meet more rarely, until a name would need too many bands. From there the
+shuffle grows in step with the list, and so do a name's comparisons.
 """
 
 import json
@@ -18,7 +19,11 @@ from shelftally.matching.trigrams import best_matches, distinct_texts
 # A pair exactly at the threshold agrees in this many bands on average, and in none 2% of the time.
 _AGREEING_BANDS = 5.5
 _LONGEST_BAND = 16
+# A name is shuffled once per band, and longer bands must be more in number to miss as rarely.
+_MOST_BANDS = 200
 _AGREEING_VALUES_PER_PLACE = 16
+# A name's trigrams are summarised in this many words of 64 bits.
+_SUMMARY_WORDS = 2
 
 
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -30,25 +35,57 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     is_known = F.col("entry").isNotNull()
     pairs = candidates(texts.where(F.col("wanted") & ~is_known), texts.where(is_known), threshold)
     own, other = (substrings(name, 3) for name in ("text", "known_text"))
-    with_grams = pairs.select("text", "entry", own.alias("own"), other.alias("other"))
-    similarity = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
-    found = best_matches(with_grams.withColumn("similarity", similarity))
+    shared = F.size(F.array_intersect(own, other))
+    similarity = shared / (F.col("size") + F.col("known_size") - shared)
+    found = best_matches(pairs.where(_can_reach(threshold)).withColumn("similarity", similarity))
     identical = texts.where(F.col("wanted") & is_known).withColumn("similarity", F.lit(1.0))
     return found.where(F.col("similarity") >= threshold).union(identical.select(*found.columns))
 
 
 def candidates(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Each ``text`` with every ``known_text``, and its ``entry``, that agrees with it in a band."""
+    """Each ``text`` with every ``known_text``, and its ``entry``, once per band they agree in.
+
+    The pairs far outnumber the names, so they are not shuffled to drop the repeats.
+    """
     band = F.explode(_bands(known.count(), threshold)).alias("band")
-    index = known.select(F.col("text").alias("known_text"), "entry", band)
-    met = queries.select("text", band).hint("shuffle_hash").join(index, "band")
-    return met.drop("band").distinct()
+    summary = _summary()
+    own = ["text", *summary]
+    listed = [F.col(name).alias(f"known_{name}") for name in own]
+    index = known.withColumns(summary).select(*listed, "entry", band)
+    probes = queries.withColumns(summary).select(*own, band)
+    return probes.hint("shuffle_hash").join(index, "band").drop("band")
+
+
+def _summary() -> dict[str, Column]:
+    """The ``size`` of the set of trigrams of ``text``, and words in which each flips one bit."""
+    grams, none = substrings("text", 3), F.lit(0).cast("long")
+    places = F.transform(grams, lambda gram: F.pmod(F.hash(gram), F.lit(64 * _SUMMARY_WORDS)))
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, place: Column) -> Column:
+            is_here = (F.floor(place / 64) == number).cast("long")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, place % 64))
+
+        return F.aggregate(places, none, flip)
+
+    return {"size": F.size(grams), **{f"bits_{n}": word(n) for n in range(_SUMMARY_WORDS)}}
+
+
+def _can_reach(threshold: float) -> Column:
+    """False only for pairs below the threshold: names differ in no fewer trigrams than bits."""
+    unshared = sum(
+        F.bit_count(F.col(f"bits_{n}").bitwiseXOR(F.col(f"known_bits_{n}")))
+        for n in range(_SUMMARY_WORDS)
+    )
+    sizes = F.col("size") + F.col("known_size")
+    return (sizes - unshared) / (sizes + unshared) >= threshold
 
 
 def _bands(known_texts: int, threshold: float) -> Column:
     """A hash per band of ``text``. The bands are drawn from one pool of MinHash values."""
-    rarity = math.log(max(known_texts, 1)) / 3
-    length = min(max(round(rarity / max(-math.log(threshold), 1e-9)), 1), _LONGEST_BAND)
+    rarity, per_value = math.log(max(known_texts, 1)) / 3, max(-math.log(threshold), 1e-9)
+    affordable = math.floor(math.log(_MOST_BANDS / _AGREEING_BANDS) / per_value)
+    length = max(min(round(rarity / per_value), affordable, _LONGEST_BAND), 1)
     pool, chance = round(_AGREEING_VALUES_PER_PLACE * length / threshold), random.Random(0)
     count = math.ceil(_AGREEING_BANDS / threshold**length)
     picks = [chance.sample(range(pool), length) for _ in range(count)]

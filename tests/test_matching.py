@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.matching import minhash, queries, store_names, trigrams
-from tests.support import line, tuples, write_inputs
+from tests.support import line, physical_plan, tuples, write_inputs
 
 
 def misspelt(chance: random.Random, name: str, edits: int) -> str:
@@ -88,6 +88,33 @@ def test_comparisons_per_product_grow_with_the_cube_root_of_the_list(spark, coun
     assert minhash.candidates(wanted, known, 0.5).count() / count < 2 * count ** (1 / 3)
 
 
+def test_unlike_pairs_are_dismissed_where_they_meet_and_no_similar_one_is(spark, monkeypatch):
+    known, wanted = (
+        spark.createDataFrame(list(enumerate(names)), "entry long, text string").withColumn(
+            "text", trigrams.comparable("text")
+        )
+        for names in invented_names(200, 2)
+    )
+    pairs, passed_on = minhash.candidates(wanted, known, 0.5), []
+    assert "Aggregate" not in physical_plan(pairs)
+    monkeypatch.setattr(
+        minhash, "best_matches", lambda rows: passed_on.append(rows) or trigrams.best_matches(rows)
+    )
+    minhash.most_similar(wanted, known, 0.5)
+
+    met, listed = tuples(pairs, "text", "entry", "known_text"), tuples(known, "text")
+    scored = {(text, entry, similarity(text, other)) for text, entry, other in met}
+    similar = {pair for pair in scored if pair[2] >= 0.5 and pair[:1] not in listed}
+    kept = set(tuples(passed_on[0], "text", "entry", "similarity"))
+    assert similar and similar <= kept <= scored and len(kept) < len(scored) / 2
+
+
+def test_a_name_has_no_more_bands_in_a_longer_list(spark):
+    name = spark.createDataFrame([("BAKELO5MGTAB",)], "text string")
+    bands = [F.size(minhash._bands(10**digits, 0.5)).alias(f"of_{digits}") for digits in (5, 7)]
+    assert tuples(name.select(*bands)) == [(176, 176)]
+
+
 def names_of_one_code(spark, names: list[str]):
     rows = [(row, "0", name) for row, name in enumerate(names)]
     return spark.createDataFrame(rows, "src_row long, code_key string, name_key string")

@@ -268,3 +268,13 @@ def test_the_sku_fact_is_merged_by_small_tasks(spark, long_history, lower_limit)
     assert_small_tasks(fact)
     assert set(tuples(fact, "sku_no", "unit_cost")) == {(f"p{number}", 2) for number in range(400)}
     assert_as_defined(spark, long_history, "build_sku_model")
+
+
+def test_the_fact_is_merged_by_more_tasks_than_the_session_has(spark, long_history, lower_limit):
+    lower_limit(ROWS_PER_MERGE, 40)
+    assert_small_tasks(QUERIES["fact_inventory"](spark, long_history))
+
+
+def test_awkward_lines_merge_alike_in_ranges(spark, awkward_dir, as_if_large, lower_limit):
+    lower_limit(ROWS_PER_MERGE, 100)
+    assert_as_defined(spark, awkward_dir, "fact_inventory")

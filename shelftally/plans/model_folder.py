@@ -1,6 +1,5 @@
 """The model as a folder of CSV files, the form in which reporting tools exchange it."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +27,10 @@ from shelftally.sources.csv_files import read_by_heading, write_csv
 from shelftally.sources.tables import read_lines
 from shelftally.workspace import materialize, new_folder, run_together, stage
 
+_FACT = "fact_inventory"
 # Each file, and the headings that it cannot do without.
 _FILES = {
-    "fact_inventory": ("store_code", "product_code", "month_date", "stock_qty", "stock_cost_value"),
+    _FACT: ("store_code", "product_code", "month_date", "stock_qty", "stock_cost_value"),
     "dim_date": ("month_date",),
     "dim_store": ("store_code",),
     "dim_product": ("product_code",),
@@ -88,32 +88,36 @@ def import_model_folder(
     total. Empty text becomes null.
     """
     tables = read_model_files(spark, data_dir)
-    tables["fact_inventory"] = stage(tables["fact_inventory"], "imported")
-    usage = materialize(key_usage(tables))
-    if repeated := usage.where(F.col("status") == DUPLICATE).take(3):
+    fact, schema = tables.pop(_FACT), MODEL_SCHEMAS[_FACT]
+    members = key_usage(tables | {_FACT: no_rows(spark, schema)})
+    if repeated := members.where(F.col("status") == DUPLICATE).take(3):
         if strict:
             raise RepeatedKeyError(f"Not stored. Keys repeat: {[row[:2] for row in repeated]}")
-        return usage
+        return materialize(key_usage(tables | {_FACT: stage(fact, "imported")}))
 
+    version = Version(spark, f"{out_dir or new_folder(spark, 'imported')}/model")
+    version.write({_FACT: fact})
+    stored = files.scan_parquet(spark, f"{version.folder}/{_FACT}", schema)
+    cost = total("stock_cost_value").alias("cost")
+    usage = materialize(key_usage(tables | {_FACT: stored}, cost))
     for relationship, (table, key) in RELATIONSHIPS.items():
         lacking = usage.where((F.col("relationship") == relationship) & (F.col("status") == ORPHAN))
         blanks = in_shape(lacking.withColumnRenamed("key_value", key), MODEL_SCHEMAS[table])
         tables[table] = stack([tables[table], blanks])
     tables["dim_date"] = with_date_attributes(tables["dim_date"])
-    tables["category_counts"] = _category_counts(tables)
-    version = Version(spark, f"{out_dir or new_folder(spark, 'imported')}/model")
+    tables["category_counts"] = _category_counts(usage, tables["dim_product"])
     version.write(tables)
     version.open().publish()
-    return usage
+    return usage.drop("cost")
 
 
-def _category_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _category_counts(usage: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The profile of categories as far as the fact tells, since the lines behind it are unknown."""
-    cost = total("stock_cost_value").alias("cost")
-    stock = tables["fact_inventory"].groupBy("product_code").agg(F.count("*").alias("rows"), cost)
-    products = join_on(stock, tables["dim_product"], ["product_code"])
+    stocked = usage.where((F.col("relationship") == "product") & (F.col("fact_rows") > 0))
+    stock = stocked.withColumnRenamed("key_value", "product_code")
+    products = join_on(stock, dim_product, ["product_code"])
     return products.groupBy("category", "clean_therapy_area").agg(
-        F.sum("rows").alias("row_count"),
+        F.sum("fact_rows").alias("row_count"),
         F.count("*").alias("distinct_skus"),
         total("cost").alias("total_stock_cost_value"),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.errors import DataCheckError
@@ -23,8 +23,8 @@ RELATIONSHIPS = {
 }
 
 
-def key_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per relationship and key, its rows on either side and the cost that hangs on it.
+def key_usage(tables: Mapping[str, DataFrame], *details: Column) -> DataFrame:
+    """Per relationship and key, its rows on either side, its cost and any further aggregates.
 
     A key is DUPLICATE with several dimension rows, ORPHAN with none, UNUSED without stock, or OK.
     """
@@ -41,6 +41,7 @@ def key_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
         facts.alias("fact_rows"),
         total_or_zero("stock_cost_value").alias("total_cost"),
         status.otherwise("OK").alias("status"),
+        *details,
     )
 
 

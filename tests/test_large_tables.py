@@ -278,3 +278,11 @@ def test_the_fact_is_merged_by_more_tasks_than_the_session_has(spark, long_histo
 def test_awkward_lines_merge_alike_in_ranges(spark, awkward_dir, as_if_large, lower_limit):
     lower_limit(ROWS_PER_MERGE, 100)
     assert_as_defined(spark, awkward_dir, "fact_inventory")
+
+
+def test_an_imported_fact_is_written_once(spark, scenario_dir, tmp_path, shuffles):
+    model = DerivedModel.read(spark, scenario_dir)
+    write_model_folder(model, str(tmp_path))
+    import_model_folder(spark, str(tmp_path))
+    writes = {name: len(counts) for name, counts in shuffles.items()}
+    assert writes == dict.fromkeys([*model.table_names, "category_template"], 1)

@@ -14,6 +14,7 @@ from shelftally.limits import (
     SCAN_BYTES,
 )
 from shelftally.measures import aggregates
+from shelftally.model import dimensions, month_labels
 from shelftally.model.star import DerivedModel, DerivedSkuModel
 from shelftally.model.stored import stage_model
 from shelftally.operators.lookups import Lookup, attach
@@ -286,3 +287,42 @@ def test_an_imported_fact_is_written_once(spark, scenario_dir, tmp_path, shuffle
     import_model_folder(spark, str(tmp_path))
     writes = {name: len(counts) for name, counts in shuffles.items()}
     assert writes == dict.fromkeys([*model.table_names, "category_template"], 1)
+
+
+@pytest.fixture
+def many_months(tmp_path, lower_limit) -> str:
+    """An input folder that counts as large. Of three products, two begin under a later label."""
+    labels = ["April 2026", "June 2026", "March 2026", "May 2026"]
+    lines = [
+        line(label, "S", code, 1, 2, product_name=label)
+        for start, code in enumerate(["P", None, "Q"])
+        for label in reversed(labels[start:])
+    ]
+    lower_limit(SCAN_BYTES, 2_000)
+    return write_inputs(tmp_path / "in", stock_history=lines)
+
+
+def test_a_large_model_compares_only_the_lines_that_may_be_first(
+    spark, many_months, tmp_path, monkeypatch
+):
+    compared, summarise = [], dimensions.summarise_products
+    monkeypatch.setattr(
+        dimensions, "summarise_products", lambda rows: compared.append(rows) or summarise(rows)
+    )
+    stored = stage_model(DerivedModel.read(spark, many_months), f"{tmp_path}/model")
+    assert [rows.count() for rows in compared] == [3]
+    names = dict(tuples(stored.table("dim_product"), "product_code", "product_name"))
+    assert names == {"P": "April 2026", None: "June 2026", "Q": "March 2026"}
+    counts = tuples(stored.table("category_counts"), "row_count", "total_stock_cost_value")
+    assert counts == [(9, 18)]
+
+
+@pytest.mark.parametrize(("labels", "broadcast"), [(256, 10**6), (2, 10**6), (256, 0)])
+def test_many_products_are_summarised_like_few(
+    spark, awkward_dir, lower_limit, monkeypatch, labels, broadcast
+):
+    monkeypatch.setattr(month_labels, "MAX_LISTED_LABELS", labels)
+    lower_limit(BROADCAST_BYTES, broadcast)
+    clean = DerivedModel.read(spark, awkward_dir).clean
+    many, few = dimensions.summarise_many_products(clean), dimensions.summarise_products(clean)
+    assert many.dtypes == few.dtypes and tuples(many) == tuples(few)

@@ -72,14 +72,18 @@ class Version:
         """Record what it takes from other versions."""
         files.write_note(self.spark, f"{self.folder}/{_CONTENTS}", json.dumps(asdict(contents)))
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables side by side: as parts if they have a column ``part``, a fact by month."""
+    def write(self, tables: Mapping[str, DataFrame], is_grouped: bool = False) -> None:
+        """Write tables side by side: as parts if they have a column ``part``, a fact by month.
+
+        With ``is_grouped`` the rows of a folder already lie together, and are not shuffled.
+        """
 
         def write_one(name: str, rows: DataFrame) -> None:
             by_month = ["month_date"] if name.startswith("fact_") else []
             folders = [*by_month, "part"] if "part" in rows.columns else by_month
             path = f"{self.folder}/parts/{name}" if "part" in folders else f"{self.folder}/{name}"
-            files.for_folders(rows, folders).write.parquet(path, partitionBy=folders)
+            placed = rows if is_grouped else files.for_folders(rows, folders)
+            placed.write.parquet(path, partitionBy=folders)
 
         run_together(self.spark, *(partial(write_one, *named) for named in tables.items()))
 
@@ -160,7 +164,7 @@ def stage_model(model: StarModel, model_dir: str) -> StoredModel:
     version = Version(model.spark, model_dir)
 
     def write(names: Sequence[str]) -> None:
-        version.write({name: model.table(name) for name in names})
+        version.write({name: model.table(name) for name in names}, model.is_grouped_by_month)
 
     def write_dimensions() -> None:
         model.prepare_tables()

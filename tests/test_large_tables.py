@@ -326,3 +326,13 @@ def test_many_products_are_summarised_like_few(
     clean = DerivedModel.read(spark, awkward_dir).clean
     many, few = dimensions.summarise_many_products(clean), dimensions.summarise_products(clean)
     assert many.dtypes == few.dtypes and tuples(many) == tuples(few)
+
+
+def test_a_large_fact_is_written_by_the_small_tasks_that_merge_it(
+    spark, long_history, tmp_path, lower_limit, shuffles
+):
+    lower_limit(ROWS_PER_MERGE, 40)
+    built = QUERIES["build_star_model"](spark, long_history, f"{tmp_path}/out")
+    assert ("fact_inventory", 400, 800, "OK") in tuples(built)
+    assert shuffles["fact_inventory"] == [1]
+    assert_small_files(*tmp_path.glob("out/model/*/fact_inventory"))

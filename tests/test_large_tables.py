@@ -336,3 +336,21 @@ def test_a_large_fact_is_written_by_the_small_tasks_that_merge_it(
     assert ("fact_inventory", 400, 800, "OK") in tuples(built)
     assert shuffles["fact_inventory"] == [1]
     assert_small_files(*tmp_path.glob("out/model/*/fact_inventory"))
+
+
+def test_a_large_export_sorts_only_the_lines_that_may_describe_a_product(
+    spark, many_months, monkeypatch
+):
+    sorted_rows, first_row_per_key = [], dimensions.first_row_per_key
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return first_row_per_key(rows, *arguments)
+
+    monkeypatch.setattr(dimensions, "first_row_per_key", counting)
+    assert_as_defined(spark, many_months, "load_model_folder")
+    assert sorted_rows == [3]
+
+
+def test_awkward_products_are_described_alike_in_a_large_table(spark, awkward_dir, as_if_large):
+    assert_as_defined(spark, awkward_dir, "dim_product")

@@ -83,7 +83,7 @@ class Version:
             folders = [*by_month, "part"] if "part" in rows.columns else by_month
             path = f"{self.folder}/parts/{name}" if "part" in folders else f"{self.folder}/{name}"
             placed = rows if is_grouped else files.for_folders(rows, folders)
-            placed.write.parquet(path, partitionBy=folders)
+            placed.write.parquet(path, partitionBy=folders, compression=files.DENSE_CODEC)
 
         run_together(self.spark, *(partial(write_one, *named) for named in tables.items()))
 

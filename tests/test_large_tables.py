@@ -354,3 +354,9 @@ def test_a_large_export_sorts_only_the_lines_that_may_describe_a_product(
 
 def test_awkward_products_are_described_alike_in_a_large_table(spark, awkward_dir, as_if_large):
     assert_as_defined(spark, awkward_dir, "dim_product")
+
+
+def test_the_snapshot_behind_the_reports_is_stored_densely(spark, scenario_dir, tmp_path):
+    stage_model(DerivedModel.read(spark, scenario_dir), str(tmp_path))
+    footers = map(parquet.read_metadata, tmp_path.glob("*/fact_inventory/*/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

@@ -360,3 +360,19 @@ def test_the_snapshot_behind_the_reports_is_stored_densely(spark, scenario_dir,
     stage_model(DerivedModel.read(spark, scenario_dir), str(tmp_path))
     footers = map(parquet.read_metadata, tmp_path.glob("*/fact_inventory/*/*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_the_cube_recounts_a_member_once_for_all_its_months(spark, tmp_path, monkeypatch):
+    labels = ["January 2020", "December 2024", "January 2025", "May 2026", "June 2026", "never"]
+    lines = [line(label, "S", code, 1, 2) for label in labels for code in ("P", None)]
+    recounted, by_level = [], aggregates._members_by_level
+
+    def counting(rows, *arguments):
+        if "_member" in rows.columns:
+            recounted.append(rows.count())
+        return by_level(rows, *arguments)
+
+    monkeypatch.setattr(aggregates, "_members_by_level", counting)
+    assert_as_defined(spark, write_inputs(tmp_path, stock_history=lines), "slicer_cube")
+    # The store and both products each have two spans of years and the unreadable label.
+    assert sorted(recounted) == [3, 6]

@@ -37,7 +37,7 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     own, other = (substrings(name, 3) for name in ("text", "known_text"))
     shared = F.size(F.array_intersect(own, other))
     similarity = shared / (F.col("size") + F.col("known_size") - shared)
-    found = best_matches(pairs.where(_can_reach(threshold)).withColumn("similarity", similarity))
+    found = best_matches(pairs.withColumn("similarity", similarity))
     identical = texts.where(F.col("wanted") & is_known).withColumn("similarity", F.lit(1.0))
     return found.where(F.col("similarity") >= threshold).union(identical.select(*found.columns))
 
@@ -45,7 +45,8 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
 def candidates(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """Each ``text`` with every ``known_text``, and its ``entry``, once per band they agree in.
 
-    The pairs far outnumber the names, so they are not shuffled to drop the repeats.
+    Pairs that cannot reach the threshold are left out. The others can far outnumber the names, so
+    they are not shuffled to drop the repeats.
     """
     band = F.explode(_bands(known.count(), threshold)).alias("band")
     summary = _summary()
@@ -53,7 +54,7 @@ def candidates(queries: DataFrame, known: DataFrame, threshold: float) -> DataFr
     listed = [F.col(name).alias(f"known_{name}") for name in own]
     index = known.withColumns(summary).select(*listed, "entry", band)
     probes = queries.withColumns(summary).select(*own, band)
-    return probes.hint("shuffle_hash").join(index, "band").drop("band")
+    return probes.hint("shuffle_hash").join(index, "band").where(_can_reach(threshold)).drop("band")
 
 
 def _summary() -> dict[str, Column]:

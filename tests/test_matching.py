@@ -95,7 +95,9 @@ def test_unlike_pairs_are_dismissed_where_they_meet_and_no_similar_one_is(spark,
         )
         for names in invented_names(200, 2)
     )
-    pairs, passed_on = minhash.candidates(wanted, known, 0.5), []
+    with monkeypatch.context() as unbounded:
+        unbounded.setattr(minhash, "_can_reach", lambda threshold: F.lit(True))
+        pairs, passed_on = minhash.candidates(wanted, known, 0.5), []
     assert "Aggregate" not in physical_plan(pairs)
     monkeypatch.setattr(
         minhash, "best_matches", lambda rows: passed_on.append(rows) or trigrams.best_matches(rows)

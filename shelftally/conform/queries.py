@@ -7,7 +7,7 @@ from shelftally.conform.feeds import Feed
 from shelftally.conform.geography import STORE_KEYS, keyed_store_map
 from shelftally.conform.keywords import geocode_by_keyword
 from shelftally.operators.lookups import first_entries
-from shelftally.operators.ordering import ascending, first_rows, number_runs
+from shelftally.operators.ordering import first_rows, number_runs, sort_in_ranges
 from shelftally.schemas import CANONICAL_ORDER, LINE_COLUMNS
 from shelftally.sources.csv_files import write_csv
 from shelftally.sources.layouts import CHAIN_C, STORE_MAP, UNASSIGNED
@@ -81,9 +81,11 @@ def sorted_combined_export(
 ) -> DataFrame:
     """Export all stock lines as CSV in canonical order, and return each line's position in it."""
     lines = read_table(spark, data_dir, "stock_history")
-    in_order = materialize(lines.orderBy(*ascending(CANONICAL_ORDER)))
-    write_csv(in_order, f"{out_dir or new_folder(spark, 'export')}/stock_history.csv")
-    keys = in_order.select(*CANONICAL_ORDER)
+    count = lines.count()
+    in_order = sort_in_ranges(lines, CANONICAL_ORDER, count)
+    write_csv(in_order, f"{out_dir or new_folder(spark, 'export')}/stock_history.csv", count=count)
+    # Sorting the keys again takes far less disk than keeping a sorted copy of the whole lines.
+    keys = sort_in_ranges(lines.select(*CANONICAL_ORDER), CANONICAL_ORDER, count)
     numbered = number_runs(keys, F.spark_partition_id(), "sort_position")
     return numbered.select("src_row", "sort_position", "report_month", "account_name", "store_name")
 

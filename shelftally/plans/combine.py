@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.conform.feeds import combine_latest, read_feeds
 from shelftally.model.lines import count_lines
-from shelftally.operators.ordering import ascending
+from shelftally.operators.ordering import sort_in_ranges
 from shelftally.schemas import CANONICAL_ORDER
 from shelftally.sources.csv_files import write_csv
 from shelftally.workspace import new_folder, run_together, stage
@@ -30,11 +30,12 @@ def combine_monthly_feeds(
         lambda: stage(combine_latest(feeds), "combined"),
         *(feed.directory.verify for feed in feeds if feed.directory),
     )
-    in_order = lines.orderBy(*ascending(CANONICAL_ORDER)).drop("src_row")
+    line_count = lines.count()
+    in_order = sort_in_ranges(lines, CANONICAL_ORDER, line_count).drop("src_row")
     counts = count_lines(lines).orderBy("is_total", "report_month", "account_name")
     run_together(
         spark,
-        partial(write_csv, in_order, f"{out_dir}/combined.csv"),
+        partial(write_csv, in_order, f"{out_dir}/combined.csv", count=line_count),
         partial(write_csv, counts, f"{out_dir}/load_summary.csv"),
     )
     log.info("Wrote the combined table and its row counts to %s", out_dir)

@@ -29,6 +29,7 @@ def combined_csv_round_trip(
 ) -> DataFrame:
     """Export the stock lines as CSV and read them back typed. Only empty text changes, to null."""
     path = f"{out_dir or new_folder(spark, 'export')}/stock_history.csv"
-    write_csv(read_table(spark, data_dir, "stock_history").select(*LINE_COLUMNS), path)
+    lines = read_table(spark, data_dir, "stock_history").select(*LINE_COLUMNS)
+    write_csv(lines, path, count=lines.count())
     schema = schema_of(*LINE_COLUMNS)
     return files.scan(spark, path, lambda session: read_csv(session, path, schema))

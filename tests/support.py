@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,8 @@ _DEFAULTS = {
     "received_at": datetime(2026, 6, 3),
     "sheet_header": [],
 }
+# Jobs write from several threads, and redirecting standard output affects them all.
+_STDOUT_LOCK = Lock()
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -92,7 +95,7 @@ def csv_records(folder: Path | str) -> list[dict]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 
